@@ -7,6 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from dishlake.reports import standard
+from dishlake.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +37,9 @@ def refresh_reports(gold: DataFrame, folder: str, at_once: int = 4) -> dict[str,
     spark = gold.sparkSession
 
     def refresh(name: str) -> DataFrame:
-        report = REPORTS[name](gold)
-        report.write.parquet(f"{folder}/{name}", mode="overwrite")
+        report = store(REPORTS[name](gold), f"{folder}/{name}")
         log.info("refreshed %s/%s", folder, name)
-        return spark.read.schema(report.schema).parquet(f"{folder}/{name}")
+        return report
 
     with ThreadPoolExecutor(at_once) as pool:
         jobs = {name: pool.submit(inheritable_thread_target(spark)(refresh), name) for name in REPORTS}

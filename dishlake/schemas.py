@@ -10,6 +10,9 @@ Schema = Mapping[str, str]
 
 MONEY = "decimal(18,2)"
 
+# In both change logs this op removes a row, and any other op sets it.
+DELETE = "DELETE"
+
 ORDER_STATE: Schema = {
     "order_id": "bigint",
     "restaurant_id": "bigint",

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,10 +52,14 @@ class PartitionedTable:
         """The stored non-null days, oldest first."""
         return [date.fromisoformat(day) for day in self.partitions() if day != NULL_PARTITION]
 
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        return F.coalesce(F.col(self.column).cast("string"), F.lit(NULL_PARTITION))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. The calendar bounds their number."""
-        values = rows.select(self.column).distinct().select(F.col(self.column).cast("string"))
-        return sorted(value or NULL_PARTITION for (value,) in values.collect())
+        names = rows.select(self.column).distinct().select(self.partition_name())
+        return sorted(name for (name,) in names.collect())
 
     def schema(self) -> StructType:
         """The columns as last written; inferred from the files if another tool wrote them."""
@@ -138,21 +142,21 @@ class PartitionedTable:
             staged = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
             if verify:
                 verify(staged)
-            self._journal.begin(step, **details)
+            self._rewrites.begin(step, **details)
             self._publish(partitions, (arrange or self._rebalanced)(staged))
-            self._journal.finish(step)
+            self._rewrites.finish(step)
 
     def rewritten_by(self, step: str) -> list[str] | None:
         """The partitions that the rewrite named ``step`` replaced, or None if it has not run."""
-        details = self._journal.details(step)
+        details = self._rewrites.details(step)
         return details["partitions"] if details else None
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it replaced files."""
-        for step, details in self._journal.unfinished().items():
+        for step, details in self._rewrites.unfinished().items():
             staged = self.spark.read.parquet(self.path + details["rows"])
             self._publish(details["partitions"], self._rebalanced(staged))
-            self._journal.finish(step)
+            self._rewrites.finish(step)
 
     def declare(self, schema: StructType) -> None:
         """Note the columns, so that the table reads back even when empty. New ones are added."""
@@ -161,9 +165,13 @@ class PartitionedTable:
         if added:
             self._note_schema(StructType(known + added))
 
+    def journal(self, topic: str) -> Journal:
+        """A journal that lives in the table, and so ends when the table is overwritten."""
+        return Journal(self.spark, f"{self.path}/_meta/{topic}")
+
     @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, f"{self.path}/_meta/rewrites")
+    def _rewrites(self) -> Journal:
+        return self.journal("rewrites")
 
     def _schema_versions(self) -> list[str]:
         names = files.child_names(self.spark, f"{self.path}/_meta/schema")

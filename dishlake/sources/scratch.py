@@ -29,6 +29,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid4().hex[:12]}"
 
 
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Replace the plain Parquet table at ``path`` by ``frame``, and return it as stored."""
+    frame.write.parquet(path, mode="overwrite")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a shared table and continue from there.
 
@@ -37,9 +43,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     the application exits.
     """
     spark = frame.sparkSession
-    path = f"{files.application_folder(spark, f'{shared_root(spark)}/steps')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return store(frame, files.application_folder(spark, f"{shared_root(spark)}/steps"))
 
 
 def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
