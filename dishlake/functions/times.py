@@ -46,6 +46,7 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def day_of_week(day: Column) -> Column:
-    """1 for Monday to 7 for Sunday."""
-    return F.weekday(day) + 1
+def weekday_and_hour(moment: Column) -> tuple[Column, Column]:
+    """``day_of_week`` from 1 for Monday to 7 for Sunday, and ``hour_of_day`` from 0 to 23."""
+    weekday = F.weekday(moment.cast("date")) + 1
+    return weekday.alias("day_of_week"), F.hour(moment).alias("hour_of_day")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.functions.numbers import ratio
-from dishlake.functions.orders import DELIVERED, delivery_seconds, is_delivered, is_late
+from dishlake.functions.orders import DELIVERED, delivery_seconds, is_delivered, is_late, order_day
 from dishlake.operators.joins import lookup_join
 
 TOTALS = ("orders_delivered", "gmv", "timed_orders", "delivery_seconds", "late_count")
@@ -36,6 +36,19 @@ def delivery_totals(
     )
 
 
+def restaurant_day_totals(orders: DataFrame) -> DataFrame:
+    """Totals per non-null ``restaurant_id`` and ``dt``, all cities together."""
+    dated = orders.where(F.col("restaurant_id").isNotNull() & F.col("order_ts").isNotNull())
+    return delivery_totals(dated, "restaurant_id", order_day())
+
+
+def daily_city_volumes(orders: DataFrame) -> DataFrame:
+    """The number of delivered ``orders`` per non-null ``city`` and ``dt``."""
+    dated = orders.where(F.col("city").isNotNull() & F.col("order_ts").isNotNull())
+    totals = delivery_totals(dated, "city", order_day())
+    return totals.select("city", "dt", F.col("orders_delivered").alias("orders"))
+
+
 def roll_up(totals: DataFrame, *keys: Column | str, **others: Column) -> DataFrame:
     """Add totals up to the grain of ``keys``, keeping their types, along with other aggregates."""
     types = dict(totals.dtypes)
