@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dishlake.functions.numbers import money_as_double
-from dishlake.restaurants import audits, history, matching
+from dishlake.restaurants import audits, brands, history, matching
 from dishlake.restaurants.listing import StoredList
 from dishlake.sources.inputs import Inputs
 from dishlake.sources.scratch import new_folder, store
@@ -53,3 +53,10 @@ def restaurant_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame
     """Listings united into businesses by licence or address, with each business's GMV."""
     inputs = Inputs(spark, data_dir)
     return money_as_double(matching.duplicate_groups(inputs.orders, inputs.restaurants))
+
+
+def restaurant_brand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands by GMV, uniting branch names, typos and renames but not unrelated namesakes."""
+    inputs = Inputs(spark, data_dir)
+    ranking = brands.brand_ranking(inputs.orders, inputs.restaurants, inputs.restaurant_changes)
+    return money_as_double(ranking)
