@@ -14,6 +14,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def is_defined(name: str) -> bool:
+    """Whether SQL can state ``name``. It cannot state estimates, models or file counts."""
+    return name in _files()
+
+
 def definition(name: str) -> str:
     """The SQL that defines ``name`` over views named after the input tables."""
     text = _files()[name].read_text(encoding="utf-8")

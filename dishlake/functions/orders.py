@@ -9,6 +9,8 @@ from dishlake.functions.times import whole_seconds
 DELIVERED = "DELIVERED"
 LATE_AFTER_MINS = 30
 
+PLACED = "PLACED"
+
 
 def is_delivered(status: str = DELIVERED) -> Column:
     """The status matches exactly; other spellings and null do not."""

@@ -6,12 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.plans.gold import Rules, metrics_of_orders
+from dishlake.plans.gold import Rules, metrics_of_orders, refresh_days
 from dishlake.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
 
+def backfill_from_silver(
+    silver: PartitionedTable, gold: PartitionedTable, first: date, last: date, rules: Rules
+) -> int:
+    """Like :func:`backfill_days`, but from stored silver, so that merged corrections are kept."""
+    days = {day for day in (*silver.days(), *gold.days()) if first <= day <= last}
+    return refresh_days(silver, gold, days, rules)
+
+
 def backfill_days(
     orders: DataFrame,
     restaurants: DataFrame,

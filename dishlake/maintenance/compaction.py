@@ -15,20 +15,6 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024**2
 
 
-def file_summary(table: PartitionedTable) -> DataFrame:
-    """Each partition's ``row_count``, ``files`` and ``bytes``. No data column is read."""
-    per_file = table.read().groupBy(table.column, "_metadata.file_path", "_metadata.file_size")
-    return (
-        per_file.count()
-        .groupBy(table.column)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("files"),
-            F.sum("file_size").alias("bytes"),
-        )
-    )
-
-
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the days that have more files than their size calls for, and return those days.
 
@@ -39,7 +25,7 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> l
     name = table.partition_name()
     crowded = {
         day.name: day
-        for day in file_summary(table).withColumn("name", name).collect()
+        for day in table.layout().withColumn("name", name).collect()
         if day.files > ceil(day.bytes / target_bytes)
     }
     files = {key: ceil(day.bytes / target_bytes) for key, day in crowded.items()}

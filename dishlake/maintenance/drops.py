@@ -19,7 +19,10 @@ log = logging.getLogger(__name__)
 
 def drop_dates(orders: DataFrame) -> list[date]:
     """The drops that ``orders`` hold, oldest first. The calendar bounds their number."""
-    return sorted(day for (day,) in orders.select("drop_date").distinct().collect())
+    days = [day for (day,) in orders.select("drop_date").distinct().collect()]
+    if None in days:
+        raise ValueError("some orders belong to no drop; their files must lie in dt=<day> folders")
+    return sorted(days)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from dishlake import schemas
 from dishlake.functions.numbers import money_as_double
 from dishlake.functions.orders import LATE_AFTER_MINS
 from dishlake.maintenance.backfill import backfill_days
-from dishlake.maintenance.compaction import compact, file_summary
+from dishlake.maintenance.compaction import compact
 from dishlake.maintenance.corrections import merge_corrections, restatement
 from dishlake.maintenance.dedup import deduplicate
 from dishlake.maintenance.drops import DropLoader, drop_dates
@@ -18,8 +18,8 @@ from dishlake.maintenance.star_export import export_star
 from dishlake.operators.dealing import deal_to_tasks
 from dishlake.operators.joins import lookup_join
 from dishlake.plans.gold import Rules, recent_days
-from dishlake.plans.queries import new_table, stored_gold
-from dishlake.plans.silver import build_silver, enrich_orders
+from dishlake.plans.silver import enrich_orders
+from dishlake.plans.workspace import new_table, stored_gold, stored_silver
 from dishlake.sources.inputs import Inputs
 from dishlake.sources.scratch import materialize, new_folder
 
@@ -40,7 +40,8 @@ def incremental_drop_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_days_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold's latest week with lateness going by the clock; returns the whole table."""
-    inputs, gold = Inputs(spark, data_dir), stored_gold(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    gold = stored_gold(inputs)
     if week := recent_days(gold):
         rules = Rules(late_after_mins=LATE_AFTER_MINS)
         backfill_days(inputs.orders, inputs.restaurants, gold, week[0], week[-1], rules)
@@ -49,8 +50,8 @@ def gold_days_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log of order fixes into stored silver; returns the stored rows."""
-    inputs, silver = Inputs(spark, data_dir), new_table(spark, "silver")
-    build_silver(inputs.orders, inputs.restaurants, silver)
+    inputs = Inputs(spark, data_dir)
+    silver = stored_silver(inputs)
     merge_corrections(inputs.corrections, inputs.restaurants, silver)
     columns = [*schemas.ORDER_STATE, "dt", "restaurant_name", "cuisine", "corrected"]
     return money_as_double(silver.read().select(*columns).fillna(False, "corrected"))
@@ -81,7 +82,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         enrich_orders(inputs.orders, inputs.restaurants),
         arrange=lambda rows: deal_to_tasks(rows, drop, dict(tasks.collect())),
     )
-    before = materialize(file_summary(silver).select("dt", F.col("files").alias("files_before")))
+    before = materialize(silver.layout().select("dt", F.col("files").alias("files_before")))
 
     compact(silver)
     per_file = silver.read().groupBy("dt", "_metadata.file_path")

@@ -53,7 +53,7 @@ def roll_up(totals: DataFrame, *keys: Column | str, **others: Column) -> DataFra
     """Add totals up to the grain of ``keys``, keeping their types, along with other aggregates."""
     types = dict(totals.dtypes)
     return totals.groupBy(*keys).agg(
-        *(F.sum(name).cast(types[name]).alias(name) for name in TOTALS),
+        *(F.sum(name).cast(types[name]).alias(name) for name in TOTALS if name in types),
         *(aggregate.alias(name) for name, aggregate in others.items()),
     )
 
@@ -69,11 +69,8 @@ def with_listings(totals: DataFrame, restaurants: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("_copies"))
     copies = F.coalesce("_copies", F.lit(1))
     types = dict(totals.dtypes)
-    return (
-        lookup_join(totals, listings, ["restaurant_id"])
-        .withColumns({name: (F.col(name) * copies).cast(types[name]) for name in TOTALS})
-        .drop("_copies")
-    )
+    scaled = {name: (F.col(name) * copies).cast(types[name]) for name in TOTALS if name in types}
+    return lookup_join(totals, listings, ["restaurant_id"]).withColumns(scaled).drop("_copies")
 
 
 def mean_minutes() -> Column:

@@ -3,7 +3,8 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dishlake import schemas
 from dishlake.sources.csv_files import CsvFiles
@@ -22,10 +23,10 @@ class Loaded(NamedTuple):
 def load_orders(spark: SparkSession, path: str | list[str], infer: bool = False) -> Loaded:
     """The order files at ``path``, with the declared order columns bound by header name.
 
-    With ``infer``, all columns of the files are kept and typed by their content, which costs
-    another pass over the files.
+    ``drop_date`` is the day in the name of the file's ``dt=`` folder, if it has one. With ``infer``,
+    all columns of the files are kept and typed by their content, which costs another pass.
     """
-    return _load("orders", CsvFiles.open(spark, path), schemas.ORDERS, infer)
+    return _load("orders", CsvFiles.open(spark, path), schemas.ORDERS, infer, drop_date=_folder_day())
 
 
 def load_restaurants(spark: SparkSession, path: str | list[str], infer: bool = False) -> Loaded:
@@ -33,7 +34,14 @@ def load_restaurants(spark: SparkSession, path: str | list[str], infer: bool = F
     return _load("restaurants", CsvFiles.open(spark, path), schemas.RESTAURANTS, infer)
 
 
-def _load(what: str, csv: CsvFiles, declared: schemas.Schema, infer: bool) -> Loaded:
-    inferred = infer_schema(csv) if infer else None
+def _load(what: str, csv: CsvFiles, declared: schemas.Schema, infer: bool, **facts: Column) -> Loaded:
+    schema = (infer and infer_schema(csv)) or declared
+    facts = {name: fact for name, fact in facts.items() if name not in schema}
     log.info("loaded %d %s", csv.record_count, what)
-    return Loaded(csv.typed(inferred or declared), csv.record_count)
+    return Loaded(csv.typed(schema, **facts), csv.record_count)
+
+
+def _folder_day() -> Column:
+    """The day of the innermost folder named dt=D-M-YYYY or dt=YYYY-MM-DD."""
+    named = F.regexp_extract("file_path", r".*/dt=(\d+-\d+-\d+)/", 1)
+    return F.regexp_replace(named, r"^(\d\d?)-(\d\d?)-(\d{4})$", "$3-$2-$1").try_cast("date")

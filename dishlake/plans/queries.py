@@ -4,8 +4,6 @@ Each function takes ``(spark, data_dir)``. Whatever it stores goes to a new fold
 session's checkpoint directory.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,44 +20,28 @@ from dishlake.plans.gold import (
     show_sample,
     store_gold,
 )
-from dishlake.plans.publish import PublishedGold
-from dishlake.plans.silver import build_silver, enrich_orders, with_day
+from dishlake.plans.publish import as_published
+from dishlake.plans.silver import enrich_orders, with_day
+from dishlake.plans.workspace import (
+    in_new_database,
+    new_table,
+    restored_csv,
+    stored_gold,
+    stored_silver,
+)
 from dishlake.sources.csv_files import CsvFiles
 from dishlake.sources.csv_types import types_by_file
 from dishlake.sources.inputs import Inputs
-from dishlake.sources.line_archive import restore_files, with_archived_paths
-from dishlake.sources.partitioned import PartitionedTable
+from dishlake.sources.line_archive import with_archived_paths
 from dishlake.sources.scratch import materialize, materialize_with, new_folder
 
 
-def new_table(spark: SparkSession, label: str) -> PartitionedTable:
-    """A day-partitioned table at an unused shared location."""
-    return PartitionedTable(spark, new_folder(spark, label))
-
-
-def stored_gold(spark: SparkSession, data_dir: str) -> PartitionedTable:
-    """A new gold table of all the orders in ``data_dir``."""
-    inputs, gold = Inputs(spark, data_dir), new_table(spark, "gold")
-    store_gold(metrics_of_orders(inputs.orders, inputs.restaurants), gold)
-    return gold
-
-
-def in_new_database(gold: PartitionedTable) -> PublishedGold:
-    """``gold`` published in a database of its own, so that no existing name is touched."""
-    published = PublishedGold(gold, f"delivery_{uuid4().hex[:12]}")
-    return published.declare(new_folder(gold.spark, "database"))
-
-
-def _restored(lines: DataFrame) -> str:
-    return restore_files(lines, new_folder(lines.sparkSession, "csv"))
-
-
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the order and restaurant CSV files to stored silver and gold; returns gold."""
     inputs = Inputs(spark, data_dir)
     locations = full_run.Locations(
-        orders=_restored(inputs.order_lines),
-        restaurants=_restored(inputs.restaurant_lines),
+        orders=restored_csv(inputs.order_lines),
+        restaurants=restored_csv(inputs.restaurant_lines),
         silver=new_folder(spark, "silver"),
         gold=new_folder(spark, "gold"),
     )
@@ -69,14 +51,14 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order CSV drops as typed, uncleaned rows, whatever each file's column layout."""
     lines = Inputs(spark, data_dir).order_lines
-    orders = bronze.load_orders(spark, _restored(lines)).rows
+    orders = bronze.load_orders(spark, restored_csv(lines)).rows.drop("drop_date")
     return money_as_double(with_archived_paths(orders, lines))
 
 
 def bronze_restaurants_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant CSV files as typed, uncleaned rows."""
     lines = Inputs(spark, data_dir).restaurant_lines
-    return with_archived_paths(bronze.load_restaurants(spark, _restored(lines)).rows, lines)
+    return with_archived_paths(bronze.load_restaurants(spark, restored_csv(lines)).rows, lines)
 
 
 def bronze_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +76,13 @@ def bronze_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order CSV drops with no declared schema: all their columns, typed by content."""
-    folder = _restored(Inputs(spark, data_dir).order_lines)
-    return bronze.load_orders(spark, folder, infer=True).rows.drop("file_path")
+    folder = restored_csv(Inputs(spark, data_dir).order_lines)
+    return bronze.load_orders(spark, folder, infer=True).rows.drop("file_path", "drop_date")
 
 
 def csv_restaurants_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant CSV files with no declared schema: all their columns, typed by content."""
-    folder = _restored(Inputs(spark, data_dir).restaurant_lines)
+    folder = restored_csv(Inputs(spark, data_dir).restaurant_lines)
     return bronze.load_restaurants(spark, folder, infer=True).rows.drop("file_path")
 
 
@@ -136,9 +118,12 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every order by day with its restaurant's name and cuisine; returns the stored rows."""
-    inputs, silver = Inputs(spark, data_dir), new_table(spark, "silver")
-    build_silver(inputs.orders, inputs.restaurants, silver)
-    return money_as_double(silver.read())
+    return money_as_double(stored_silver(Inputs(spark, data_dir)).read())
+
+
+def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver; returns its layout: each day's folder and the rows in it."""
+    return stored_silver(Inputs(spark, data_dir)).layout().select("folder", "dt", "row_count")
 
 
 def daily_restaurant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,12 +150,22 @@ def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_restaurant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics per restaurant, city and day; shows five and returns the stored rows."""
-    return money_as_double(show_sample(stored_gold(spark, data_dir).read()))
+    return money_as_double(show_sample(stored_gold(Inputs(spark, data_dir)).read()))
+
+
+def gold_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold; returns its layout: each day's folder and the rows in it."""
+    return stored_gold(Inputs(spark, data_dir)).layout().select("folder", "dt", "row_count")
+
+
+def gold_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold and read its files as reports see them, with no catalog involved."""
+    return money_as_double(as_published(stored_gold(Inputs(spark, data_dir)).read()))
 
 
 def gold_recent_days_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week of the stored gold table, read without touching the other days."""
-    gold = stored_gold(spark, data_dir)
+    gold = stored_gold(Inputs(spark, data_dir))
     return money_as_double(gold.read(recent_days(gold)).drop("gmv_rounded"))
 
 
@@ -198,7 +193,7 @@ def overwrite_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold and publish it in the catalog; returns the rows as read through its name."""
-    return money_as_double(in_new_database(stored_gold(spark, data_dir)).read())
+    return money_as_double(in_new_database(stored_gold(Inputs(spark, data_dir))).read())
 
 
 def gold_partition_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

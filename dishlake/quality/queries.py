@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishlake.functions.numbers import money_as_double
 from dishlake.plans.full_run import rebuild_layers
-from dishlake.plans.queries import new_table
+from dishlake.plans.workspace import new_table
 from dishlake.quality import anomalies, profiles, reconciliation
 from dishlake.quality.cities import clean_cities
 from dishlake.quality.quarantine import load_strictly, validate_orders

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from dishlake.functions.numbers import money_as_double
 from dishlake.plans.publish import as_published
-from dishlake.plans.queries import in_new_database, stored_gold
+from dishlake.plans.workspace import in_new_database, stored_gold
 from dishlake.reports import standard
 from dishlake.reports.suite import refresh_reports
+from dishlake.sources.inputs import Inputs
 from dishlake.sources.scratch import new_folder
 
 
 def _answer(
     report: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
 ) -> DataFrame:
-    return money_as_double(report(as_published(stored_gold(spark, data_dir).read())))
+    return money_as_double(report(as_published(stored_gold(Inputs(spark, data_dir)).read())))
 
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_suite_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold once and store all ten reports from it; returns each one's stored row count."""
-    published = in_new_database(stored_gold(spark, data_dir))
+    published = in_new_database(stored_gold(Inputs(spark, data_dir)))
     stored = refresh_reports(published.read(), new_folder(spark, "reports"))
     counts = (
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))

@@ -90,13 +90,16 @@ class CsvFiles:
         """The records, with ``facts`` that are worked out once per file from its header."""
         return _with_file_facts(self.records, self.headers, **facts)
 
-    def typed(self, schema: Schema) -> DataFrame:
-        """``file_path`` and the columns of ``schema``. Empty, missing or bad cells are null."""
-        records = self.with_header(positions=header_positions(schema))
+    def typed(self, schema: Schema, **facts: Column) -> DataFrame:
+        """``file_path``, the columns of ``schema`` and any ``facts`` about the file.
+
+        Empty, missing and malformed cells are null.
+        """
+        records = self.with_header(positions=header_positions(schema), **facts)
         values = [
             parse_cell(cell, schema[name]).alias(name) for name, cell in bound_cells(schema).items()
         ]
-        return records.select("file_path", *values)
+        return records.select("file_path", *values, *facts)
 
 
 def header_positions(schema: Schema) -> Column:

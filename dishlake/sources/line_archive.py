@@ -35,12 +35,12 @@ def archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Write archived lines out as CSV files under the new ``folder``, and return the folder."""
-    file_pieces(lines, lines_per_piece).write.partitionBy("piece").text(folder)
+    write_pieces(file_pieces(lines, lines_per_piece), folder)
     return folder
 
 
 def file_pieces(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """(piece, line) in file order, each piece in one partition and starting with its header.
+    """(piece, line_no, line), in which every piece starts with the header of its file.
 
     A long file is cut into several pieces so that no task has to write all of it.
     """
@@ -53,13 +53,15 @@ def file_pieces(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Dat
         .where(F.col("first") != F.col("header"))
         .select("file_path", "number", "header.*")
     )
-    return (
-        lines.unionByName(headers)
-        .select(F.concat_ws("-", _file_key(), "number").alias("piece"), "line_no", "line")
-        .repartition("piece")
-        .sortWithinPartitions("piece", "line_no")
-        .drop("line_no")
-    )
+    piece = F.concat_ws("-", _file_key(), "number").alias("piece")
+    return lines.unionByName(headers).select(piece, "line_no", "line")
+
+
+def write_pieces(pieces: DataFrame, folder: str, *outer_folders: str) -> None:
+    """Write each piece as one text file in line order, below folders for the named columns."""
+    folders = [*outer_folders, "piece"]
+    in_order = pieces.repartition("piece").sortWithinPartitions(*folders, "line_no")
+    in_order.drop("line_no").write.partitionBy(*folders).text(folder)
 
 
 def with_archived_paths(rows: DataFrame, lines: DataFrame) -> DataFrame:

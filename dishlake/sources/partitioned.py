@@ -76,6 +76,20 @@ class PartitionedTable:
             rows = reader.option("basePath", self.path).parquet(*map(self.folder, wanted))
         return rows.select(*map(quoted, schema.names))
 
+    def layout(self) -> DataFrame:
+        """Each partition's ``folder``, ``row_count``, ``files`` and ``bytes``. No column is read."""
+        per_file = self.read().groupBy(self.column, "_metadata.file_path", "_metadata.file_size")
+        folder = F.element_at(F.split("file_path", "/"), -2).alias("folder")
+        return (
+            per_file.count()
+            .groupBy(self.column, folder)
+            .agg(
+                F.sum("count").alias("row_count"),
+                F.count("*").alias("files"),
+                F.sum("file_size").alias("bytes"),
+            )
+        )
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, also the partitions that ``rows`` lack. Returns the row count."""
         count, _ = self._write(self._rebalanced(rows), "overwrite", "static")

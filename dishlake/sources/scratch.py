@@ -29,6 +29,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under the shared root that is removed when the application exits."""
+    return files.application_folder(spark, f"{shared_root(spark)}/steps")
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Replace the plain Parquet table at ``path`` by ``frame``, and return it as stored."""
     frame.write.parquet(path, mode="overwrite")
@@ -42,8 +47,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     the optimizer the true size, and later reads still prune columns. The table is removed when
     the application exits.
     """
-    spark = frame.sparkSession
-    return store(frame, files.application_folder(spark, f"{shared_root(spark)}/steps"))
+    return store(frame, scratch_folder(frame.sparkSession))
 
 
 def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
