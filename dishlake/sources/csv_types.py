@@ -59,7 +59,10 @@ def types_by_file(csv: CsvFiles) -> DataFrame:
 
 
 def infer_schema(csv: CsvFiles) -> Schema:
-    """One schema for all the files: every named column, with a type that fits it everywhere."""
+    """One schema for all the files: every named column, with a type that fits it everywhere.
+
+    Spark cannot tell names apart by case alone, so of such spellings only the most used is kept.
+    """
     columns = (
         _column_summaries(csv)
         .where(~F.col("name").isin("", "file_path"))
@@ -67,10 +70,12 @@ def infer_schema(csv: CsvFiles) -> Schema:
         .agg(
             _common_type(F.min("least"), F.max("most")).alias("kind"),
             F.min("position").alias("position"),
+            F.count("*").alias("files"),
         )
         .orderBy("position", "name")
         .take(MOST_COLUMNS + 1)
     )
     if len(columns) > MOST_COLUMNS:
         raise ValueError(f"over {MOST_COLUMNS} column names; some files probably lack a header")
-    return {column.name: column.kind for column in columns}
+    most_used = {column.name.lower(): column for column in sorted(columns, key=lambda c: c.files)}
+    return {column.name: column.kind for column in columns if most_used[column.name.lower()] is column}

@@ -150,6 +150,7 @@ class PartitionedTable:
         if not partitions or self.rewritten_by(step) is not None:
             return
         rows = change(self.read(partitions))
+        self.declare(rows.schema)
         with files.staging_folder(self.spark, f"{self.path}/_meta/staged") as folder:
             details = {"rows": f"{folder}/rows".removeprefix(self.path), "partitions": partitions}
             rows.write.parquet(f"{folder}/rows")
@@ -174,10 +175,13 @@ class PartitionedTable:
 
     def declare(self, schema: StructType) -> None:
         """Note the columns, so that the table reads back even when empty. New ones are added."""
-        known = self.schema().fields if self.exists() else []
-        added = [field for field in schema if field.name not in {old.name for old in known}]
-        if added:
-            self._note_schema(StructType(known + added))
+        known = self.schema() if self.exists() else StructType()
+        for name in set(known.names) & set(schema.names):
+            stored, given = (side[name].dataType.simpleString() for side in (known, schema))
+            if stored != given:
+                raise TypeError(f"{name} is {stored} in {self.path}, but {given} in the new rows")
+        if added := [field for field in schema if field.name not in known.names]:
+            self._note_schema(StructType(known.fields + added))
 
     def journal(self, topic: str) -> Journal:
         """A journal that lives in the table, and so ends when the table is overwritten."""

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from dishlake.sources.inputs import Inputs
 from tests import datasets
 
 
@@ -53,6 +54,11 @@ def awkward_dir(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("awkward"), **datasets.awkward_tables())
 
 
+@pytest.fixture
+def awkward(spark, awkward_dir):
+    return Inputs(spark, awkward_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))

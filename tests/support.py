@@ -1,11 +1,15 @@
 """Helpers for building frames and for comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 
+from dishlake.schemas import ddl
 from tests.datasets import TABLES, arrow_table
 
 
@@ -16,7 +20,7 @@ def at(text):
 
 def frame(spark, schema, rows):
     """A DataFrame of dicts or tuples."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def rows_of(result):
@@ -57,6 +61,23 @@ def data_files(folder):
     return {str(path) for path in paths if not path.parts[0].startswith(("_", "."))}
 
 
+def write_files(folder, texts):
+    """Write each text at its path below ``folder``, and return the folder."""
+    for name, text in texts.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def stopped_at(owner, name):
+    """Expect the block to die, as a killed job would, when it first calls ``owner.name``."""
+    with patch.object(owner, name, side_effect=RuntimeError("stopped by the test")):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def executed_plan(result):
     """Run the DataFrame and return the text of the plan that ran."""
     result.collect()
