@@ -34,19 +34,19 @@ def peak_open_orders(orders: DataFrame) -> DataFrame:
     a running sum over each city's moments. It carries over midnight.
     """
 
-    def event(moment: str, step: int) -> Column:
-        return F.struct(F.col(moment).alias("moment"), F.lit(step).alias("step"))
+    def event(moment: str, is_start: bool) -> Column:
+        return F.struct(F.col(moment).alias("moment"), F.lit(is_start).alias("is_start"))
 
     moments = (
         orders.where(is_delivered() & (F.col("delivered_ts") > F.col("order_ts")))
-        .select("city", F.inline(F.array(event("order_ts", 1), event("delivered_ts", -1))))
+        .select("city", F.inline(F.array(event("order_ts", True), event("delivered_ts", False))))
         .groupBy("city", "moment")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("started"))
+        .agg(F.count_if("is_start").alias("started"), F.count_if(~F.col("is_start")).alias("ended"))
     )
     in_time = Ordering(["city"], ["moment"])
     moments = in_time.sliced(moments, by=time_slot(F.col("moment"), _SLICE_MINS))
     return (
-        in_time.with_running_sums(moments, open=F.col("change"))
+        in_time.with_running_sums(moments, open=F.col("started") - F.col("ended"))
         .where(F.col("started") > 0)
         .groupBy("city", F.col("moment").cast("date").alias("dt"), "open")
         .agg(F.sum("started").alias("started"), F.min("moment").alias("first_reached"))

@@ -45,8 +45,13 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, ","))
 
 
+def has_format(cell: Column, kind: str) -> Column:
+    """The cell is written like a value of type ``kind``, though it may be out of its range."""
+    return cell.rlike(rf"\A{_FORMATS[kind]}\z")
+
+
 def parse_cell(cell: Column, kind: str) -> Column:
     """The cell as a value of SQL type ``kind``; null if it is empty or malformed."""
     if kind in _FORMATS:
-        return F.when(cell.rlike(rf"\A{_FORMATS[kind]}\z"), cell.try_cast(kind))
+        return F.when(has_format(cell, kind), cell.try_cast(kind))
     return F.when(cell != "", cell.try_cast(kind))

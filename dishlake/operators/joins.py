@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.operators.sizes import fits_broadcast
 from dishlake.schemas import quoted
 
 ROWS_PER_SALT = 20_000
@@ -54,19 +55,6 @@ def lookup_join(
     return joined.drop("_salt")
 
 
-def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
-    """Whether Spark's size of ``frame`` is within ``limit``, by default the session's threshold.
-
-    A session that has switched broadcasts off is always obeyed.
-    """
-    session = frame.sparkSession._jsparkSession
-    threshold = session.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return False
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= max(threshold, limit or 0)
-
-
 def scatter(frame: DataFrame) -> Column:
     """A hash that spreads the rows of one key, exact copies in different partitions included.
 

@@ -14,20 +14,23 @@ SQL_DEFAULTS = {
 def build_session(name: str = "dishlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, storage credentials and sizing come from spark-submit."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_where_unset(spark, SQL_DEFAULTS)
     return spark
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use ``value`` inside the block, unless the session's owner has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` inside the block, except those for which the session's owner has a value."""
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

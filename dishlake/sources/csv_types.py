@@ -1,11 +1,9 @@
 """Column types of CSV files, inferred from all their cells."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.functions.cells import parse_cell
+from dishlake.functions.cells import has_format, parse_cell
 from dishlake.schemas import Schema
 from dishlake.sources.csv_files import CsvFiles
 
@@ -17,8 +15,14 @@ MOST_COLUMNS = 2_000
 
 def _narrowest(cell: Column) -> Column:
     """The index of the first type that fits the cell."""
-    cases = [(parse_cell(cell, kind).isNotNull(), index) for index, kind in enumerate(_TYPES)]
-    return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0]))
+    # A cast that overflows is slow, so 32 bits are tested on the 64-bit value.
+    is_wide = ~F.shiftright(parse_cell(cell, "bigint"), 31).isin(0, -1)
+    return F.coalesce(
+        _TYPES.index("int") + is_wide.cast("int"),
+        F.when(has_format(cell, "double"), _TYPES.index("double"))
+        .when(parse_cell(cell, "timestamp_ntz").isNotNull(), _TYPES.index("timestamp_ntz"))
+        .otherwise(_TYPES.index("string")),
+    )
 
 
 def _common_type(least: Column, most: Column) -> Column:

@@ -7,7 +7,8 @@ from dishlake.functions.cells import is_blank
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize
 
-LINES_PER_PIECE = 250_000
+_SHORTEST_PIECE, _LONGEST_PIECE = 5_000, 1_000_000
+_PIECES_PER_CORE = 4
 
 
 def archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -33,17 +34,20 @@ def archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> str:
     """Write archived lines out as CSV files under the new ``folder``, and return the folder."""
     write_pieces(file_pieces(lines, lines_per_piece), folder)
     return folder
 
 
-def file_pieces(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+def file_pieces(lines: DataFrame, lines_per_piece: int | None = None) -> DataFrame:
     """(piece, line_no, line), in which every piece starts with the header of its file.
 
     A long file is cut into several pieces so that no task has to write all of it.
     """
+    if lines_per_piece is None:
+        pieces = _PIECES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_piece = min(max(lines.count() // pieces, _SHORTEST_PIECE), _LONGEST_PIECE)
     lines = lines.withColumn("number", F.floor(F.col("line_no") / lines_per_piece))
     headers = (
         lines.where(~is_blank(F.col("line")))

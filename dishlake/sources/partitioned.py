@@ -15,14 +15,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dishlake.operators.sizes import source_bytes
 from dishlake.schemas import quoted
-from dishlake.session import default_setting
+from dishlake.session import default_settings
 from dishlake.sources import files
 from dishlake.sources.journal import Journal
 
 # Partitions are named as in their folders; this is Spark's name for the null one.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Shuffled rows take about three times the space of Parquet, so the upper size gives 128 MB files.
+_SHUFFLE_EXPANSION = 3
+_SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES = 2 * 1024**2, 384 * 1024**2
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -219,9 +224,7 @@ class PartitionedTable:
         ).write.partitionBy(self.column)
         # Under its own attempt number a job never commits task files that a killed job left behind.
         writer.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
-        # Opening a file costs more than its bytes suggest, so small writes are spread out too.
-        smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        with default_setting(rows.sparkSession, smallest_task, "1k"):
+        with default_settings(rows.sparkSession, _task_sizes(rows)):
             writer.option("partitionOverwriteMode", scope).parquet(self.path, mode=mode)
         return seen.get["rows"], {value or NULL_PARTITION for (value,) in seen.get["partitions"]}
 
@@ -245,3 +248,17 @@ class PartitionedTable:
             )
         finally:
             self.spark.catalog.dropTempView(view)
+
+
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    """Adaptive settings under which no day gives one task more than a core's share of the write.
+
+    Small days are not gathered into one task either, since opening a file costs more than its bytes.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    share = _SHUFFLE_EXPANSION * source_bytes(rows) // cores
+    size = min(max(share, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dishlake import schemas
 from dishlake.functions.cells import is_well_quoted, split_cells
 from dishlake.plans import bronze, queries
-from dishlake.session import default_setting
+from dishlake.session import default_settings
 from dishlake.sources.csv_files import CsvFiles
 from dishlake.sources.csv_types import infer_schema, types_by_file
 from dishlake.sources.line_archive import archive_lines, restore_files, with_archived_paths
@@ -24,7 +24,7 @@ PAIR = {"a": "bigint", "b": "string"}
 
 @pytest.fixture
 def tiny_splits(spark):
-    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         yield
 
 

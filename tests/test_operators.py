@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from dishlake.operators import asof, ordered
 from dishlake.operators.components import links_by_shared_key, with_components
 from dishlake.operators.edits import one_edit_pairs
-from dishlake.operators.joins import fits_broadcast, lookup_join
+from dishlake.operators.joins import lookup_join
 from dishlake.operators.ordered import SLICE, Ordering
 from dishlake.operators.ridge import TwoWayRidge
-from dishlake.session import default_setting
+from dishlake.operators.sizes import fits_broadcast
+from dishlake.session import default_settings
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -43,7 +44,7 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, how, nulls_match)
 def test_a_salted_join_spreads_a_hot_key(spark, no_broadcast):
     facts = spark.range(30_000).select(F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")).alias("k"), "id")
     lookup = spark.range(30_000).select(F.col("id").alias("k"), F.col("id").alias("w"))
-    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = lookup_join(facts, lookup, ["k"], rows_per_salt=100)
         loads = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("w")))
     assert max(load for _, load in loads) < 5_000
