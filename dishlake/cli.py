@@ -145,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         if "silver" in locations:
             sub.add_argument("--status", default=DEFAULT_RULES.status, help="status of a sale")
-            sub.add_argument("--late-after-mins", type=float, help="judge lateness by the clock")
+            sub.add_argument("--late-after-mins", type=float, help="go by the clock instead of the flag")
         return sub
 
     run = command(_run, "orders", "restaurants", "silver", "gold")

@@ -4,7 +4,6 @@ import logging
 from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dishlake.errors import ReconciliationError
 from dishlake.operators.dealing import deal_to_tasks

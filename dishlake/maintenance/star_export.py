@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from dishlake.errors import ReconciliationError
 from dishlake.functions.orders import order_day
-from dishlake.operators.joins import lookup_join
 from dishlake.operators.ordered import Ordering
 from dishlake.operators.totals import delivery_totals, roll_up
 from dishlake.restaurants.listing import one_row_per_id
@@ -30,7 +29,7 @@ def daily_facts(orders: DataFrame, dimension: DataFrame) -> DataFrame:
     """Delivered orders, GMV and late orders per day, ``restaurant_key`` and city."""
     totals = delivery_totals(orders, order_day(), "restaurant_id", "city")
     keys = dimension.select("restaurant_id", "restaurant_key")
-    keyed = lookup_join(totals, keys, ["restaurant_id"]).fillna(UNKNOWN_MEMBER, "restaurant_key")
+    keyed = totals.join(keys, "restaurant_id", "left").fillna(UNKNOWN_MEMBER, "restaurant_key")
     grain = ("dt", "restaurant_key", "city")
     return roll_up(keyed, *grain).select(*grain, "orders_delivered", "gmv", "late_count")
 

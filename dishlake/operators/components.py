@@ -1,8 +1,9 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by repeatedly moving every edge to the least neighbours of its ends.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of passes
-grows with the logarithm of a chain's length and the number of edges never grows. No step gathers a
-node's neighbours: it takes their minimum as an aggregate and joins it back.
+This is the connect, shortcut and alter scheme of Liu and Tarjan, "Simple Concurrent Labeling
+Algorithms for Connected Components" (SOSA 2019). The passes grow only polylogarithmically with the
+length of a chain, and the edges never multiply. No pass gathers a node's neighbours: it takes their
+minimum as an aggregate and joins that back.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup_join
-from dishlake.sources.scratch import materialize, materialize_with
+from dishlake.sources.scratch import materialize_with
 
 
 def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -24,42 +25,35 @@ def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> Data
 
 def with_components(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add ``name``: the least node connected to ``node`` through ``links``, a two-column frame."""
-    roots = _stars(links).toDF(node, name)
-    return lookup_join(nodes, roots, [node]).withColumn(name, F.coalesce(name, node))
-
-
-def _stars(links: DataFrame) -> DataFrame:
-    """Edges (high, low) from every linked node to the least of its component."""
-    edges = _edges(links)
-    while True:
-        both_ways = edges.union(edges.select("low", "high")).toDF("node", "neighbour")
-        is_below = F.col("neighbour") < F.col("node")
-        nodes, found = materialize_with(
-            both_ways.groupBy("node").agg(
-                F.least("node", F.min("neighbour")).alias("least"),
-                (F.bool_or(is_below) & (F.count("*") > 1)).alias("unsettled"),
-            ),
-            unsettled=F.count_if("unsettled"),
-        )
-        if not found["unsettled"]:
-            return edges
-        edges = _small_star(_large_star(edges, nodes))
-
-
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Reattach each node's greater neighbours to the least node around it."""
-    least = nodes.select(F.col("node").alias("low"), "least")
-    return _edges(lookup_join(edges, least, ["low"], "inner").select("high", "least"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Reattach each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _edges(lookup_join(edges, least, ["high"], "inner").select(other, "least"))
-
-
-def _edges(links: DataFrame) -> DataFrame:
-    ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    edges = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    return materialize(edges.distinct())
+    edges, moved = _stored_edges(links.toDF("a", "b").withColumn("moved", F.lit(True)))
+    while moved:
+        edges, moved = _stored_edges(_moved_down(edges))
+    # When nothing moves, every edge runs from a node straight to the least of its component.
+    return lookup_join(nodes, edges.toDF(node, name), [node]).withColumn(name, F.coalesce(name, node))
+
+
+def _moved_down(edges: DataFrame) -> DataFrame:
+    """Move both ends of each edge to their parents, the least of their lesser neighbours.
+
+    The edge from a node to its own parent keeps its upper end, so that the node stays attached.
+    """
+    parents = edges.groupBy("high").agg(F.min("low"))
+    edges = lookup_join(edges, parents.toDF("high", "high_parent"), ["high"])
+    edges = lookup_join(edges, parents.toDF("low", "low_parent"), ["low"])
+    leads_to_parent = F.col("low") == F.col("high_parent")
+    return edges.select(
+        F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent")).alias("a"),
+        F.coalesce("low_parent", "low").alias("b"),
+        (~leads_to_parent | F.col("low_parent").isNotNull()).alias("moved"),
+    )
+
+
+def _stored_edges(links: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges as (high, low), and how many of them have moved."""
+    edges, found = materialize_with(
+        links.where(F.col("a") != F.col("b"))
+        .groupBy(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+        .agg(F.bool_or("moved").alias("moved")),
+        moved=F.count_if("moved"),
+    )
+    return edges.drop("moved"), found["moved"]

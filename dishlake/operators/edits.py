@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup_join
+from dishlake.operators.sizes import on_all_cores
 from dishlake.sources.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     rows = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
     whole = rows.select(F.col("_id").alias("other"), F.xxhash64(*keys, text).alias("signature"))
     deletions = (
-        rows.where(F.col(text) != "")
+        on_all_cores(rows.where(F.col(text) != ""))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
         .select(
             "_id",

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+_BYTES_TO_OCCUPY_A_CORE = 8 * 1024**2
+
 
 def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
     """Whether Spark's size of ``frame`` is within ``limit``, by default the session's threshold.
@@ -20,5 +22,11 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(_bytes(sources.apply(index)) for index in range(sources.size()))
 
 
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """Spread a frame whose files are too small to occupy every core, ahead of costly work per row."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if source_bytes(frame) < cores * _BYTES_TO_OCCUPY_A_CORE else frame
+
+
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

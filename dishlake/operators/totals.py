@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from dishlake.functions.numbers import ratio
 from dishlake.functions.orders import DELIVERED, delivery_seconds, is_delivered, is_late, order_day
-from dishlake.operators.joins import lookup_join
 
 TOTALS = ("orders_delivered", "gmv", "timed_orders", "delivery_seconds", "late_count")
 
@@ -62,7 +61,8 @@ def with_listings(totals: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Give totals the ``restaurant_name`` and ``cuisine`` they would have had from enriched orders.
 
     A left join repeats an order once per matching list row. Multiplying the totals by the number
-    of equal list rows has the same effect, so only totals are joined and never single orders.
+    of equal list rows has the same effect, so only totals are joined and never single orders. However
+    many orders a restaurant has, it is no hot key here.
     """
     listings = restaurants.groupBy(
         "restaurant_id", F.col("name").alias("restaurant_name"), "cuisine"
@@ -70,7 +70,7 @@ def with_listings(totals: DataFrame, restaurants: DataFrame) -> DataFrame:
     copies = F.coalesce("_copies", F.lit(1))
     types = dict(totals.dtypes)
     scaled = {name: (F.col(name) * copies).cast(types[name]) for name in TOTALS if name in types}
-    return lookup_join(totals, listings, ["restaurant_id"]).withColumns(scaled).drop("_copies")
+    return totals.join(listings, "restaurant_id", "left").withColumns(scaled).drop("_copies")
 
 
 def mean_minutes() -> Column:

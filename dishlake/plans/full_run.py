@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.operators.joins import lookup_join
 from dishlake.plans import bronze
 from dishlake.plans.gold import (
     DEFAULT_RULES,
@@ -84,7 +83,7 @@ def rebuild_layers(
 def count_layers(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """(layer, row_count) of the run that these inputs would give, without building silver."""
     listed = restaurants.groupBy("restaurant_id").agg(F.count("*").alias("listings"))
-    per_id = lookup_join(orders.groupBy("restaurant_id").count(), listed, ["restaurant_id"])
+    per_id = orders.groupBy("restaurant_id").count().join(listed, "restaurant_id", "left")
     sizes = {
         "orders": orders.agg(F.count("*")),
         "restaurants": restaurants.agg(F.count("*")),

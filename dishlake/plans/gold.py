@@ -70,8 +70,12 @@ def metrics_of_orders(
 
 def city_metrics(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Active restaurants, orders, GMV and delivery time per day and city; orders weigh the same."""
-    per_restaurant = delivery_totals(enriched, "dt", "city", "restaurant_id", **asdict(rules))
-    return roll_up(per_restaurant, "dt", "city", active_restaurants=F.count("restaurant_id")).select(
+    return city_metrics_of_totals(delivery_totals(enriched, "dt", "city", "restaurant_id", **asdict(rules)))
+
+
+def city_metrics_of_totals(totals: DataFrame) -> DataFrame:
+    """:func:`city_metrics` from totals per day, city and restaurant, or finer ones."""
+    return roll_up(totals, "dt", "city", active_restaurants=F.count_distinct("restaurant_id")).select(
         "dt",
         "city",
         "active_restaurants",

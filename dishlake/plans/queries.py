@@ -13,7 +13,8 @@ from dishlake.operators.joins import lookup_join
 from dishlake.plans import bronze, full_run
 from dishlake.plans.gold import (
     GOLD_KEY,
-    city_metrics,
+    city_metrics_of_totals,
+    gold_totals,
     metrics_of_orders,
     recent_days,
     restaurant_metrics,
@@ -172,7 +173,7 @@ def gold_recent_days_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active restaurants, orders, GMV and delivery time per city and day."""
     inputs = Inputs(spark, data_dir)
-    return money_as_double(city_metrics(enrich_orders(inputs.orders, inputs.restaurants)))
+    return money_as_double(city_metrics_of_totals(gold_totals(inputs.orders, inputs.restaurants)))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dishlake import schemas
 from dishlake.operators.joins import lookup_join
+from dishlake.operators.sizes import fits_broadcast
 from dishlake.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,13 @@ def enrich_orders(
     schemas.require_columns(restaurants, [key, "name", "cuisine"], "restaurants")
     details = restaurants.select(key, F.col("name").alias("restaurant_name"), "cuisine")
     orders, details = _with_comparable_key(with_measure_types(orders), details, key)
-    return lookup_join(with_day(orders).drop("restaurant_name", "cuisine"), details, [key])
+    orders = with_day(orders).drop("restaurant_name", "cuisine")
+    if fits_broadcast(details):
+        return lookup_join(orders, details, [key])
+    # Copies of a list row cross the shuffle as a single row, and are restored after the join.
+    counted = details.groupBy(*details.columns).agg(F.count("*").alias("_copies"))
+    once_per_copy = F.explode_outer(F.sequence(F.lit(1), "_copies"))
+    return lookup_join(orders, counted, [key]).withColumn("_copies", once_per_copy).drop("_copies")
 
 
 def build_silver(orders: DataFrame, restaurants: DataFrame, silver: PartitionedTable) -> int:

@@ -11,6 +11,7 @@ from dishlake.errors import ReconciliationError
 from dishlake.functions.cells import is_well_quoted, parse_cell
 from dishlake.functions.orders import is_delivered
 from dishlake.operators.joins import lookup_join
+from dishlake.sources import files
 from dishlake.sources.csv_files import CsvFiles, bound_cells, header_positions
 from dishlake.sources.scratch import materialize
 
@@ -126,6 +127,7 @@ def count_by_rule(quarantined: DataFrame) -> dict[str, int]:
 
 def _store_by_outcome(rows: DataFrame, is_faulty: Column, folder: str) -> list[DataFrame]:
     """Write both outcomes in one job, so that the input is judged once and they commit together."""
+    files.require_replaceable(rows.sparkSession, folder, "outcome=")
     rows = rows.withColumn("outcome", F.when(is_faulty, "quarantined").otherwise("accepted"))
     writer = rows.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dishlake.errors import ReconciliationError
 from dishlake.functions.numbers import ratio
 from dishlake.functions.orders import LATE_AFTER_MINS, is_delivered, is_late, order_day
-from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize_with
 
 _COUNTS = ["bronze_rows", "added_rows", "silver_rows", "undelivered_rows", "gold_orders"]
@@ -25,7 +24,7 @@ def reconcile_layers(
         F.count("*").alias("bronze_rows"),
         F.sum(F.when(is_delivered(), F.col("order_value"))).alias("bronze_gmv"),
     )
-    raw = lookup_join(raw, extra_listings.where("extra > 0"), ["restaurant_id"]).withColumn(
+    raw = raw.join(extra_listings.where("extra > 0"), "restaurant_id", "left").withColumn(
         "added_rows", F.col("bronze_rows") * F.col("extra")
     )
     enriched = silver.select(

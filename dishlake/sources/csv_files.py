@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dishlake.functions.cells import is_blank, parse_cell, split_cells
 from dishlake.operators.joins import lookup_join
+from dishlake.operators.sizes import on_all_cores
 from dishlake.schemas import Schema
 from dishlake.sources.scratch import materialize_with
 
@@ -80,7 +81,7 @@ class CsvFiles:
             first.withColumn("header", split_cells(F.col("line"))), records=F.sum("records")
         )
         records = (
-            _with_file_facts(lines, headers, header_no=F.col("line_no"))
+            _with_file_facts(on_all_cores(lines), headers, header_no=F.col("line_no"))
             .where(F.col("line_no") > F.col("header_no"))
             .select(*lines.columns, split_cells(F.col("line")).alias("cells"))
         )

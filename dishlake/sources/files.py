@@ -33,6 +33,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def require_replaceable(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Fail if ``folder`` holds anything but earlier output, whose names start with ``prefix``.
+
+    Spark's overwrite empties the whole folder, so a mistyped location must not get that far.
+    """
+    foreign = [name for name in child_names(spark, folder) if not name.startswith((prefix, "_", "."))]
+    if foreign:
+        raise FileExistsError(f"not overwriting {folder}: it holds other data, such as {foreign[0]}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)

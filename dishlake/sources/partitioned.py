@@ -28,6 +28,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SHUFFLE_EXPANSION = 3
 _SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES = 2 * 1024**2, 384 * 1024**2
 
+# Outside object stores, listing a few years of folders is quicker than starting a job to do it.
+_LISTING_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -73,12 +76,13 @@ class PartitionedTable:
     def read(self, partitions: Iterable[str | date] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other partitions' files are not even listed."""
         schema = self.schema()
-        reader = self.spark.read.schema(schema)
         if partitions is None:
-            rows = reader.parquet(self.path)
+            folders = [self.path]
         else:
-            wanted = sorted(set(map(str, partitions)) & set(self.partitions()))
-            rows = reader.option("basePath", self.path).parquet(*map(self.folder, wanted))
+            folders = map(self.folder, sorted(set(map(str, partitions)) & set(self.partitions())))
+        lists_quickly = files.qualified(self.spark, self.path).startswith(("file:", "hdfs:"))
+        with default_settings(self.spark, _LISTING_WITHOUT_A_JOB if lists_quickly else {}):
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*map(quoted, schema.names))
 
     def layout(self) -> DataFrame:
@@ -97,6 +101,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, also the partitions that ``rows`` lack. Returns the row count."""
+        files.require_replaceable(self.spark, self.path, f"{self.column}=")
         count, _ = self._write(self._rebalanced(rows), "overwrite", "static")
         self._note_schema(rows.schema)
         return count
@@ -231,21 +236,19 @@ class PartitionedTable:
     def _publish(self, partitions: Iterable[str | date], rows: DataFrame) -> int:
         self.declare(rows.schema)
         count, written = self._write(rows, "overwrite", "dynamic")
-        for partition in (set(map(str, partitions)) - written) & set(self.partitions()):
-            self._overwrite_with_nothing(partition)
+        if emptied := (set(map(str, partitions)) - written) & set(self.partitions()):
+            self._overwrite_with_nothing(emptied)
         return count
 
-    def _overwrite_with_nothing(self, partition: str) -> None:
-        """A dynamic overwrite skips partitions without rows, so name this one explicitly."""
-        view = f"partition_{uuid4().hex}"
-        value = "NULL" if partition == NULL_PARTITION else f"'{partition}'"
+    def _overwrite_with_nothing(self, partitions: set[str]) -> None:
+        """A dynamic overwrite skips partitions without rows, so these are named explicitly."""
+        view, nothing = f"table_{uuid4().hex}", self.read([]).drop(self.column)
         self.spark.read.schema(self.schema()).parquet(self.path).createTempView(view)
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({quoted(self.column)} = {value}) "
-                "SELECT * FROM {nothing}",
-                nothing=self.read([]).drop(self.column),
-            )
+            for partition in partitions:
+                value = "NULL" if partition == NULL_PARTITION else f"'{partition}'"
+                target = f"{view} PARTITION ({quoted(self.column)} = {value})"
+                self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}", nothing=nothing)
         finally:
             self.spark.catalog.dropTempView(view)
 

@@ -36,6 +36,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Replace the plain Parquet table at ``path`` by ``frame``, and return it as stored."""
+    files.require_replaceable(frame.sparkSession, path, "part-")
     frame.write.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

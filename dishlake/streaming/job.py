@@ -34,7 +34,8 @@ class StreamJob(ABC):
         reader = self.spark.readStream.format(self.feed_format).schema(schemas.ddl(self.feed_schema))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.option("recursiveFileLookup", True).load(inbox)
+        # By default Spark ignores a file that lands with a time stamp a week behind the others.
+        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(inbox)
 
     def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume on any stream of the job's schema. By default, stop once caught up."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dishlake import schemas
 from dishlake.functions.orders import DELIVERED, PLACED
 from dishlake.functions.times import as_clock_reading, as_instant
+from dishlake.session import default_settings
 from dishlake.sources.scratch import cached
 from dishlake.streaming.job import UNTIL_CAUGHT_UP, StreamJob, fold_batch, no_rows
 from dishlake.streaming.lateness import LONGEST_DELAY_MINS, is_counted
@@ -44,7 +45,11 @@ class StatusWindows(StreamJob):
             .writeStream.option("checkpointLocation", f"{self.folder}/set_aside_checkpoint")
             .trigger(**(trigger or UNTIL_CAUGHT_UP))
         )
-        return [*super().start(feed, **trigger), set_aside.start(f"{self.folder}/set_aside", "parquet")]
+        # Adaptive execution does not size state partitions, and each has a fixed cost per batch.
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            counting = super().start(feed, **trigger)
+        return [*counting, set_aside.start(f"{self.folder}/set_aside", "parquet")]
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """One row for each window that an event id is seen in for the first time."""

@@ -42,7 +42,7 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, how, nulls_match)
 
 
 def test_a_salted_join_spreads_a_hot_key(spark, no_broadcast):
-    facts = spark.range(30_000).select(F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")).alias("k"), "id")
+    facts = spark.range(30_000).withColumn("k", F.greatest("id", F.lit(10_000)))
     lookup = spark.range(30_000).select(F.col("id").alias("k"), F.col("id").alias("w"))
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = lookup_join(facts, lookup, ["k"], rows_per_salt=100)
@@ -91,10 +91,11 @@ def test_as_of_join_equals_a_search(spark, tiny_slices, monkeypatch, longest_inl
     facts = [(rng.choice([1, 1, 1, 2, 3, 4, None]), rng.choice(times)) for _ in range(300)]
 
     def search(key, time):
-        begun = [row for row in log if row[0] == key and (row[1] is None or row[1] <= (-1 if time is None else time))]
-        return max(begun, key=lambda row: times.index(row[1]))[2] if begun else None
+        begun = [(times.index(t), v) for k, t, v in log if k == key and times.index(t) <= times.index(time)]
+        return max(begun)[1] if begun else None
 
-    joined = asof.as_of_join(numbers(spark, "k t", facts), numbers(spark, "k since v", log), ["k"], "t", "since")
+    sides = numbers(spark, "k t", facts), numbers(spark, "k since v", log)
+    joined = asof.as_of_join(*sides, ["k"], "t", "since")
     assert_same_rows(joined, [(key, time, search(key, time)) for key, time in facts])
 
 

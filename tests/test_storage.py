@@ -40,6 +40,14 @@ def test_overwrite_leaves_no_folder_of_a_vanished_day(table, rows):
     assert [path.name for path in Path(table.path).glob("dt=*")] == ["dt=2026-03-04"]
 
 
+def test_a_folder_with_other_data_is_never_overwritten(spark, tmp_path, table, rows):
+    with pytest.raises(FileExistsError, match="a table"):
+        PartitionedTable(spark, str(tmp_path)).overwrite(rows(ROWS))
+    with pytest.raises(FileExistsError, match="dt="):
+        scratch.store(rows(ROWS), table.path)
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_an_empty_table_keeps_its_columns(table, rows):
     assert table.overwrite(rows([])) == 0
     assert table.read().dtypes == [("n", "bigint"), ("dt", "date")]

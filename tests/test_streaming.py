@@ -1,5 +1,6 @@
 """The streams end in the same tables however their input is batched, ordered or interrupted."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -92,12 +93,13 @@ def test_shuffled_batches_and_a_stop_change_nothing(
         assert_same_rows(aside, awkward.status_events.where(too_late))
 
 
-def test_each_csv_file_is_taken_exactly_once(spark, tmp_path, monkeypatch):
+def test_each_csv_file_is_taken_exactly_once_however_old(spark, tmp_path, monkeypatch):
     restaurants = frame(spark, schemas.RESTAURANTS, [(1, "Spice Hut")])
     inbox = Inbox(CsvDropsToSilver(spark, str(tmp_path), restaurants), tmp_path)
     write_files(inbox.folder, {"dt=8-3-2026/a.csv": "order_id,restaurant_id\n1,1\n1,1\n"})
     inbox.catch_up()
     write_files(inbox.folder, {"dt=9-3-2026/b [1] 5%.csv": "restaurant_id,order_id\n9,2\n"})
+    os.utime(inbox.folder / "dt=9-3-2026/b [1] 5%.csv", (1e9, 1e9))
     inbox.die_before_committing(monkeypatch)
     silver = inbox.catch_up().select("order_id", "restaurant_name")
     assert_same_rows(silver, [(1, "Spice Hut"), (1, "Spice Hut"), (2, None)])
