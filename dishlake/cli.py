@@ -61,7 +61,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _load_drops(spark: SparkSession, args: Namespace) -> None:
     """Add the drops in dt=<day> folders to silver and gold, skipping those loaded before."""
-    orders = bronze.load_orders(spark, args.orders).rows
+    orders = bronze.load_orders(spark, args.orders).rows.drop("file_path")
     loader = DropLoader(*_layers(spark, args), _rules(args))
     loader.load(orders, _restaurants(spark, args), drop_dates(orders))
 

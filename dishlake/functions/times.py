@@ -1,5 +1,7 @@
 """Arithmetic on zoneless timestamps that does not depend on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def day_literal(day: date | None) -> Column:
+    """``day`` as a column. Unlike ``lit`` this takes the year 1, which dirty data uses for "unknown"."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def minutes(count: int) -> Column:
     """An interval of ``count`` minutes."""
     return F.expr(f"INTERVAL {int(count)} MINUTES")

@@ -72,13 +72,13 @@ class DeliveryTimeModel:
 
     def _unbounded(self, orders: DataFrame) -> DataFrame:
         extra_km = F.zeroifnull(_km() - self.overall["mean_km"])
-        rows = orders.select("*", *weekday_and_hour(F.col("order_ts")), extra_km.alias("_extra_km"))
+        known = orders.select("*", *weekday_and_hour(F.col("order_ts")), extra_km.alias("_extra_km"))
         predicted = self.overall["mean_mins"] + self.overall["mins_per_km"] * F.col("_extra_km")
-        rows = rows.withColumn("predicted_mins", predicted)
+        rows = known.withColumn("predicted_mins", predicted)
         correction = F.zeroifnull(F.col("_level") + F.col("_slope") * F.col("_extra_km"))
         for name, lines in self.corrections.items():
             rows = (
-                lookup_join(rows, lines, _GROUPS[name])
+                lookup_join(rows, lines, _GROUPS[name], count_on=known)
                 .withColumn("predicted_mins", F.col("predicted_mins") + correction)
                 .drop("_level", "_slope")
             )

@@ -61,7 +61,7 @@ class LateDeliveryModel:
 
 
 def _with_features(orders: DataFrame, times: DeliveryTimeModel, strictness: DataFrame) -> DataFrame:
-    return lookup_join(times.predict(orders), strictness, ["restaurant_id"]).withColumns(
+    return lookup_join(times.predict(orders), strictness, ["restaurant_id"], count_on=orders).withColumns(
         {
             "_overrun": F.log(F.col("predicted_mins") / LATE_AFTER_MINS),
             "_strictness": F.zeroifnull("_strictness"),

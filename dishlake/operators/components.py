@@ -38,10 +38,10 @@ def _moved_down(edges: DataFrame) -> DataFrame:
     The edge from a node to its own parent keeps its upper end, so that the node stays attached.
     """
     parents = edges.groupBy("high").agg(F.min("low"))
-    edges = lookup_join(edges, parents.toDF("high", "high_parent"), ["high"])
-    edges = lookup_join(edges, parents.toDF("low", "low_parent"), ["low"])
+    joined = lookup_join(edges, parents.toDF("high", "high_parent"), ["high"])
+    joined = lookup_join(joined, parents.toDF("low", "low_parent"), ["low"], count_on=edges)
     leads_to_parent = F.col("low") == F.col("high_parent")
-    return edges.select(
+    return joined.select(
         F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent")).alias("a"),
         F.coalesce("low_parent", "low").alias("b"),
         (~leads_to_parent | F.col("low_parent").isNotNull()).alias("moved"),

@@ -35,13 +35,12 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     others = deletions.withColumnRenamed("_id", "other").hint("merge")
     replaced = deletions.join(others, ["signature", "position"]).where("_id < other")
     inserted = deletions.hint("merge").join(whole, "signature")
-    pairs = replaced.unionByName(inserted).select("_id", "other").distinct()
+    ids = materialize(replaced.unionByName(inserted).select("_id", "other").distinct())
 
     row = F.struct(text, *(name for name in rows.columns if name not in (text, "_id")))
-    pairs = lookup_join(pairs, rows.select("_id", row.alias("one")), ["_id"], "inner")
-    pairs = lookup_join(
-        pairs, rows.select(F.col("_id").alias("other"), row.alias("two")), ["other"], "inner"
-    )
+    by_id = rows.select("_id", row)
+    pairs = lookup_join(ids, by_id.toDF("_id", "one"), ["_id"], "inner")
+    pairs = lookup_join(pairs, by_id.toDF("other", "two"), ["other"], "inner", count_on=ids)
     for key in keys:
         pairs = pairs.where(F.col("one")[key].eqNullSafe(F.col("two")[key]))
     return pairs.where(F.levenshtein(F.col("one")[text], F.col("two")[text], 1) == 1).select(

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from dishlake.operators.sizes import fits_broadcast
 from dishlake.schemas import quoted
+from dishlake.sources.scratch import materialize_with
 
 ROWS_PER_SALT = 20_000
 MOST_SALTS = 4_096
-# Any key beyond the heaviest 10,000 holds less than a ten-thousandth of the rows.
+# This bounds the broadcast of hot keys. Any other key holds under a ten-thousandth of the rows,
+# and is joined in the ordinary way.
 MOST_HOT_KEYS = 10_000
 
 
@@ -23,36 +25,31 @@ def lookup_join(
     how: str = "left",
     *,
     nulls_match: bool = False,
+    count_on: DataFrame | None = None,
     broadcast_bytes: int | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be very frequent, to ``lookup``.
 
     The result is that of a plain left, inner, left_semi or left_anti join, with the facts' columns
-    first. ``lookup`` is broadcast if its size is within the limit. Otherwise both sides are
-    shuffled, with each hot key's facts dealt over many tasks and its lookup rows copied to each.
+    first. ``lookup`` is broadcast if its size is within the limit. Otherwise the keys are counted
+    right away and both sides are shuffled, with each hot key's facts dealt over many tasks and its
+    lookup rows copied to each. ``count_on`` is a cheaper frame with the same keys as the facts.
     """
     if fits_broadcast(lookup, broadcast_bytes):
         return _join(facts, F.broadcast(lookup), keys, how, nulls_match)
+    hot_keys = _hot_keys(facts if count_on is None else count_on, keys)
+    if hot_keys is None:
+        return _join(facts, lookup, keys, how, nulls_match)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = _join(side, F.broadcast(hot_keys), keys, "left", nulls_match=True)
+        return marked.withColumn("_salt", salt).drop("_salts")
 
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MOST_SALTS))
-    hot_keys = F.broadcast(
-        facts.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MOST_HOT_KEYS)
-        .select(*keys, salts.alias("_salts"))
-    )
     salts = F.coalesce("_salts", F.lit(1))
-    facts = _join(facts, hot_keys, keys, "left", True).withColumn(
-        "_salt", F.when(salts > 1, F.pmod(scatter(facts), salts)).otherwise(0)
-    )
-    lookup = _join(lookup, hot_keys, keys, "left", True).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
-    )
-    joined = _join(facts.drop("_salts"), lookup.drop("_salts"), [*keys, "_salt"], how, nulls_match)
-    return joined.drop("_salt")
+    one_salt = F.when(salts > 1, F.pmod(scatter(facts), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    sides = salted(facts, one_salt), salted(lookup, every_salt)
+    return _join(*sides, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def scatter(frame: DataFrame) -> Column:
@@ -63,10 +60,25 @@ def scatter(frame: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *map(quoted, frame.columns))
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
-) -> DataFrame:
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task, and the number of ``_salts`` that each needs."""
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS))
+    hot_keys, found = materialize_with(
+        facts.groupBy(*keys)
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"))
+        .limit(MOST_HOT_KEYS)
+        .select(*keys, salts.alias("_salts")),
+        keys=F.count("*"),
+    )
+    return hot_keys if found["keys"] else None
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    def equal(key: str, alias: str) -> Column:
+        return F.col(key).eqNullSafe(F.col(alias)) if nulls_match else F.col(key) == F.col(alias)
+
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = (lambda a, b: a.eqNullSafe(b)) if nulls_match else operator.eq
-    condition = reduce(operator.and_, (equal(F.col(k), F.col(v)) for k, v in aliases.items()))
+    condition = reduce(operator.and_, (equal(key, alias) for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -55,7 +55,8 @@ def run(
         silver = PartitionedTable(spark, locations.silver)
         gold = PartitionedTable(spark, locations.gold)
         counts = {"orders": orders.row_count, "restaurants": restaurants.row_count}
-        counts |= rebuild_layers(orders.rows, materialize(restaurants.rows), silver, gold, rules)
+        listing = materialize(restaurants.rows)
+        counts |= rebuild_layers(orders.rows.drop("file_path"), listing, silver, gold, rules)
         log.info("run complete, rows per layer: %s", counts)
         return RunResult(show_sample(gold.read()), counts)
     except Exception:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.functions.times import seconds_between
+from dishlake.functions.times import day_literal, seconds_between
 from dishlake.operators.joins import lookup_join
 from dishlake.operators.ordered import Ordering
 from dishlake.operators.totals import daily_city_volumes
@@ -21,6 +21,7 @@ def city_volume_verdicts(
     day's volume is sent ahead to the days it is a baseline for, so a silent day still gets a row.
     """
     volumes, span = materialize_with(daily_city_volumes(orders), first=F.min("dt"), last=F.max("dt"))
+    first, last = day_literal(span["first"]), day_literal(span["last"])
     weeks = range(BASELINE_WEEKS + 1)
     today, *earlier = (F.sum(F.when(F.col("week") == n, F.col("orders")).otherwise(0)) for n in weeks)
     median = (sum(earlier) - F.least(*earlier) - F.greatest(*earlier)) / 2
@@ -33,7 +34,7 @@ def city_volume_verdicts(
     return (
         volumes.withColumn("week", F.explode(F.lit(list(weeks))))
         .withColumn("dt", F.date_add("dt", 7 * F.col("week")))
-        .where(F.col("dt").between(F.date_add(F.lit(span["first"]), 7 * BASELINE_WEEKS), span["last"]))
+        .where(F.col("dt").between(F.date_add(first, 7 * BASELINE_WEEKS), last))
         .groupBy("city", "dt")
         .agg(today.alias("orders"), median.alias("baseline"))
         .where((F.col("orders") > 0) | (F.col("baseline") > 0))

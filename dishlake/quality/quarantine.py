@@ -99,7 +99,7 @@ def with_reasons(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     repeated = orders.groupBy("order_id").agg((F.count("*") > 1).alias("_repeated"))
     listed = restaurants.select("restaurant_id", F.lit(True).alias("_listed")).distinct()
     marked = lookup_join(orders, materialize(repeated.where("_repeated")), ["order_id"])
-    marked = lookup_join(marked, listed, ["restaurant_id"])
+    marked = lookup_join(marked, listed, ["restaurant_id"], count_on=orders)
     broken = (F.when(breaks, name) for name, breaks in order_rules().items())
     return marked.select(*orders.columns, F.concat_ws(",", *broken).alias("reasons"))
 

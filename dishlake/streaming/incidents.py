@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dishlake import schemas
 from dishlake.functions.orders import is_delivered, is_late
-from dishlake.functions.times import minutes, time_slot
+from dishlake.functions.times import day_literal, minutes, time_slot
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import cached
 from dishlake.streaming.job import StreamJob, fold_batch, no_rows
@@ -66,7 +66,7 @@ class LateIncidents(StreamJob):
             (F.min("first_ts") - minutes(self.gap_mins)).alias("since"),
             (F.max("last_ts") + minutes(self.gap_mins)).alias("until"),
         )
-        first_day = spans.agg(F.min("since").cast("date")).first()[0]
+        first_day = day_literal(spans.agg(F.min("since").cast("date")).first()[0])
         near = lookup_join(runs.where(F.col("dt") >= first_day), spans, ["restaurant_id"], "inner")
         return near.where("last_ts >= since AND first_ts <= until")
 

@@ -1,9 +1,12 @@
 """Every query whose result SQL can state is held to that SQL."""
 
+from datetime import datetime
+
 import pytest
 
 from dishlake.definitions import definition, is_defined
 from dishlake.registry import ready_queries
+from tests.datasets import awkward_tables, write_tables
 from tests.support import assert_matches_sql
 
 QUERIES = ready_queries()
@@ -19,3 +22,12 @@ def test_query_matches_its_definition(spark, request, name, dataset):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not is_defined(name)])
 def test_open_ended_query_is_empty_on_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["gold_external_table", "gold_days_backfill", "stream_late_incidents"])
+def test_placeholder_dates_at_the_ends_of_the_calendar(spark, tmp_path, name):
+    orders = awkward_tables()["food_orders"]
+    for order, moment in zip(orders, [datetime(1, 1, 2), datetime(9999, 12, 31)] * 30):
+        order.update(order_ts=moment, delivered_ts=moment)
+    data_dir = write_tables(tmp_path, food_orders=orders)
+    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)

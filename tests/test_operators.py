@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dishlake.operators import asof, ordered
+from dishlake.operators import asof, joins, ordered
 from dishlake.operators.components import links_by_shared_key, with_components
 from dishlake.operators.edits import one_edit_pairs
 from dishlake.operators.joins import lookup_join
@@ -30,22 +30,24 @@ def tiny_slices(monkeypatch):
 
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, how, nulls_match):
+def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, monkeypatch, how, nulls_match):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     keys = [1] * 60 + [None] * 30 + [9] * 30 + [2, 3, 3, 4]
     facts = numbers(spark, "k v", [(key, n % 40) for n, key in enumerate(keys)])
     lookup = numbers(spark, "k w", [(1, 10), (1, 11), (1, 11), (3, 30), (5, 50), (None, 0)])
 
     other = lookup.withColumnRenamed("k", "j")
     equal = F.col("k").eqNullSafe(F.col("j")) if nulls_match else F.col("k") == F.col("j")
-    salted = lookup_join(facts, lookup, ["k"], how, nulls_match=nulls_match, rows_per_salt=5)
+    salted = lookup_join(facts, lookup, ["k"], how, nulls_match=nulls_match)
     assert_same_rows(salted, facts.join(other, equal, how).drop("j"))
 
 
-def test_a_salted_join_spreads_a_hot_key(spark, no_broadcast):
+def test_a_salted_join_spreads_a_hot_key(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     facts = spark.range(30_000).withColumn("k", F.greatest("id", F.lit(10_000)))
     lookup = spark.range(30_000).select(F.col("id").alias("k"), F.col("id").alias("w"))
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = lookup_join(facts, lookup, ["k"], rows_per_salt=100)
+        joined = lookup_join(facts, lookup, ["k"])
         loads = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("w")))
     assert max(load for _, load in loads) < 5_000
 

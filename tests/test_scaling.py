@@ -5,7 +5,7 @@ import re
 import pytest
 
 from dishlake.definitions import definition
-from dishlake.operators import asof, ordered
+from dishlake.operators import asof, joins, ordered
 from dishlake.plans.workspace import in_new_database, stored_gold
 from dishlake.registry import ready_queries
 from tests.support import assert_matches_sql, executed_plan
@@ -61,6 +61,7 @@ def test_the_latest_week_is_read_from_seven_folders(spark, small_dir):
     ],
 )
 def test_results_hold_when_nothing_counts_as_small(spark, awkward_dir, no_broadcast, monkeypatch, name):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 3)
     monkeypatch.setattr(asof, "LONGEST_INLINE_TIMELINE", 0)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
