@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishlake.analytics import demand, lateness, rankings, trends
+from dishlake.analytics import customers, demand, lateness, rankings, stages, trends
 from dishlake.functions.numbers import money_as_double
 from dishlake.plans.gold import GOLD_KEY, gold_totals
 from dishlake.sources.inputs import Inputs
@@ -72,3 +72,13 @@ def late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simplest combinations of city, cuisine, weekday and hour that are unusually late."""
     inputs = Inputs(spark, data_dir)
     return lateness.hotspots(inputs.orders, inputs.restaurants)
+
+
+def order_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long accepting, preparing and riding take in each city, to see where delays arise."""
+    return stages.stage_times(Inputs(spark, data_dir).status_events)
+
+
+def late_delivery_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers order again within a week after a late and after a punctual delivery."""
+    return customers.return_rate_by_lateness(Inputs(spark, data_dir).orders)

@@ -12,9 +12,10 @@ from dishlake import schemas
 from dishlake.maintenance.backfill import backfill_from_silver
 from dishlake.maintenance.compaction import TARGET_FILE_BYTES, compact
 from dishlake.maintenance.corrections import merge_corrections
-from dishlake.maintenance.drops import DropLoader, drop_dates
+from dishlake.maintenance.drops import DropLoader
 from dishlake.plans import bronze, full_run
 from dishlake.plans.gold import DEFAULT_RULES, Rules
+from dishlake.plans.ledger import drop_dates
 from dishlake.plans.publish import GOLD_TABLE, PublishedGold, as_published
 from dishlake.quality.quarantine import load_strictly
 from dishlake.registry import ready_queries
@@ -56,14 +57,16 @@ _LOCATIONS = {
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Replace silver and gold from the order and restaurant CSV files."""
     locations = full_run.Locations(args.orders, args.restaurants, args.silver, args.gold)
-    full_run.run(spark, locations, _rules(args), args.infer_types)
+    full_run.run(spark, locations, _rules(args), infer=args.infer_types, keep_other_days=args.keep_other_days)
 
 
 def _load_drops(spark: SparkSession, args: Namespace) -> None:
     """Add the drops in dt=<day> folders to silver and gold, skipping those loaded before."""
-    orders = bronze.load_orders(spark, args.orders).rows.drop("file_path")
+    orders = bronze.load_orders(spark, args.orders)
+    if stray := orders.files.where("drop_date IS NULL").first():
+        raise ValueError(f"{stray.file_path} belongs to no drop, since it lies in no dt=<day> folder")
     loader = DropLoader(*_layers(spark, args), _rules(args))
-    loader.load(orders, _restaurants(spark, args), drop_dates(orders))
+    loader.load(orders.rows.drop("file_path"), _restaurants(spark, args), drop_dates(orders.files))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +101,15 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     REPORTS[args.name](gold).show(args.rows, truncate=False)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Print the result of your own SQL over gold, which it sees as daily_restaurant_metrics."""
+    gold = PartitionedTable(spark, args.gold)
+    as_published(gold.read()).createOrReplaceTempView(GOLD_TABLE)
+    if args.database:
+        PublishedGold(gold, args.database).declare()
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def _refresh_reports(spark: SparkSession, args: Namespace) -> None:
     """Store all the standard reports, each in a folder of its own."""
     refresh_reports(as_published(PartitionedTable(spark, args.gold).read()), args.output)
@@ -150,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(_run, "orders", "restaurants", "silver", "gold")
     run.add_argument("--infer-types", action="store_true", help="keep all columns, typed by content")
+    run.add_argument("--keep-other-days", action="store_true", help="replace only the orders' own days")
     command(_load_drops, "orders", "restaurants", "silver", "gold")
     backfill = command(_backfill, "silver", "gold")
     for end in ("first", "last"):
@@ -163,6 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--name", default=GOLD_TABLE)
     report = command(_report, "gold")
     report.add_argument("name", choices=REPORTS)
+    sql = command(_sql, "gold")
+    sql.add_argument("statement")
+    sql.add_argument("--database", help="also publish gold in this database first")
     command(_refresh_reports, "gold", "output")
     stream = command(_stream, "inbox", "folder")
     stream.add_argument("name", choices=[*_ENRICHING_STREAMS, *_PLAIN_STREAMS])
@@ -171,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "data-dir")
     query.add_argument("name", choices=ready_queries(), metavar="name", help="see the list command")
     query.add_argument("--save", help="new folder for the result as Parquet")
-    for printing in (report, query):
+    for printing in (report, sql, query):
         printing.add_argument("--rows", type=int, default=50, help="how many rows to print")
     commands.add_parser("list", help="Name the ready-made queries and say what each is for.")
     return parser

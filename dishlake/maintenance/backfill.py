@@ -37,6 +37,6 @@ def backfill_days(
     end = F.date_add(F.lit(last), 1).cast("timestamp_ntz")
     in_range = orders.where((F.col("order_ts") >= start) & (F.col("order_ts") < end))
     stored = [day for day in gold.days() if first <= day <= last]
-    count = gold.replace(stored, metrics_of_orders(in_range, restaurants, rules))
+    count = gold.replace(stored, metrics_of_orders(in_range, restaurants, rules)).rows
     log.info("backfilled %d gold rows from %s to %s under %s", count, first, last, rules)
     return count

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dishlake.operators.latest import greatest_per_key
 from dishlake.plans.silver import with_day
 from dishlake.sources.partitioned import PartitionedTable
+from dishlake.sources.scratch import store
 
 # What makes one version later than another; the columns after the first three only settle ties.
 _VERSION_ORDER = (
@@ -30,6 +31,6 @@ def latest_versions(orders: DataFrame) -> DataFrame:
 
 
 def deduplicate(orders: DataFrame, kept: PartitionedTable, unidentified_path: str) -> int:
-    """Store the latest versions by order date, and set rows without an id aside whole."""
-    orders.where(F.col("order_id").isNull()).write.parquet(unidentified_path, mode="overwrite")
-    return kept.overwrite(with_day(latest_versions(orders)))
+    """Store the latest versions by order date, set rows without an id aside, and count the former."""
+    store(orders.where(F.col("order_id").isNull()), unidentified_path)
+    return kept.overwrite(with_day(latest_versions(orders))).rows

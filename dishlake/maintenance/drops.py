@@ -3,31 +3,22 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.plans.full_run import rebuild_layers
 from dishlake.plans.gold import DEFAULT_RULES, Rules, refresh_days
+from dishlake.plans.ledger import DropLedger, drop_dates
 from dishlake.plans.silver import enrich_orders
-from dishlake.sources.journal import Journal
 from dishlake.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
 
-def drop_dates(orders: DataFrame) -> list[date]:
-    """The drops that ``orders`` hold, oldest first. The calendar bounds their number."""
-    days = [day for (day,) in orders.select("drop_date").distinct().collect()]
-    if None in days:
-        raise ValueError("some orders belong to no drop; their files must lie in dt=<day> folders")
-    return sorted(days)
-
-
 @dataclass(frozen=True)
 class DropLoader:
-    """Loads orders by their ``drop_date``, and keeps a ledger of loaded drops inside silver.
+    """Loads orders by their ``drop_date``, each drop once.
 
     A drop brings stragglers of earlier days, so it cannot simply overwrite the days it touches.
     Its rows are appended to silver, and those days of gold are then rebuilt from silver.
@@ -37,15 +28,15 @@ class DropLoader:
     gold: PartitionedTable
     rules: Rules = DEFAULT_RULES
 
-    def loaded(self) -> set[date]:
-        """The drops that have reached both tables."""
-        entries = self._ledger.finished().values()
-        return {date.fromisoformat(drop) for entry in entries for drop in entry["drops"]}
+    @property
+    def ledger(self) -> DropLedger:
+        """The record of the drops loaded so far."""
+        return DropLedger(self.silver)
 
     def load_history(self, orders: DataFrame, restaurants: DataFrame) -> None:
         """Start both tables afresh from many drops at once."""
         rebuild_layers(orders, restaurants, self.silver, self.gold, self.rules)
-        self._record(drop_dates(orders))
+        self.ledger.record(drop_dates(orders))
 
     def load(self, orders: DataFrame, restaurants: DataFrame, drops: list[date]) -> list[date]:
         """Load those of ``drops`` that the ledger lacks, and return them.
@@ -53,18 +44,13 @@ class DropLoader:
         The ledger is written last and both earlier steps can be repeated, so calling again
         finishes a load that was stopped at any point.
         """
-        new = sorted(set(drops) - self.loaded())
+        if self.gold.exists() and not self.silver.exists():
+            raise FileNotFoundError(f"gold holds history, but there is no silver at {self.silver.path}")
+        new = sorted(set(drops) - self.ledger.loaded())
         if new:
             enriched = enrich_orders(orders.where(F.col("drop_date").isin(new)), restaurants)
             days = self.silver.append_once(enriched, "drop_date", new)
             refresh_days(self.silver, self.gold, days, self.rules)
-            self._record(new)
-        log.info("loaded %d of %d drops; the others were loaded before", len(new), len(drops))
+            self.ledger.record(new)
+        log.info("loaded %d of %d drops; any others were loaded before", len(new), len(drops))
         return new
-
-    @property
-    def _ledger(self) -> Journal:
-        return self.silver.journal("drops")
-
-    def _record(self, drops: list[date]) -> None:
-        self._ledger.record(uuid4().hex, drops=[drop.isoformat() for drop in drops])

@@ -13,11 +13,12 @@ from dishlake.maintenance.backfill import backfill_days
 from dishlake.maintenance.compaction import compact
 from dishlake.maintenance.corrections import merge_corrections, restatement
 from dishlake.maintenance.dedup import deduplicate
-from dishlake.maintenance.drops import DropLoader, drop_dates
+from dishlake.maintenance.drops import DropLoader
 from dishlake.maintenance.star_export import export_star
 from dishlake.operators.dealing import deal_to_tasks
 from dishlake.operators.joins import lookup_join
 from dishlake.plans.gold import Rules, recent_days
+from dishlake.plans.ledger import drop_dates
 from dishlake.plans.silver import enrich_orders
 from dishlake.plans.workspace import new_table, stored_gold, stored_silver
 from dishlake.sources.inputs import Inputs

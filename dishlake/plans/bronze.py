@@ -14,10 +14,11 @@ log = logging.getLogger(__name__)
 
 
 class Loaded(NamedTuple):
-    """Typed rows, each with the ``file_path`` it came from, and how many there are."""
+    """Typed ``rows`` with the ``file_path`` they came from, their number, and one row per file."""
 
     rows: DataFrame
     row_count: int
+    files: DataFrame
 
 
 def load_orders(spark: SparkSession, path: str | list[str], infer: bool = False) -> Loaded:
@@ -35,10 +36,11 @@ def load_restaurants(spark: SparkSession, path: str | list[str], infer: bool = F
 
 
 def _load(what: str, csv: CsvFiles, declared: schemas.Schema, infer: bool, **facts: Column) -> Loaded:
-    schema = (infer and infer_schema(csv)) or declared
-    facts = {name: fact for name, fact in facts.items() if name not in schema}
+    inferred = infer_schema(csv) if infer else {}
+    schema = inferred or declared
+    rows = csv.typed(schema, **{name: fact for name, fact in facts.items() if name not in schema})
     log.info("loaded %d %s", csv.record_count, what)
-    return Loaded(csv.typed(schema, **facts), csv.record_count)
+    return Loaded(rows, csv.record_count, csv.headers.select("file_path").withColumns(facts))
 
 
 def _folder_day() -> Column:

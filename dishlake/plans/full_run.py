@@ -12,11 +12,13 @@ from dishlake.plans.gold import (
     DEFAULT_RULES,
     Rules,
     gold_totals,
+    refresh_days,
     restaurant_metrics,
     show_sample,
     store_gold,
 )
-from dishlake.plans.silver import build_silver
+from dishlake.plans.ledger import DropLedger, drop_dates
+from dishlake.plans.silver import build_silver, enrich_orders
 from dishlake.sources.partitioned import PartitionedTable
 from dishlake.sources.scratch import materialize
 
@@ -42,12 +44,17 @@ class RunResult:
 
 
 def run(
-    spark: SparkSession, locations: Locations, rules: Rules = DEFAULT_RULES, infer: bool = False
+    spark: SparkSession,
+    locations: Locations,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    infer: bool = False,
+    keep_other_days: bool = False,
 ) -> RunResult:
-    """Read both CSV inputs and replace silver and gold.
+    """Read both CSV inputs and replace silver and gold, whole unless ``keep_other_days``.
 
-    Nothing of an earlier run is read or kept, so running again, also after a stop midway, gives
-    the same tables. Rows are counted as they pass. The session stays the caller's to stop.
+    Nothing of an earlier run is read, so running again, also after a stop midway, gives the same
+    tables. Rows are counted as they pass. The session stays the caller's to stop.
     """
     try:
         orders = bronze.load_orders(spark, locations.orders, infer)
@@ -56,7 +63,9 @@ def run(
         gold = PartitionedTable(spark, locations.gold)
         counts = {"orders": orders.row_count, "restaurants": restaurants.row_count}
         listing = materialize(restaurants.rows)
-        counts |= rebuild_layers(orders.rows.drop("file_path"), listing, silver, gold, rules)
+        rebuild = rebuild_days if keep_other_days else rebuild_layers
+        counts |= rebuild(orders.rows.drop("file_path"), listing, silver, gold, rules)
+        DropLedger(silver).record(drop_dates(orders.files))
         log.info("run complete, rows per layer: %s", counts)
         return RunResult(show_sample(gold.read()), counts)
     except Exception:
@@ -81,6 +90,22 @@ def rebuild_layers(
     }
 
 
+def rebuild_days(
+    orders: DataFrame,
+    restaurants: DataFrame,
+    silver: PartitionedTable,
+    gold: PartitionedTable,
+    rules: Rules = DEFAULT_RULES,
+) -> dict[str, int]:
+    """Replace only the days that ``orders`` fall on, and return the row counts written.
+
+    The orders must hold those days completely: a lone straggler would replace its whole day. Ordinary
+    drops go through :class:`dishlake.maintenance.drops.DropLoader` instead.
+    """
+    written = silver.replace([], enrich_orders(orders, restaurants))
+    return {"silver": written.rows, "gold": refresh_days(silver, gold, written.partitions, rules)}
+
+
 def count_layers(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """(layer, row_count) of the run that these inputs would give, without building silver."""
     listed = restaurants.groupBy("restaurant_id").agg(F.count("*").alias("listings"))

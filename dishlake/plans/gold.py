@@ -87,7 +87,7 @@ def city_metrics_of_totals(totals: DataFrame) -> DataFrame:
 
 def store_gold(metrics: DataFrame, gold: PartitionedTable) -> int:
     """Replace the stored gold table and return its row count."""
-    count = gold.overwrite(metrics)
+    count = gold.overwrite(metrics).rows
     log.info("gold holds %d rows at %s", count, gold.path)
     return count
 
@@ -100,7 +100,7 @@ def refresh_days(
 ) -> int:
     """Rebuild some days of gold from silver. No other day is read or written."""
     days = list(days)
-    count = gold.replace(days, restaurant_metrics(silver.read(days), rules))
+    count = gold.replace(days, restaurant_metrics(silver.read(days), rules)).rows
     log.info("rebuilt %d gold rows on %d days", count, len(days))
     return count
 

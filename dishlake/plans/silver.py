@@ -41,7 +41,7 @@ def enrich_orders(
 
 def build_silver(orders: DataFrame, restaurants: DataFrame, silver: PartitionedTable) -> int:
     """Replace the stored silver table and return its row count."""
-    count = silver.overwrite(enrich_orders(orders, restaurants))
+    count = silver.overwrite(enrich_orders(orders, restaurants)).rows
     log.info("silver holds %d rows at %s", count, silver.path)
     return count
 

@@ -1,5 +1,6 @@
 """Spark session defaults. The jobs run on any session; these settings only make them faster."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,7 +18,11 @@ SQL_DEFAULTS = {
 
 def build_session(name: str = "dishlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, storage credentials and sizing come from spark-submit."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        # Not under spark-submit, so this is a run on one machine that needs no web page.
+        builder.config("spark.ui.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     _set_where_unset(spark, SQL_DEFAULTS)
     return spark
 

@@ -55,6 +55,7 @@ class CsvFiles:
             width=F.max(F.size("header")),
             skipped=F.sum("skipped"),
         )
+        # Spark logs that these names differ from the headers, which is as intended.
         positions = [f"cell_{index}" for index in range(found["width"] or 1)]
         records = spark.read.csv(
             paths,

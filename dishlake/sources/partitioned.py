@@ -9,6 +9,7 @@ import random
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ from dishlake.schemas import quoted
 from dishlake.session import default_settings
 from dishlake.sources import files
 from dishlake.sources.journal import Journal
+from dishlake.sources.scratch import store
 
 # Partitions are named as in their folders; this is Spark's name for the null one.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,6 +36,13 @@ _LISTING_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshol
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class Written(NamedTuple):
+    """What a write stored, counted as the rows passed."""
+
+    rows: int
+    partitions: set[str]
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """The table at ``path``, a path or URI, partitioned by a date or integer ``column``."""
@@ -99,18 +108,18 @@ class PartitionedTable:
             )
         )
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table, also the partitions that ``rows`` lack. Returns the row count."""
+    def overwrite(self, rows: DataFrame) -> Written:
+        """Replace the whole table, also the partitions that ``rows`` lack."""
         files.require_replaceable(self.spark, self.path, f"{self.column}=")
-        count, _ = self._write(self._rebalanced(rows), "overwrite", "static")
+        written = self._write(self._rebalanced(rows), "overwrite", "static")
         self._note_schema(rows.schema)
-        return count
+        return written
 
-    def append(self, rows: DataFrame, arrange: Transform | None = None) -> int:
-        """Add files. ``arrange`` overrides how rows are dealt to tasks. Returns the row count."""
+    def append(self, rows: DataFrame, arrange: Transform | None = None) -> Written:
+        """Add files. ``arrange`` overrides how rows are dealt to tasks."""
         self.recover()
         self.declare(rows.schema)
-        return self._write((arrange or self._rebalanced)(rows), "append", "static")[0]
+        return self._write((arrange or self._rebalanced)(rows), "append", "static")
 
     def append_once(self, rows: DataFrame, origin: str, origins: list) -> list[str]:
         """Append so that repeating the call, even after a stop midway, doubles nothing.
@@ -131,11 +140,11 @@ class PartitionedTable:
             self.append(rows)
         return partitions
 
-    def replace(self, partitions: Iterable[str | date], rows: DataFrame) -> int:
+    def replace(self, partitions: Iterable[str | date], rows: DataFrame) -> Written:
         """Overwrite the partitions that ``rows`` fall into, and empty the rest of ``partitions``.
 
         For rows derived from another table, so that repeating the call repairs a stop midway.
-        Rows derived from this table go through :meth:`rewrite`. Returns the row count.
+        Rows derived from this table go through :meth:`rewrite`.
         """
         self.recover()
         return self._publish(partitions, self._rebalanced(rows))
@@ -162,12 +171,10 @@ class PartitionedTable:
         rows = change(self.read(partitions))
         self.declare(rows.schema)
         with files.staging_folder(self.spark, f"{self.path}/_meta/staged") as folder:
-            details = {"rows": f"{folder}/rows".removeprefix(self.path), "partitions": partitions}
-            rows.write.parquet(f"{folder}/rows")
-            staged = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+            staged = store(rows, folder)
             if verify:
                 verify(staged)
-            self._rewrites.begin(step, **details)
+            self._rewrites.begin(step, rows=folder.removeprefix(self.path), partitions=partitions)
             self._publish(partitions, (arrange or self._rebalanced)(staged))
             self._rewrites.finish(step)
 
@@ -219,26 +226,28 @@ class PartitionedTable:
         """Few files per partition, while adaptive execution splits the large partitions."""
         return rows.hint("rebalance", self.column)
 
-    def _write(self, rows: DataFrame, mode: str, scope: str) -> tuple[int, set[str]]:
-        """Write, and learn the row count and the partitions written from the same pass."""
+    def _write(self, rows: DataFrame, mode: str, scope: str) -> Written:
         seen = Observation()
         writer = rows.observe(
             seen,
             F.count("*").alias("rows"),
-            F.collect_set(F.array(self.column)).cast("array<array<string>>").alias("partitions"),
+            F.count_if(F.isnull(self.column)).alias("nulls"),
+            F.collect_set(self.column).cast("array<string>").alias("partitions"),
         ).write.partitionBy(self.column)
         # Under its own attempt number a job never commits task files that a killed job left behind.
         writer.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
         with default_settings(rows.sparkSession, _task_sizes(rows)):
             writer.option("partitionOverwriteMode", scope).parquet(self.path, mode=mode)
-        return seen.get["rows"], {value or NULL_PARTITION for (value,) in seen.get["partitions"]}
+        found = seen.get
+        nulls = [NULL_PARTITION] if found["nulls"] else []
+        return Written(found["rows"], {*found["partitions"], *nulls})
 
-    def _publish(self, partitions: Iterable[str | date], rows: DataFrame) -> int:
+    def _publish(self, partitions: Iterable[str | date], rows: DataFrame) -> Written:
         self.declare(rows.schema)
-        count, written = self._write(rows, "overwrite", "dynamic")
-        if emptied := (set(map(str, partitions)) - written) & set(self.partitions()):
+        written = self._write(rows, "overwrite", "dynamic")
+        if emptied := (set(map(str, partitions)) - written.partitions) & set(self.partitions()):
             self._overwrite_with_nothing(emptied)
-        return count
+        return written
 
     def _overwrite_with_nothing(self, partitions: set[str]) -> None:
         """A dynamic overwrite skips partitions without rows, so these are named explicitly."""

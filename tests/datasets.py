@@ -151,7 +151,7 @@ def _event(rng):
         "order_id": rng.choice([order_id] * 20 + [None]),
         "restaurant_id": rng.choice([1, None]),
         "city": rng.choice(["Pune", "Pune", None]),
-        "status": rng.choice(["PLACED"] * 3 + STATUSES[6:]),
+        "status": rng.choice(["PLACED"] * 3 + ["ACCEPTED", "PICKED_UP"] + STATUSES[6:]),
         "event_ts": rng.choice([happened] * 20 + [None]),
         "received_ts": happened + delay,
     }

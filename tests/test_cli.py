@@ -51,6 +51,7 @@ def test_the_life_of_the_tables(spark, tmp_path, command, capsys):
     fixes = frame(spark, schemas.ORDER_CORRECTIONS, [(1, at("2026-03-04"), "DELETE", 2)])
     fixes.write.parquet(str(tmp_path / "corrections"))
     command("merge-corrections", "corrections restaurants silver gold")
+    command("load-drops", "orders restaurants silver gold")
     command(f"backfill --first={TUE} --last={TUE} --late-after-mins=30", "silver gold")
     assert_same_rows(gold(), [(MON, 2, 0), (TUE, 1, 1)])
 
@@ -63,6 +64,8 @@ def test_the_life_of_the_tables(spark, tmp_path, command, capsys):
     capsys.readouterr()
     command("report gmv_by_city", "gold")
     assert "|Pune|30.00" in capsys.readouterr().out
+    main(["sql", f"--gold={tmp_path / 'gold'}", "SELECT max(name) FROM daily_restaurant_metrics"])
+    assert "|Spice Hut" in capsys.readouterr().out
 
 
 def test_streaming_and_strict_loading(spark, tmp_path, command, capsys):
@@ -75,6 +78,12 @@ def test_streaming_and_strict_loading(spark, tmp_path, command, capsys):
     assert "too_few_cells" in capsys.readouterr().out
 
 
+def test_a_file_outside_any_drop_is_refused(tmp_path, command):
+    write_files(tmp_path, {"orders/loose.csv": HEADER + sale(5, MON)})
+    with pytest.raises(ValueError, match="loose.csv belongs to no drop"):
+        command("load-drops", "orders restaurants silver gold")
+
+
 def test_ready_made_queries_can_be_listed_and_saved(spark, tmp_path, command, small_dir, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(ready_queries())

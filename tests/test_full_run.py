@@ -147,6 +147,15 @@ def test_a_failure_is_logged_and_raised_and_a_rerun_repairs_it(spark, tmp_path,
     assert "only showing top 5 rows" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("keep_other_days, days", [(False, {FRI}), (True, {THU, FRI, None})])
+def test_a_run_on_one_day_replaces_everything_unless_told_otherwise(spark, tmp_path, keep_other_days, days):
+    full_run.run(spark, locations_in(tmp_path))
+    lines = ORDERS.splitlines()
+    friday = locations_in(tmp_path, "\n".join(lines[:1] + lines[8:11]))
+    result = full_run.run(spark, friday, keep_other_days=keep_other_days)
+    assert_same_rows(money_as_double(result.gold), [row for row in GOLD if row[0] in days])
+
+
 def test_status_and_lateness_rules_are_configurable(spark, tmp_path):
     gold = full_run.run(spark, locations_in(tmp_path), Rules("delivered", late_after_mins=14.5)).gold
     assert rows_of(gold.select("dt", "restaurant_id", "late_count")) == [(FRI, 2, 1)]

@@ -5,6 +5,7 @@ from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dishlake import schemas
@@ -16,6 +17,7 @@ from dishlake.maintenance.dedup import deduplicate
 from dishlake.maintenance.star_export import check_keys, export_star
 from dishlake.plans.full_run import rebuild_layers
 from dishlake.plans.gold import Rules, metrics_of_orders
+from dishlake.plans.ledger import drop_dates
 from dishlake.plans.silver import enrich_orders
 from dishlake.sources.journal import Journal
 from dishlake.sources.partitioned import PartitionedTable
@@ -47,8 +49,8 @@ def test_a_stopped_drop_load_is_finished_by_a_restart(awkward, silver, gold, sto
 
     with stopped_at(*stop):
         loader.load(orders, restaurants, [LAST_DROP])
-    assert LAST_DROP not in loader.loaded()
-    assert loader.load(orders, restaurants, drops.drop_dates(orders)) == [LAST_DROP]
+    assert LAST_DROP not in loader.ledger.loaded()
+    assert loader.load(orders, restaurants, drop_dates(orders)) == [LAST_DROP]
     assert loader.load(orders, restaurants, [LAST_DROP]) == []
 
     assert_same_rows(silver.read(), enrich_orders(orders, restaurants))
@@ -58,6 +60,16 @@ def test_a_stopped_drop_load_is_finished_by_a_restart(awkward, silver, gold, sto
     assert len(touched) < len(gold.partitions())
 
 
+def test_a_mistyped_silver_location_cannot_wipe_gold_days(awkward, silver, gold):
+    gold.overwrite(metrics_of_orders(awkward.orders, awkward.restaurants))
+    before = data_files(gold.path)
+    with pytest.raises(FileNotFoundError):
+        drops.DropLoader(silver, gold).load(awkward.orders, awkward.restaurants, [LAST_DROP])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        corrections.merge_corrections(awkward.corrections, awkward.restaurants, silver, gold)
+    assert data_files(gold.path) == before
+
+
 def test_a_backfill_replaces_only_its_days_and_can_be_repeated(awkward, gold):
     gold.overwrite(metrics_of_orders(awkward.orders, awkward.restaurants))
     before, results = data_files(gold.path), []

@@ -27,7 +27,7 @@ def rows(spark):
 @pytest.fixture
 def table(spark, tmp_path, rows):
     table = PartitionedTable(spark, str(tmp_path / "a table"))
-    assert table.overwrite(rows(ROWS)) == 3
+    assert table.overwrite(rows(ROWS)) == (3, {str(MON), str(TUE), NULL_PARTITION})
     return table
 
 
@@ -49,7 +49,7 @@ def test_a_folder_with_other_data_is_never_overwritten(spark, tmp_path, table, r
 
 
 def test_an_empty_table_keeps_its_columns(table, rows):
-    assert table.overwrite(rows([])) == 0
+    assert table.overwrite(rows([])).rows == 0
     assert table.read().dtypes == [("n", "bigint"), ("dt", "date")]
 
 
