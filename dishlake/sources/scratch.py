@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,8 @@ from dishlake.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""
@@ -30,10 +33,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under the shared root that is removed when the application exits."""
+    """A new shared folder that lasts until the application, or a :func:`scratch_scope`, ends."""
+    if scope := _scope.get():
+        return f"{scope}/{uuid4().hex}"
     return files.application_folder(spark, f"{shared_root(spark)}/steps")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it succeeds, for work that repeats."""
+    with files.staging_folder(spark, f"{shared_root(spark)}/steps") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Replace the plain Parquet table at ``path`` by ``frame``, and return it as stored."""
     files.require_replaceable(frame.sparkSession, path, "part-")
@@ -45,8 +61,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a shared table and continue from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint it also tells
-    the optimizer the true size, and later reads still prune columns. The table is removed when
-    the application exits.
+    the optimizer the true size, and later reads still prune columns.
     """
     return store(frame, scratch_folder(frame.sparkSession))
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dishlake import schemas
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.partitioned import PartitionedTable, Transform
+from dishlake.sources.scratch import scratch_scope
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 FILES_PER_BATCH = 10_000
@@ -42,7 +43,7 @@ class StreamJob(ABC):
         query = (
             self.prepare(feed)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or UNTIL_CAUGHT_UP))
         )
@@ -52,8 +53,9 @@ class StreamJob(ABC):
         """:meth:`start`, and wait until the job ends or fails."""
         queries = self.start(feed, **trigger)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
@@ -70,6 +72,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)
+
     def _table(self, name: str, shaped_like: DataFrame) -> PartitionedTable:
         """The job's table ``name``, which can be read even before the first batch."""
         table = PartitionedTable(self.spark, f"{self.folder}/{name}")

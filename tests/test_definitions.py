@@ -1,5 +1,6 @@
 """Every query whose result SQL can state is held to that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -12,11 +13,14 @@ from tests.support import assert_matches_sql
 QUERIES = ready_queries()
 
 
-@pytest.mark.parametrize("dataset", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if is_defined(name)])
-def test_query_matches_its_definition(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+def test_query_matches_its_definition(spark, name, small_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+
+    # On tables this small a query mostly waits for scheduling, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [small_dir, awkward_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not is_defined(name)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dishlake.plans.gold import metrics_of_orders
 from dishlake.plans.publish import PublishedGold
-from dishlake.sources import scratch
+from dishlake.sources import files, scratch
 from dishlake.sources.journal import Journal
 from dishlake.sources.partitioned import NULL_PARTITION, PartitionedTable
 from tests.support import assert_same_rows, data_files, frame, rows_of, stopped_at
@@ -126,10 +126,10 @@ def test_published_gold_follows_its_folders(spark, tmp_path, awkward):
     gold = PartitionedTable(spark, str(tmp_path / "chef's gold"))
     metrics = metrics_of_orders(awkward.orders, awkward.restaurants)
     gold.overwrite(metrics.where(F.col("dt") == MON))
-    files = data_files(gold.path)
+    before = data_files(gold.path)
     for _ in range(2):
         published = PublishedGold(gold, "sales").declare()
-    assert data_files(gold.path) == files
+    assert data_files(gold.path) == before
     assert spark.catalog.getTable(published.external_table).tableType == "EXTERNAL"
 
     days = "SELECT DISTINCT dt FROM sales.daily_restaurant_metrics WHERE name IS NOT NULL"
@@ -148,6 +148,14 @@ def test_scratch_tables_lie_in_the_configured_shared_folder(spark, rows):
     assert all(root in path for path in scratch.materialize(rows(ROWS)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark, rows):
+    outside = scratch.materialize(rows(ROWS))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(outside).inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert_same_rows(outside, ROWS)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
