@@ -23,7 +23,6 @@ from dishlake.reports.suite import REPORTS, refresh_reports
 from dishlake.session import build_session
 from dishlake.sources.line_archive import archive_lines
 from dishlake.sources.partitioned import PartitionedTable
-from dishlake.sources.scratch import materialize
 from dishlake.streaming.incidents import LateIncidents
 from dishlake.streaming.landing import CsvDropsToSilver, EventLanding
 from dishlake.streaming.order_tracking import OrderStates, OverdueAlerts
@@ -142,7 +141,7 @@ def _layers(spark: SparkSession, args: Namespace) -> tuple[PartitionedTable, Par
 
 
 def _restaurants(spark: SparkSession, args: Namespace) -> DataFrame:
-    return materialize(bronze.load_restaurants(spark, args.restaurants).rows)
+    return bronze.load_restaurants(spark, args.restaurants).parsed_once().rows
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake import schemas
+from dishlake.schemas import ORDERS, RESTAURANTS, Schema
 from dishlake.sources.csv_files import CsvFiles
 from dishlake.sources.csv_types import infer_schema
+from dishlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,10 @@ class Loaded(NamedTuple):
     row_count: int
     files: DataFrame
 
+    def parsed_once(self) -> "Loaded":
+        """With the rows stored, so that joins know their true size and never parse them again."""
+        return self._replace(rows=materialize(self.rows))
+
 
 def load_orders(spark: SparkSession, path: str | list[str], infer: bool = False) -> Loaded:
     """The order files at ``path``, with the declared order columns bound by header name.
@@ -27,15 +32,18 @@ def load_orders(spark: SparkSession, path: str | list[str], infer: bool = False)
     ``drop_date`` is the day in the name of the file's ``dt=`` folder, if it has one. With ``infer``,
     all columns of the files are kept and typed by their content, which costs another pass.
     """
-    return _load("orders", CsvFiles.open(spark, path), schemas.ORDERS, infer, drop_date=_folder_day())
+    return _load("orders", spark, path, ORDERS, infer, drop_date=_folder_day())
 
 
 def load_restaurants(spark: SparkSession, path: str | list[str], infer: bool = False) -> Loaded:
     """The restaurant files at ``path``, read like the orders. Repeated and null ids stay."""
-    return _load("restaurants", CsvFiles.open(spark, path), schemas.RESTAURANTS, infer)
+    return _load("restaurants", spark, path, RESTAURANTS, infer)
 
 
-def _load(what: str, csv: CsvFiles, declared: schemas.Schema, infer: bool, **facts: Column) -> Loaded:
+def _load(
+    what: str, spark: SparkSession, path: str | list[str], declared: Schema, infer: bool, **facts: Column
+) -> Loaded:
+    csv = CsvFiles.open(spark, path, needed=None if infer else declared)
     inferred = infer_schema(csv) if infer else {}
     schema = inferred or declared
     rows = csv.typed(schema, **{name: fact for name, fact in facts.items() if name not in schema})

@@ -19,8 +19,8 @@ from dishlake.plans.gold import (
 )
 from dishlake.plans.ledger import DropLedger, drop_dates
 from dishlake.plans.silver import build_silver, enrich_orders
+from dishlake.session import side_by_side
 from dishlake.sources.partitioned import PartitionedTable
-from dishlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,14 +57,16 @@ def run(
     tables. Rows are counted as they pass. The session stays the caller's to stop.
     """
     try:
-        orders = bronze.load_orders(spark, locations.orders, infer)
-        restaurants = bronze.load_restaurants(spark, locations.restaurants, infer)
+        orders, restaurants = side_by_side(
+            spark,
+            lambda: bronze.load_orders(spark, locations.orders, infer),
+            lambda: bronze.load_restaurants(spark, locations.restaurants, infer).parsed_once(),
+        )
         silver = PartitionedTable(spark, locations.silver)
         gold = PartitionedTable(spark, locations.gold)
         counts = {"orders": orders.row_count, "restaurants": restaurants.row_count}
-        listing = materialize(restaurants.rows)
         rebuild = rebuild_days if keep_other_days else rebuild_layers
-        counts |= rebuild(orders.rows.drop("file_path"), listing, silver, gold, rules)
+        counts |= rebuild(orders.rows.drop("file_path"), restaurants.rows, silver, gold, rules)
         DropLedger(silver).record(drop_dates(orders.files))
         log.info("run complete, rows per layer: %s", counts)
         return RunResult(show_sample(gold.read()), counts)

@@ -30,6 +30,7 @@ from dishlake.plans.workspace import (
     stored_gold,
     stored_silver,
 )
+from dishlake.session import side_by_side
 from dishlake.sources.csv_files import CsvFiles
 from dishlake.sources.csv_types import types_by_file
 from dishlake.sources.inputs import Inputs
@@ -40,12 +41,11 @@ from dishlake.sources.scratch import materialize, materialize_with, new_folder
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the order and restaurant CSV files to stored silver and gold; returns gold."""
     inputs = Inputs(spark, data_dir)
-    locations = full_run.Locations(
-        orders=restored_csv(inputs.order_lines),
-        restaurants=restored_csv(inputs.restaurant_lines),
-        silver=new_folder(spark, "silver"),
-        gold=new_folder(spark, "gold"),
+    orders, restaurants = side_by_side(
+        spark, lambda: restored_csv(inputs.order_lines), lambda: restored_csv(inputs.restaurant_lines)
     )
+    silver, gold = new_folder(spark, "silver"), new_folder(spark, "gold")
+    locations = full_run.Locations(orders, restaurants, silver, gold)
     return money_as_double(full_run.run(spark, locations).gold)
 
 

@@ -65,7 +65,7 @@ def with_measure_types(orders: DataFrame) -> DataFrame:
 
 
 def _with_comparable_key(left: DataFrame, right: DataFrame, key: str) -> list[DataFrame]:
-    """If only one side's key is text, read both as numbers; text that is none matches nothing."""
+    """If only one side's key is text, read both as numbers; text that is no number becomes null."""
     if [dict(side.dtypes)[key] for side in (left, right)].count("string") != 1:
         return [left, right]
     return [side.withColumn(key, F.col(key).try_cast("bigint")) for side in (left, right)]

@@ -1,12 +1,12 @@
 """Refreshing all the standard reports in one go."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from dishlake.reports import standard
+from dishlake.session import side_by_side
 from dishlake.sources.scratch import store
 
 log = logging.getLogger(__name__)
@@ -28,19 +28,12 @@ REPORTS = {
 }
 
 
-def refresh_reports(gold: DataFrame, folder: str, at_once: int = 4) -> dict[str, DataFrame]:
+def refresh_reports(gold: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Answer every report from ``gold`` into ``folder/<report>``, replacing the last answers.
 
-    Reports end in small stages that leave most of the cluster idle, so several run ``at_once``.
     Returns the stored reports by name.
     """
-    spark = gold.sparkSession
-
-    def refresh(name: str) -> DataFrame:
-        report = store(REPORTS[name](gold), f"{folder}/{name}")
-        log.info("refreshed %s/%s", folder, name)
-        return report
-
-    with ThreadPoolExecutor(at_once) as pool:
-        jobs = {name: pool.submit(inheritable_thread_target(spark)(refresh), name) for name in REPORTS}
-    return {name: job.result() for name, job in jobs.items()}
+    writes = (partial(store, report(gold), f"{folder}/{name}") for name, report in REPORTS.items())
+    stored = side_by_side(gold.sparkSession, *writes)
+    log.info("refreshed %d reports in %s", len(stored), folder)
+    return dict(zip(REPORTS, stored))

@@ -1,9 +1,12 @@
-"""Spark session defaults. The jobs run on any session; these settings only make them faster."""
+"""Working with the Spark session. The jobs run on any session; the defaults only make them faster."""
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
@@ -38,6 +41,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 4) -> list:
+    """The results of independent ``steps``, run together so that small stages leave no core idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -34,8 +34,11 @@ class CsvFiles:
     record_count: int
 
     @classmethod
-    def open(cls, spark: SparkSession, paths: str | list[str]) -> "CsvFiles":
-        """Read files, globs or whole folder trees. Folder names never become columns."""
+    def open(cls, spark: SparkSession, paths: str | list[str], needed: Schema | None = None) -> "CsvFiles":
+        """Read files, globs or whole folder trees. Folder names never become columns.
+
+        Cells are kept as far as any header reaches, or only as far as the ``needed`` columns do.
+        """
         source = F.col("_metadata.file_path").alias("file_path")
         lines = spark.read.text(paths, recursiveFileLookup=True).select(
             source,
@@ -52,7 +55,7 @@ class CsvFiles:
                 F.count_if(is_skipped).alias("skipped"),
             ),
             records=F.sum("records"),
-            width=F.max(F.size("header")),
+            width=F.max(F.array_max(header_positions(needed)) + 1 if needed else F.size("header")),
             skipped=F.sum("skipped"),
         )
         # Spark logs that these names differ from the headers, which is as intended.
@@ -98,9 +101,7 @@ class CsvFiles:
         Empty, missing and malformed cells are null.
         """
         records = self.with_header(positions=header_positions(schema), **facts)
-        values = [
-            parse_cell(cell, schema[name]).alias(name) for name, cell in bound_cells(schema).items()
-        ]
+        values = [parse_cell(cell, schema[name]).alias(name) for name, cell in bound_cells(schema).items()]
         return records.select("file_path", *values, *facts)
 
 
@@ -115,5 +116,6 @@ def bound_cells(schema: Schema) -> dict[str, Column]:
 
 
 def _with_file_facts(rows: DataFrame, headers: DataFrame, **facts: Column) -> DataFrame:
+    """A file that landed after the headers were read is left out whole, for the next load."""
     per_file = headers.select("file_path", *(fact.alias(name) for name, fact in facts.items()))
-    return lookup_join(rows, per_file, ["file_path"], broadcast_bytes=_HEADER_BROADCAST_BYTES)
+    return lookup_join(rows, per_file, ["file_path"], "inner", broadcast_bytes=_HEADER_BROADCAST_BYTES)

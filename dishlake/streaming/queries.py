@@ -11,7 +11,7 @@ from dishlake.functions.numbers import money_as_double
 from dishlake.plans import bronze
 from dishlake.plans.workspace import restored_csv
 from dishlake.sources.inputs import Inputs
-from dishlake.sources.scratch import materialize, new_folder
+from dishlake.sources.scratch import new_folder
 from dishlake.streaming.incidents import LateIncidents
 from dishlake.streaming.landing import CsvDropsToSilver, EventLanding
 from dishlake.streaming.order_tracking import OrderStates, OverdueAlerts
@@ -24,7 +24,7 @@ def stream_csv_drops_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up the order CSV files as they land, enrich them and append them to silver."""
     inputs = Inputs(spark, data_dir)
     listing = restored_csv(inputs.restaurant_lines)
-    restaurants = materialize(bronze.load_restaurants(spark, listing).rows)
+    restaurants = bronze.load_restaurants(spark, listing).parsed_once().rows
     job = CsvDropsToSilver(spark, new_folder(spark, "live-silver"), restaurants)
     silver = replay_csv_files(job, inputs.order_lines)
     return money_as_double(silver.select(*schemas.ORDER_STATE, "dt", "restaurant_name", "cuisine"))

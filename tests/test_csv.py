@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -68,6 +69,18 @@ def test_no_line_stops_the_load(spark, tmp_path):
     assert_same_rows(CsvFiles.open(spark, folder).typed(PAIR).select("a"), [(n,) for n in range(1, 6)])
 
 
+def test_a_very_wide_header_does_not_widen_the_read(spark, tmp_path):
+    folder = write_files(tmp_path, {"f.csv": "b,a" + ",junk" * 30_000 + "\nx,1", "g.csv": "junk\n2"})
+    files = CsvFiles.open(spark, folder, needed=PAIR)
+    assert_same_rows(files.typed(PAIR).drop("file_path"), [(1, "x"), (None, None)])
+
+
+def test_records_of_a_file_whose_header_was_not_seen_are_left_out(spark, tmp_path):
+    early = CsvFiles.open(spark, write_files(tmp_path, {"f.csv": "a,b\n1,x"}))
+    later = CsvFiles.open(spark, write_files(tmp_path, {"g.csv": "a,b\n2,y"}))
+    assert_same_rows(replace(early, records=later.records).typed(PAIR).drop("file_path"), [(1, "x")])
+
+
 def test_quoting_is_judged_on_whole_lines_of_any_length(spark):
     huge = '"' + 'a""' * 100_000 + '"' + ',"b"' * 50_000
     good, bad = ['"a,b",""', '""""', ",", huge], ['a"b', '"a', '"a"b', ' "a"', '"a""', huge + '"']
