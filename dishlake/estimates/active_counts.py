@@ -30,9 +30,13 @@ def active_between(summaries: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def active_trailing(summaries: DataFrame, days: int = 28) -> DataFrame:
-    """The same figures for the ``days`` calendar days up to each day that a city has deliveries."""
+    """The same figures for the ``days`` calendar days up to each day that a city has deliveries.
+
+    A city has one summary a day, so gathering them first is cheap and spares shuffling their copies.
+    """
     return (
-        summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        summaries.repartition("city")
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("city", F.date_add("dt", "age").alias("dt"))
         .agg(*_united(f"_{days}d"), F.min("age").alias("age"))
         .where(F.col("age") == 0)

@@ -1,6 +1,8 @@
 """The command line, through a table's life: first run, new drop, fixes, backfill, tidying, reports."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -91,6 +93,11 @@ def test_ready_made_queries_can_be_listed_and_saved(spark, tmp_path, command, sm
     assert spark.read.parquet(str(tmp_path / "save")).count() == 4
 
 
+def test_every_ready_made_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(ready_queries())
+
+
 def test_an_enriching_stream_needs_the_restaurants(command):
     with pytest.raises(SystemExit):
         command("stream gold", "inbox folder")
