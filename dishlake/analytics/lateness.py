@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,12 +158,5 @@ def hotspots(
 
 def _generalizations() -> Column:
     """The distinct segments that fix any subset of a row's non-null conditions."""
-    subsets = (kept for size in range(len(_SEGMENT) + 1) for kept in combinations(_SEGMENT, size))
-    return F.array_distinct(
-        F.array(
-            *(
-                F.struct(*(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in _SEGMENT))
-                for kept in subsets
-            )
-        )
-    )
+    choices = [(F.col(name), F.lit(None).alias(name)) for name in _SEGMENT]
+    return F.array_distinct(F.array(*(F.struct(*fields) for fields in product(*choices))))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup_join
 from dishlake.operators.ordered import Ordering, largest_group
 
-LONGEST_INLINE_TIMELINE = 128
+LONGEST_JOINED_LOG = 128
 
 
 def as_of_join(
@@ -18,22 +18,34 @@ def as_of_join(
 
     ``log`` has non-null keys and one row per key and time. A null time means "from the start",
     and is all that a fact without a time can match. Facts are never dropped or multiplied.
-
-    If every key's log is short it is attached to the facts as an array, which needs a single join.
-    Otherwise facts and log are merged in time order, whose cost does not multiply their sizes.
     """
     state = F.struct(*(name for name in log.columns if name not in (*keys, log_time)))
-    log = log.select(*keys, F.col(log_time).alias(fact_time), state.alias("_state"))
-
-    if largest_group(log, keys) <= LONGEST_INLINE_TIMELINE:
-        timeline = F.sort_array(F.collect_list(F.struct(fact_time, "_state")))
-        begun = F.filter(
-            "_timeline", lambda row: row[fact_time].isNull() | (row[fact_time] <= F.col(fact_time))
-        )
-        joined = lookup_join(facts, log.groupBy(*keys).agg(timeline.alias("_timeline")), keys)
-        joined = joined.withColumn("_current", F.try_element_at(begun, F.lit(-1))["_state"])
-    else:
-        ordering = Ordering(keys, [fact_time, "_is_fact"])
-        merged = facts.withColumn("_is_fact", F.lit(True)).unionByName(log, allowMissingColumns=True)
-        joined = ordering.with_latest(ordering.sliced(merged), "_current", "_state").where("_is_fact")
-    return joined.select(*facts.columns, "_current.*")
+    log = log.select(*keys, F.col(log_time).alias("_since"), state.alias("_state"))
+    method = _by_join if largest_group(log, keys) <= LONGEST_JOINED_LOG else _by_merge
+    return method(facts, log, keys, fact_time).select(*facts.columns, "_current.*")
+
+
+def _by_join(facts: DataFrame, log: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """A single join in which a fact looks at all of its key's log rows, so they must be few."""
+    in_time = Window.partitionBy(*keys).orderBy("_since")
+    spans = log.withColumns(
+        {"_until": F.lead("_since").over(in_time), "_is_later": F.row_number().over(in_time) > 1}
+    )
+    has_begun = F.col("_since").isNull() | (F.col("_since") <= F.col(time)).eqNullSafe(True)
+    has_ended = (F.col("_until") <= F.col(time)).eqNullSafe(True)
+    # A fact from before its key's whole log is kept by the first span, but gets no state from it.
+    is_first = ~F.col("_is_later").eqNullSafe(True)
+    return (
+        lookup_join(facts, spans, keys)
+        .where((has_begun | is_first) & ~has_ended)
+        .withColumn("_current", F.when(has_begun, F.col("_state")))
+    )
+
+
+def _by_merge(facts: DataFrame, log: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Facts and log are sorted together, so the cost adds their sizes and does not multiply them."""
+    in_time = Ordering(keys, [time, "_is_fact"])
+    merged = facts.withColumn("_is_fact", F.lit(True)).unionByName(
+        log.withColumnRenamed("_since", time), allowMissingColumns=True
+    )
+    return in_time.with_latest(in_time.sliced(merged), "_current", "_state").where("_is_fact")

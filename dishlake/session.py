@@ -30,6 +30,11 @@ def build_session(name: str = "dishlake", settings: Mapping[str, str] | None = N
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use ``settings`` inside the block, except those for which the session's owner has a value."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dishlake import schemas
 from dishlake.functions.orders import DELIVERED, PLACED
 from dishlake.functions.times import as_clock_reading, as_instant
-from dishlake.session import default_settings
+from dishlake.session import default_settings, is_local
 from dishlake.sources.scratch import cached
 from dishlake.streaming.job import UNTIL_CAUGHT_UP, StreamJob, fold_batch, no_rows
 from dishlake.streaming.lateness import LONGEST_DELAY_MINS, is_counted
@@ -45,9 +45,9 @@ class StatusWindows(StreamJob):
             .writeStream.option("checkpointLocation", f"{self.folder}/set_aside_checkpoint")
             .trigger(**(trigger or UNTIL_CAUGHT_UP))
         )
-        # Adaptive execution does not size state partitions, and each has a fixed cost per batch.
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        # Each state partition has a fixed cost per batch, and Spark's 200 are too many for one machine.
+        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, one_per_core if is_local(self.spark) else {}):
             counting = super().start(feed, **trigger)
         return [*counting, set_aside.start(f"{self.folder}/set_aside", "parquet")]
 

@@ -84,9 +84,9 @@ def test_slices_are_small_even_when_all_rows_tie(spark, tiny_slices):
     assert ordered.largest_group(sliced, [SLICE]) <= 7
 
 
-@pytest.mark.parametrize("longest_inline", [0, 1_000])
-def test_as_of_join_equals_a_search(spark, tiny_slices, monkeypatch, longest_inline):
-    monkeypatch.setattr(asof, "LONGEST_INLINE_TIMELINE", longest_inline)
+@pytest.mark.parametrize("longest_joined", [0, 1_000])
+def test_as_of_join_equals_a_search(spark, tiny_slices, monkeypatch, longest_joined):
+    monkeypatch.setattr(asof, "LONGEST_JOINED_LOG", longest_joined)
     rng = random.Random(3)
     times = [None, *range(40)]
     log = [(k, t, rng.choice([None, 1, 2])) for k, t in rng.sample(list(product([1, 2, 3], times)), 70)]

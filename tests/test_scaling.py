@@ -63,5 +63,5 @@ def test_the_latest_week_is_read_from_seven_folders(spark, small_dir):
 def test_results_hold_when_nothing_counts_as_small(spark, awkward_dir, no_broadcast, monkeypatch, name):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 3)
-    monkeypatch.setattr(asof, "LONGEST_INLINE_TIMELINE", 0)
+    monkeypatch.setattr(asof, "LONGEST_JOINED_LOG", 0)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
