@@ -60,9 +60,9 @@ def roll_up(totals: DataFrame, *keys: Column | str, **others: Column) -> DataFra
 def with_listings(totals: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Give totals the ``restaurant_name`` and ``cuisine`` they would have had from enriched orders.
 
-    A left join repeats an order once per matching list row. Multiplying the totals by the number
-    of equal list rows has the same effect, so only totals are joined and never single orders. However
-    many orders a restaurant has, it is no hot key here.
+    A left join repeats an order once per matching list row. Multiplying the totals by the number of
+    equal list rows has the same effect. Both sides are thus aggregated before they meet, so the busiest
+    restaurant is no hot key, and Spark broadcasts the list only if it is under the session's threshold.
     """
     listings = restaurants.groupBy(
         "restaurant_id", F.col("name").alias("restaurant_name"), "cuisine"

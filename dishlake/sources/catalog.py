@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.schemas import ddl, quoted
+from dishlake.schemas import Schema, ddl, quoted
 from dishlake.sources import files
 from dishlake.sources.partitioned import PartitionedTable
 
@@ -12,6 +12,10 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _column_types(table: PartitionedTable) -> Schema:
+    return {field.name: field.dataType.simpleString() for field in table.schema()}
+
+
 def full_name(database: str, name: str) -> str:
     """The SQL identifier of a table or view."""
     return f"{quoted(database)}.{quoted(name)}"
@@ -27,21 +31,21 @@ def declare_external_table(table: PartitionedTable, name: str) -> None:
     """Declare ``name`` over the table's files unless it exists. No data is copied.
 
     The column types come from the stored table, so the declaration cannot disagree with the files.
-    A table of that name over another folder is an error, since reports would read the wrong data.
+    An existing one over another folder, or with other types, is an error: reports would misread.
     """
     spark = table.spark
     location = files.qualified(spark, table.path)
-    if spark.catalog.tableExists(name):
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-        declared = described.where(F.col("col_name") == "Location").first()
-        if declared is None or declared.data_type != location:
-            raise ValueError(f"{name} already exists and does not lie at {location}")
+    if not spark.catalog.tableExists(name):
+        spark.sql(
+            f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({ddl(_column_types(table))}) USING parquet "
+            f"PARTITIONED BY ({quoted(table.column)}) LOCATION {_literal(location)}"
+        )
         return
-    columns = ddl({field.name: field.dataType.simpleString() for field in table.schema()})
-    spark.sql(
-        f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-        f"PARTITIONED BY ({quoted(table.column)}) LOCATION {_literal(location)}"
-    )
+    declared = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").first()
+    if declared is None or declared.data_type != location:
+        raise ValueError(f"{name} already exists and does not lie at {location}")
+    if outdated := set(spark.table(name).dtypes) - set(_column_types(table).items()):
+        raise ValueError(f"{name} declares columns that its files do not have: {sorted(outdated)}")
 
 
 def discover_partitions(spark: SparkSession, name: str) -> None:

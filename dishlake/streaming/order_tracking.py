@@ -3,7 +3,7 @@
 An order's state is made of minima and maxima of its events, so arrival order cannot matter.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from dishlake import schemas
 from dishlake.functions.orders import DELIVERED, LATE_AFTER_MINS, PLACED, delivery_minutes
 from dishlake.functions.times import minutes
 from dishlake.sources.partitioned import PartitionedTable, Transform
-from dishlake.sources.scratch import cached
+from dishlake.sources.scratch import cached, store
 from dishlake.streaming.job import StreamJob, fold_batch, no_rows, with_ids_of
 from dishlake.streaming.lateness import is_counted
 
@@ -78,30 +78,30 @@ class OverdueAlerts(StreamJob):
         self.alerts = self._table("alerts", self._overdue(progress, datetime.min))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch's clock is noted last, so it also marks the batch as done.
         clocks = self.alerts.journal("clock")
         if clocks.details(str(batch_id)):
             return
-        aside = f"{self.folder}/set_aside/batch={batch_id}"
-        batch.where(~is_counted()).write.parquet(aside, mode="overwrite")
+        store(batch.where(~is_counted()), f"{self.folder}/set_aside/batch={batch_id}")
         counted = batch.where(is_counted())
         changed = _upsert_orders(self.progress, self._milestones(counted), self._combined, batch_id)
 
         noted = clocks.details(str(batch_id - 1))
         before = datetime.fromisoformat(noted["clock"]) if noted else datetime.min
         clock = max(before, counted.agg(F.max("event_ts")).first()[0] or before)
-        reach = timedelta(days=1, minutes=self.due_after_mins)
-        falling_due = [
-            day
-            for day in self.progress.days()
-            if day <= clock.date() and before - datetime.combine(day, datetime.min.time()) < reach
-        ]
-        days = [*changed, *falling_due]
+        days = [*changed, *self._days_falling_due(before, clock)]
         self.alerts.replace(days, self._overdue(self.progress.read(days), clock))
         clocks.record(str(batch_id), clock=clock.isoformat())
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("dt")
 
+    def _days_falling_due(self, since: datetime, until: datetime) -> list[date]:
+        """The stored days on which an order may have been placed that fell due in this span."""
+        last_due = timedelta(days=1, minutes=self.due_after_mins)
+        begun = (day for day in self.progress.days() if day <= until.date())
+        return [day for day in begun if since - datetime.combine(day, time.min) < last_due]
+
     @staticmethod
     def _milestones(events: DataFrame) -> DataFrame:
         is_milestone = F.col("order_id").isNotNull() & F.col("status").isin(PLACED, *_CLOSING_STATUSES)

@@ -141,6 +141,9 @@ def test_published_gold_follows_its_folders(spark, tmp_path, awkward):
 
     with pytest.raises(ValueError, match="already exists"):
         PublishedGold(PartitionedTable(spark, str(tmp_path / "other")), "sales").declare()
+    gold.overwrite(metrics.withColumn("gmv", F.col("gmv").cast("double")))
+    with pytest.raises(ValueError, match="files do not have.*gmv"):
+        published.declare()
 
 
 def test_scratch_tables_lie_in_the_configured_shared_folder(spark, rows):
