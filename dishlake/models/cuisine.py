@@ -13,11 +13,10 @@ _SIGHTINGS_PRIOR = 5
 
 def labelled_names(restaurants: DataFrame) -> DataFrame:
     """Each listed id with its least name and its least lower-cased, trimmed ``known_cuisine``."""
-    cuisine = F.nullif(F.trim(F.lower("cuisine")), F.lit(""))
     return (
         restaurants.where(F.col("restaurant_id").isNotNull())
         .groupBy("restaurant_id")
-        .agg(F.min("name").alias("name"), F.min(cuisine).alias("known_cuisine"))
+        .agg(F.min("name").alias("name"), F.min(_label()).alias("known_cuisine"))
     )
 
 
@@ -29,7 +28,7 @@ def with_predicted_cuisine(names: DataFrame, training: DataFrame) -> DataFrame:
     without any known word gets the most common cuisine of ``training``.
     """
     training = training.where(F.col("known_cuisine").isNotNull())
-    most_common = training.groupBy("known_cuisine").count().agg(_most_counted()).scalar()
+    most_common = training.groupBy("known_cuisine").count().agg(_most_counted("known_cuisine")).scalar()
     rules = (
         _words_of(training, "known_cuisine")
         .groupBy("word", "known_cuisine")
@@ -37,7 +36,7 @@ def with_predicted_cuisine(names: DataFrame, training: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(
             (F.max("count") / (F.sum("count") + _SIGHTINGS_PRIOR)).alias("trust"),
-            _most_counted().alias("cuisine"),
+            _most_counted("known_cuisine").alias("cuisine"),
         )
     )
     best = (
@@ -52,22 +51,37 @@ def with_predicted_cuisine(names: DataFrame, training: DataFrame) -> DataFrame:
 def filled_list(restaurants: DataFrame, predicted: DataFrame) -> DataFrame:
     """All list rows with blank cuisines filled in, and ``cuisine_predicted`` marking the guesses.
 
-    A cuisine known from another row of the same id is preferred to a guess.
+    A cuisine known from another row of the same id is preferred to a guess. Either is written in the
+    list's most used spelling, since reports compare cuisines exactly.
     """
-    known, guess = F.col("known_cuisine"), F.col("predicted_cuisine")
-    is_missing = F.nullif(F.trim("cuisine"), F.lit("")).isNull()
-    rows = lookup_join(restaurants, predicted.select("restaurant_id", known, guess), ["restaurant_id"])
+    spellings = (
+        restaurants.groupBy(_label().alias("label"), "cuisine")
+        .count()
+        .groupBy("label")
+        .agg(_most_counted("cuisine").alias("filling"))
+    )
+    labels = predicted.select(
+        "restaurant_id",
+        F.coalesce("known_cuisine", "predicted_cuisine").alias("label"),
+        F.isnull("known_cuisine").alias("is_guess"),
+    )
+    rows = lookup_join(lookup_join(restaurants, labels, ["restaurant_id"]), spellings, ["label"])
+    is_filled = _label().isNull() & F.col("filling").isNotNull()
     return rows.withColumns(
         {
-            "cuisine": F.when(is_missing, F.coalesce(known, guess)).otherwise(F.col("cuisine")),
-            "cuisine_predicted": is_missing & known.isNull() & guess.isNotNull(),
+            "cuisine": F.when(is_filled, F.col("filling")).otherwise(F.col("cuisine")),
+            "cuisine_predicted": is_filled & F.col("is_guess"),
         }
-    ).drop("known_cuisine", "predicted_cuisine")
+    ).drop("label", "is_guess", "filling")
+
+
+def _label() -> Column:
+    return F.nullif(F.trim(F.lower("cuisine")), F.lit(""))
 
 
 def _words_of(names: DataFrame, keep: str) -> DataFrame:
     return names.select(keep, F.explode(F.array_distinct(words("name"))).alias("word"))
 
 
-def _most_counted() -> Column:
-    return F.max(F.struct("count", "known_cuisine"))["known_cuisine"]
+def _most_counted(column: str) -> Column:
+    return F.max(F.struct("count", column))[column]

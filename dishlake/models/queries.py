@@ -76,7 +76,12 @@ def city_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's deliveries in the latest week, forecast from the weeks before."""
     volumes = materialize(daily_city_volumes(Inputs(spark, data_dir).orders))
     start = first_held_back_day(volumes, F.col("dt"), demand.HORIZON_DAYS)
-    return demand.forecast_week(volumes, start)
+    forecast = store(demand.forecast_week(volumes, start), new_folder(spark, "forecast"))
+    errors = absolute_errors(
+        forecast, "actual_orders", model=F.col("forecast_orders"), baseline=F.col("baseline_orders")
+    )
+    log.info("daily deliveries, mean absolute error held back: %s", errors)
+    return forecast
 
 
 def cuisine_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +96,8 @@ def cuisine_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = cuisine.with_predicted_cuisine(names, names.where(~F.col("held_back")))
     predicted = store(predicted, f"{folder}/predictions")
     store(cuisine.filled_list(restaurants, predicted), f"{folder}/restaurants")
+    is_right = (F.col("predicted_cuisine") == F.col("known_cuisine")).cast("int")
+    log.info("cuisines, accuracy held back: %s", predicted.where("held_back").agg(F.avg(is_right)).first()[0])
     return predicted
 
 

@@ -111,7 +111,7 @@ def test_missing_cuisines_are_filled_in_and_marked(spark):
     assert_same_rows(
         filled.select("restaurant_id", "cuisine", "cuisine_predicted"),
         [(number, label, False) for number, _, label in known]
-        + [(3, "pizza", False), (4, "pizza", True), (5, "noodles", True), (6, "noodles", True)],
+        + [(3, "Pizza", False), (4, "Pizza", True), (5, "Noodles", True), (6, "Noodles", True)],
     )
     untrained = cuisine.with_predicted_cuisine(names, names.limit(0))
     assert rows_of(untrained.select("predicted_cuisine").distinct()) == [(None,)]
