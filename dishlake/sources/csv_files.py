@@ -69,7 +69,10 @@ class CsvFiles:
             recursiveFileLookup=True,
         ).select(source, F.array(*positions).alias("cells"))
         if found["skipped"]:
-            records = records.union(lines.where(is_skipped).select("file_path", F.array("line")))
+            skipped = lines.where(is_skipped).select("file_path", F.array("line"))
+            # In a file of nothing else, the reader found no header to drop.
+            undropped = headers.where("skipped > records").select("file_path", "header")
+            records = records.union(skipped.exceptAll(undropped))
         return cls(headers.drop("skipped"), records, found["records"] or 0)
 
     @classmethod

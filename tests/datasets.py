@@ -191,6 +191,7 @@ def _csv_files(rng, schema):
         "dt=9-3-2026/lacking.csv": [names[0].upper(), *names[1:-2]],
     }
     files = {"blank.csv": ["", "  "], "header_only.csv": [",".join(names)]}
+    files |= {"only_tabs.csv": ["\t", "\t"], "tab_first.csv": ["\t", ",".join(names), "1,1"]}
     for path, layout in layouts.items():
         header = ",".join(_quote(rng, name) for name in layout)
         lines = [_csv_line(rng, [schema.get(name, "string") for name in layout]) for _ in range(60)]
