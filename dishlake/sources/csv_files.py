@@ -65,6 +65,8 @@ class CsvFiles:
             schema=", ".join(f"{position} string" for position in positions),
             header=True,
             escape='"',
+            # The default is NUL, which would vanish from quoted cells. No line holds a line break.
+            charToEscapeQuoteEscaping="\n",
             maxColumns=_MOST_CELLS_IN_A_LINE,
             recursiveFileLookup=True,
         ).select(source, F.array(*positions).alias("cells"))

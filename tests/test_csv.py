@@ -32,7 +32,7 @@ def tiny_splits(spark):
 def test_both_readers_undo_what_a_csv_writer_does(spark, tmp_path):
     rng = random.Random(1)
     rows = [
-        tuple("".join(rng.choices('a ,"\\#\t\'é😀', k=rng.randrange(5))) for _ in range(3))
+        tuple("".join(rng.choices('a ,"\\#\t\x00\'é😀', k=rng.randrange(5))) for _ in range(3))
         for _ in range(3_000)
     ]
     text = io.StringIO()
