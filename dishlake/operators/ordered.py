@@ -44,6 +44,10 @@ class Ordering:
             return frame.withColumn(SLICE, by)
         if self.keys and largest_group(frame, self.keys) <= ROWS_PER_SLICE:
             return frame
+        return self.sliced_by_range(frame)
+
+    def sliced_by_range(self, frame: DataFrame) -> DataFrame:
+        """Sort the rows across the cluster and cut them into slices, whatever the groups' sizes."""
         return materialize(
             frame.withColumn("_tie", scatter(frame))
             .repartitionByRange(*self.keys, *self.order, "_tie")

@@ -32,7 +32,7 @@ def build_session(name: str = "dishlake", settings: Mapping[str, str] | None = N
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -54,12 +54,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
     system, located = _locate(spark, draft)
     stream = system.create(located)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)

@@ -74,6 +74,14 @@ def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, di
     return materialize(frame.observe(seen, *named)), seen.get
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of steps whose results are stored.
+
+    Its cleaner notices them only after a garbage collection, which it asks for every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors inside the block. Lost parts are recomputed."""
