@@ -1,7 +1,7 @@
 """A quality classifier on supervised subword embeddings.
 
 After Joulin, Grave, Bojanowski and Mikolov, "Bag of Tricks for Efficient Text Classification" (2017).
-Words and their character n-grams are hashed into a table of learned vectors. A document is the mean
+Words, word pairs and character n-grams are hashed into a table of learned vectors. A text is the mean
 of its vectors, and a softmax layer on that mean gives each label's probability. Both are trained by
 stochastic gradient descent on a bounded sample; scoring is one pass without a shuffle.
 """
@@ -16,16 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.llm.arrays import Words, bounds_of, is_visible, text_slices
+from dishlake.llm.arrays import Words, bounds_of, is_visible, mix, text_slices
 from dishlake.llm.labelled import SampleBound, labelled_sample, text_score
 
 _SLICE_BYTES = 1 << 18
+# Every example moves the output layer. At full pace their noise shrinks it to zero, and learning stops.
+_OUTPUT_PACE = 0.02
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class Subwords:
-    """The features of a text: its words, and their n-grams of characters with a blank at either end."""
+    """A text's words, its pairs of words, and the character n-grams of each word between blanks."""
 
     bucket_bits: int = 18
     shortest: int = 2
@@ -34,7 +36,12 @@ class Subwords:
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of feature, its buckets in all texts and the bounds between the texts."""
         words = Words.of(texts)
-        yield (words.hashes() >> np.uint64(64 - self.bucket_bits)).astype(np.uint32), words.bounds
+        single = words.hashes()
+        previous = np.append(np.uint64(0), single)
+        previous[words.bounds] = 0
+        # A pair is hashed by the difference of its words, so any word said twice is the same feature.
+        for hashes in (single, mix(single - previous[:-1])):
+            yield (hashes >> np.uint64(64 - self.bucket_bits)).astype(np.uint32), words.bounds
 
         text = f" {words.data.tobytes().decode()}{' ' * self.longest}"
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -92,8 +99,8 @@ def fit_quality(
     sample: SampleBound = SampleBound(),
     subwords: Subwords = Subwords(),
     dimensions: int = 8,
-    epochs: int = 6,
-    rate: float = 0.1,
+    epochs: int = 8,
+    rate: float = 0.5,
     seed: int = 0,
 ) -> SubwordClassifier:
     """Learn the 0 or 1 in ``labels.<label>`` from the texts alone, of which ``sample`` bounds the number.
@@ -114,7 +121,7 @@ def fit_quality(
         error = step * (wanted[example] - _softmax(output @ mean + bias))
         # Scaled so that the mean moves as far for a long text as for a short one.
         vectors[buckets] = used + np.outer(shares / (shares @ shares), error @ output)
-        output += np.outer(error, mean) / (1 + mean @ mean)
+        output += _OUTPUT_PACE * np.outer(error, mean) / (1 + mean @ mean)
         bias += error
     return SubwordClassifier(subwords, vectors, output, bias)
 

@@ -1,10 +1,10 @@
 """Toxicity from a lexicon that tolerates misspellings, with each hit weighed by its context.
 
-The words of a text are matched against the lexicon by Levenshtein automata. A hit counts less for
-each edit that it needs. The window of words around it then says how it is used: between quotation
+The words of a text are matched against the lexicon by Levenshtein automata. A hit counts less the
+more of its term is edited. The window of words around it then says how it is used: between quotation
 marks, on a quoted line or next to a reporting verb it is a mention and counts little, and next to a
-"you" it is aimed at someone and counts more. A logistic curve turns the sum, the worst passage and the
-density of the hits into a probability. Scoring is one pass without a shuffle.
+"you" it is aimed at someone and counts more. A logistic curve turns the sum, variety, worst passage
+and density of the hits into a probability. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -29,16 +29,16 @@ REPORTING = frozenset(
     "said says wrote writes called quoted quotes word term "
     "dit écrit traité mot terme sagte schrieb nannte wort begriff dijo escribió llamó palabra término".split()
 )
-# Second-person forms of the same languages.
-ADDRESSING = frozenset("you your yourself tu toi vous du dich dir dein tú eres usted".split())
+# Second-person forms of the same languages, except those that are common words in another.
+ADDRESSING = frozenset("you your yourself tu toi vous dich dein bist tú usted".split())
 
 # Signs that stand in for a letter inside a word, as in "st*pid".
 _MASKS = b"!$*@"
 _OPEN_QUOTE = regex.compile(r'(?:(?<!\w)["“„](?!\s)|«)[^"“”„«»]*\Z')
 _CLOSING_QUOTE = regex.compile(r'[^"“”„«»]*(?:(?<!\s)["”“](?!\w)|»)')
 _SLICE_BYTES = 4 << 20
-# The curve before any label is seen: a constant, then the weights of the sum, worst passage and density.
-_PRIOR = (-4.0, 2.5, 2.0, 1.0)
+# The curve before any label is seen: the weights of the features in their order.
+_PRIOR = (-4.0, 1.0, 1.5, 2.0, 1.0)
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Context:
     cue_words: int = 4
     quote_words: int = 30
     passage_words: int = 50
-    per_edit: float = 0.7
+    edit_cost: float = 1.5
     quoted: float = 0.1
     reported: float = 0.4
     addressed: float = 1.5
@@ -68,7 +68,7 @@ class ToxicityModel:
         return _logistic(self.features(texts) @ self.weights)
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text a 1, and on a log scale the score of its hits, its worst passage and per 100 words."""
+        """Per text a 1, and the log scores of all hits, distinct hits, the worst passage and 100 words."""
         words, numbers, distinct = _coded_words(texts)
         strengths = self._strengths(distinct)
         hits = np.flatnonzero((strengths > 0)[numbers])
@@ -76,17 +76,19 @@ class ToxicityModel:
         scores = strengths[numbers[hits]] * self._usage(words, numbers, distinct, hits, owners)
 
         totals, worst = np.bincount(owners, scores, len(texts)), np.zeros(len(texts))
+        _, repeats, counts = np.unique(owners << 32 | numbers[hits], return_inverse=True, return_counts=True)
+        variety = np.bincount(owners, scores / counts[repeats], len(texts))
         passage_ends = np.minimum(hits + self.context.passage_words, words.bounds[owners + 1])
         running = np.concatenate([[0], np.cumsum(scores)])
         np.maximum.at(worst, owners, (running[np.searchsorted(hits, passage_ends)] - running[:-1]).round(6))
         density = 100 * totals / (words.counts + self.context.passage_words)
-        return np.column_stack([np.ones(len(texts)), *np.log1p([totals, worst, density])])
+        return np.column_stack([np.ones(len(texts)), *np.log1p([totals, variety, worst, density])])
 
     def _strengths(self, distinct: pa.Array) -> np.ndarray:
         """1 for each word that is a term, less for a misspelling, and 0 for the others."""
         strengths = np.zeros(len(distinct))
-        for _, words, edits in self.lexicon.matches(distinct):
-            np.maximum.at(strengths, words, self.context.per_edit ** edits.astype(float))
+        for term, words, edits in self.lexicon.matches(distinct):
+            np.maximum.at(strengths, words, 1 - self.context.edit_cost * edits / len(term.text))
         strengths[_among(distinct, self.innocents) & (strengths < 1)] = 0
         return strengths
 
