@@ -3,17 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.llm import exact_dedup, mixing, near_dedup, packing, quality, recipe, toxicity
+from dishlake.llm import (
+    exact_dedup,
+    hamming_search,
+    katz,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    quotations,
+    recipe,
+    substring_dedup,
+    toxicity,
+)
 from dishlake.llm.documents import in_fold
 from dishlake.llm.recipe import read_table
 from dishlake.llm.tokens import tokenizer_file
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others whose signs differ from its own in the fewest places."""
+    code = hamming_search.sign_code(F.col("embedding"))
+    codes = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), code.alias("code"))
+    return hamming_search.nearest_codes(codes, codes.where(F.col("id") % 100 == 0), k=10)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: five-word shingles, a similarity of 0.8 or more."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a Katz bigram model that has not seen a seventh of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    scored = katz.score_documents(docs, katz.fit_katz(docs.where(~held_out), order=2))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens."""
     docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(recipe.TOKENIZER)
@@ -26,6 +52,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), recipe.MIX)
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every string of 100 bytes that has appeared before is removed."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), length=100)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a classifier that has not seen a third of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
@@ -33,6 +71,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message without its quotations, placed in its conversation's order of replies."""
+    return quotations.thread_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a lexicon that has not seen a quarter of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*recipe.TOXICITY_TEST_FOLD)
