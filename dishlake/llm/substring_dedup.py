@@ -7,8 +7,9 @@ with the same anchor make up a piece of text. Equal windows have the same anchor
 1. An anchor that occurs once in the corpus is in no repeat, so its piece never travels.
 2. Of identical pieces only the earliest travels, so a passage with a billion copies is one row. An
    anchor that still has too many pieces is split by more of the bytes around it.
-3. Each bucket of pieces gets its Burrows-Wheeler transform and common prefixes, column by column.
-   Neighbouring suffixes that share a whole window are its occurrences, and the earliest is the first.
+3. In each bucket, the stretches that may repeat get their Burrows-Wheeler transform and common prefixes,
+   column by column. Neighbouring suffixes that share a whole window are its occurrences, and the
+   earliest of them is the first.
 4. A document loses the windows of its travelling pieces that are not first.
 
 Hashes only decide what is compared. Every match is one of the bytes themselves.
@@ -19,11 +20,12 @@ from functools import partial
 from urllib.parse import urlsplit
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.llm.arrays import bounds_of, run_starts, sliced, span_hashes, text_bytes
+from dishlake.llm.arrays import bounds_of, ranges, run_starts, sliced, span_hashes, text_bytes
 from dishlake.llm.column_bwt import LONGEST_PREFIX, sorted_suffixes
 from dishlake.llm.documents import KEY, KEY_DDL, Documents
 from dishlake.operators.joins import lookup_join
@@ -68,7 +70,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .where(F.size("spans") > 0)
     )
     rows = corpus.rows.select(*KEY, "doc_id", F.col("text").cast("binary").alias("text"))
-    rows = lookup_join(rows, removed, KEY, broadcast_bytes=4 << 20)
+    rows = lookup_join(rows, removed, KEY, broadcast_bytes=4 << 20, salted=corpus.ids_repeat)
     spans = F.coalesce("spans", F.array())
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("text"))
     parts = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start).cast("string"))
@@ -122,10 +124,13 @@ def _anchored(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 def _stretch_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each position on, by doubling."""
     hashes, width = data.astype(np.uint32) * _ODD_MULTIPLIER, 1
-    while width < size:
-        hashes = ((hashes ^ hashes >> np.uint32(15))[:-width] * _ODD_MULTIPLIER + hashes[width:]) * _ODD_MULTIPLIER
-        width *= 2
-    return hashes
+    while step := min(width, size - width):
+        left = hashes[:-step] >> np.uint32(15)
+        left ^= hashes[:-step]
+        left *= _ODD_MULTIPLIER
+        left += hashes[step:]
+        hashes, width = left, width + step
+    return hashes * _ODD_MULTIPLIER
 
 
 def _leftmost_least(values: np.ndarray, window: int) -> np.ndarray:
@@ -197,24 +202,32 @@ def _split(pieces: DataFrame, width: int, length: int) -> DataFrame:
 
 
 def _firsts_in(bucket: pa.Table, length: int, folder: str | None) -> pa.Table:
-    """The first windows among a bucket's pieces. A piece alone under its anchor has no rival."""
-    _, anchors, pieces = np.unique(bucket["anchor"].to_numpy(), return_inverse=True, return_counts=True)
-    alone = bucket.filter(pieces[anchors] == 1)
-    rivals = bucket.filter(pieces[anchors] > 1).sort_by([(name, "ascending") for name in (*KEY, "start")])
+    """The first windows among a bucket's pieces.
 
-    data, bounds = text_bytes(rivals["bytes"].combine_chunks())
-    suffixes = sorted_suffixes(data, bounds, folder)
+    Only stretches of windows whose hash recurs in the bucket are sorted. The others can have no equal.
+    """
+    bucket = bucket.sort_by([(name, "ascending") for name in (*KEY, "start")])
+    data, bounds = text_bytes(bucket["bytes"].combine_chunks())
+    windows = ranges(bounds[:-1], bucket["windows"].to_numpy())
+    recurs = pd.Index(_stretch_hashes(data, length)[windows]).duplicated(keep=False)
+
+    starts, ends = _ranges_of(windows[recurs])
+    places = ranges(starts, ends - starts + length)
+    suffixes = sorted_suffixes(data[places], bounds_of(ends - starts + length), folder)
     is_first = np.zeros(len(data), bool)
-    is_first[np.minimum.reduceat(suffixes.starts, np.flatnonzero(suffixes.shared < length))] = True
-    is_first[bounds[1:, None] - np.arange(1, length + 1)] = False
-    edges = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2)
-    owners = np.searchsorted(bounds, edges[:, 0], "right") - 1
-    edges += (rivals["start"].to_numpy() - bounds[:-1])[owners, None]
-
-    starts = alone["start"].to_numpy()
-    edges = np.vstack([edges, np.column_stack([starts, starts + alone["windows"].to_numpy()])]).astype(np.int32)
-    keys = pa.concat_tables([rivals.select(KEY).take(owners), alone.select(KEY)])
-    return keys.append_column("start", pa.array(edges[:, 0])).append_column("end", pa.array(edges[:, 1]))
+    is_first[places[np.minimum.reduceat(suffixes.starts, np.flatnonzero(suffixes.shared < length))]] = True
+
+    starts, ends = _ranges_of(windows[is_first[windows] | ~recurs])
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    shifts = (bucket["start"].to_numpy() - bounds[:-1])[owners]
+    edges = {"start": (starts + shifts).astype(np.int32), "end": (ends + shifts).astype(np.int32)}
+    return pa.table({name: bucket[name].take(owners) for name in KEY} | edges)
+
+
+def _ranges_of(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and exclusive ends of the runs of consecutive numbers."""
+    firsts = run_starts(positions - np.arange(len(positions)))
+    return positions[firsts], positions[firsts] + np.diff(firsts, append=len(positions))
 
 
 def _removed_spans(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
