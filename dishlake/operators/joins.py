@@ -27,6 +27,7 @@ def lookup_join(
     nulls_match: bool = False,
     count_on: DataFrame | None = None,
     broadcast_bytes: int | None = None,
+    salted: bool = True,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be very frequent, to ``lookup``.
 
@@ -34,10 +35,11 @@ def lookup_join(
     first. ``lookup`` is broadcast if its size is within the limit. Otherwise the keys are counted
     right away and both sides are shuffled, with each hot key's facts dealt over many tasks and its
     lookup rows copied to each. ``count_on`` is a cheaper frame with the same keys as the facts.
+    Facts too costly to compute twice are not ``salted``; adaptive execution splits their hot keys.
     """
     if fits_broadcast(lookup, broadcast_bytes):
         return _join(facts, F.broadcast(lookup), keys, how, nulls_match)
-    hot_keys = _hot_keys(facts if count_on is None else count_on, keys)
+    hot_keys = _hot_keys(facts if count_on is None else count_on, keys) if salted else None
     if hot_keys is None:
         return _join(facts, lookup, keys, how, nulls_match)
 
