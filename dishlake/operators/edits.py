@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishlake.operators.joins import lookup_join
-from dishlake.operators.sizes import on_all_cores
 from dishlake.sources.scratch import materialize
 
 
@@ -18,24 +17,17 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
 
     Two such texts become equal when the same position is deleted from both, or some position from
     the longer. Each text therefore emits one hash per deletion, and the joins on those hashes meet
-    only true pairs. The final check merely rules out hash collisions.
+    only true pairs. The final check merely rules out hash collisions. All of it is linear in the
+    length of a text.
     """
     rows = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-    whole = rows.select(F.col("_id").alias("other"), F.xxhash64(*keys, text).alias("signature"))
-    deletions = (
-        on_all_cores(rows.where(F.col(text) != ""))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select(
-            "_id",
-            "position",
-            F.xxhash64(*keys, F.overlay(text, F.lit(""), "position", 1)).alias("signature"),
-        )
-    )
-    # Spark sizes the deletions like the rows they came from, so it must not broadcast them.
-    others = deletions.withColumnRenamed("_id", "other").hint("merge")
+    signatures = materialize(_signatures(rows, keys, text))
+    deletions = signatures.where(F.col("position") > 0)
+    whole = signatures.where(F.col("position") == 0).select(F.col("_id").alias("other"), "signature")
+    others = deletions.withColumnRenamed("_id", "other")
     replaced = deletions.join(others, ["signature", "position"]).where("_id < other")
-    inserted = deletions.hint("merge").join(whole, "signature")
-    ids = materialize(replaced.unionByName(inserted).select("_id", "other").distinct())
+    matches = replaced.unionByName(deletions.join(whole, "signature"))
+    ids = materialize(matches.groupBy("_id", "other").agg(F.min("position").alias("position")))
 
     row = F.struct(text, *(name for name in rows.columns if name not in (text, "_id")))
     by_id = rows.select("_id", row)
@@ -43,6 +35,31 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     pairs = lookup_join(pairs, by_id.toDF("other", "two"), ["other"], "inner", count_on=ids)
     for key in keys:
         pairs = pairs.where(F.col("one")[key].eqNullSafe(F.col("two")[key]))
-    return pairs.where(F.levenshtein(F.col("one")[text], F.col("two")[text], 1) == 1).select(
-        F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")
+
+    def shortened(side: str) -> Column:
+        return F.overlay(F.col(side)[text], F.lit(""), "position", 1)
+
+    verified = pairs.where(shortened("one").isin(F.col("two")[text], shortened("two")))
+    return verified.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
+
+
+def _signatures(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """The hash of each text without the code point at ``position``, or of all of it for position 0.
+
+    A text's hash is the exclusive or of its code points, each hashed with its position. A deletion
+    keeps the positions before it and moves those after it down by one, so two running sums give all.
+    """
+    position = F.col("position")
+    letters = rows.repartition("_id").select(
+        "_id",
+        F.xxhash64(F.lit(0), *keys).alias("group"),
+        F.posexplode(F.split(F.concat(F.lit(" "), text), "")).alias("position", "letter"),
     )
+    in_place, moved = F.xxhash64("letter", position), F.xxhash64("letter", position - 1)
+    in_order = Window.partitionBy("_id").orderBy(position)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved).over(everything).bitwiseXOR(F.bit_xor(moved).over(so_far))
+    remaining = F.when(position > 0, before.bitwiseXOR(after)).otherwise(F.bit_xor(in_place).over(everything))
+    return letters.select("_id", position, F.xxhash64("group", remaining).alias("signature"))

@@ -137,6 +137,12 @@ def test_one_edit_pairs_equal_comparing_all(spark):
     assert_same_rows(pairs.selectExpr("a.k", "a.text AS one", "b.text AS other"), expected)
 
 
+def test_one_edit_pairs_take_texts_too_long_for_quadratic_work(spark):
+    long = "".join(random.Random(7).choices("abcé", k=200_000))
+    texts = frame(spark, {"text": "string"}, [(long,), (long[:150_000] + long[150_001:],)])
+    assert one_edit_pairs(texts, [], "text").count() == 1
+
+
 def test_two_way_ridge_equals_the_dense_solution(spark):
     rng = np.random.default_rng(6)
     first, second = rng.integers(12, size=600), rng.integers(5, size=600)
