@@ -1,16 +1,20 @@
 """Rolling listings up into brands.
 
 A report by name splits a brand over its branch names, typos and renames, and merges strangers who
-happen to share a name. Here listings are one brand if a chain of these links connects them:
+happen to share a name. Names hint at cuisines, so the same name and cuisine alone prove little. Here
+listings are one brand if a chain of these links connects them:
 
-* they are or were listed under the same name, branch markers aside, with the same cuisine;
-* those names are one typo apart, with the same cuisine and in the same city;
+* they have the same name, branch markers aside, and cuisine, and the name is known to be a chain's;
+* they have that name, or names one typo apart, with the same cuisine and in the same city;
 * they are the same business by licence or address.
 
-A renamed listing keeps its id, which ties its old and new names together. Namesakes that cook
-different food stay apart, and so do similar names in different cities.
+A name is a chain's if a listing carries a branch marker, if listings in two cities share a licence, if
+several took the name together, or if it trades in more cities than chance explains. A rename moves only
+that listing: the old name follows it only if most of the old name's listings do.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,6 @@ from dishlake.functions.text import fold
 from dishlake.operators.components import links_by_shared_key, with_components
 from dishlake.operators.edits import one_edit_pairs
 from dishlake.operators.joins import lookup_join
-from dishlake.operators.latest import greatest_per_key
 from dishlake.operators.ordered import Ordering
 from dishlake.operators.totals import delivery_totals
 from dishlake.restaurants.matching import business_links
@@ -27,11 +30,25 @@ from dishlake.sources.scratch import materialize
 
 # What branches add to a brand's name: a place in brackets, or a small Arabic or Roman number.
 _BRANCH_MARKER = r"(?i)(?<=\S)(?: ++(?:\([^()]*+\)|#?\d{1,2}|ii|iii|iv)){1,2} *+\z"
-# Among shorter names, one edit usually makes another word and not a typo.
-_SHORTEST_NAME_FOR_TYPOS = 8
+_LABEL = ["alias", "cuisine"]
+_OLD_LABEL = ["old_alias", "old_cuisine"]
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes for a name alone to link listings.
+
+    One name and cuisine in ``chain_cities`` cities is a chain. In names under ``shortest_with_typos``
+    characters one edit usually makes another word, so those are linked only by the other evidence.
+    """
 
+    chain_cities: int = 4
+    shortest_with_typos: int = 8
 
-def brand_ranking(orders: DataFrame, restaurants: DataFrame, changes: DataFrame) -> DataFrame:
+
+def brand_ranking(
+    orders: DataFrame, restaurants: DataFrame, changes: DataFrame, evidence: Evidence = Evidence()
+) -> DataFrame:
     """All brands from the highest GMV down, each under the name that most of its listings now use.
 
     ``brand_id`` is the brand's least restaurant id. Every delivered order with an id counts exactly
@@ -39,7 +56,7 @@ def brand_ranking(orders: DataFrame, restaurants: DataFrame, changes: DataFrame)
     """
     sales = delivery_totals(orders.dropna(subset="restaurant_id"), "restaurant_id")
     by_name = (
-        brand_members(restaurants, changes)
+        brand_members(restaurants, changes, evidence)
         .join(sales, "restaurant_id", "full")
         .groupBy(F.coalesce("brand_id", "restaurant_id").alias("brand_id"), "name")
         .agg(
@@ -58,32 +75,19 @@ def brand_ranking(orders: DataFrame, restaurants: DataFrame, changes: DataFrame)
     return downwards.with_running_sums(ranked, place=F.lit(1)).select("place", *brands.columns)
 
 
-def brand_members(restaurants: DataFrame, changes: DataFrame) -> DataFrame:
+def brand_members(restaurants: DataFrame, changes: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Every id of the list or the log, with its latest ``name`` less markers, and its ``brand_id``."""
-    entries = materialize(
-        restaurants.unionByName(changes.where(F.col("op") != schemas.DELETE), allowMissingColumns=True)
-        .where(F.col("restaurant_id").isNotNull())
-        .select(
-            "restaurant_id",
-            "changed_ts",
-            "change_id",
-            without_branch_marker(F.col("name")).alias("name"),
-            fold("cuisine").alias("cuisine"),
-            fold("city").alias("city"),
-        )
-    )
-    aliases = materialize(_aliases(entries))
+    listings = materialize(_following_joint_renames(materialize(_listings(restaurants, changes))))
+    in_chains = materialize(lookup_join(listings, _chains(listings, evidence), _LABEL, "left_semi"))
+    # A branch that went over to another chain by itself may still be listed with the old one's licence.
+    defectors = in_chains.where("moved_alone").select("restaurant_id")
     links = (
-        business_links(restaurants)
-        .union(links_by_shared_key(aliases, "restaurant_id", ["alias", "cuisine"]))
-        .union(_typo_links(aliases))
-    )
-    latest = greatest_per_key(
-        entries.withColumn("is_named", F.col("name").isNotNull()),
-        ["restaurant_id"],
-        ["is_named", "changed_ts", "change_id"],
+        business_links(lookup_join(restaurants, defectors, ["restaurant_id"], "left_anti"))
+        .union(links_by_shared_key(in_chains, "restaurant_id", _LABEL))
+        .union(links_by_shared_key(listings, "restaurant_id", [*_LABEL, "city"]))
+        .union(_typo_links(listings, evidence))
     )
-    return with_components(latest.select("restaurant_id", "name"), "restaurant_id", links, "brand_id")
+    return with_components(listings.select("restaurant_id", "name"), "restaurant_id", links, "brand_id")
 
 
 def without_branch_marker(name: Column) -> Column:
@@ -91,19 +95,62 @@ def without_branch_marker(name: Column) -> Column:
     return F.nullif(F.trim(F.regexp_replace(name, _BRANCH_MARKER, "")), F.lit(""))
 
 
-def _aliases(entries: DataFrame) -> DataFrame:
-    """Every folded name of every id. One without a cuisine takes the only one known for its name."""
-    aliases = entries.select("restaurant_id", "city", "cuisine", fold("name").alias("alias"))
+def _listings(restaurants: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each id with its latest and its first label: its folded name, as ``alias``, and its cuisine."""
+    bare = without_branch_marker(F.col("name"))
+    entries = materialize(
+        restaurants.unionByName(changes.where(F.col("op") != schemas.DELETE), allowMissingColumns=True)
+        .where(F.col("restaurant_id").isNotNull())
+        .withColumns({"marked": F.col("name").rlike(_BRANCH_MARKER), "name": bare})
+        .withColumns({name: fold(name) for name in ("cuisine", "city", "licence_no")})
+        .withColumn("alias", fold("name"))
+    )
+    # An entry without a cuisine takes the only one that is known for its name.
     sole = F.when(F.min("cuisine") == F.max("cuisine"), F.min("cuisine")).alias("sole")
-    filled = lookup_join(aliases, aliases.groupBy("alias").agg(sole), ["alias"], "inner")
-    return filled.withColumn("cuisine", F.coalesce("cuisine", "sole")).drop("sole")
+    entries = lookup_join(entries, entries.groupBy("alias").agg(sole), ["alias"])
+    entries = entries.withColumn("cuisine", F.coalesce("cuisine", "sole"))
+    state = F.when(F.col("alias").isNotNull(), F.struct("changed_ts", "change_id", *_LABEL, "marked", "name"))
+    states = entries.groupBy("restaurant_id").agg(
+        F.max(state).alias("now"),
+        F.min(state).alias("first"),
+        *(F.min(name).alias(name) for name in ("city", "licence_no")),
+    )
+    first = F.when(F.col("now.changed_ts").isNotNull(), F.col("first")).otherwise(F.col("now"))
+    old = (first[name].alias(old_name) for name, old_name in zip(_LABEL, _OLD_LABEL))
+    return states.select("restaurant_id", "city", "licence_no", "now.*", *old)
+
+
+def _following_joint_renames(listings: DataFrame) -> DataFrame:
+    """Where most of a name's listings took one new name, give it to those that still have the old one."""
+    moved = F.col("alias") != F.col("old_alias")
+    renames = (
+        listings.groupBy(*_OLD_LABEL, *_LABEL)
+        .count()
+        .groupBy(*_OLD_LABEL)
+        .agg(F.max(F.when(moved, F.struct("count", *_LABEL))).alias("new"), F.sum("count").alias("all"))
+        .where((F.col("new.count") > 1) & (2 * F.col("new.count") > F.col("all")))
+    )
+    follows = (F.col("new").isNotNull() & (~moved | (F.col("alias") == F.col("new.alias")))).eqNullSafe(True)
+    label = {name: F.when(follows, F.col("new")[name]).otherwise(F.col(name)) for name in _LABEL}
+    joined = lookup_join(listings, renames.drop("all"), _OLD_LABEL)
+    return joined.withColumns({"moved_together": follows, "moved_alone": moved & ~follows, **label}).drop("new")
+
+
+def _chains(listings: DataFrame, evidence: Evidence) -> DataFrame:
+    """The labels that something besides themselves shows to be a chain's."""
+    spans_cities = F.min("city") < F.max("city")
+    licensed = listings.dropna(subset="licence_no").groupBy(*_LABEL, "licence_no").agg(spans_cities.alias("shown"))
+    is_widespread = F.count_distinct("city") >= evidence.chain_cities
+    shown = F.bool_or(F.col("marked") | F.col("moved_together")) | is_widespread
+    labels = listings.groupBy(*_LABEL).agg(shown.alias("shown"))
+    return labels.union(licensed.drop("licence_no")).where("shown").drop("shown")
 
 
-def _typo_links(aliases: DataFrame) -> DataFrame:
+def _typo_links(listings: DataFrame, evidence: Evidence) -> DataFrame:
     spellings = (
-        aliases.dropna()
-        .where(F.length("alias") >= _SHORTEST_NAME_FOR_TYPOS)
-        .groupBy("city", "cuisine", "alias")
+        listings.dropna(subset=["city", *_LABEL])
+        .where(F.length("alias") >= evidence.shortest_with_typos)
+        .groupBy("city", *_LABEL)
         .agg(F.min("restaurant_id").alias("restaurant_id"))
     )
     pairs = one_edit_pairs(spellings, ["city", "cuisine"], "alias")

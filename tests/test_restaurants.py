@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from dishlake import schemas
 from dishlake.definitions import definition
 from dishlake.restaurants import queries
+from dishlake.restaurants.brands import brand_members
 from dishlake.restaurants.listing import StoredList
 from tests.datasets import write_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql
 
 
 def test_logs_can_be_merged_in_any_order_and_again(spark, tmp_path, awkward, awkward_dir):
@@ -42,7 +43,7 @@ def test_brands_unite_branches_typos_and_renames_but_not_namesakes(spark, tmp_pa
         (7, "Golden Wok Mouse", "Noodles", "Delhi"),
         (8, "Ember Yard", "Grill", "Goa", None, "L-1"),
         (9, None, None, None, None, "l-1"),
-        (10, "Ember Yard", None, "Pune"),
+        (10, "Ember Yard (Pune)", None, "Pune"),
         (None, "Ember Yard", "Grill", "Pune"),
     ]
     orders = [
@@ -65,6 +66,28 @@ def test_brands_unite_branches_typos_and_renames_but_not_namesakes(spark, tmp_pa
     )
 
 
+def test_a_name_unites_only_with_evidence_and_a_rename_moves_only_its_listings(spark):
+    def chain(first_id, name, cities, licence=None):
+        return [(first_id + n, name.format(city), "Grill", city, None, licence) for n, city in enumerate(cities)]
+
+    restaurants = [
+        *chain(10, "Smoke Corner", "AB"),
+        *chain(20, "Red Coal ({})", "ABC", "L-2"),
+        *chain(30, "Blue Flame", "DE", "L-3"),
+        *chain(40, "Old Skewer", "FGH"),
+        *chain(50, "Wide Grill", "ABCD"),
+        *chain(60, "Tao", "A") + chain(61, "Tai", "A"),
+    ]
+    renames = [(n, at("2026-03-01"), "UPSERT", n, "New Skewer", "Grill") for n in (40, 41)]
+    renames += [(1, at("2026-03-01"), "UPSERT", 22, "Blue Flame", "Grill")]
+    members = brand_members(
+        frame(spark, schemas.RESTAURANTS, restaurants), frame(spark, schemas.RESTAURANT_CHANGES, renames)
+    )
+    brands = members.groupBy("brand_id").agg(F.sort_array(F.collect_list("restaurant_id")))
+    expected = [[10], [11], [20, 21], [22, 30, 31], [40, 41, 42], [50, 51, 52, 53], [60], [61]]
+    assert sorted(ids for _, ids in rows_of(brands)) == expected
+
+
 def test_brands_count_every_delivery_once(spark, awkward_dir):
     brands = queries.restaurant_brand_rollup(spark, awkward_dir)
     expected = """SELECT count(*), sum(order_value)::DOUBLE FROM food_orders
