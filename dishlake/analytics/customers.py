@@ -1,28 +1,43 @@
 """What a late delivery does to a customer's next order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.functions.numbers import ratio
-from dishlake.functions.orders import is_delivered, is_late, order_day
-from dishlake.functions.times import week_start
+from dishlake.functions.orders import is_delivered, is_late
+from dishlake.functions.times import minutes, week_start
+from dishlake.operators.ordered import Ordering
+from dishlake.sources.scratch import materialize
 
 
 def return_rate_by_lateness(orders: DataFrame, within_days: int = 7) -> DataFrame:
-    """Per week, how often customers ordered again after a day with, and without, a late delivery.
+    """Per week, how often customers ordered again after a late and after a punctual delivery.
 
-    A visit is a customer's day with a delivery. It was followed up if the customer had another within
-    ``within_days``. Visits too recent to have had that long are left out, since they would look lost.
+    A customer returned if they placed another order, whatever became of it, later than the delivered one
+    and within ``within_days``. An order that was sent several times counts once, at its earliest time;
+    orders without an id are told apart by their time. Deliveries too recent to have had that long are
+    left out, since they would look lost.
     """
-    deliveries = orders.where(is_delivered()).dropna(subset=["customer_id", "order_ts"])
-    last_day = deliveries.agg(F.max(order_day())).scalar()
-    next_visit = F.lead("dt").over(Window.partitionBy("customer_id").orderBy("dt"))
+    placed, span = F.col("order_ts"), minutes(within_days * 24 * 60)
+    moments = materialize(
+        orders.dropna(subset=["customer_id", "order_ts"])
+        .groupBy("customer_id", "order_id", F.when(F.col("order_id").isNull(), placed))
+        .agg(F.min(placed).alias("order_ts"), F.bool_or(F.when(is_delivered(), is_late())).alias("was_late"))
+        .groupBy("customer_id", "order_ts")
+        .agg(F.count_if("was_late").alias("late"), F.count_if(~F.col("was_late")).alias("punctual"))
+    )
+    in_time = Ordering(["customer_id"], ["order_ts"])
+    returned = (F.col("next.order_ts") <= placed + span).eqNullSafe(True)
+    kinds = F.stack(F.lit(2), F.lit(True), "late", F.lit(False), "punctual").alias("was_late", "deliveries")
     return (
-        deliveries.groupBy("customer_id", order_day())
-        .agg(F.bool_or(is_late()).alias("was_late"))
-        .withColumn("returned", F.datediff(next_visit, "dt") <= within_days)
-        .where(F.datediff(last_day, "dt") >= within_days)
-        .groupBy(week_start(F.col("dt")).alias("week_start"), "was_late")
-        .agg(F.count("*").alias("visits"), F.count_if("returned").alias("returns"))
-        .withColumn("return_rate", ratio("returns", "visits"))
+        in_time.with_next(in_time.sliced(moments), "next")
+        .where(placed + span <= moments.agg(F.max(placed)).scalar())
+        .select(week_start(placed.cast("date")).alias("week_start"), returned.alias("returned"), kinds)
+        .where(F.col("deliveries") > 0)
+        .groupBy("week_start", "was_late")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.sum(F.col("deliveries") * F.col("returned").cast("int")).alias("returns"),
+        )
+        .withColumn("return_rate", ratio("returns", "deliveries"))
     )
