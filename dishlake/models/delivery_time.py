@@ -20,6 +20,9 @@ _GROUPS = {
 _LEVEL_PRIOR, _SLOPE_PRIOR = 5, 300
 _LONGEST_KM = 50
 _SHORTEST_MINS = 1.0
+_ROUNDING = 1e-9
+# The timed deliveries and their minutes; then, of those with a distance, their number and four sums.
+_SUMS = ("timed", "mins", "measured", "km", "km_km", "km_mins", "measured_mins")
 
 
 @dataclass(frozen=True)
@@ -37,22 +40,35 @@ class DeliveryTimeModel:
     @classmethod
     def fit(cls, deliveries: DataFrame, folder: str) -> "DeliveryTimeModel":
         """Learn from the plausibly timed ``deliveries`` and store the model in ``folder``."""
-        history = deliveries.where(is_plausibly_timed()).withColumn("_actual", delivery_minutes())
-        overall = history.agg(
-            F.coalesce(F.avg("_actual"), F.lit(LATE_AFTER_MINS)).alias("mean_mins"),
-            F.zeroifnull(F.avg(_km())).alias("mean_km"),
-            F.zeroifnull(F.regr_slope("_actual", _km())).alias("mins_per_km"),
+        return cls.fit_totals(training_totals(deliveries), folder)
+
+    @classmethod
+    def fit_totals(cls, totals: DataFrame, folder: str) -> "DeliveryTimeModel":
+        """:meth:`fit` from :func:`training_totals`, which hold all that a least-squares line needs."""
+        timed, mins, measured, km, km_km, km_mins, measured_mins = map(F.col, _SUMS)
+        totals = totals.where(timed > 0)
+        mean_km = F.try_divide(F.sum(km), F.sum(measured))
+        spread = F.sum(km_km) - mean_km * F.sum(km)
+        slope = (F.sum(km_mins) - mean_km * F.sum(measured_mins)) / spread
+        overall = totals.agg(
+            F.coalesce(F.sum(mins) / F.sum(timed), F.lit(LATE_AFTER_MINS)).alias("mean_mins"),
+            F.zeroifnull(mean_km).alias("mean_km"),
+            F.when(spread > _ROUNDING * F.sum(km_km), slope).otherwise(0).alias("mins_per_km"),
         )
         model = cls(store(overall, f"{folder}/overall").first().asDict())
 
-        error, extra_km = F.col("_actual") - F.col("predicted_mins"), F.col("_extra_km")
+        centre, level, slope = model.overall["mean_km"], F.col("_line_level"), F.col("_line_slope")
+        extra = km - centre * measured
+        extra_squared = km_km - 2 * centre * km + centre**2 * measured
+        error = mins - level * timed - slope * extra
+        error_by_extra = km_mins - centre * measured_mins - level * extra - slope * extra_squared
         for name, keys in _GROUPS.items():
             lines = (
-                model._unbounded(history)
+                model._with_line(totals)
                 .groupBy(*keys)
                 .agg(
-                    (F.sum(error) / (F.count("*") + _LEVEL_PRIOR)).alias("_level"),
-                    (F.sum(error * extra_km) / (F.sum(extra_km**2) + _SLOPE_PRIOR)).alias("_slope"),
+                    (F.sum(error) / (F.sum(timed) + _LEVEL_PRIOR)).alias("_level"),
+                    (F.sum(error_by_extra) / (F.sum(extra_squared) + _SLOPE_PRIOR)).alias("_slope"),
                 )
             )
             stored = store(lines, f"{folder}/{name}")
@@ -67,24 +83,35 @@ class DeliveryTimeModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add a positive ``predicted_mins``, from restaurant, city, order time and distance alone."""
-        bounded = F.greatest("predicted_mins", F.lit(_SHORTEST_MINS)).alias("predicted_mins")
-        return self._unbounded(orders).select(*orders.columns, bounded)
-
-    def _unbounded(self, orders: DataFrame) -> DataFrame:
         extra_km = F.zeroifnull(_km() - self.overall["mean_km"])
-        known = orders.select("*", *weekday_and_hour(F.col("order_ts")), extra_km.alias("_extra_km"))
-        predicted = self.overall["mean_mins"] + self.overall["mins_per_km"] * F.col("_extra_km")
-        rows = known.withColumn("predicted_mins", predicted)
-        correction = F.zeroifnull(F.col("_level") + F.col("_slope") * F.col("_extra_km"))
+        predicted = F.greatest(F.col("_line_level") + F.col("_line_slope") * extra_km, F.lit(_SHORTEST_MINS))
+        known = orders.select("*", *weekday_and_hour(F.col("order_ts")))
+        return self._with_line(known).select(*orders.columns, predicted.alias("predicted_mins"))
+
+    def _with_line(self, rows: DataFrame) -> DataFrame:
+        """Add the level and slope that all corrections together give each row's groups."""
+        line = {"level": self.overall["mean_mins"], "slope": self.overall["mins_per_km"]}
+        rows = rows.withColumns({f"_line_{part}": F.lit(value) for part, value in line.items()})
+        corrected = {f"_line_{part}": F.col(f"_line_{part}") + F.zeroifnull(f"_{part}") for part in line}
         for name, lines in self.corrections.items():
-            rows = (
-                lookup_join(rows, lines, _GROUPS[name], count_on=known)
-                .withColumn("predicted_mins", F.col("predicted_mins") + correction)
-                .drop("_level", "_slope")
-            )
+            joined = lookup_join(rows, lines, _GROUPS[name], salted=False)
+            rows = joined.withColumns(corrected).drop("_level", "_slope")
         return rows
 
 
+def training_totals(deliveries: DataFrame, **more: Column) -> DataFrame:
+    """Sums over the plausibly timed deliveries per city, hour of the week and restaurant, from one pass.
+
+    ``more`` are further aggregates, over all deliveries.
+    """
+    mins, km = (F.when(is_plausibly_timed(), value) for value in (delivery_minutes(), _km()))
+    measured_mins = F.when(km.isNotNull(), mins)
+    sums = F.count(mins), F.sum(mins), F.count(km), *map(F.sum, (km, km * km, km * mins, measured_mins))
+    figures = dict(zip(_SUMS, map(F.zeroifnull, sums))) | more
+    groups = deliveries.groupBy("city", "restaurant_id", *weekday_and_hour(F.col("order_ts")))
+    return materialize(groups.agg(*(figure.alias(name) for name, figure in figures.items())))
+
+
 def _km() -> Column:
     """The trip's length; null where it is missing or impossible."""
     km = F.col("distance_m") / 1000

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 
 HORIZON_DAYS = 7
 BASELINE_DAYS = 28
-_SHAPE_DAYS = 56
+SHAPE_WEEKS = 8
 _STEEPEST_WEEKLY_GROWTH = 0.1
 
 
-def forecast_week(volumes: DataFrame, start: date) -> DataFrame:
+def forecast_week(volumes: DataFrame, start: date, shape_weeks: int = SHAPE_WEEKS) -> DataFrame:
     """Forecast the seven days from ``start`` for every city that delivered before it.
 
     ``volumes`` has the ``orders`` per city and day. A single city's days are too noisy to show a
     pattern, so the weekly rhythm and the growth come from all cities together and each city adds
     only its recent share. ``baseline_orders`` is its plain 28-day mean, and ``actual_orders`` is
-    what ``volumes`` holds for the forecast day, which the forecast never sees.
+    what ``volumes`` holds for the forecast day, which the forecast never sees. The rhythm and the
+    growth are those of the last ``shape_weeks``, at least four.
     """
+    shape_days = max(7 * shape_weeks, BASELINE_DAYS)
     volumes = volumes.withColumn("offset", F.datediff("dt", F.lit(start)))
     offset = F.col("offset")
-    past = dict(volumes.where(offset.between(-_SHAPE_DAYS, -1)).groupBy(offset).sum("orders").collect())
-    factors = _daily_factors(np.array([past.get(day, 0) for day in range(-_SHAPE_DAYS, 0)]))
+    past = dict(volumes.where(offset.between(-shape_days, -1)).groupBy(offset).sum("orders").collect())
+    factors = _daily_factors(np.array([past.get(day, 0) for day in range(-shape_days, 0)]))
 
     def orders_on(first: int, last: int) -> Column:
         return F.sum(F.when(offset.between(first, last), F.col("orders")).otherwise(0))

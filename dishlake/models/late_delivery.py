@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake.functions.orders import LATE_AFTER_MINS, is_late
-from dishlake.models.delivery_time import DeliveryTimeModel
+from dishlake.models.delivery_time import DeliveryTimeModel, training_totals
 from dishlake.models.logistic import Logistic
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import store
@@ -31,11 +31,13 @@ class LateDeliveryModel:
     @classmethod
     def fit(cls, deliveries: DataFrame, folder: str) -> "LateDeliveryModel":
         """Learn from past ``deliveries`` and store the model in ``folder``."""
-        times = DeliveryTimeModel.fit(deliveries, f"{folder}/times")
-        flagged = F.count_if(is_late()) + _LATE_ORDERS_PRIOR
-        slow = F.count_if(is_late(LATE_AFTER_MINS)) + _LATE_ORDERS_PRIOR
+        totals = training_totals(
+            deliveries, flagged=F.count_if(is_late()), slow=F.count_if(is_late(LATE_AFTER_MINS))
+        )
+        times = DeliveryTimeModel.fit_totals(totals, f"{folder}/times")
+        flagged, slow = (F.sum(name) + _LATE_ORDERS_PRIOR for name in ("flagged", "slow"))
         strictness = store(
-            deliveries.groupBy("restaurant_id").agg(F.log(flagged / slow).alias("_strictness")),
+            totals.groupBy("restaurant_id").agg(F.log(flagged / slow).alias("_strictness")),
             f"{folder}/strictness",
         )
         # Coarse features make the examples collapse into a small weighted table.
@@ -61,7 +63,7 @@ class LateDeliveryModel:
 
 
 def _with_features(orders: DataFrame, times: DeliveryTimeModel, strictness: DataFrame) -> DataFrame:
-    return lookup_join(times.predict(orders), strictness, ["restaurant_id"], count_on=orders).withColumns(
+    return lookup_join(times.predict(orders), strictness, ["restaurant_id"], salted=False).withColumns(
         {
             "_overrun": F.log(F.col("predicted_mins") / LATE_AFTER_MINS),
             "_strictness": F.zeroifnull("_strictness"),
