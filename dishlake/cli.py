@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishlake import schemas
 from dishlake.maintenance.backfill import backfill_from_silver
+from dishlake.maintenance.cleaned_run import CleanedRun
 from dishlake.maintenance.compaction import TARGET_FILE_BYTES, compact
 from dishlake.maintenance.corrections import merge_corrections
 from dishlake.maintenance.drops import DropLoader
 from dishlake.plans import bronze, full_run
+from dishlake.plans.bronze import Columns
 from dishlake.plans.gold import DEFAULT_RULES, Rules
-from dishlake.plans.ledger import drop_dates
 from dishlake.plans.publish import GOLD_TABLE, PublishedGold, as_published
 from dishlake.quality.quarantine import load_strictly
 from dishlake.registry import ready_queries
-from dishlake.reports.suite import REPORTS, refresh_reports
+from dishlake.reports.suite import REPORTS, answer, refresh_reports
 from dishlake.session import build_session
+from dishlake.sources.inputs import Inputs
 from dishlake.sources.line_archive import archive_lines
 from dishlake.sources.partitioned import PartitionedTable
 from dishlake.streaming.incidents import LateIncidents
@@ -45,6 +47,7 @@ _LOCATIONS = {
     "corrections": "Parquet log of order fixes",
     "silver": "folder of the enriched orders",
     "gold": "folder of the daily restaurant metrics",
+    "quarantine": "folder for the orders that are set aside",
     "table": "folder of a table partitioned by dt",
     "output": "folder for the results, replacing the last ones",
     "inbox": "folder in which new files land",
@@ -56,16 +59,23 @@ _LOCATIONS = {
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Replace silver and gold from the order and restaurant CSV files."""
     locations = full_run.Locations(args.orders, args.restaurants, args.silver, args.gold)
-    full_run.run(spark, locations, _rules(args), infer=args.infer_types, keep_other_days=args.keep_other_days)
+    full_run.run(spark, locations, _rules(args), columns=args.columns, keep_other_days=args.keep_other_days)
+
+
+def _run_cleaned(spark: SparkSession, args: Namespace) -> None:
+    """Replace silver and gold by the raw orders deduplicated, corrected and validated."""
+    inputs = Inputs(spark, args.data_dir)
+    job = CleanedRun(*_layers(spark, args), args.quarantine, _rules(args))
+    job.run(inputs.orders, inputs.corrections, inputs.restaurants, inputs.restaurant_changes)
 
 
 def _load_drops(spark: SparkSession, args: Namespace) -> None:
-    """Add the drops in dt=<day> folders to silver and gold, skipping those loaded before."""
-    orders = bronze.load_orders(spark, args.orders)
-    if stray := orders.files.where("drop_date IS NULL").first():
-        raise ValueError(f"{stray.file_path} belongs to no drop, since it lies in no dt=<day> folder")
+    """Add the files in dt=<day> folders to silver and gold, without opening those loaded before."""
     loader = DropLoader(*_layers(spark, args), _rules(args))
-    loader.load(orders.rows.drop("file_path"), _restaurants(spark, args), drop_dates(orders.files))
+    new = loader.new_files(args.orders)
+    if stray := new.where("drop_date IS NULL").first():
+        raise ValueError(f"{stray.file_path} belongs to no drop, since it lies in no dt=<day> folder")
+    loader.load_files(new, _restaurants(spark, args), args.columns)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -96,8 +106,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Print one of the standard reports."""
-    gold = as_published(PartitionedTable(spark, args.gold).read())
-    REPORTS[args.name](gold).show(args.rows, truncate=False)
+    answer(args.name, PartitionedTable(spark, args.gold)).show(args.rows, truncate=False)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -159,10 +168,17 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--late-after-mins", type=float, help="go by the clock instead of the flag")
         return sub
 
+    def column_option(sub: argparse.ArgumentParser, flag: str, columns: Columns, text: str) -> None:
+        sub.add_argument(
+            flag, dest="columns", action="store_const", const=columns, default=Columns.DECLARED, help=text
+        )
+
     run = command(_run, "orders", "restaurants", "silver", "gold")
-    run.add_argument("--infer-types", action="store_true", help="keep all columns, typed by content")
     run.add_argument("--keep-other-days", action="store_true", help="replace only the orders' own days")
-    command(_load_drops, "orders", "restaurants", "silver", "gold")
+    column_option(run, "--infer-types", Columns.INFERRED, "keep all columns, typed by content")
+    for loading in (run, command(_load_drops, "orders", "restaurants", "silver", "gold")):
+        column_option(loading, "--all-columns", Columns.ALL, "also keep undeclared columns, as text")
+    command(_run_cleaned, "data-dir", "silver", "gold", "quarantine")
     backfill = command(_backfill, "silver", "gold")
     for end in ("first", "last"):
         backfill.add_argument(f"--{end}", required=True, type=date.fromisoformat, help="YYYY-MM-DD")

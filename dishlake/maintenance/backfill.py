@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.plans.gold import Rules, metrics_of_orders, refresh_days
+from dishlake.plans.gold import Rules, assign_rules, metrics_of_orders, refresh_days
 from dishlake.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -17,6 +17,7 @@ def backfill_from_silver(
 ) -> int:
     """Like :func:`backfill_days`, but from stored silver, so that merged corrections are kept."""
     days = {day for day in (*silver.days(), *gold.days()) if first <= day <= last}
+    assign_rules(gold, days, rules)
     return refresh_days(silver, gold, days, rules)
 
 
@@ -31,12 +32,14 @@ def backfill_days(
     """Replace the gold days from ``first`` to ``last`` by their metrics under ``rules``.
 
     The range is pushed down to the orders' files, other days' gold files are not touched, and
-    repeating the call changes nothing. Returns the number of rows written.
+    repeating the call changes nothing. Later loads and merges keep these days under ``rules``.
+    Returns the number of rows written.
     """
     start = F.lit(first).cast("timestamp_ntz")
     end = F.date_add(F.lit(last), 1).cast("timestamp_ntz")
     in_range = orders.where((F.col("order_ts") >= start) & (F.col("order_ts") < end))
     stored = [day for day in gold.days() if first <= day <= last]
-    count = gold.replace(stored, metrics_of_orders(in_range, restaurants, rules)).rows
+    count, written = gold.replace(stored, metrics_of_orders(in_range, restaurants, rules))
+    assign_rules(gold, [*stored, *written], rules)
     log.info("backfilled %d gold rows from %s to %s under %s", count, first, last, rules)
     return count

@@ -17,7 +17,7 @@ TARGET_FILE_BYTES = 128 * 1024**2
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the days that have more files than their size calls for, and return those days.
 
-    Every new file is written by a task of its own. Old files go only after the staged copy has
+    Every new file is written once, by a task of its own. Old files go only after the new ones have
     shown the same row count for each day, and a restart finishes a compaction that was stopped.
     """
     table.recover()

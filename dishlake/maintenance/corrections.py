@@ -11,25 +11,42 @@ from dishlake.functions.orders import is_delivered, is_late, order_day
 from dishlake.operators.joins import lookup_join
 from dishlake.operators.latest import greatest_per_key
 from dishlake.plans.gold import DEFAULT_RULES, Rules, refresh_days
+from dishlake.plans.ledger import DropLedger
 from dishlake.plans.silver import enrich_orders
-from dishlake.sources.partitioned import PartitionedTable
+from dishlake.sources.partitioned import PartitionedTable, SideTable
 from dishlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_VERSION = ("corrected_ts", "correction_id")
+
 
 def final_corrections(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What a log amounts to: the ids whose orders go, and the orders that take their place.
 
     Per order the entry with the latest ``corrected_ts``, then the greatest ``correction_id``, wins.
     """
-    winners = materialize(
-        greatest_per_key(corrections, ["order_id"], ["corrected_ts", "correction_id"])
-    )
+    return _removed_and_added(materialize(_winners(corrections)))
+
+
+def _winners(corrections: DataFrame) -> DataFrame:
+    return greatest_per_key(corrections, ["order_id"], _VERSION)
+
+
+def _removed_and_added(winners: DataFrame) -> tuple[DataFrame, DataFrame]:
     replacements = winners.where(F.col("op") != schemas.DELETE).select(*schemas.ORDER_STATE)
     return winners.select("order_id"), replacements
 
 
+def _not_overtaken(winners: DataFrame, applied: SideTable) -> DataFrame:
+    """The entries for whose order no later one has been merged."""
+    if not applied.exists():
+        return winners
+    latest = applied.read().groupBy("order_id").agg(F.max(F.struct(*_VERSION)).alias("latest"))
+    is_older = (F.struct(*_VERSION) < F.col("latest")).eqNullSafe(True)
+    return winners.join(latest, "order_id", "left").where(~is_older).drop("latest")
+
+
 def merge_corrections(
     corrections: DataFrame,
     restaurants: DataFrame,
@@ -40,13 +57,18 @@ def merge_corrections(
     """Insert, replace and delete stored orders by ``order_id``; returns the days rewritten.
 
     Rows from the log have ``corrected`` true; on other rows it is null. Merging a log again, also
-    after a stop midway, gives the same table. Separate logs must be merged in time order.
-    Given ``gold``, the same days are rebuilt there.
+    after a stop midway, gives the same table. Silver remembers the entries that it has taken, so
+    logs can come in any order. Given ``gold``, the same days are rebuilt there, each under the rules
+    that it has; ``rules`` are for new days.
     """
     silver.recover()
-    ids, replacements = final_corrections(corrections)
+    placed, applied = silver.read().select("order_id", "dt"), DropLedger(silver).corrections
+    winners = materialize(_not_overtaken(_winners(corrections), applied))
+    # Noted first, so that an older log cannot slip in between a stopped merge and its repeat.
+    applied.add(winners)
+    ids, replacements = _removed_and_added(winners)
     added = enrich_orders(replacements, restaurants).withColumn("corrected", F.lit(True))
-    removed = lookup_join(silver.read().select("order_id", "dt"), ids, ["order_id"], "left_semi")
+    removed = lookup_join(placed, ids, ["order_id"], "left_semi")
     days = silver.partitions_of(removed.select("dt").union(replacements.select(order_day())))
     silver.declare(added.schema)
 

@@ -3,34 +3,53 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.operators.joins import lookup_join
+from dishlake.plans import bronze
+from dishlake.plans.bronze import Columns
 from dishlake.plans.full_run import rebuild_layers
 from dishlake.plans.gold import DEFAULT_RULES, Rules, refresh_days
 from dishlake.plans.ledger import DropLedger, drop_dates
-from dishlake.plans.silver import enrich_orders
+from dishlake.plans.silver import enrich_orders, undeclared_columns
+from dishlake.sources import files
 from dishlake.sources.partitioned import PartitionedTable
+from dishlake.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+FILES_PER_STEP = 10_000
+
+
+class Added(NamedTuple):
+    """What a load brought: how many files and orders, and the header names of silver's new columns."""
+
+    files: int
+    orders: int
+    columns: list[str]
+
 
 @dataclass(frozen=True)
 class DropLoader:
-    """Loads orders by their ``drop_date``, each drop once.
+    """Loads each drop, or each file, once. Without ``gold`` it keeps silver alone.
 
     A drop brings stragglers of earlier days, so it cannot simply overwrite the days it touches.
-    Its rows are appended to silver, and those days of gold are then rebuilt from silver.
+    Its rows are appended to silver, and those days of gold are then rebuilt from silver, each under
+    the rules that it already has; ``rules`` are for new days. An order that a correction has set or
+    removed stays as the correction left it.
     """
 
     silver: PartitionedTable
-    gold: PartitionedTable
+    gold: PartitionedTable | None = None
     rules: Rules = DEFAULT_RULES
 
     @property
     def ledger(self) -> DropLedger:
-        """The record of the drops loaded so far."""
+        """The record of what has been loaded so far."""
         return DropLedger(self.silver)
 
     def load_history(self, orders: DataFrame, restaurants: DataFrame) -> None:
@@ -39,18 +58,50 @@ class DropLoader:
         self.ledger.record(drop_dates(orders))
 
     def load(self, orders: DataFrame, restaurants: DataFrame, drops: list[date]) -> list[date]:
-        """Load those of ``drops`` that the ledger lacks, and return them.
+        """Load those of ``drops`` that the ledger lacks, and return them. ``orders`` has each one whole.
 
         The ledger is written last and both earlier steps can be repeated, so calling again
         finishes a load that was stopped at any point.
         """
-        if self.gold.exists() and not self.silver.exists():
-            raise FileNotFoundError(f"gold holds history, but there is no silver at {self.silver.path}")
         new = sorted(set(drops) - self.ledger.loaded())
         if new:
-            enriched = enrich_orders(orders.where(F.col("drop_date").isin(new)), restaurants)
-            days = self.silver.append_once(enriched, "drop_date", new)
-            refresh_days(self.silver, self.gold, days, self.rules)
+            self._add(orders.where(F.col("drop_date").isin(new)), restaurants, "drop_date", new)
             self.ledger.record(new)
         log.info("loaded %d of %d drops; any others were loaded before", len(new), len(drops))
         return new
+
+    def new_files(self, path: str | list[str]) -> DataFrame:
+        """The CSV files at ``path`` that the ledger lacks, with their ``drop_date``. None is opened."""
+        listed = files.listing(self.silver.spark, path).withColumn("drop_date", bronze.folder_day())
+        listed = listed.where(~F.col("drop_date").isin(self.ledger.loaded()).eqNullSafe(True))
+        return materialize(listed.join(self.ledger.files.read(), "file_path", "left_anti"))
+
+    def load_files(self, new: DataFrame, restaurants: DataFrame, columns: Columns = Columns.DECLARED) -> Added:
+        """Load :meth:`new_files`, reading each once. A file must not change after it has landed.
+
+        With all ``columns``, silver is widened by those that it lacks; its earlier files stay as they
+        are and read null there. Like :meth:`load`, this is finished by calling it again.
+        """
+        known = undeclared_columns(self.silver.schema()) if self.silver.exists() else {}
+        waiting, file_count, order_count = new.toLocalIterator(), 0, 0
+        while step := list(islice(waiting, FILES_PER_STEP)):
+            with scratch_scope(self.silver.spark):
+                paths = [files.literal_glob(file.path) for file in step]
+                orders = bronze.load_orders(self.silver.spark, paths, columns).parsed_once()
+                self._add(orders.rows, restaurants, "file_path", [file.file_path for file in step])
+                self.ledger.record_files(orders)
+            file_count, order_count = file_count + len(step), order_count + orders.row_count
+        now = undeclared_columns(self.silver.schema()) if file_count else known
+        added = Added(file_count, order_count, [header for name, header in now.items() if name not in known])
+        log.info("added to %s: %s", self.silver.path, added)
+        return added
+
+    def _add(self, orders: DataFrame, restaurants: DataFrame, origin: str, origins: list) -> None:
+        if self.gold and self.gold.exists() and not self.silver.exists():
+            raise FileNotFoundError(f"gold holds history, but there is no silver at {self.silver.path}")
+        if self.ledger.corrections.exists():
+            corrected = self.ledger.corrections.read().select("order_id")
+            orders = lookup_join(orders, corrected, ["order_id"], "left_anti")
+        days = self.silver.append_once(enrich_orders(orders, restaurants), origin, origins)
+        if self.gold:
+            refresh_days(self.silver, self.gold, days, self.rules)

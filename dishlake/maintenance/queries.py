@@ -10,6 +10,7 @@ from dishlake import schemas
 from dishlake.functions.numbers import money_as_double
 from dishlake.functions.orders import LATE_AFTER_MINS
 from dishlake.maintenance.backfill import backfill_days
+from dishlake.maintenance.cleaned_run import CleanedRun
 from dishlake.maintenance.compaction import compact
 from dishlake.maintenance.corrections import merge_corrections, restatement
 from dishlake.maintenance.dedup import deduplicate
@@ -17,11 +18,15 @@ from dishlake.maintenance.drops import DropLoader
 from dishlake.maintenance.star_export import export_star
 from dishlake.operators.dealing import deal_to_tasks
 from dishlake.operators.joins import lookup_join
+from dishlake.plans import bronze
 from dishlake.plans.gold import Rules, recent_days
 from dishlake.plans.ledger import drop_dates
-from dishlake.plans.silver import enrich_orders
-from dishlake.plans.workspace import new_table, stored_gold, stored_silver
+from dishlake.plans.silver import enrich_orders, undeclared_cells
+from dishlake.plans.workspace import new_table, restored_csv, stored_gold, stored_silver
+from dishlake.sources.csv_files import CsvFiles
+from dishlake.sources.csv_names import named_cells
 from dishlake.sources.inputs import Inputs
+from dishlake.sources.line_archive import with_archived_paths
 from dishlake.sources.scratch import materialize, new_folder
 
 _ORDERS_PER_APPEND_TASK = 1_000_000
@@ -107,3 +112,29 @@ def warehouse_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["dt", "restaurant_key", "city", "restaurant_id", "name", "cuisine"]
     joined = lookup_join(facts, dimension, ["restaurant_key"])
     return money_as_double(joined.select(*columns, "orders_delivered", "gmv", "late_count"))
+
+
+def cleaned_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run with orders deduplicated, corrected, validated and enriched as of their time; returns gold."""
+    inputs = Inputs(spark, data_dir)
+    job = CleanedRun(new_table(spark, "silver"), new_table(spark, "gold"), new_folder(spark, "quarantine"))
+    result = job.run(inputs.orders, inputs.corrections, inputs.restaurants, inputs.restaurant_changes)
+    return money_as_double(result.gold.drop("gmv_rounded"))
+
+
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order files that have only declared columns, and then widen silver by the others.
+
+    Returns the stored rows, each once for every undeclared cell that it has.
+    """
+    inputs, silver = Inputs(spark, data_dir), new_table(spark, "silver")
+    restaurants = bronze.load_restaurants(spark, restored_csv(inputs.restaurant_lines)).parsed_once().rows
+    no_orders = spark.createDataFrame([], schemas.ddl({"file_path": "string", **schemas.DROPPED_ORDERS}))
+    silver.declare(enrich_orders(no_orders, restaurants, one_pass=True).schema)
+
+    folder, loader = restored_csv(inputs.order_lines), DropLoader(silver)
+    undeclared = named_cells(CsvFiles.open(spark, folder)).where(~F.col("name").isin("", *schemas.ORDERS))
+    plain = loader.new_files(folder).join(undeclared, "file_path", "left_anti")
+    loader.load_files(plain, restaurants, bronze.Columns.ALL)
+    loader.load_files(loader.new_files(folder), restaurants, bronze.Columns.ALL)
+    return money_as_double(with_archived_paths(undeclared_cells(silver).drop("drop_date"), inputs.order_lines))

@@ -1,57 +1,87 @@
 """Bronze: the CSV inputs as typed rows. Nothing is cleaned, trimmed or rejected here."""
 
 import logging
+from collections.abc import Collection
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishlake.schemas import ORDERS, RESTAURANTS, Schema
+from dishlake.schemas import ADDED_IN_SILVER, ORDERS, RESTAURANTS, Schema
 from dishlake.sources.csv_files import CsvFiles
+from dishlake.sources.csv_names import column_name, header_names, suffixed, within_column_limit
 from dishlake.sources.csv_types import infer_schema
-from dishlake.sources.scratch import materialize
+from dishlake.sources.scratch import materialize_with
 
 log = logging.getLogger(__name__)
 
 
+class Columns(StrEnum):
+    """Which columns a load keeps: the declared ones, all with the others as text, or all typed by content."""
+
+    DECLARED = "declared"
+    ALL = "all"
+    INFERRED = "inferred"
+
+
 class Loaded(NamedTuple):
-    """Typed ``rows`` with the ``file_path`` they came from, their number, and one row per file."""
+    """Typed ``rows`` with the ``file_path`` they came from, one row per file, and any files set aside.
 
+    The files are read when the rows are used. ``row_count`` is known after :meth:`parsed_once`.
+    """
+
+    what: str
     rows: DataFrame
-    row_count: int
     files: DataFrame
+    set_aside: DataFrame | None = None
+    row_count: int | None = None
 
     def parsed_once(self) -> "Loaded":
-        """With the rows stored, so that joins know their true size and never parse them again."""
-        return self._replace(rows=materialize(self.rows))
+        """With the rows stored and counted, so that joins know their size and never parse them again."""
+        rows, found = materialize_with(self.rows, rows=F.count("*"))
+        log.info("loaded %d %s", found["rows"], self.what)
+        return self._replace(rows=rows, row_count=found["rows"])
 
 
-def load_orders(spark: SparkSession, path: str | list[str], infer: bool = False) -> Loaded:
-    """The order files at ``path``, with the declared order columns bound by header name.
+def load_orders(spark: SparkSession, path: str | list[str], columns: Columns = Columns.DECLARED) -> Loaded:
+    """The order files at ``path``, with their cells bound by header name.
 
-    ``drop_date`` is the day in the name of the file's ``dt=`` folder, if it has one. With ``infer``,
-    all columns of the files are kept and typed by their content, which costs another pass.
+    ``drop_date`` is the day in the name of the file's ``dt=`` folder, if it has one. A header name that
+    clashes with another column, if only in case, gets a column with a suffix. Inferring types costs
+    another pass.
     """
-    return _load("orders", spark, path, ORDERS, infer, drop_date=_folder_day())
+    return _load("orders", CsvFiles.open(spark, path), ORDERS, columns, ADDED_IN_SILVER, drop_date=folder_day())
 
 
-def load_restaurants(spark: SparkSession, path: str | list[str], infer: bool = False) -> Loaded:
+def load_restaurants(spark: SparkSession, path: str | list[str], columns: Columns = Columns.DECLARED) -> Loaded:
     """The restaurant files at ``path``, read like the orders. Repeated and null ids stay."""
-    return _load("restaurants", spark, path, RESTAURANTS, infer)
+    return _load("restaurants", CsvFiles.open(spark, path), RESTAURANTS, columns)
 
 
-def _load(
-    what: str, spark: SparkSession, path: str | list[str], declared: Schema, infer: bool, **facts: Column
-) -> Loaded:
-    csv = CsvFiles.open(spark, path, needed=None if infer else declared)
-    inferred = infer_schema(csv) if infer else {}
-    schema = inferred or declared
-    rows = csv.typed(schema, **{name: fact for name, fact in facts.items() if name not in schema})
-    log.info("loaded %d %s", csv.record_count, what)
-    return Loaded(rows, csv.record_count, csv.headers.select("file_path").withColumns(facts))
-
-
-def _folder_day() -> Column:
-    """The day of the innermost folder named dt=D-M-YYYY or dt=YYYY-MM-DD."""
+def folder_day() -> Column:
+    """The day of the innermost folder of ``file_path`` that is named dt=D-M-YYYY or dt=YYYY-MM-DD."""
     named = F.regexp_extract("file_path", r".*/dt=(\d+-\d+-\d+)/", 1)
     return F.regexp_replace(named, r"^(\d\d?)-(\d\d?)-(\d{4})$", "$3-$2-$1").try_cast("date")
+
+
+def _load(
+    what: str, csv: CsvFiles, declared: Schema, columns: Columns, reserved: Collection[str] = (), **facts: Column
+) -> Loaded:
+    schema, headed, set_aside = declared, {}, None
+    taken = {"file_path", *facts, *reserved}
+    if columns != Columns.DECLARED:
+        csv, set_aside = within_column_limit(csv)
+    if set_aside is not None:
+        log.warning("set aside %d files of %s, such as %s", set_aside.count(), what, set_aside.first())
+    if columns == Columns.ALL:
+        headed = {column_name(name, taken): name for name in sorted(header_names(csv)) if name not in declared}
+        schema = {**declared, **dict.fromkeys(headed, "string")}
+    elif columns == Columns.INFERRED and (types := infer_schema(csv)):
+        names = {}
+        for name in header_names(csv):
+            names[name] = suffixed(name) if name.lower() in taken or name.startswith("_") else name
+            taken.add(name.lower())
+        schema, headed = {names[name]: types[name] for name in types}, {names[name]: name for name in types}
+    files = csv.headers.select("file_path").withColumns(facts)
+    return Loaded(what, csv.typed(schema, headed, **facts), files, set_aside)

@@ -4,20 +4,21 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake.plans import bronze
+from dishlake.plans.bronze import Columns
 from dishlake.plans.gold import (
     DEFAULT_RULES,
     Rules,
+    assign_rules,
+    build_gold,
     gold_totals,
     refresh_days,
-    restaurant_metrics,
     show_sample,
-    store_gold,
 )
-from dishlake.plans.ledger import DropLedger, drop_dates
+from dishlake.plans.ledger import DropLedger
 from dishlake.plans.silver import build_silver, enrich_orders
 from dishlake.session import side_by_side
 from dishlake.sources.partitioned import PartitionedTable
@@ -48,26 +49,31 @@ def run(
     locations: Locations,
     rules: Rules = DEFAULT_RULES,
     *,
-    infer: bool = False,
+    columns: Columns = Columns.DECLARED,
     keep_other_days: bool = False,
 ) -> RunResult:
     """Read both CSV inputs and replace silver and gold, whole unless ``keep_other_days``.
 
     Nothing of an earlier run is read, so running again, also after a stop midway, gives the same
-    tables. Rows are counted as they pass. The session stays the caller's to stop.
+    tables. The orders are read once, and counted as they pass. The session stays the caller's to stop.
     """
     try:
+        list_columns = Columns.DECLARED if columns == Columns.ALL else columns
         orders, restaurants = side_by_side(
             spark,
-            lambda: bronze.load_orders(spark, locations.orders, infer),
-            lambda: bronze.load_restaurants(spark, locations.restaurants, infer).parsed_once(),
+            lambda: bronze.load_orders(spark, locations.orders, columns),
+            lambda: bronze.load_restaurants(spark, locations.restaurants, list_columns).parsed_once(),
         )
         silver = PartitionedTable(spark, locations.silver)
         gold = PartitionedTable(spark, locations.gold)
-        counts = {"orders": orders.row_count, "restaurants": restaurants.row_count}
+        seen = Observation()
+        rows = orders.rows.observe(seen, F.count("*").alias("orders")).drop("file_path")
         rebuild = rebuild_days if keep_other_days else rebuild_layers
-        counts |= rebuild(orders.rows.drop("file_path"), restaurants.rows, silver, gold, rules)
-        DropLedger(silver).record(drop_dates(orders.files))
+        written = rebuild(rows, restaurants.rows, silver, gold, rules, one_pass=True)
+        # Every order reaches silver, and Spark prunes the counter from a plan that turns out empty.
+        order_count = seen.get["orders"] if written["silver"] else 0
+        counts = {"orders": order_count, "restaurants": restaurants.row_count, **written}
+        DropLedger(silver).record_files(orders)
         log.info("run complete, rows per layer: %s", counts)
         return RunResult(show_sample(gold.read()), counts)
     except Exception:
@@ -81,14 +87,16 @@ def rebuild_layers(
     silver: PartitionedTable,
     gold: PartitionedTable,
     rules: Rules = DEFAULT_RULES,
+    *,
+    one_pass: bool = False,
 ) -> dict[str, int]:
     """Replace both tables whole and return their row counts.
 
     Gold is built from the stored silver, so the orders are parsed and joined only once.
     """
     return {
-        "silver": build_silver(orders, restaurants, silver),
-        "gold": store_gold(restaurant_metrics(silver.read(), rules), gold),
+        "silver": build_silver(orders, restaurants, silver, one_pass=one_pass),
+        "gold": build_gold(silver, gold, rules),
     }
 
 
@@ -98,13 +106,16 @@ def rebuild_days(
     silver: PartitionedTable,
     gold: PartitionedTable,
     rules: Rules = DEFAULT_RULES,
+    *,
+    one_pass: bool = False,
 ) -> dict[str, int]:
     """Replace only the days that ``orders`` fall on, and return the row counts written.
 
     The orders must hold those days completely: a lone straggler would replace its whole day. Ordinary
     drops go through :class:`dishlake.maintenance.drops.DropLoader` instead.
     """
-    written = silver.replace([], enrich_orders(orders, restaurants))
+    written = silver.replace([], enrich_orders(orders, restaurants, one_pass=one_pass))
+    assign_rules(gold, written.partitions, rules)
     return {"silver": written.rows, "gold": refresh_days(silver, gold, written.partitions, rules)}
 
 

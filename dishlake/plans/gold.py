@@ -1,9 +1,11 @@
 """Gold: delivered orders, gross merchandise value (GMV), delivery time and lateness per day."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,18 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 
+def rules_by_day(gold: PartitionedTable) -> dict[str, Rules]:
+    """The rules that each day of ``gold`` was given, by the day's partition name."""
+    return {day: Rules(**rules) for day, rules in (gold.journal("rules").latest() or {}).items()}
+
+
+def assign_rules(gold: PartitionedTable, days: Iterable[str | date], rules: Rules) -> None:
+    """Note that ``days`` follow ``rules`` from now on, whichever job rebuilds them later."""
+    known = rules_by_day(gold)
+    if (assigned := known | dict.fromkeys(map(str, days), rules)) != known:
+        gold.journal("rules").record_next(**{day: asdict(each) for day, each in assigned.items()})
+
+
 def restaurant_metrics(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The gold rows of some silver rows: one per day, restaurant and city. Nulls form groups."""
     return metrics_of_totals(delivery_totals(enriched, *GOLD_KEY, **asdict(rules)))
@@ -92,15 +106,30 @@ def store_gold(metrics: DataFrame, gold: PartitionedTable) -> int:
     return count
 
 
+def build_gold(silver: PartitionedTable, gold: PartitionedTable, rules: Rules = DEFAULT_RULES) -> int:
+    """Replace the stored gold table by the metrics of stored silver, and return its row count."""
+    count = store_gold(restaurant_metrics(silver.read(), rules), gold)
+    assign_rules(gold, silver.partitions(), rules)
+    return count
+
+
 def refresh_days(
     silver: PartitionedTable,
     gold: PartitionedTable,
     days: Iterable[str | date],
     rules: Rules = DEFAULT_RULES,
 ) -> int:
-    """Rebuild some days of gold from silver. No other day is read or written."""
-    days = list(days)
-    count = gold.replace(days, restaurant_metrics(silver.read(days), rules)).rows
+    """Rebuild some days of gold from silver. No other day is read or written.
+
+    Each day keeps the rules that it was given; ``rules`` are for the days that have none yet.
+    """
+    days, known = list(map(str, days)), rules_by_day(gold)
+    under = defaultdict(list, {} if days else {rules: []})
+    for day in days:
+        under[known.get(day, rules)].append(day)
+    metrics = reduce(DataFrame.union, (restaurant_metrics(silver.read(under[each]), each) for each in under))
+    assign_rules(gold, set(days) - set(known), rules)
+    count = gold.replace(days, metrics).rows
     log.info("rebuilt %d gold rows on %d days", count, len(days))
     return count
 

@@ -1,4 +1,4 @@
-"""Which daily drops silver and gold already hold."""
+"""Which drops and files silver and gold already hold, and which orders have been corrected."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -7,7 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from dishlake.sources.partitioned import PartitionedTable
+from dishlake.plans.bronze import Loaded
+from dishlake.sources.partitioned import PartitionedTable, SideTable
 
 
 def drop_dates(rows: DataFrame) -> list[date]:
@@ -22,10 +23,32 @@ class DropLedger:
     silver: PartitionedTable
 
     def loaded(self) -> set[date]:
-        """The drops that have reached both tables."""
+        """The drops that have reached both tables as a whole, and not file by file."""
         entries = self.silver.journal("drops").finished().values()
         return {date.fromisoformat(drop) for entry in entries for drop in entry["drops"]}
 
     def record(self, drops: Iterable[date]) -> None:
         """Note that ``drops`` have reached both tables."""
         self.silver.journal("drops").record(uuid4().hex, drops=[drop.isoformat() for drop in drops])
+
+    def record_files(self, orders: Loaded) -> None:
+        """Note that the files of ``orders`` have reached both tables, except those set aside."""
+        if orders.set_aside is not None:
+            self.set_aside.add(orders.set_aside)
+        self.files.add(orders.files)
+
+    @property
+    def files(self) -> SideTable:
+        """The CSV files that have reached both tables."""
+        return self.silver.side_table("files", {"file_path": "string"})
+
+    @property
+    def set_aside(self) -> SideTable:
+        """The CSV files that a load could not take, each with its reason."""
+        return self.silver.side_table("set_aside", {"file_path": "string", "reason": "string"})
+
+    @property
+    def corrections(self) -> SideTable:
+        """The log entries that have set or removed an order."""
+        schema = {"order_id": "bigint", "corrected_ts": "timestamp_ntz", "correction_id": "bigint"}
+        return self.silver.side_table("corrections", schema)

@@ -56,10 +56,8 @@ class PublishedGold:
         spark = self.gold.spark
         catalog.create_database(spark, self.database, database_location)
         catalog.declare_external_table(self.gold, self.external_table)
-        spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.view} AS "
-            f"SELECT {', '.join(_REPORT_COLUMNS)} FROM {self.external_table}"
-        )
+        columns = ", ".join(_REPORT_COLUMNS)
+        catalog.declare_view(spark, self.view, f"SELECT {columns} FROM {self.external_table}")
         self.discover_days()
         return self
 

@@ -11,6 +11,7 @@ from dishlake.functions import orders as order
 from dishlake.functions.numbers import money_as_double
 from dishlake.operators.joins import lookup_join
 from dishlake.plans import bronze, full_run
+from dishlake.plans.bronze import Columns
 from dishlake.plans.gold import (
     GOLD_KEY,
     city_metrics_of_totals,
@@ -52,14 +53,15 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order CSV drops as typed, uncleaned rows, whatever each file's column layout."""
     lines = Inputs(spark, data_dir).order_lines
-    orders = bronze.load_orders(spark, restored_csv(lines)).rows.drop("drop_date")
+    orders = bronze.load_orders(spark, restored_csv(lines)).parsed_once().rows.drop("drop_date")
     return money_as_double(with_archived_paths(orders, lines))
 
 
 def bronze_restaurants_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant CSV files as typed, uncleaned rows."""
     lines = Inputs(spark, data_dir).restaurant_lines
-    return with_archived_paths(bronze.load_restaurants(spark, restored_csv(lines)).rows, lines)
+    restaurants = bronze.load_restaurants(spark, restored_csv(lines)).parsed_once().rows
+    return with_archived_paths(restaurants, lines)
 
 
 def bronze_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +80,13 @@ def bronze_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order CSV drops with no declared schema: all their columns, typed by content."""
     folder = restored_csv(Inputs(spark, data_dir).order_lines)
-    return bronze.load_orders(spark, folder, infer=True).rows.drop("file_path", "drop_date")
+    return bronze.load_orders(spark, folder, Columns.INFERRED).rows.drop("file_path", "drop_date")
 
 
 def csv_restaurants_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant CSV files with no declared schema: all their columns, typed by content."""
     folder = restored_csv(Inputs(spark, data_dir).restaurant_lines)
-    return bronze.load_restaurants(spark, folder, infer=True).rows.drop("file_path")
+    return bronze.load_restaurants(spark, folder, Columns.INFERRED).rows.drop("file_path")
 
 
 def order_date(spark: SparkSession, data_dir: str) -> DataFrame:

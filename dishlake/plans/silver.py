@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dishlake import schemas
 from dishlake.operators.joins import lookup_join
@@ -19,12 +20,13 @@ def with_day(frame: DataFrame, source: str = "order_ts", target: str = "dt") ->
 
 
 def enrich_orders(
-    orders: DataFrame, restaurants: DataFrame, key: str = "restaurant_id"
+    orders: DataFrame, restaurants: DataFrame, key: str = "restaurant_id", *, one_pass: bool = False
 ) -> DataFrame:
     """All order columns plus ``dt``, ``restaurant_name`` and ``cuisine``.
 
     This is a plain left join: orders of every status stay, a null or unlisted id gets null details,
     and an id that is listed twice doubles its orders. ``city`` is the order's, never the list's.
+    With ``one_pass`` the orders are not read beforehand to count hot ids, which suits CSV files.
     """
     schemas.require_columns(orders, [key, "order_ts"], "orders")
     schemas.require_columns(restaurants, [key, "name", "cuisine"], "restaurants")
@@ -36,16 +38,38 @@ def enrich_orders(
     # Copies of a list row cross the shuffle as a single row, and are restored after the join.
     counted = details.groupBy(*details.columns).agg(F.count("*").alias("_copies"))
     once_per_copy = F.explode_outer(F.sequence(F.lit(1), "_copies"))
-    return lookup_join(orders, counted, [key]).withColumn("_copies", once_per_copy).drop("_copies")
+    joined = lookup_join(orders, counted, [key], salted=not one_pass)
+    return joined.withColumn("_copies", once_per_copy).drop("_copies")
 
 
-def build_silver(orders: DataFrame, restaurants: DataFrame, silver: PartitionedTable) -> int:
+def build_silver(
+    orders: DataFrame, restaurants: DataFrame, silver: PartitionedTable, *, one_pass: bool = False
+) -> int:
     """Replace the stored silver table and return its row count."""
-    count = silver.overwrite(enrich_orders(orders, restaurants)).rows
+    count = silver.overwrite(enrich_orders(orders, restaurants, one_pass=one_pass)).rows
     log.info("silver holds %d rows at %s", count, silver.path)
     return count
 
 
+def undeclared_columns(schema: StructType) -> dict[str, str]:
+    """The columns that only some CSV header asked for, each with its exact name in that header."""
+    headed = {field.name: field.metadata["header"] for field in schema if "header" in field.metadata}
+    return {name: header for name, header in headed.items() if header not in schemas.ORDERS}
+
+
+def undeclared_cells(silver: PartitionedTable) -> DataFrame:
+    """Silver with its undeclared cells as rows of ``extra_column`` and ``extra_value``.
+
+    An order comes once for each such cell that is filled, or once with nulls if none is.
+    """
+    columns = undeclared_columns(silver.schema())
+    cells = F.array(*(F.struct(F.lit(header), F.col(schemas.quoted(name)).alias("value")) for name, header in columns.items()))
+    cells = cells.cast("array<struct<extra_column: string, extra_value: string>>")
+    filled = F.filter(cells, lambda cell: cell["extra_value"].isNotNull())
+    declared = (schemas.quoted(name) for name in silver.schema().names if name not in columns)
+    return silver.read().select(*declared, F.inline_outer(filled))
+
+
 def with_measure_types(orders: DataFrame) -> DataFrame:
     """Give the columns that the metrics compute with their proper types.
 

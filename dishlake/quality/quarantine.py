@@ -34,7 +34,7 @@ def load_strictly(lines: DataFrame, folder: str, schema: schemas.Schema = schema
     """
     csv = CsvFiles.from_lines(lines)
     cells = bound_cells(schema)
-    records = csv.with_header(
+    records = csv.records(
         positions=header_positions(schema), header_line=F.col("line"), width=F.size("header")
     ).withColumns({name: parse_cell(cell, schema[name]) for name, cell in cells.items()})
 
@@ -92,14 +92,20 @@ def order_rules() -> dict[str, Column]:
     }
 
 
-def with_reasons(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Add ``reasons``: the names of all rules that the order breaks, joined by commas."""
+def with_reasons(orders: DataFrame, restaurants: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Add ``reasons``: the names of all rules that the order breaks, joined by commas.
+
+    Orders that are ``deduplicated`` need not be searched for repeated ids, and are computed only once.
+    """
     schemas.require_columns(orders, schemas.ORDER_STATE, "orders")
     schemas.require_columns(restaurants, ["restaurant_id"], "restaurants")
-    repeated = orders.groupBy("order_id").agg((F.count("*") > 1).alias("_repeated"))
+    if deduplicated:
+        marked = orders.withColumn("_repeated", F.lit(False))
+    else:
+        repeated = orders.groupBy("order_id").agg((F.count("*") > 1).alias("_repeated"))
+        marked = lookup_join(orders, materialize(repeated.where("_repeated")), ["order_id"])
     listed = restaurants.select("restaurant_id", F.lit(True).alias("_listed")).distinct()
-    marked = lookup_join(orders, materialize(repeated.where("_repeated")), ["order_id"])
-    marked = lookup_join(marked, listed, ["restaurant_id"], count_on=orders)
+    marked = lookup_join(marked, listed, ["restaurant_id"], count_on=orders, salted=not deduplicated)
     broken = (F.when(breaks, name) for name, breaks in order_rules().items())
     return marked.select(*orders.columns, F.concat_ws(",", *broken).alias("reasons"))
 

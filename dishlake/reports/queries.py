@@ -10,7 +10,7 @@ from dishlake.functions.numbers import money_as_double
 from dishlake.plans.publish import as_published
 from dishlake.plans.workspace import in_new_database, stored_gold
 from dishlake.reports import standard
-from dishlake.reports.suite import refresh_reports
+from dishlake.reports.suite import latest_stored_metrics, refresh_reports
 from dishlake.sources.inputs import Inputs
 from dishlake.sources.scratch import new_folder
 
@@ -23,7 +23,7 @@ def _answer(
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten gold rows from the most recent days."""
-    return _answer(standard.latest_metrics, spark, data_dir)
+    return money_as_double(latest_stored_metrics(stored_gold(Inputs(spark, data_dir))))
 
 
 def gmv_trend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from dishlake.plans.publish import as_published
 from dishlake.reports import standard
 from dishlake.session import side_by_side
+from dishlake.sources.partitioned import PartitionedTable
 from dishlake.sources.scratch import store
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,24 @@ REPORTS = {
 }
 
 
+def latest_stored_metrics(gold: PartitionedTable, rows: int = 10) -> DataFrame:
+    """The ``latest_metrics`` report from only as many of the newest days as hold ``rows`` rows."""
+    days, wanted = gold.days(), 1
+    while wanted <= len(days):
+        newest = gold.read(days[-wanted:])
+        if newest.limit(rows).count() == rows:
+            return standard.latest_metrics(as_published(newest), rows)
+        wanted *= 2
+    return standard.latest_metrics(as_published(gold.read()), rows)
+
+
+def answer(name: str, gold: PartitionedTable) -> DataFrame:
+    """The standard report ``name`` from the stored gold table."""
+    if name == standard.latest_metrics.__name__:
+        return latest_stored_metrics(gold)
+    return REPORTS[name](as_published(gold.read()))
+
+
 def refresh_reports(gold: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Answer every report from ``gold`` into ``folder/<report>``, replacing the last answers.
 

@@ -28,6 +28,9 @@ ORDERS: Schema = {**ORDER_STATE, "customer_id": "bigint", "distance_m": "int", "
 
 DROPPED_ORDERS: Schema = {**ORDERS, "drop_date": "date"}
 
+# The columns that silver gives an order besides its own.
+ADDED_IN_SILVER = ("dt", "restaurant_name", "cuisine", "corrected")
+
 RESTAURANTS: Schema = {
     "restaurant_id": "bigint",
     "name": "string",

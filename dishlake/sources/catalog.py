@@ -16,6 +16,11 @@ def _column_types(table: PartitionedTable) -> Schema:
     return {field.name: field.dataType.simpleString() for field in table.schema()}
 
 
+def _described(spark: SparkSession, name: str, field: str) -> str | None:
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == field).first()
+    return found and found.data_type
+
+
 def full_name(database: str, name: str) -> str:
     """The SQL identifier of a table or view."""
     return f"{quoted(database)}.{quoted(name)}"
@@ -41,13 +46,20 @@ def declare_external_table(table: PartitionedTable, name: str) -> None:
             f"PARTITIONED BY ({quoted(table.column)}) LOCATION {_literal(location)}"
         )
         return
-    declared = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").first()
-    if declared is None or declared.data_type != location:
+    if _described(spark, name, "Location") != location:
         raise ValueError(f"{name} already exists and does not lie at {location}")
     if outdated := set(spark.table(name).dtypes) - set(_column_types(table).items()):
         raise ValueError(f"{name} declares columns that its files do not have: {sorted(outdated)}")
 
 
+def declare_view(spark: SparkSession, name: str, query: str) -> None:
+    """Declare ``name`` as ``query`` unless it is that already. Anything else of that name is an error."""
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+    elif _described(spark, name, "View Text") != query:
+        raise ValueError(f"{name} already exists and is not the view: {query}")
+
+
 def discover_partitions(spark: SparkSession, name: str) -> None:
     """Make the catalog agree with the folders: new days appear and vanished days go."""
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")

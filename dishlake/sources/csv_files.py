@@ -2,125 +2,93 @@
 
 Spark binds the columns of all files by position, which mislabels a drop that reorders, adds or
 lacks a column. Here cells are read by position and then bound through the header of their own file.
-Files stay splittable, so a large one is read by many tasks. No record spans lines.
+Finding the headers reads one line per split, and the records are then read once, a large file by many
+tasks. A line may have any number of cells, but no record spans lines.
 """
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake.functions.cells import is_blank, parse_cell, split_cells
-from dishlake.operators.joins import lookup_join
 from dishlake.operators.sizes import on_all_cores
 from dishlake.schemas import Schema
 from dishlake.sources.scratch import materialize_with
+from dishlake.sources.text_splits import TextSplits
 
-# Enough for the headers of millions of files; beyond it the records are shuffled instead.
-_HEADER_BROADCAST_BYTES = 64 * 1024**2
-_MOST_CELLS_IN_A_LINE = 200_000
+# Counted before compression, with a fixed cost per file. Beyond it the records are shuffled instead.
+HEADER_BROADCAST_BYTES = 256 * 1024**2
+_BYTES_PER_FILE = 200
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """``headers`` (file_path, header, records) and ``records`` (file_path, cells) of CSV files.
+    """The ``headers`` of CSV files, and their ``lines`` that are not blank.
 
-    Blank lines are skipped and the first other line is the header. Every further line is a record,
-    even one that repeats the header.
+    A file's first such line is its header, and has the ``place`` that ``headers`` names. Every further
+    line is a record, even one that repeats the header.
     """
 
     headers: DataFrame
-    records: DataFrame
-    record_count: int
+    lines: DataFrame
+    header_bytes: int
 
     @classmethod
-    def open(cls, spark: SparkSession, paths: str | list[str], needed: Schema | None = None) -> "CsvFiles":
-        """Read files, globs or whole folder trees. Folder names never become columns.
-
-        Cells are kept as far as any header reaches, or only as far as the ``needed`` columns do.
-        """
-        source = F.col("_metadata.file_path").alias("file_path")
-        lines = spark.read.text(paths, recursiveFileLookup=True).select(
-            source,
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.col("value").alias("line"),
-        )
-        lines = lines.where(~is_blank(F.col("line")))
-        # Spark's CSV reader also skips lines of tabs or control characters, which are not blank.
-        is_skipped = (F.col("line") < "!") & F.col("line").rlike(r"\A[\x00-\x20]+\z")
-        headers, found = materialize_with(
-            lines.groupBy("file_path").agg(
-                split_cells(F.min_by("line", "place")).alias("header"),
-                (F.count("*") - 1).alias("records"),
-                F.count_if(is_skipped).alias("skipped"),
-            ),
-            records=F.sum("records"),
-            width=F.max(F.array_max(header_positions(needed)) + 1 if needed else F.size("header")),
-            skipped=F.sum("skipped"),
-        )
-        # Spark logs that these names differ from the headers, which is as intended.
-        positions = [f"cell_{index}" for index in range(found["width"] or 1)]
-        records = spark.read.csv(
-            paths,
-            schema=", ".join(f"{position} string" for position in positions),
-            header=True,
-            escape='"',
-            # The default is NUL, which would vanish from quoted cells. No line holds a line break.
-            charToEscapeQuoteEscaping="\n",
-            maxColumns=_MOST_CELLS_IN_A_LINE,
-            recursiveFileLookup=True,
-        ).select(source, F.array(*positions).alias("cells"))
-        if found["skipped"]:
-            skipped = lines.where(is_skipped).select("file_path", F.array("line"))
-            # In a file of nothing else, the reader found no header to drop.
-            undropped = headers.where("skipped > records").select("file_path", "header")
-            records = records.union(skipped.exceptAll(undropped))
-        return cls(headers.drop("skipped"), records, found["records"] or 0)
+    def open(cls, spark: SparkSession, paths: str | list[str]) -> "CsvFiles":
+        """Read files, globs or whole folder trees. Folder names never become columns."""
+        splits = TextSplits.open(spark, paths)
+        lines = splits.lines().select("file_path", F.when(F.col("opens_split"), F.col("split")), "line")
+        return cls._of(*(rows.toDF("file_path", "place", "line") for rows in (splits.first_lines(), lines)))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
-        """Read archived lines. Both frames also keep ``line_no`` and ``line``."""
-        lines = lines.where(~is_blank(F.col("line")))
-        first = lines.groupBy("file_path").agg(
-            F.min("line_no").alias("line_no"),
-            F.min_by("line", "line_no").alias("line"),
-            (F.count("*") - 1).alias("records"),
+        """Read archived lines. Records keep their ``line_no``, and headers count their ``records``."""
+        lines = lines.where(~is_blank(F.col("line"))).withColumn("place", F.col("line_no"))
+        return cls._of(lines, on_all_cores(lines), (F.count("*") - 1).alias("records"))
+
+    @classmethod
+    def _of(cls, candidates: DataFrame, lines: DataFrame, *figures: Column) -> "CsvFiles":
+        first = candidates.groupBy("file_path").agg(
+            F.min("place").alias("place"), F.min_by("line", "place").alias("line"), *figures
         )
+        size = F.octet_length("file_path") + F.octet_length("line") + _BYTES_PER_FILE
         headers, found = materialize_with(
-            first.withColumn("header", split_cells(F.col("line"))), records=F.sum("records")
+            first.withColumn("header", split_cells(F.col("line"))), size=F.sum(size)
         )
-        records = (
-            _with_file_facts(on_all_cores(lines), headers, header_no=F.col("line_no"))
-            .where(F.col("line_no") > F.col("header_no"))
-            .select(*lines.columns, split_cells(F.col("line")).alias("cells"))
-        )
-        return cls(headers, records, found["records"] or 0)
-
-    def with_header(self, **facts: Column) -> DataFrame:
-        """The records, with ``facts`` that are worked out once per file from its header."""
-        return _with_file_facts(self.records, self.headers, **facts)
-
-    def typed(self, schema: Schema, **facts: Column) -> DataFrame:
+        return cls(headers, lines, found["size"] or 0)
+
+    def records(self, **facts: Column) -> DataFrame:
+        """The records with their ``cells``, and ``facts`` that are worked out once from each header."""
+        named = (fact.alias(name) for name, fact in facts.items())
+        per_file = self.headers.select("file_path", F.col("place").alias("header_place"), *named)
+        method = "broadcast" if self.header_bytes <= HEADER_BROADCAST_BYTES else "shuffle_hash"
+        lines = self.lines.join(per_file.hint(method), "file_path")
+        records = lines.where(~F.col("place").eqNullSafe(F.col("header_place")))
+        return records.withColumn("cells", split_cells(F.col("line"))).drop("place", "header_place")
+
+    def typed(self, schema: Schema, headed: Mapping[str, str] | None = None, **facts: Column) -> DataFrame:
         """``file_path``, the columns of ``schema`` and any ``facts`` about the file.
 
-        Empty, missing and malformed cells are null.
+        Empty, missing and malformed cells are null. A column in ``headed`` is read from under the header
+        name given there, and keeps that as its metadata ``header``.
         """
-        records = self.with_header(positions=header_positions(schema), **facts)
-        values = [parse_cell(cell, schema[name]).alias(name) for name, cell in bound_cells(schema).items()]
-        return records.select("file_path", *values, *facts)
+        headed = headed or {}
+        records = self.records(positions=header_positions(headed.get(name, name) for name in schema), **facts)
+
+        def value(name: str, cell: Column) -> Column:
+            metadata = {"header": headed[name]} if name in headed else None
+            return parse_cell(cell, schema[name]).alias(name, metadata=metadata)
 
+        return records.select("file_path", *(value(*item) for item in bound_cells(schema).items()), *facts)
 
-def header_positions(schema: Schema) -> Column:
-    """Where each column first occurs in ``header``, from 0; -1 for one that the file lacks."""
-    return F.array(*((F.array_position("header", name) - 1).cast("int") for name in schema))
+
+def header_positions(names: Iterable[str]) -> Column:
+    """Where each name first occurs in ``header``, from 0; -1 for one that the file lacks."""
+    return F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
 
 
 def bound_cells(schema: Schema) -> dict[str, Column]:
     """Each column's raw cell, for records that carry :func:`header_positions` as ``positions``."""
     return {name: F.get("cells", F.col("positions")[index]) for index, name in enumerate(schema)}
-
-
-def _with_file_facts(rows: DataFrame, headers: DataFrame, **facts: Column) -> DataFrame:
-    """A file that landed after the headers were read is left out whole, for the next load."""
-    per_file = headers.select("file_path", *(fact.alias(name) for name, fact in facts.items()))
-    return lookup_join(rows, per_file, ["file_path"], "inner", broadcast_bytes=_HEADER_BROADCAST_BYTES)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from dishlake.functions.cells import has_format, parse_cell
 from dishlake.schemas import Schema
 from dishlake.sources.csv_files import CsvFiles
+from dishlake.sources.csv_names import named_cells
 
 # From narrow to wide; each number type also holds the ones before it.
 _TYPES = ("int", "bigint", "double", "timestamp_ntz", "string")
 _WIDEST_NUMBER = _TYPES.index("double")
-MOST_COLUMNS = 2_000
 
 
 def _narrowest(cell: Column) -> Column:
@@ -33,14 +33,15 @@ def _common_type(least: Column, most: Column) -> Column:
 def _column_summaries(csv: CsvFiles) -> DataFrame:
     """For each header cell: its filled cells, and the least and most of their type indexes."""
     seen = (
-        csv.records.select("file_path", F.posexplode_outer("cells").alias("position", "cell"))
+        csv.records()
+        .select("file_path", F.posexplode_outer("cells").alias("position", "cell"))
         .where(F.col("cell") != "")
         .groupBy("file_path", "position", _narrowest(F.col("cell")).alias("kind"))
         .count()
     )
-    named = csv.headers.select("file_path", F.posexplode("header").alias("position", "name"))
     return (
-        named.join(seen, ["file_path", "position"], "left")
+        named_cells(csv)
+        .join(seen, ["file_path", "position"], "left")
         .groupBy("file_path", "position", "name")
         .agg(F.sum("count").alias("filled"), F.min("kind").alias("least"), F.max("kind").alias("most"))
     )
@@ -63,23 +64,8 @@ def types_by_file(csv: CsvFiles) -> DataFrame:
 
 
 def infer_schema(csv: CsvFiles) -> Schema:
-    """One schema for all the files: every named column, with a type that fits it everywhere.
-
-    Spark cannot tell names apart by case alone, so of such spellings only the most used is kept.
-    """
-    columns = (
-        _column_summaries(csv)
-        .where(~F.col("name").isin("", "file_path"))
-        .groupBy("name")
-        .agg(
-            _common_type(F.min("least"), F.max("most")).alias("kind"),
-            F.min("position").alias("position"),
-            F.count("*").alias("files"),
-        )
-        .orderBy("position", "name")
-        .take(MOST_COLUMNS + 1)
-    )
-    if len(columns) > MOST_COLUMNS:
-        raise ValueError(f"over {MOST_COLUMNS} column names; some files probably lack a header")
-    most_used = {column.name.lower(): column for column in sorted(columns, key=lambda c: c.files)}
-    return {column.name: column.kind for column in columns if most_used[column.name.lower()] is column}
+    """Every header name of the files, in its exact spelling, with a type that fits it everywhere."""
+    kind = _common_type(F.min("least"), F.max("most")).alias("kind")
+    columns = _column_summaries(csv).where(F.col("name") != "").groupBy("name")
+    in_order = columns.agg(kind, F.min("position").alias("position")).orderBy("position", "name")
+    return {column.name: column.kind for column in in_order.collect()}

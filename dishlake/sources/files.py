@@ -1,10 +1,11 @@
 """Small operations on any Hadoop file system: local, HDFS or an object store."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,6 +34,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The data files at or below ``paths``, as plain ``path`` and as the URI ``file_path``. None is opened."""
+    found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return found.select("path", "_metadata.file_path")
+
+
+def literal_glob(path: str) -> str:
+    """A pattern that matches just ``path``, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def require_replaceable(spark: SparkSession, folder: str, prefix: str) -> None:
     """Fail if ``folder`` holds anything but earlier output, whose names start with ``prefix``.
 

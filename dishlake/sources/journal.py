@@ -27,6 +27,15 @@ class Journal:
         """Note a complete step that needed no :meth:`begin`, because repeating it is harmless."""
         files.create_text(self.spark, f"{self.path}/done/{step}", json.dumps(details))
 
+    def record_next(self, **details) -> None:
+        """Note a new version of something that changes as a whole."""
+        self.record(f"{len(self._steps('done')):08}", **details)
+
+    def latest(self) -> dict | None:
+        """The last version that :meth:`record_next` noted, or None."""
+        steps = self._steps("done")
+        return self.details(steps[-1]) if steps else None
+
     def details(self, step: str) -> dict | None:
         """What was noted for ``step`` if it is complete, else None."""
         path = f"{self.path}/done/{step}"
@@ -42,10 +51,12 @@ class Journal:
         """All complete steps, with their details."""
         return self._entries("done")
 
+    def _steps(self, state: str) -> list[str]:
+        names = files.child_names(self.spark, f"{self.path}/{state}")
+        return [name for name in names if not name.startswith(".")]
+
     def _entries(self, state: str) -> dict[str, dict]:
-        folder = f"{self.path}/{state}"
         return {
-            step: json.loads(files.read_text(self.spark, f"{folder}/{step}"))
-            for step in files.child_names(self.spark, folder)
-            if not step.startswith(".")
+            step: json.loads(files.read_text(self.spark, f"{self.path}/{state}/{step}"))
+            for step in self._steps(state)
         }

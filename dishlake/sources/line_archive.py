@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from dishlake.functions.cells import is_blank
 from dishlake.operators.joins import lookup_join
+from dishlake.operators.sizes import source_bytes
 from dishlake.sources.scratch import materialize
 
 _SHORTEST_PIECE, _LONGEST_PIECE = 5_000, 1_000_000
 _PIECES_PER_CORE = 4
+_STORED_BYTES_PER_LINE = 30
 
 
 def archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -47,7 +49,8 @@ def file_pieces(lines: DataFrame, lines_per_piece: int | None = None) -> DataFra
     """
     if lines_per_piece is None:
         pieces = _PIECES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-        lines_per_piece = min(max(lines.count() // pieces, _SHORTEST_PIECE), _LONGEST_PIECE)
+        estimate = source_bytes(lines) // _STORED_BYTES_PER_LINE
+        lines_per_piece = min(max(estimate // pieces, _SHORTEST_PIECE), _LONGEST_PIECE)
     lines = lines.withColumn("number", F.floor(F.col("line_no") / lines_per_piece))
     headers = (
         lines.where(~is_blank(F.col("line")))

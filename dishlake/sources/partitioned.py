@@ -9,6 +9,7 @@ import random
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dishlake.operators.sizes import source_bytes
-from dishlake.schemas import quoted
-from dishlake.session import default_settings
+from dishlake.schemas import Schema, ddl, quoted
+from dishlake.session import default_settings, side_by_side
 from dishlake.sources import files
 from dishlake.sources.journal import Journal
-from dishlake.sources.scratch import store
 
 # Partitions are named as in their folders; this is Spark's name for the null one.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -43,6 +43,27 @@ class Written(NamedTuple):
     partitions: set[str]
 
 
+@dataclass(frozen=True)
+class SideTable:
+    """Bookkeeping rows that are only ever added to, and too many for a journal."""
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+
+    def exists(self) -> bool:
+        """Whether anything has been added."""
+        return files.exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """All rows, which may repeat if a stopped job was run again."""
+        return self.spark.read.schema(ddl(self.schema)).parquet(*([self.path] if self.exists() else []))
+
+    def add(self, rows: DataFrame) -> None:
+        """Append the table's columns of ``rows``."""
+        rows.select(*self.schema).hint("rebalance").write.options(**_own_attempt()).parquet(self.path, "append")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """The table at ``path``, a path or URI, partitioned by a date or integer ``column``."""
@@ -84,7 +105,9 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[str | date] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other partitions' files are not even listed."""
-        schema = self.schema()
+        return self._read(self.schema(), partitions)
+
+    def _read(self, schema: StructType, partitions: Iterable[str | date] | None = None) -> DataFrame:
         if partitions is None:
             folders = [self.path]
         else:
@@ -147,7 +170,10 @@ class PartitionedTable:
         Rows derived from this table go through :meth:`rewrite`.
         """
         self.recover()
-        return self._publish(partitions, self._rebalanced(rows))
+        self.declare(rows.schema)
+        written = self._write(self._rebalanced(rows), "overwrite", "dynamic")
+        self._overwrite_with_nothing(set(map(str, partitions)) - written.partitions)
+        return written
 
     def rewrite(
         self,
@@ -160,9 +186,9 @@ class PartitionedTable:
     ) -> None:
         """Replace ``partitions`` by ``change`` of their own rows, without ever risking them.
 
-        The new rows, which must stay within ``partitions``, are staged and journalled before any
-        old file goes, so :meth:`recover` can finish after a stop. ``verify`` may veto the staged
-        rows by raising. A named ``step`` is applied at most once.
+        The new rows, which must stay within ``partitions``, are written once, as their final files
+        in a staging folder. ``verify`` may veto those by raising. They are journalled before any old
+        file goes, so :meth:`recover` can finish after a stop. A named ``step`` is applied at most once.
         """
         self.recover()
         step = step or uuid4().hex
@@ -171,11 +197,19 @@ class PartitionedTable:
         rows = change(self.read(partitions))
         self.declare(rows.schema)
         with files.staging_folder(self.spark, f"{self.path}/_meta/staged") as folder:
-            staged = store(rows, folder)
+            staged = PartitionedTable(self.spark, folder, self.column)
+            filled = staged._write((arrange or self._rebalanced)(rows), "append", "static").partitions
+            if strays := filled - set(partitions):
+                raise ValueError(f"the new rows fall outside the rewritten partitions: {sorted(strays)}")
             if verify:
-                verify(staged)
-            self._rewrites.begin(step, rows=folder.removeprefix(self.path), partitions=partitions)
-            self._publish(partitions, (arrange or self._rebalanced)(staged))
+                verify(staged._read(rows.schema))
+            details = {
+                "rows": folder.removeprefix(self.path),
+                "partitions": partitions,
+                "files": {partition: len(staged._file_names(partition)) for partition in filled},
+            }
+            self._rewrites.begin(step, **details)
+            self._swap_in(details)
             self._rewrites.finish(step)
 
     def rewritten_by(self, step: str) -> list[str] | None:
@@ -186,8 +220,7 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it replaced files."""
         for step, details in self._rewrites.unfinished().items():
-            staged = self.spark.read.parquet(self.path + details["rows"])
-            self._publish(details["partitions"], self._rebalanced(staged))
+            self._swap_in(details)
             self._rewrites.finish(step)
 
     def declare(self, schema: StructType) -> None:
@@ -204,6 +237,10 @@ class PartitionedTable:
         """A journal that lives in the table, and so ends when the table is overwritten."""
         return Journal(self.spark, f"{self.path}/_meta/{topic}")
 
+    def side_table(self, name: str, schema: Schema) -> SideTable:
+        """Rows that live in the table, and so end when the table is overwritten."""
+        return SideTable(self.spark, f"{self.path}/_meta/{name}", schema)
+
     @property
     def _rewrites(self) -> Journal:
         return self.journal("rewrites")
@@ -233,24 +270,40 @@ class PartitionedTable:
             F.count("*").alias("rows"),
             F.count_if(F.isnull(self.column)).alias("nulls"),
             F.collect_set(self.column).cast("array<string>").alias("partitions"),
-        ).write.partitionBy(self.column)
-        # Under its own attempt number a job never commits task files that a killed job left behind.
-        writer.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
+        ).write.partitionBy(self.column).options(**_own_attempt())
         with default_settings(rows.sparkSession, _task_sizes(rows)):
             writer.option("partitionOverwriteMode", scope).parquet(self.path, mode=mode)
         found = seen.get
         nulls = [NULL_PARTITION] if found["nulls"] else []
         return Written(found["rows"], {*found["partitions"], *nulls})
 
-    def _publish(self, partitions: Iterable[str | date], rows: DataFrame) -> Written:
-        self.declare(rows.schema)
-        written = self._write(rows, "overwrite", "dynamic")
-        if emptied := (set(map(str, partitions)) - written.partitions) & set(self.partitions()):
-            self._overwrite_with_nothing(emptied)
-        return written
+    def _file_names(self, partition: str) -> list[str]:
+        names = files.child_names(self.spark, self.folder(partition))
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def _swap_in(self, details: dict) -> None:
+        """Put the staged files of a journalled rewrite in place of the old ones. This can be repeated."""
+        staged = PartitionedTable(self.spark, self.path + details["rows"], self.column)
+        nothing = self.read([])
+
+        def swap(partition: str, count: int) -> None:
+            names = staged._file_names(partition)
+            # Once any new file has moved, the old ones are gone. Without rows a partitioned write adds none.
+            if len(names) == count:
+                writer = nothing.write.partitionBy(self.column).option("partitionOverwriteMode", "static")
+                writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+                writer.parquet(self.folder(partition), mode="overwrite")
+            for name in names:
+                files.move(self.spark, f"{staged.folder(partition)}/{name}", f"{self.folder(partition)}/{name}")
+
+        side_by_side(self.spark, *(partial(swap, *item) for item in details["files"].items()), at_once=8)
+        self._overwrite_with_nothing(set(details["partitions"]) - set(details["files"]))
+        self.spark.catalog.refreshByPath(self.path)
 
     def _overwrite_with_nothing(self, partitions: set[str]) -> None:
         """A dynamic overwrite skips partitions without rows, so these are named explicitly."""
+        if not (partitions := partitions and partitions & set(self.partitions())):
+            return
         view, nothing = f"table_{uuid4().hex}", self.read([]).drop(self.column)
         self.spark.read.schema(self.schema()).parquet(self.path).createTempView(view)
         try:
@@ -262,6 +315,11 @@ class PartitionedTable:
             self.spark.catalog.dropTempView(view)
 
 
+def _own_attempt() -> dict[str, int]:
+    """Under its own attempt number a job never commits task files that a killed job left behind."""
+    return {"mapreduce.job.application.attempt.id": random.randrange(1, 2**31)}
+
+
 def _task_sizes(rows: DataFrame) -> dict[str, str]:
     """Adaptive settings under which no day gives one task more than a core's share of the write.
 

@@ -1,13 +1,12 @@
 """Streams that only land their input: order files into silver, and the status feed without repeats."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishlake import schemas
 from dishlake.plans import bronze
 from dishlake.plans.silver import enrich_orders, with_day
+from dishlake.sources import files
 from dishlake.sources.scratch import cached
 from dishlake.streaming.job import StreamJob, no_rows, with_ids_of
 
@@ -39,9 +38,9 @@ class CsvDropsToSilver(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if landed := batch.collect():
-            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in landed]
+            paths = [files.literal_glob(file.path) for file in landed]
             orders = bronze.load_orders(self.spark, paths).rows
-            with cached(enrich_orders(orders, self.restaurants)) as enriched:
+            with cached(enrich_orders(orders, self.restaurants, one_pass=True)) as enriched:
                 self.silver.append_once(enriched, "file_path", [file.file_path for file in landed])
 
     def result(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers for building frames and for comparing results."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -78,6 +79,23 @@ def stopped_at(owner, name):
             yield
 
 
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that all stages inside the block have ``read`` from files and ``written`` to them."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage():
+        spark.range(0, 1, 1, 1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first, moved = next_stage(), Counter()
+    yield moved
+    for stage in range(first + 1, next_stage()):
+        figures = context.statusStore().lastStageAttempt(stage)
+        moved.update(read=figures.inputRecords(), written=figures.outputRecords())
+
+
 def executed_plan(result):
     """Run the DataFrame and return the text of the plan that ran."""
     result.collect()

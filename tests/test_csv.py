@@ -18,7 +18,7 @@ from dishlake.sources.csv_files import CsvFiles
 from dishlake.sources.csv_types import infer_schema, types_by_file
 from dishlake.sources.line_archive import archive_lines, restore_files, with_archived_paths
 from tests.datasets import csv_lines
-from tests.support import assert_same_rows, frame, rows_of, write_files
+from tests.support import assert_same_rows, frame, rows_moved, rows_of, write_files
 
 PAIR = {"a": "bigint", "b": "string"}
 
@@ -42,7 +42,7 @@ def test_both_readers_undo_what_a_csv_writer_does(spark, tmp_path):
     expected = [tuple(cell or None for cell in row) for row in rows]
     for files in (CsvFiles.open(spark, folder), CsvFiles.from_lines(archive_lines(spark, folder))):
         assert_same_rows(files.typed(dict.fromkeys("xyz", "string")).drop("file_path"), expected)
-        assert files.record_count == len(rows)
+        assert files.records().count() == len(rows)
 
 
 def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path, tiny_splits):
@@ -51,12 +51,41 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp
     folder = write_files(tmp_path, {"f.csv": "\n".join(forward), "g.csv": "\n".join(backward)})
 
     files = CsvFiles.open(spark, folder)
-    assert files.records.select(F.spark_partition_id()).distinct().count() > 10
+    assert files.records().select(F.spark_partition_id()).distinct().count() > 10
     assert_same_rows(files.typed(PAIR).drop("file_path"), [(n, f"v{n}") for n in range(800)])
     numbered = archive_lines(spark, folder).select("line_no", "line")
     assert_same_rows(numbered, [*enumerate(forward, 1), *enumerate(backward, 1)])
 
 
+def test_finding_the_headers_reads_one_line_per_split(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{n}.csv": "a,b\n" + "1,x\n" * 100 for n in range(30)})
+    with rows_moved(spark) as moved:
+        assert CsvFiles.open(spark, folder).typed(PAIR).count() == 3_000
+    assert 3_030 <= moved["read"] <= 3_030 + 30 * 4
+
+
+def test_a_header_may_follow_whole_splits_of_blank_lines(spark, tmp_path, tiny_splits):
+    folder = write_files(tmp_path, {"f.csv": " \n" * 1_000 + "b,a\nx,1\nb,a"})
+    assert_same_rows(CsvFiles.open(spark, folder).typed(PAIR).drop("file_path"), [(1, "x"), (None, "b")])
+
+
+def test_an_inferred_read_keeps_every_spelling_and_clashing_name(spark, tmp_path):
+    files = {"a.csv": "order_id,city\n1,Goa", "b.csv": "Order_ID,City\n2,Pune", "c.csv": "file_path,drop_date\nx,3.5"}
+    rows = bronze.load_orders(spark, write_files(tmp_path, files), bronze.Columns.INFERRED).rows
+    cells = rows.toArrow()
+    headed = (field for field in rows.schema if "header" in field.metadata)
+    found = {field.metadata["header"]: cells[field.name].drop_null().to_pylist() for field in headed}
+    assert found == dict(order_id=[1], Order_ID=[2], city=["Goa"], City=["Pune"], file_path=["x"], drop_date=[3.5])
+    assert {("order_id", "int"), ("drop_date", "date")} < set(rows.dtypes)
+
+
+def test_a_file_with_a_corrupt_header_is_set_aside_by_name(spark, tmp_path):
+    files = {"good.csv": "order_id,tip\n1,2", "bad.csv": ",".join(f"x{n}" for n in range(2_500)) + "\n1"}
+    orders = bronze.load_orders(spark, write_files(tmp_path, files), bronze.Columns.INFERRED)
+    assert rows_of(orders.rows.drop("file_path", "drop_date")) == [(1, 2)]
+    assert rows_of(orders.set_aside) == [(f"file:{tmp_path}/bad.csv", "too_many_columns")]
+
+
 def test_byte_order_marks_windows_line_ends_and_gzip(spark, tmp_path):
     folder = write_files(tmp_path, {"marked.csv": "\ufeffa,b\r\n1,x\r\n", "empty.csv": ""})
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"b,a\ny,2\n"))
@@ -64,21 +93,21 @@ def test_byte_order_marks_windows_line_ends_and_gzip(spark, tmp_path):
 
 
 def test_no_line_stops_the_load(spark, tmp_path):
-    lines = ["a,b", '1,"never closed', '2,stray"quote', '3,"x"y', "4," + "," * 50_000, "5,\x00"]
+    lines = ["a,b", '1,"never closed', '2,stray"quote', '3,"x"y', "4," + "," * 1_000_000, "5,\x00"]
     folder = write_files(tmp_path, {"f.csv": "\n".join(lines)})
     assert_same_rows(CsvFiles.open(spark, folder).typed(PAIR).select("a"), [(n,) for n in range(1, 6)])
 
 
 def test_a_very_wide_header_does_not_widen_the_read(spark, tmp_path):
     folder = write_files(tmp_path, {"f.csv": "b,a" + ",junk" * 30_000 + "\nx,1", "g.csv": "junk\n2"})
-    files = CsvFiles.open(spark, folder, needed=PAIR)
+    files = CsvFiles.open(spark, folder)
     assert_same_rows(files.typed(PAIR).drop("file_path"), [(1, "x"), (None, None)])
 
 
 def test_records_of_a_file_whose_header_was_not_seen_are_left_out(spark, tmp_path):
     early = CsvFiles.open(spark, write_files(tmp_path, {"f.csv": "a,b\n1,x"}))
     later = CsvFiles.open(spark, write_files(tmp_path, {"g.csv": "a,b\n2,y"}))
-    assert_same_rows(replace(early, records=later.records).typed(PAIR).drop("file_path"), [(1, "x")])
+    assert_same_rows(replace(early, lines=later.lines).typed(PAIR).drop("file_path"), [(1, "x")])
 
 
 def test_quoting_is_judged_on_whole_lines_of_any_length(spark):

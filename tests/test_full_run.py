@@ -8,12 +8,13 @@ import pytest
 from dishlake.errors import MissingColumnsError
 from dishlake.functions.numbers import money_as_double
 from dishlake.plans import full_run
+from dishlake.plans.bronze import Columns
 from dishlake.plans.gold import Rules, city_metrics
 from dishlake.plans.publish import as_published
 from dishlake.plans.silver import enrich_orders
-from dishlake.reports.suite import REPORTS
+from dishlake.reports.suite import REPORTS, latest_stored_metrics
 from dishlake.sources.partitioned import PartitionedTable
-from tests.support import assert_same_rows, frame, rows_of, stopped_at, write_files
+from tests.support import assert_same_rows, frame, rows_moved, rows_of, stopped_at, write_files
 
 ORDERS = """\
 order_id,restaurant_id,city,status,order_ts,delivered_ts,order_value,late_delivery
@@ -137,7 +138,7 @@ def test_report_rows_and_their_order(finished, name):
 
 def test_a_failure_is_logged_and_raised_and_a_rerun_repairs_it(spark, tmp_path, caplog, capsys):
     locations = locations_in(tmp_path)
-    with caplog.at_level(logging.ERROR, "dishlake"), stopped_at(full_run, "store_gold"):
+    with caplog.at_level(logging.ERROR, "dishlake"), stopped_at(full_run, "build_gold"):
         full_run.run(spark, locations)
     assert "run failed" in caplog.text
 
@@ -169,7 +170,7 @@ def test_inferred_types_keep_text_ids_and_unknown_columns(spark, tmp_path):
         "R1,Pune,DELIVERED,noon,2026-04-02 12:20:00,50,false,2\n"
     )
     locations = locations_in(tmp_path, orders, "restaurant_id,name,cuisine\nR1,Spice Hut,Indian\n")
-    gold = full_run.run(spark, locations, infer=True).gold
+    gold = full_run.run(spark, locations, columns=Columns.INFERRED).gold
     assert_same_rows(
         gold.select("dt", "restaurant_id", "restaurant_name", "gmv", "avg_delivery_mins", "late_count"),
         [(THU, "R1", "Spice Hut", 100, 20.0, 1), (None, "R1", "Spice Hut", 50, None, 0)],
@@ -177,6 +178,33 @@ def test_inferred_types_keep_text_ids_and_unknown_columns(spark, tmp_path):
     assert ("tip.amount", "double") in spark.read.parquet(locations.silver).dtypes
 
 
+def test_declared_types_and_undeclared_columns_in_one_run(spark, tmp_path):
+    orders = "restaurant_id,order_value,channel\n001,5,app\nnone,free,web\n"
+    locations = locations_in(tmp_path, orders)
+    full_run.run(spark, locations, columns=Columns.ALL)
+    silver = spark.read.parquet(locations.silver).select("restaurant_name", "order_value", "channel")
+    assert_same_rows(silver, [("Spice Hut", 5, "app"), (None, None, "web")])
+
+
+def test_the_orders_are_read_once_even_if_the_list_cannot_be_broadcast(spark, tmp_path, no_broadcast):
+    locations = locations_in(tmp_path, "order_id,restaurant_id\n" + "1,1\n" * 5_000)
+    with rows_moved(spark) as moved, stopped_at(full_run, "build_gold"):
+        full_run.run(spark, locations)
+    assert 5_000 < moved["read"] < 5_100
+
+
+def test_a_run_on_no_orders_counts_none(spark, tmp_path):
+    counts = full_run.run(spark, locations_in(tmp_path, "\n")).row_counts
+    assert counts == {"orders": 0, "restaurants": 4, "silver": 0, "gold": 0}
+
+
+@pytest.mark.parametrize("rows, folders", [(2, 1), (3, 2), (7, 3)])
+def test_the_latest_rows_are_read_from_the_newest_days_alone(spark, finished, rows, folders):
+    latest = latest_stored_metrics(PartitionedTable(spark, finished[0].gold), rows)
+    assert_same_rows(money_as_double(latest), SORTED_REPORTS["latest_metrics"][:rows], ordered=True)
+    assert len(latest.inputFiles()) == folders
+
+
 def test_text_ids_meet_numeric_ids(spark):
     orders = frame(spark, {"restaurant_id": "string", "order_ts": "string"}, [("007",), ("seven",)])
     listed = frame(spark, {"restaurant_id": "int", "name": "string", "cuisine": "string"}, [(7, "A")])

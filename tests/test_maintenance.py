@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from dishlake import schemas
 from dishlake.errors import ReconciliationError
-from dishlake.maintenance import corrections, drops, queries
-from dishlake.maintenance.backfill import backfill_days
+from dishlake.maintenance import cleaned_run, corrections, drops, queries
+from dishlake.maintenance.backfill import backfill_days, backfill_from_silver
+from dishlake.maintenance.cleaned_run import CleanedRun
 from dishlake.maintenance.compaction import compact
 from dishlake.maintenance.dedup import deduplicate
 from dishlake.maintenance.star_export import check_keys, export_star
+from dishlake.plans.bronze import Columns
 from dishlake.plans.full_run import rebuild_layers
 from dishlake.plans.gold import Rules, metrics_of_orders
 from dishlake.plans.ledger import drop_dates
-from dishlake.plans.silver import enrich_orders
+from dishlake.plans.silver import enrich_orders, undeclared_cells
 from dishlake.sources.journal import Journal
 from dishlake.sources.partitioned import PartitionedTable
-from tests.support import assert_same_rows, at, data_files, frame, rows_of, run_sql, stopped_at
+from tests.support import assert_same_rows, at, data_files, frame, rows_of, run_sql, stopped_at, write_files
 
 LAST_DROP = date(2026, 3, 9)
 
@@ -82,7 +84,7 @@ def test_a_backfill_replaces_only_its_days_and_can_be_repeated(awkward, gold):
 
 
 @pytest.mark.parametrize(
-    "stop", [(PartitionedTable, "_publish"), (Journal, "finish"), (corrections, "refresh_days")]
+    "stop", [(PartitionedTable, "_swap_in"), (Journal, "finish"), (corrections, "refresh_days")]
 )
 def test_corrections_move_orders_and_drop_emptied_days_despite_a_stop(spark, silver, gold, stop):
     def order(order_id, day, **more):
@@ -108,6 +110,74 @@ def test_corrections_move_orders_and_drop_emptied_days_despite_a_stop(spark, sil
     assert "dt=2026-03-03" not in changed_folders(before, data_files(silver.path))
 
 
+def sale(order_id, value=10, **more):
+    """A delivery that took 40 minutes and is not flagged late."""
+    times = {"order_ts": at("2026-03-02 12:00"), "delivered_ts": at("2026-03-02 12:40")}
+    facts = {"restaurant_id": 1, "status": "DELIVERED", "order_value": Decimal(value), "late_delivery": 0}
+    return {"order_id": order_id, "drop_date": date(2026, 3, 2), **times, **facts, **more}
+
+
+def entry(order, op, day):
+    return {**order, "op": op, "correction_id": day, "corrected_ts": at(f"2026-03-0{day}")}
+
+
+def test_later_work_undoes_neither_a_newer_correction_nor_a_backfill(spark, silver, gold):
+    restaurants, day = frame(spark, schemas.RESTAURANTS, []), date(2026, 3, 2)
+    loader = drops.DropLoader(silver, gold)
+    loader.load_history(frame(spark, schemas.DROPPED_ORDERS, [sale(1), sale(2), sale(3)]), restaurants)
+    backfill_from_silver(silver, gold, day, day, Rules(late_after_mins=30))
+
+    newer = [entry(sale(1), "DELETE", 8), entry(sale(2, 20), "UPSERT", 8)]
+    older = [entry(sale(order_id, 5), "UPSERT", 4) for order_id in (1, 2, 3)]
+    for log in (newer, older):
+        corrections.merge_corrections(frame(spark, schemas.ORDER_CORRECTIONS, log), restaurants, silver, gold)
+    stragglers = [sale(order_id, drop_date=LAST_DROP) for order_id in (1, 4)]
+    loader.load(frame(spark, schemas.DROPPED_ORDERS, stragglers), restaurants, [LAST_DROP])
+
+    assert_same_rows(silver.read().select("order_id", "order_value"), [(2, 20), (3, 5), (4, 10)])
+    assert rows_of(gold.read().select("gmv", "late_count")) == [(35, 3)]
+
+
+def test_a_second_file_of_a_drop_arrives_once_and_widens_silver(spark, tmp_path, silver, gold):
+    loader, restaurants = drops.DropLoader(silver, gold), frame(spark, schemas.RESTAURANTS, [])
+
+    def land_and_load(files):
+        return loader.load_files(loader.new_files(write_files(tmp_path / "in", files)), restaurants, Columns.ALL)
+
+    assert land_and_load({"dt=2-3-2026/a.csv": "order_id,order_ts\n1,2026-03-02 12:00:00"}) == (1, 1, [])
+    before = data_files(silver.path)
+    with stopped_at(drops, "refresh_days"):
+        land_and_load({"dt=2-3-2026/b [2].csv": "order_id\n2\n"})
+    # The first file is changed only to show that it is never opened again.
+    later = {"dt=2-3-2026/a.csv": "order_id,unread\n9,9\n", "dt=2-3-2026/c.csv": "order_id,tip,Tip,dt\n3,a,b,c\n"}
+    assert land_and_load(later) == (2, 2, ["Tip", "dt", "tip"])
+    assert land_and_load({}) == (0, 0, [])
+
+    cells = undeclared_cells(silver).select("order_id", "extra_column", "extra_value")
+    assert_same_rows(cells, [(1, None, None), (2, None, None), (3, "tip", "a"), (3, "Tip", "b"), (3, "dt", "c")])
+    assert before < data_files(silver.path)
+
+
+def test_the_cleaned_run_by_hand_and_after_a_stop(spark, tmp_path, silver, gold):
+    orders = [sale(1, 5, city="Goa"), sale(1, 6, city="Goa"), sale(2, city="Goa"), sale(3, city=" GOA")]
+    orders += [sale(None), sale(4, -1), sale(5, restaurant_id=9), sale(6, restaurant_id=2, city=" "), sale(7)]
+    tables = (
+        frame(spark, schemas.DROPPED_ORDERS, orders),
+        frame(spark, schemas.ORDER_CORRECTIONS, [entry(sale(7), "DELETE", 4), entry(sale(8, city="goa"), "UPSERT", 5)]),
+        frame(spark, schemas.RESTAURANTS, [(1, "Spice Hut"), (1, "Spice Hut")]),
+        frame(spark, schemas.RESTAURANT_CHANGES, [(1, at("2026-03-05"), "UPSERT", 2, "Opens Later")]),
+    )
+    job = CleanedRun(silver, gold, str(tmp_path / "quarantine"))
+    with stopped_at(cleaned_run, "build_gold"):
+        job.run(*tables)
+    result = job.run(*tables)
+
+    assert result.row_counts == {"orders": 9, "quarantine": 3, "silver": 5, "gold": 2}
+    assert_same_rows(result.gold.select("restaurant_name", "city", "gmv"), [("Spice Hut", "Goa", 36), (None, None, 10)])
+    reasons = spark.read.parquet(job.quarantine).select("order_id", "reasons")
+    assert_same_rows(reasons, [(None, "missing_id"), (4, "bad_value"), (5, "unknown_restaurant")])
+
+
 def test_dedup_accounts_for_every_row(spark, tmp_path, awkward, silver):
     deduplicate(awkward.orders, silver, str(tmp_path / "aside"))
     aside = spark.read.parquet(str(tmp_path / "aside"))
@@ -138,7 +208,7 @@ def test_compaction_splits_a_large_day_by_size_and_skips_tidy_days(fragmented):
     assert_same_rows(fragmented.layout().select("row_count", "files"), [(1, 1), (59_999, 3)])
 
 
-@pytest.mark.parametrize("stop", [(PartitionedTable, "_publish"), (Journal, "finish")])
+@pytest.mark.parametrize("stop", [(PartitionedTable, "_swap_in"), (Journal, "finish")])
 def test_a_stopped_compaction_loses_and_doubles_nothing(fragmented, stop):
     with stopped_at(*stop):
         compact(fragmented)

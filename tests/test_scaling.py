@@ -8,7 +8,8 @@ from dishlake.definitions import definition
 from dishlake.operators import asof, joins, ordered
 from dishlake.plans.workspace import in_new_database, stored_gold
 from dishlake.registry import ready_queries
-from tests.support import assert_matches_sql, executed_plan
+from tests.datasets import awkward_tables, write_tables
+from tests.support import assert_matches_sql, executed_plan, rows_moved
 
 QUERIES = ready_queries()
 
@@ -37,6 +38,15 @@ def test_a_day_filter_prunes_folders_through_the_published_name(awkward):
     assert {path.split("/")[-2] for path in one_day.inputFiles()} == {"dt=2026-03-08"}
 
 
+@pytest.mark.parametrize("name", ["delivery_time_prediction", "late_delivery_prediction"])
+def test_the_models_scan_the_orders_four_times_at_most(spark, tmp_path, no_broadcast, name):
+    orders = awkward_tables()["food_orders"][:40] * 500
+    data_dir = write_tables(tmp_path, food_orders=orders)
+    with rows_moved(spark) as moved:
+        held_back = QUERIES[name](spark, data_dir)
+    assert moved["read"] - held_back.count() < 4.1 * len(orders)
+
+
 def test_the_latest_week_is_read_from_seven_folders(spark, small_dir):
     files = QUERIES["gold_recent_days_scan"](spark, small_dir).inputFiles()
     assert len({path.split("/")[-2] for path in files}) == 7
@@ -48,6 +58,7 @@ def test_the_latest_week_is_read_from_seven_folders(spark, small_dir):
         "medallion_full_run",
         "gold_daily_restaurant_metrics",
         "order_corrections_merge",
+        "cleaned_layers_run",
         "warehouse_star_export",
         "restaurant_history",
         "orders_enriched_as_of",

@@ -13,7 +13,7 @@ from dishlake.plans.publish import PublishedGold
 from dishlake.sources import files, scratch
 from dishlake.sources.journal import Journal
 from dishlake.sources.partitioned import NULL_PARTITION, PartitionedTable
-from tests.support import assert_same_rows, data_files, frame, rows_of, stopped_at
+from tests.support import assert_same_rows, data_files, frame, rows_moved, rows_of, stopped_at
 
 MON, TUE, WED = (date(2026, 3, day) for day in (2, 3, 4))
 ROWS = [(1, MON), (2, TUE), (3, None)]
@@ -91,7 +91,7 @@ def test_a_named_rewrite_applies_once_and_leaves_no_staging(table):
 
 
 @pytest.mark.parametrize(
-    "stop", [(Journal, "begin"), (PartitionedTable, "_publish"), (Journal, "finish")]
+    "stop", [(Journal, "begin"), (PartitionedTable, "_swap_in"), (Journal, "finish")]
 )
 def test_a_stopped_rewrite_applies_exactly_once_when_repeated(table, stop):
     with stopped_at(*stop):
@@ -101,13 +101,38 @@ def test_a_stopped_rewrite_applies_exactly_once_when_repeated(table, stop):
 
 
 def test_recovery_restores_a_day_lost_in_the_middle_of_a_commit(table):
-    with stopped_at(PartitionedTable, "_publish"):
+    with stopped_at(PartitionedTable, "_swap_in"):
         table.rewrite([str(MON), str(TUE)], plus_ten)
     shutil.rmtree(table.folder(str(MON)))
     table.recover()
     assert_same_rows(table.read(), [(11, MON), (12, TUE), (3, None)])
 
 
+def test_a_rewrite_writes_each_row_once_and_verifies_the_final_files(spark, table):
+    checked = []
+    with rows_moved(spark) as moved:
+        table.rewrite([str(MON), str(TUE)], plus_ten, verify=lambda staged: checked.extend(staged.inputFiles()))
+    assert moved["written"] == 2
+    assert {Path(path).name for path in checked} == {Path(path).name for path in table.read([MON, TUE]).inputFiles()}
+
+
+def test_recovery_finishes_a_day_whose_files_were_half_moved(table, rows, monkeypatch):
+    move, moved = files.move, []
+
+    def move_one_data_file(spark, source, target):
+        if source.endswith(".parquet"):
+            moved.append(source)
+            assert len(moved) == 1, "stopped by the test"
+        move(spark, source, target)
+
+    new = [(n, MON) for n in range(20)]
+    with monkeypatch.context() as patched, pytest.raises(AssertionError, match="stopped by the test"):
+        patched.setattr(files, "move", move_one_data_file)
+        table.rewrite([str(MON)], lambda _: rows(new), arrange=lambda staged: staged.repartition(3))
+    table.recover()
+    assert_same_rows(table.read(), new + ROWS[1:])
+
+
 def test_append_once_completes_a_half_landed_append(table, rows):
     table.append(rows([(7, MON)]))
     for _ in range(2):
@@ -146,6 +171,15 @@ def test_published_gold_follows_its_folders(spark, tmp_path, awkward):
         published.declare()
 
 
+def test_a_foreign_view_under_the_published_name_is_refused(spark, tmp_path, awkward):
+    gold = PartitionedTable(spark, str(tmp_path / "gold"))
+    gold.overwrite(metrics_of_orders(awkward.orders.limit(1), awkward.restaurants))
+    spark.sql("CREATE DATABASE stale")
+    spark.sql("CREATE VIEW stale.daily_restaurant_metrics AS SELECT 1 AS gmv")
+    with pytest.raises(ValueError, match="is not the view"):
+        PublishedGold(gold, "stale").declare()
+
+
 def test_scratch_tables_lie_in_the_configured_shared_folder(spark, rows):
     root = spark.conf.get("spark.checkpoint.dir")
     assert all(root in path for path in scratch.materialize(rows(ROWS)).inputFiles())
