@@ -38,16 +38,6 @@ def time_slot(moment: Column, width_mins: int) -> Column:
     return F.floor(whole_seconds(moment) / (60 * width_mins))
 
 
-def as_instant(moment: Column) -> Column:
-    """A clock reading as the same moment in UTC; watermarks accept only zoned timestamps."""
-    return F.timestamp_seconds(seconds_between(_epoch(), moment))
-
-
-def as_clock_reading(instant: Column) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-
-
 def week_start(day: Column) -> Column:
     """The Monday on or before ``day``."""
     return F.date_sub(day, F.weekday(day))

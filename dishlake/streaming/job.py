@@ -1,8 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint and ways to fold a batch into a table.
 
-Most of these jobs must accept a row however late it comes. No watermark could ever release their
-state, so it is kept in day-partitioned tables instead of the state store, and a batch costs only
-the days that it touches.
+These jobs must accept a row however late its file lands. No watermark could ever release their state,
+so it is kept in partitioned tables instead of the state store. A batch appends what is kept per order
+or event, and rewrites only totals, for the days that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -38,27 +38,24 @@ class StreamJob(ABC):
         # By default Spark ignores a file that lands with a time stamp a week behind the others.
         return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(inbox)
 
-    def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume on any stream of the job's schema. By default, stop once caught up."""
-        query = (
+        return (
             self.prepare(feed)
             .writeStream.outputMode("update")
             .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or UNTIL_CAUGHT_UP))
+            .start()
         )
-        return [query.start()]
 
     def run(self, feed: DataFrame, **trigger) -> None:
         """:meth:`start`, and wait until the job ends or fails."""
-        queries = self.start(feed, **trigger)
+        query = self.start(feed, **trigger)
         try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The part of the job that is declared on the stream itself."""

@@ -1,9 +1,10 @@
 """Which events of the status feed came soon enough for the live alerts and counts."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.functions.times import minutes
+from dishlake.sources.scratch import store
 
 LONGEST_DELAY_MINS = 60
 
@@ -12,3 +13,9 @@ def is_counted(longest_delay_mins: int = LONGEST_DELAY_MINS) -> Column:
     """The event has a time and arrived within the delay. Never null; the others are set aside."""
     in_time = F.col("event_ts") >= F.col("received_ts") - minutes(longest_delay_mins)
     return F.coalesce(in_time, F.lit(False))
+
+
+def counted_events(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The events of a batch that count. The others are written to ``set_aside`` in the job's folder."""
+    store(batch.where(~is_counted()), f"{folder}/set_aside/batch={batch_id}")
+    return batch.where(is_counted())

@@ -1,9 +1,10 @@
 """Following single orders through a feed whose events come late, twice or out of order.
 
-An order's state is made of minima and maxima of its events, so arrival order cannot matter.
+An order's state is made of minima and maxima of its events, so arrival order cannot matter. A batch
+therefore appends only the orders that it changes, and they are merged when the state is read.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +12,23 @@ from pyspark.sql import functions as F
 from dishlake import schemas
 from dishlake.functions.orders import DELIVERED, LATE_AFTER_MINS, PLACED, delivery_minutes
 from dishlake.functions.times import minutes
-from dishlake.sources.partitioned import PartitionedTable, Transform
-from dishlake.sources.scratch import cached, store
-from dishlake.streaming.job import StreamJob, fold_batch, no_rows, with_ids_of
-from dishlake.streaming.lateness import is_counted
+from dishlake.sources.scratch import materialize
+from dishlake.streaming.job import StreamJob, no_rows, with_ids_of
+from dishlake.streaming.lateness import counted_events
+from dishlake.streaming.state_log import StateLog
 
 _CLOSING_STATUSES = (DELIVERED, "CANCELLED", "FAILED")
 
 
 class OrderStates(StreamJob):
-    """Keeps ``states``: each order's latest status and delivery time, filed under its latest day."""
+    """Keeps ``states``: each order's latest status and delivery time."""
 
     feed_schema = schemas.STATUS_EVENTS
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         events = self.prepare(no_rows(spark, self.feed_schema))
-        self.states = self._table("states", self._combined(events))
+        self.states = StateLog.at(f"{folder}/states", "order_id", self._combined, events)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.dropna(subset=["order_id", "status", "event_ts"]).select(
@@ -40,23 +41,18 @@ class OrderStates(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _upsert_orders(self.states, batch, self._combined, batch_id)
+        self.states.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.states.read().drop("event_id", "dt")
+        return self.states.read().drop("event_id").withColumn("delivery_mins", delivery_minutes("placed_ts"))
 
     @staticmethod
     def _combined(states: DataFrame) -> DataFrame:
         latest = F.max(F.struct("status_ts", "event_id", "status"))
-        return (
-            states.groupBy("order_id")
-            .agg(
-                *(latest[name].alias(name) for name in ("status", "status_ts", "event_id")),
-                F.min("placed_ts").alias("placed_ts"),
-                F.min("delivered_ts").alias("delivered_ts"),
-            )
-            .withColumn("delivery_mins", delivery_minutes("placed_ts"))
-            .withColumn("dt", F.col("status_ts").cast("date"))
+        return states.groupBy("order_id").agg(
+            *(latest[name].alias(name) for name in ("status", "status_ts", "event_id")),
+            F.min("placed_ts").alias("placed_ts"),
+            F.min("delivered_ts").alias("delivered_ts"),
         )
 
 
@@ -73,34 +69,34 @@ class OverdueAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, due_after_mins: int = LATE_AFTER_MINS) -> None:
         super().__init__(spark, folder)
         self.due_after_mins = due_after_mins
-        progress = self._combined(self._milestones(no_rows(spark, self.feed_schema)))
-        self.progress = self._table("progress", progress)
-        self.alerts = self._table("alerts", self._overdue(progress, datetime.min))
+        shape = self._milestones(no_rows(spark, self.feed_schema))
+        self.progress = StateLog.at(f"{folder}/progress", "order_id", self._combined, shape)
+        self.alerts = StateLog.at(f"{folder}/alerts", "order_id", self._combined, shape)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A batch's clock is noted last, so it also marks the batch as done.
-        clocks = self.alerts.journal("clock")
+        clocks = self.alerts.table.journal("clock")
         if clocks.details(str(batch_id)):
             return
-        store(batch.where(~is_counted()), f"{self.folder}/set_aside/batch={batch_id}")
-        counted = batch.where(is_counted())
-        changed = _upsert_orders(self.progress, self._milestones(counted), self._combined, batch_id)
+        counted = counted_events(batch, self.folder, batch_id)
+        changed = self._milestones(counted)
+        self.progress.upsert(changed, batch_id)
+        self.alerts.table.recover()
 
         noted = clocks.details(str(batch_id - 1))
         before = datetime.fromisoformat(noted["clock"]) if noted else datetime.min
         clock = max(before, counted.agg(F.max("event_ts")).first()[0] or before)
-        days = [*changed, *self._days_falling_due(before, clock)]
-        self.alerts.replace(days, self._overdue(self.progress.read(days), clock))
+        falling_due = self.progress.entries().where(self._is_due(clock) & ~self._is_due(before))
+        to_judge = materialize(changed.select("order_id").union(falling_due.select("order_id")).distinct())
+        states = materialize(self._combined(with_ids_of(self.progress.entries(), to_judge, "order_id")))
+        alerted = with_ids_of(self.alerts.entries(), to_judge, "order_id")
+        raised = states.where(self._is_due(clock) & self._is_open())
+        self.alerts.upsert(raised.union(states.join(alerted, "order_id", "left_semi")), batch_id)
         clocks.record(str(batch_id), clock=clock.isoformat())
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("dt")
-
-    def _days_falling_due(self, since: datetime, until: datetime) -> list[date]:
-        """The stored days on which an order may have been placed that fell due in this span."""
-        last_due = timedelta(days=1, minutes=self.due_after_mins)
-        begun = (day for day in self.progress.days() if day <= until.date())
-        return [day for day in begun if since - datetime.combine(day, time.min) < last_due]
+        standing = self.alerts.read().where(self._is_open())
+        return standing.select("order_id", "placed_ts", self._due_time().alias("due_ts"))
 
     @staticmethod
     def _milestones(events: DataFrame) -> DataFrame:
@@ -113,28 +109,21 @@ class OverdueAlerts(StreamJob):
 
     @staticmethod
     def _combined(progress: DataFrame) -> DataFrame:
-        return (
-            progress.groupBy("order_id")
-            .agg(F.min("placed_ts").alias("placed_ts"), F.min("closed_ts").alias("closed_ts"))
-            .withColumn("dt", F.coalesce("placed_ts", "closed_ts").cast("date"))
+        return progress.groupBy("order_id").agg(
+            F.min("placed_ts").alias("placed_ts"), F.min("closed_ts").alias("closed_ts")
         )
 
-    def _overdue(self, progress: DataFrame, clock: datetime) -> DataFrame:
-        due = F.col("placed_ts") + minutes(self.due_after_mins)
-        is_due = due < F.lit(clock.isoformat()).cast("timestamp_ntz")
-        is_open = F.col("closed_ts").isNull() | (F.col("closed_ts") > due)
-        return progress.where(is_due & is_open).select("order_id", "placed_ts", due.alias("due_ts"), "dt")
+    def _due_time(self) -> Column:
+        return F.col("placed_ts") + minutes(self.due_after_mins)
 
+    def _is_due(self, clock: datetime) -> Column:
+        """Stated on ``placed_ts`` alone, so that the files' statistics can rule them out."""
+        now = F.lit(clock.isoformat()).cast("timestamp_ntz")
+        return F.col("placed_ts") < now - minutes(self.due_after_mins)
 
-def _time_if(*statuses: str) -> Column:
-    return F.when(F.col("status").isin(*statuses), F.col("event_ts"))
+    def _is_open(self) -> Column:
+        return F.col("closed_ts").isNull() | (F.col("closed_ts") > self._due_time())
 
 
-def _upsert_orders(
-    table: PartitionedTable, rows: DataFrame, combine: Transform, batch_id: int
-) -> list[str]:
-    """Fold ``rows`` into the table by ``order_id``, moving an order whose day changes."""
-    with cached(combine(rows)) as changes:
-        return fold_batch(
-            table, changes, combine, batch_id, lambda stored: with_ids_of(stored, changes, "order_id")
-        )
+def _time_if(*statuses: str) -> Column:
+    return F.when(F.col("status").isin(*statuses), F.col("event_ts"))

@@ -11,7 +11,7 @@ from dishlake.functions.times import whole_seconds
 from dishlake.sources import files
 from dishlake.sources.line_archive import file_pieces, write_pieces
 from dishlake.sources.scratch import scratch_folder
-from dishlake.streaming.job import FILES_PER_BATCH, StreamJob
+from dishlake.streaming.job import StreamJob
 
 WAVES = 2
 
@@ -23,8 +23,7 @@ def replay_rows(job: StreamJob, rows: DataFrame, arrival: str, waves: int = WAVE
     wave = F.floor((seconds - first) * waves / (F.lit(last) - first + 1))
     folder = scratch_folder(job.spark)
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/recorded")
-    # The files of a wave are in no order of time, so they must arrive as one batch.
-    return _land_waves(job, folder, waves, files_per_batch=None)
+    return _land_waves(job, folder, waves)
 
 
 def replay_csv_files(job: StreamJob, lines: DataFrame, waves: int = WAVES) -> DataFrame:
@@ -32,13 +31,13 @@ def replay_csv_files(job: StreamJob, lines: DataFrame, waves: int = WAVES) -> Da
     folder = scratch_folder(job.spark)
     pieces = file_pieces(lines).withColumn("wave", F.pmod(F.xxhash64("piece"), F.lit(waves)))
     write_pieces(pieces, f"{folder}/recorded", "wave")
-    return _land_waves(job, folder, waves, FILES_PER_BATCH)
+    return _land_waves(job, folder, waves)
 
 
-def _land_waves(job: StreamJob, folder: str, waves: int, files_per_batch: int | None) -> DataFrame:
+def _land_waves(job: StreamJob, folder: str, waves: int) -> DataFrame:
     for wave in range(waves):
         recorded = f"{folder}/recorded/wave={wave}"
         if files.exists(job.spark, recorded):
             files.move(job.spark, recorded, f"{folder}/inbox/{wave}")
-            job.run(job.feed(f"{folder}/inbox", files_per_batch))
+            job.run(job.feed(f"{folder}/inbox"))
     return job.result()

@@ -1,16 +1,16 @@
 """Orders placed, delivered and cancelled per city over a sliding window."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from dishlake import schemas
 from dishlake.functions.orders import DELIVERED, PLACED
-from dishlake.functions.times import as_clock_reading, as_instant
-from dishlake.session import default_settings, is_local
+from dishlake.plans.silver import with_day
 from dishlake.sources.scratch import cached
-from dishlake.streaming.job import UNTIL_CAUGHT_UP, StreamJob, fold_batch, no_rows
-from dishlake.streaming.lateness import LONGEST_DELAY_MINS, is_counted
+from dishlake.streaming.job import StreamJob, fold_batch, no_rows, with_ids_of
+from dishlake.streaming.lateness import counted_events
 
 _COUNTED_STATUSES = {"placed": PLACED, "delivered": DELIVERED, "cancelled": "CANCELLED"}
 
@@ -18,75 +18,51 @@ _COUNTED_STATUSES = {"placed": PLACED, "delivered": DELIVERED, "cancelled": "CAN
 class StatusWindows(StreamJob):
     """Keeps ``windows``: distinct events per status and city in each window of event time.
 
-    Here lateness is bounded, so the ids seen in a window live in Spark's state store until the
-    watermark closes it. Events that came too late go to ``set_aside``. The feed must arrive by
-    ``received_ts``, give or take ``disorder_mins``.
+    Events that came too late by their own ``received_ts`` go to ``set_aside``. All others count, in
+    whatever order their files land: a repeat is known from the stored ``sightings`` of the days around
+    it, so no watermark ever closes a window.
     """
 
     feed_schema = schemas.STATUS_EVENTS
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        length_mins: int = 60,
-        every_mins: int = 15,
-        disorder_mins: int = 15,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, length_mins: int = 60, every_mins: int = 15) -> None:
         super().__init__(spark, folder)
-        self.window = F.window("event_time", f"{length_mins} minutes", f"{every_mins} minutes")
-        self.delay = f"{LONGEST_DELAY_MINS + disorder_mins} minutes"
-        events = self.prepare(no_rows(spark, self.feed_schema))
-        self.windows = self._table("windows", self._summed(events))
-
-    def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
-        set_aside = (
-            feed.where(~is_counted())
-            .writeStream.option("checkpointLocation", f"{self.folder}/set_aside_checkpoint")
-            .trigger(**(trigger or UNTIL_CAUGHT_UP))
-        )
-        # Each state partition has a fixed cost per batch, and Spark's 200 are too many for one machine.
-        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, one_per_core if is_local(self.spark) else {}):
-            counting = super().start(feed, **trigger)
-        return [*counting, set_aside.start(f"{self.folder}/set_aside", "parquet")]
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """One row for each window that an event id is seen in for the first time."""
-        events = (
-            feed.where(is_counted() & F.col("status").isin(*_COUNTED_STATUSES.values()))
-            .select(as_instant(F.col("event_ts")).alias("event_time"), "city", "status", "event_id")
-            .withWatermark("event_time", self.delay)
-        )
-        # A sender's clock that runs ahead would close windows early. Spark follows the slower of
-        # two watermarks, so this branch, which passes no rows, ties them to the receiver's clock.
-        receiver_clock = (
-            feed.select(as_instant(F.col("received_ts")).alias("event_time"))
-            .withWatermark("event_time", self.delay)
-            .where(F.col("event_time").isNull())
-        )
-        # Unlike dropDuplicates, an aggregate collapses a flood of copies before the shuffle.
-        sightings = (
-            events.unionByName(receiver_clock, allowMissingColumns=True)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(self.window, "city", "status", "event_id")
-            .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-        )
-        return sightings.where(F.col("first_seen") == F.col("last_seen")).select(
-            as_clock_reading(F.col("window.start")).alias("window_start"),
-            "city",
-            *((F.col("status") == v).cast("int").alias(k) for k, v in _COUNTED_STATUSES.items()),
-        )
+        self.window = F.window("event_ts", f"{length_mins} minutes", f"{every_mins} minutes")
+        self.reach_days = -(-length_mins // (24 * 60))
+        events = self._sightings(no_rows(spark, self.feed_schema))
+        self.sightings = self._table("sightings", events)
+        self.windows = self._table("windows", self._new_counts(events, events))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._summed(batch)) as changes:
-            # The state store commits as the batch is read, also when its counts are stored already.
-            if changes.count():
+        with cached(self._sightings(counted_events(batch, self.folder, batch_id))) as arrived:
+            days = [date.fromisoformat(day) for day in self.sightings.partitions_of(arrived)]
+            near = [a for a in self.sightings.days() if any(abs(a - b).days <= self.reach_days for b in days)]
+            known = with_ids_of(self.sightings.read(near), arrived, "event_id")
+            with cached(self._new_counts(arrived, known)) as changes:
                 fold_batch(self.windows, changes, self._summed, batch_id)
+            # Sightings are stored after their counts, so a batch that is run again never hides itself.
+            self.sightings.append(arrived)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("dt")
 
+    @staticmethod
+    def _sightings(events: DataFrame) -> DataFrame:
+        counted = events.where(F.col("status").isin(*_COUNTED_STATUSES.values()))
+        return with_day(counted.select("event_id", "city", "status", "event_ts").distinct(), "event_ts")
+
+    def _new_counts(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
+        """Per window, the event ids that it sees for the first time."""
+        firsts = (
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(known.withColumn("is_new", F.lit(False)))
+            .groupBy(self.window, "city", "status", "event_id")
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        ones = ((F.col("status") == status).cast("int").alias(name) for name, status in _COUNTED_STATUSES.items())
+        return self._summed(firsts.select(F.col("window.start").alias("window_start"), "city", *ones))
+
     @staticmethod
     def _summed(counts: DataFrame) -> DataFrame:
         return (

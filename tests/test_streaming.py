@@ -10,13 +10,14 @@ import pytest
 from dishlake import schemas
 from dishlake.definitions import definition
 from dishlake.functions.numbers import money_as_double
+from dishlake.streaming import state_log
 from dishlake.streaming.incidents import LateIncidents
 from dishlake.streaming.landing import CsvDropsToSilver, EventLanding
 from dishlake.streaming.order_tracking import OrderStates, OverdueAlerts
 from dishlake.streaming.sales import CityLeaderboard, LiveGold
 from dishlake.streaming.status_windows import StatusWindows
 from tests.datasets import arrow_table, awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, write_files
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_moved, rows_of, write_files
 
 NOON = at("2026-03-08 12:00")
 
@@ -77,8 +78,7 @@ def test_shuffled_batches_and_a_stop_change_nothing(
     reads_events = job.feed_schema == schemas.STATUS_EVENTS
     rows = awkward_tables()["order_status_events" if reads_events else "food_orders"]
     random.Random(8).shuffle(rows)
-    if job_type is StatusWindows:
-        rows.sort(key=lambda row: row["received_ts"])
+    monkeypatch.setattr(state_log, "RUNS_PER_MERGE", 2)
 
     inbox = Inbox(job, tmp_path)
     inbox.deliver(rows[:250])
@@ -129,15 +129,20 @@ def test_alerts_appear_for_silent_orders_and_are_withdrawn_by_late_news(spark, t
     assert alerted(event(9, "ACCEPTED", 5 * 24 * 60)) == [1, 3]
 
 
-def test_a_fast_clock_closes_no_window_but_passing_time_does(spark, tmp_path):
+def test_no_clock_closes_a_window_to_an_event_that_was_in_time(spark, tmp_path):
     inbox = Inbox(StatusWindows(spark, str(tmp_path)), tmp_path)
-    inbox.deliver([event(1, "PLACED", 0), event(2, "PLACED", 600, delay=-600)])
-    inbox.deliver([event(3, "PLACED", 1)])
-    counts = inbox.deliver([event(1, "PLACED", 0, delay=60), event(4, "PLACED", 2, delay=60)])
-    assert (NOON, "Pune", 3, 0, 0) in rows_of(counts)
-
-    inbox.land([event(5, "PLACED", 3_000)])
-    queries = inbox.job.start(inbox.job.feed(str(inbox.folder)))
-    for query in queries:
-        query.awaitTermination()
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 4
+    inbox.land([event(1, "PLACED", 0), event(2, "PLACED", 600, delay=-600), event(5, "PLACED", 3_000)])
+    inbox.land([event(3, "PLACED", 1)])
+    inbox.land([event(1, "PLACED", 0, delay=60), event(4, "PLACED", 2, delay=60)])
+    inbox.job.run(inbox.job.feed(str(inbox.folder), files_per_batch=1))
+    assert (NOON, "Pune", 3, 0, 0) in rows_of(inbox.job.result())
+
+
+@pytest.mark.parametrize("job_type, expected", [(OrderStates, 2_001), (OverdueAlerts, 1_999)])
+def test_one_event_on_a_large_day_writes_a_handful_of_rows(spark, tmp_path, job_type, expected):
+    inbox = Inbox(job_type(spark, str(tmp_path)), tmp_path)
+    inbox.deliver([event(n, "PLACED", 0) for n in range(2_000)] + [event(-1, "ACCEPTED", 40)])
+    with rows_moved(spark) as moved:
+        result = inbox.deliver([event(7, "DELIVERED", 20, delay=25)])
+    assert 0 < moved["written"] <= 5
+    assert result.count() == expected
