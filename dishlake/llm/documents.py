@@ -74,12 +74,12 @@ class Documents:
         """The rows whose key has a verdict that is ``kept``, a repeated row once. Each row has a verdict."""
         if not self.ids_repeat:
             dropped = verdicts.where(~F.col("kept")).select(*KEY)
-            return join_by_key(self.rows, dropped, "left_anti").select("row.*")
+            return join_findings(self.rows, dropped, KEY, "left_anti").select("row.*")
         kept = verdicts.where("kept").select(*KEY)
-        return join_by_key(self.rows, kept, "left_semi").dropDuplicates(KEY).select("row.*")
+        return join_findings(self.rows, kept, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
 
 
-def join_by_key(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join a few numbers per document to ``rows``. If they are counted to be few, the texts stay put."""
+def join_findings(rows: DataFrame, findings: DataFrame, on: list[str] | str, how: str = "inner") -> DataFrame:
+    """Join a few numbers per document to bulky ``rows``, which stay put if those are counted to be few."""
     findings, found = materialize_with(findings, rows=F.count("*"))
-    return rows.join(F.broadcast(findings) if found["rows"] <= MOST_BROADCAST_ROWS else findings, KEY, how)
+    return rows.join(F.broadcast(findings) if found["rows"] <= MOST_BROADCAST_ROWS else findings, on, how)

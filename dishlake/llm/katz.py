@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dishlake.llm.arrays import mix_all, run_starts, sliced
 from dishlake.llm.blocks import pack, unpack
-from dishlake.llm.documents import KEY, Documents, join_by_key, whole_text
+from dishlake.llm.documents import KEY, Documents, whole_text
 from dishlake.llm.ngrams import Codebook, ShardCounts, by_shard, summed, token_hashes
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize, materialize_with, release_shuffles
@@ -164,7 +164,7 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
     )
     train_tokens = F.lit(model.summary.tokens).cast("long").alias("train_tokens")
-    scored = join_by_key(corpus.rows.select(*KEY, "doc_id"), sums, "inner")
+    scored = corpus.rows.select(*KEY, "doc_id").join(sums, KEY)
     return scored.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

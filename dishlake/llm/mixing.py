@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.llm.documents import KEY, Documents, join_by_key
+from dishlake.llm.documents import KEY, Documents, join_findings
 from dishlake.operators.joins import lookup_join
 from dishlake.operators.ordered import SLICE, Ordering
 from dishlake.sources.scratch import materialize, materialize_with
@@ -64,7 +64,7 @@ def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     corpus = Documents(docs, "source")
     taken = _copies(corpus, mix).where(F.col("copies") > 0).select(*KEY, "copies")
     repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return join_by_key(corpus.rows, taken, "inner").select("row", repeats).select("row.*")
+    return join_findings(corpus.rows, taken, KEY).select("row", repeats).select("row.*")
 
 
 def _copies(corpus: Documents, mix: Mix) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dishlake.llm.arrays import bounds_of, sliced
 from dishlake.llm.bag_minhash import Bags, band_keys
-from dishlake.llm.documents import KEY, KEY_DDL, Documents, join_by_key
+from dishlake.llm.documents import KEY, KEY_DDL, Documents, join_findings
 from dishlake.operators.components import links_by_shared_key, with_components
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize, materialize_with, release_shuffles
@@ -113,7 +113,7 @@ def _classes(corpus: Documents, nodes: DataFrame, similarity: Similarity) -> Dat
     members = materialize(lookup_join(banded, shared, ["bucket"], "inner"))
     candidates = materialize(members.groupBy("node").agg(F.sum("count").alias("centrality")))
     bags = materialize(
-        join_by_key(corpus.texts, nodes.join(candidates, "node").select(*KEY, "node"), "inner")
+        join_findings(corpus.texts, nodes.join(candidates, "node").select(*KEY, "node"), KEY)
         .select("node", "text")
         .mapInArrow(partial(_shingle, similarity), "node long, shingles array<long>")
     )
