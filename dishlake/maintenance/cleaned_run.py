@@ -51,7 +51,8 @@ class CleanedRun:
             store(judged.where(is_faulty), self.quarantine)
             passing = judged.where(~is_faulty).drop("reasons")
             passing = passing.withColumn("city", F.when(F.trim("city") != "", F.col("city")))
-            enriched = enrich_as_of(with_standard_cities(passing, spelling_map(passing)), restaurants, changes)
+            respelled = with_standard_cities(passing, spelling_map(passing))
+            enriched = enrich_as_of(respelled, restaurants, changes)
             written = self.silver.overwrite(with_day(enriched.drop("source")))
         counts = {"orders": orders.count(), **counts, "silver": written.rows}
         counts["gold"] = build_gold(self.silver, self.gold, self.rules)

@@ -76,7 +76,9 @@ class DropLoader:
         listed = listed.where(~F.col("drop_date").isin(self.ledger.loaded()).eqNullSafe(True))
         return materialize(listed.join(self.ledger.files.read(), "file_path", "left_anti"))
 
-    def load_files(self, new: DataFrame, restaurants: DataFrame, columns: Columns = Columns.DECLARED) -> Added:
+    def load_files(
+        self, new: DataFrame, restaurants: DataFrame, columns: Columns = Columns.DECLARED
+    ) -> Added:
         """Load :meth:`new_files`, reading each once. A file must not change after it has landed.
 
         With all ``columns``, silver is widened by those that it lacks; its earlier files stay as they

@@ -137,4 +137,5 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = loader.new_files(folder).join(undeclared, "file_path", "left_anti")
     loader.load_files(plain, restaurants, bronze.Columns.ALL)
     loader.load_files(loader.new_files(folder), restaurants, bronze.Columns.ALL)
-    return money_as_double(with_archived_paths(undeclared_cells(silver).drop("drop_date"), inputs.order_lines))
+    cells = undeclared_cells(silver).drop("drop_date")
+    return money_as_double(with_archived_paths(cells, inputs.order_lines))

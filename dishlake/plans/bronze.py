@@ -51,10 +51,13 @@ def load_orders(spark: SparkSession, path: str | list[str], columns: Columns = C
     clashes with another column, if only in case, gets a column with a suffix. Inferring types costs
     another pass.
     """
-    return _load("orders", CsvFiles.open(spark, path), ORDERS, columns, ADDED_IN_SILVER, drop_date=folder_day())
+    csv = CsvFiles.open(spark, path)
+    return _load("orders", csv, ORDERS, columns, ADDED_IN_SILVER, drop_date=folder_day())
 
 
-def load_restaurants(spark: SparkSession, path: str | list[str], columns: Columns = Columns.DECLARED) -> Loaded:
+def load_restaurants(
+    spark: SparkSession, path: str | list[str], columns: Columns = Columns.DECLARED
+) -> Loaded:
     """The restaurant files at ``path``, read like the orders. Repeated and null ids stay."""
     return _load("restaurants", CsvFiles.open(spark, path), RESTAURANTS, columns)
 
@@ -66,7 +69,12 @@ def folder_day() -> Column:
 
 
 def _load(
-    what: str, csv: CsvFiles, declared: Schema, columns: Columns, reserved: Collection[str] = (), **facts: Column
+    what: str,
+    csv: CsvFiles,
+    declared: Schema,
+    columns: Columns,
+    reserved: Collection[str] = (),
+    **facts: Column,
 ) -> Loaded:
     schema, headed, set_aside = declared, {}, None
     taken = {"file_path", *facts, *reserved}
@@ -75,7 +83,7 @@ def _load(
     if set_aside is not None:
         log.warning("set aside %d files of %s, such as %s", set_aside.count(), what, set_aside.first())
     if columns == Columns.ALL:
-        headed = {column_name(name, taken): name for name in sorted(header_names(csv)) if name not in declared}
+        headed = {column_name(name, taken): name for name in sorted(header_names(csv) - declared.keys())}
         schema = {**declared, **dict.fromkeys(headed, "string")}
     elif columns == Columns.INFERRED and (types := infer_schema(csv)):
         names = {}

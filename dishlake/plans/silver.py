@@ -63,8 +63,9 @@ def undeclared_cells(silver: PartitionedTable) -> DataFrame:
     An order comes once for each such cell that is filled, or once with nulls if none is.
     """
     columns = undeclared_columns(silver.schema())
-    cells = F.array(*(F.struct(F.lit(header), F.col(schemas.quoted(name)).alias("value")) for name, header in columns.items()))
-    cells = cells.cast("array<struct<extra_column: string, extra_value: string>>")
+    headers = F.lit(list(columns.values())).cast("array<string>")
+    values = F.array(*map(schemas.quoted, columns)).cast("array<string>")
+    cells = F.arrays_zip(headers, values).cast("array<struct<extra_column: string, extra_value: string>>")
     filled = F.filter(cells, lambda cell: cell["extra_value"].isNotNull())
     declared = (schemas.quoted(name) for name in silver.schema().names if name not in columns)
     return silver.read().select(*declared, F.inline_outer(filled))

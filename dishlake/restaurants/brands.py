@@ -133,13 +133,14 @@ def _following_joint_renames(listings: DataFrame) -> DataFrame:
     follows = (F.col("new").isNotNull() & (~moved | (F.col("alias") == F.col("new.alias")))).eqNullSafe(True)
     label = {name: F.when(follows, F.col("new")[name]).otherwise(F.col(name)) for name in _LABEL}
     joined = lookup_join(listings, renames.drop("all"), _OLD_LABEL)
-    return joined.withColumns({"moved_together": follows, "moved_alone": moved & ~follows, **label}).drop("new")
+    moves = {"moved_together": follows, "moved_alone": moved & ~follows}
+    return joined.withColumns(moves | label).drop("new")
 
 
 def _chains(listings: DataFrame, evidence: Evidence) -> DataFrame:
     """The labels that something besides themselves shows to be a chain's."""
     spans_cities = F.min("city") < F.max("city")
-    licensed = listings.dropna(subset="licence_no").groupBy(*_LABEL, "licence_no").agg(spans_cities.alias("shown"))
+    licensed = listings.dropna(subset="licence_no").groupBy(*_LABEL, "licence_no").agg(spans_cities)
     is_widespread = F.count_distinct("city") >= evidence.chain_cities
     shown = F.bool_or(F.col("marked") | F.col("moved_together")) | is_widespread
     labels = listings.groupBy(*_LABEL).agg(shown.alias("shown"))

@@ -35,7 +35,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The data files at or below ``paths``, as plain ``path`` and as the URI ``file_path``. None is opened."""
+    """The data files at or below ``paths``, as ``path`` and as the URI ``file_path``. None is opened."""
     found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return found.select("path", "_metadata.file_path")
 

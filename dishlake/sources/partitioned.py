@@ -61,7 +61,8 @@ class SideTable:
 
     def add(self, rows: DataFrame) -> None:
         """Append the table's columns of ``rows``."""
-        rows.select(*self.schema).hint("rebalance").write.options(**_own_attempt()).parquet(self.path, "append")
+        few_files = rows.select(*self.schema).hint("rebalance")
+        few_files.write.options(**_own_attempt()).parquet(self.path, mode="append")
 
 
 @dataclass(frozen=True)
@@ -294,7 +295,7 @@ class PartitionedTable:
                 writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
                 writer.parquet(self.folder(partition), mode="overwrite")
             for name in names:
-                files.move(self.spark, f"{staged.folder(partition)}/{name}", f"{self.folder(partition)}/{name}")
+                files.move(self.spark, *(f"{table.folder(partition)}/{name}" for table in (staged, self)))
 
         side_by_side(self.spark, *(partial(swap, *item) for item in details["files"].items()), at_once=8)
         self._overwrite_with_nothing(set(details["partitions"]) - set(details["files"]))

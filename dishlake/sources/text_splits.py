@@ -36,7 +36,8 @@ class TextSplits:
         )
         settings, total = planner.sessionState().conf(), source_bytes(lines)
         cores = spark.sparkContext.defaultParallelism
-        size = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), total // cores + 1))
+        share = max(settings.filesOpenCostInBytes(), total // cores + 1)
+        size = min(settings.filesMaxPartitionBytes(), share)
         planner.conf().unset("spark.sql.files.maxPartitionNum")
         for key in ("maxPartitionBytes", "openCostInBytes"):
             planner.conf().set(f"spark.sql.files.{key}", str(size))
@@ -54,4 +55,5 @@ class TextSplits:
         spark = self.by_split.sparkSession
         limit_per_partition = self.by_split.limit(1)._jdf.logicalPlan().child()
         datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-        return DataFrame(datasets.ofRows(spark._jsparkSession, limit_per_partition), spark).drop("opens_split")
+        firsts = datasets.ofRows(spark._jsparkSession, limit_per_partition)
+        return DataFrame(firsts, spark).drop("opens_split")

@@ -60,7 +60,8 @@ class StatusWindows(StreamJob):
             .agg(F.bool_and("is_new").alias("is_new"))
             .where("is_new")
         )
-        ones = ((F.col("status") == status).cast("int").alias(name) for name, status in _COUNTED_STATUSES.items())
+        status = F.col("status")
+        ones = ((status == wanted).cast("int").alias(name) for name, wanted in _COUNTED_STATUSES.items())
         return self._summed(firsts.select(F.col("window.start").alias("window_start"), "city", *ones))
 
     @staticmethod

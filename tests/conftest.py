@@ -39,6 +39,12 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sample_dirs(small_dir):
+    """The smallest tables, and their copy with nulls and repeats where the test data has one."""
+    return [small_dir, *filter(os.path.isdir, [os.path.join(os.environ["TEST_DATA_DIR"], "odd")])]
+
+
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

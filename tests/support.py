@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from dishlake.schemas import ddl
-from tests.datasets import TABLES, arrow_table
+from tests.datasets import arrow_table
 
 
 def at(text):
@@ -33,8 +33,9 @@ def rows_of(result):
 def run_sql(sql, data_dir):
     """The Arrow result of DuckDB SQL over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

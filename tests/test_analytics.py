@@ -36,7 +36,10 @@ def test_open_orders_and_kitchen_load_carry_over_midnight(spark, tmp_path):
         delivery("03 00:10", "03 00:40", late_delivery=1),
     ]
     data_dir = write_tables(tmp_path, food_orders=orders)
-    peaks = [("Goa", date(2026, 3, 2), 2, 2, at("2026-03-02 23:50")), ("Goa", date(2026, 3, 3), 2, 3, at("2026-03-03"))]
+    peaks = [
+        ("Goa", date(2026, 3, 2), 2, 2, at("2026-03-02 23:50")),
+        ("Goa", date(2026, 3, 3), 2, 3, at("2026-03-03 00:00")),
+    ]
     assert_same_rows(queries.peak_open_orders(spark, data_dir), peaks)
     loads = [(0, 1, 0.0, 40.0), (1, 1, 1.0, 50.0), (3, 2, 0.5, 25.0)]
     assert_same_rows(queries.kitchen_load_lateness(spark, data_dir), loads)
@@ -50,8 +53,9 @@ def test_only_the_simplest_hotspot_is_named(spark, tmp_path):
 
 
 def test_stages_run_between_first_events_and_skip_backward_clocks(spark, tmp_path):
-    seen = [(1, "PLACED", 0), (1, "ACCEPTED", 2), (1, "ACCEPTED", 9), (1, "PICKED_UP", 12), (1, "DELIVERED", 30)]
-    seen += [(2, "PLACED", 1), (2, "ACCEPTED", 5), (2, "PICKED_UP", 4)]
+    seen = [(1, "PLACED", 0), (1, "ACCEPTED", 2), (1, "ACCEPTED", 9), (1, "PICKED_UP", 12)]
+    seen += [(1, "DELIVERED", 30), (2, "PLACED", 1), (2, "ACCEPTED", 5), (2, "PICKED_UP", 4)]
     events = [(n, n, 1, "Goa", status, at(f"2026-03-02 12:{minute:02}")) for n, status, minute in seen]
     stages = queries.order_stage_times(spark, write_tables(tmp_path, order_status_events=events))
-    assert_same_rows(stages, [("Goa", "accept", 2, 3.0), ("Goa", "prepare", 1, 10.0), ("Goa", "ride", 1, 18.0)])
+    expected = [("Goa", "accept", 2, 3.0), ("Goa", "prepare", 1, 10.0), ("Goa", "ride", 1, 18.0)]
+    assert_same_rows(stages, expected)

@@ -70,12 +70,14 @@ def test_a_header_may_follow_whole_splits_of_blank_lines(spark, tmp_path, tiny_s
 
 
 def test_an_inferred_read_keeps_every_spelling_and_clashing_name(spark, tmp_path):
-    files = {"a.csv": "order_id,city\n1,Goa", "b.csv": "Order_ID,City\n2,Pune", "c.csv": "file_path,drop_date\nx,3.5"}
+    files = {"a.csv": "order_id,city\n1,Goa", "b.csv": "Order_ID,City\n2,Pune"}
+    files["c.csv"] = "file_path,drop_date\nx,3.5"
     rows = bronze.load_orders(spark, write_files(tmp_path, files), bronze.Columns.INFERRED).rows
     cells = rows.toArrow()
     headed = (field for field in rows.schema if "header" in field.metadata)
     found = {field.metadata["header"]: cells[field.name].drop_null().to_pylist() for field in headed}
-    assert found == dict(order_id=[1], Order_ID=[2], city=["Goa"], City=["Pune"], file_path=["x"], drop_date=[3.5])
+    spelled = {"order_id": [1], "Order_ID": [2], "city": ["Goa"], "City": ["Pune"]}
+    assert found == {**spelled, "file_path": ["x"], "drop_date": [3.5]}
     assert {("order_id", "int"), ("drop_date", "date")} < set(rows.dtypes)
 
 

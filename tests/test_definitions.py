@@ -14,13 +14,13 @@ QUERIES = ready_queries()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if is_defined(name)])
-def test_query_matches_its_definition(spark, name, small_dir, awkward_dir, empty_dir):
+def test_query_matches_its_definition(spark, name, sample_dirs, awkward_dir, empty_dir):
     def check(data_dir):
         assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
 
-    # On tables this small a query mostly waits for scheduling, so the three run side by side.
+    # On tables this small a query mostly waits for scheduling, so they run side by side.
     with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [small_dir, awkward_dir, empty_dir]))
+        list(pool.map(check, [*sample_dirs, awkward_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not is_defined(name)])

@@ -142,28 +142,31 @@ def test_a_second_file_of_a_drop_arrives_once_and_widens_silver(spark, tmp_path,
     loader, restaurants = drops.DropLoader(silver, gold), frame(spark, schemas.RESTAURANTS, [])
 
     def land_and_load(files):
-        return loader.load_files(loader.new_files(write_files(tmp_path / "in", files)), restaurants, Columns.ALL)
+        new = loader.new_files(write_files(tmp_path / "in", files))
+        return loader.load_files(new, restaurants, Columns.ALL)
 
     assert land_and_load({"dt=2-3-2026/a.csv": "order_id,order_ts\n1,2026-03-02 12:00:00"}) == (1, 1, [])
     before = data_files(silver.path)
     with stopped_at(drops, "refresh_days"):
         land_and_load({"dt=2-3-2026/b [2].csv": "order_id\n2\n"})
     # The first file is changed only to show that it is never opened again.
-    later = {"dt=2-3-2026/a.csv": "order_id,unread\n9,9\n", "dt=2-3-2026/c.csv": "order_id,tip,Tip,dt\n3,a,b,c\n"}
+    later = {"dt=2-3-2026/a.csv": "order_id,unread\n9,9", "dt=2-3-2026/c.csv": "order_id,tip,Tip,dt\n3,a,b,c"}
     assert land_and_load(later) == (2, 2, ["Tip", "dt", "tip"])
     assert land_and_load({}) == (0, 0, [])
 
     cells = undeclared_cells(silver).select("order_id", "extra_column", "extra_value")
-    assert_same_rows(cells, [(1, None, None), (2, None, None), (3, "tip", "a"), (3, "Tip", "b"), (3, "dt", "c")])
+    widened = [(3, "tip", "a"), (3, "Tip", "b"), (3, "dt", "c")]
+    assert_same_rows(cells, [(1, None, None), (2, None, None), *widened])
     assert before < data_files(silver.path)
 
 
 def test_the_cleaned_run_by_hand_and_after_a_stop(spark, tmp_path, silver, gold):
     orders = [sale(1, 5, city="Goa"), sale(1, 6, city="Goa"), sale(2, city="Goa"), sale(3, city=" GOA")]
     orders += [sale(None), sale(4, -1), sale(5, restaurant_id=9), sale(6, restaurant_id=2, city=" "), sale(7)]
+    log = [entry(sale(7), "DELETE", 4), entry(sale(8, city="goa"), "UPSERT", 5)]
     tables = (
         frame(spark, schemas.DROPPED_ORDERS, orders),
-        frame(spark, schemas.ORDER_CORRECTIONS, [entry(sale(7), "DELETE", 4), entry(sale(8, city="goa"), "UPSERT", 5)]),
+        frame(spark, schemas.ORDER_CORRECTIONS, log),
         frame(spark, schemas.RESTAURANTS, [(1, "Spice Hut"), (1, "Spice Hut")]),
         frame(spark, schemas.RESTAURANT_CHANGES, [(1, at("2026-03-05"), "UPSERT", 2, "Opens Later")]),
     )
@@ -173,7 +176,8 @@ def test_the_cleaned_run_by_hand_and_after_a_stop(spark, tmp_path, silver, gold)
     result = job.run(*tables)
 
     assert result.row_counts == {"orders": 9, "quarantine": 3, "silver": 5, "gold": 2}
-    assert_same_rows(result.gold.select("restaurant_name", "city", "gmv"), [("Spice Hut", "Goa", 36), (None, None, 10)])
+    sales = result.gold.select("restaurant_name", "city", "gmv")
+    assert_same_rows(sales, [("Spice Hut", "Goa", 36), (None, None, 10)])
     reasons = spark.read.parquet(job.quarantine).select("order_id", "reasons")
     assert_same_rows(reasons, [(None, "missing_id"), (4, "bad_value"), (5, "unknown_restaurant")])
 

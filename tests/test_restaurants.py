@@ -68,7 +68,8 @@ def test_brands_unite_branches_typos_and_renames_but_not_namesakes(spark, tmp_pa
 
 def test_a_name_unites_only_with_evidence_and_a_rename_moves_only_its_listings(spark):
     def chain(first_id, name, cities, licence=None):
-        return [(first_id + n, name.format(city), "Grill", city, None, licence) for n, city in enumerate(cities)]
+        branches = enumerate(cities, first_id)
+        return [(number, name.format(city), "Grill", city, None, licence) for number, city in branches]
 
     restaurants = [
         *chain(10, "Smoke Corner", "AB"),

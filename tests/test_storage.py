@@ -111,9 +111,10 @@ def test_recovery_restores_a_day_lost_in_the_middle_of_a_commit(table):
 def test_a_rewrite_writes_each_row_once_and_verifies_the_final_files(spark, table):
     checked = []
     with rows_moved(spark) as moved:
-        table.rewrite([str(MON), str(TUE)], plus_ten, verify=lambda staged: checked.extend(staged.inputFiles()))
+        table.rewrite([str(MON), str(TUE)], plus_ten, verify=lambda new: checked.extend(new.inputFiles()))
     assert moved["written"] == 2
-    assert {Path(path).name for path in checked} == {Path(path).name for path in table.read([MON, TUE]).inputFiles()}
+    stored = table.read([MON, TUE]).inputFiles()
+    assert {Path(path).name for path in checked} == {Path(path).name for path in stored}
 
 
 def test_recovery_finishes_a_day_whose_files_were_half_moved(table, rows, monkeypatch):
