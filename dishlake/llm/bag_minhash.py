@@ -111,7 +111,8 @@ def _early_levels(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray,
         matters = (times <= limits[owners[items]]) & (below < weights[items])
         single, split = matters & (widths == 1), matters & (widths > 1)
         found.append((owners[items[single]], seeds[single], times[single]))
-        items, below, seeds, times, widths = items[split], below[split], seeds[split], times[split], widths[split] // 2
+        items, below, seeds, times = items[split], below[split], seeds[split], times[split]
+        widths = widths[split] // 2
         coin, heir, other = (mix(seeds + np.uint64(branch)) for branch in (1, 2, 3))
         upper = (coin & np.uint64(1)).view(np.int64)
         below = np.concatenate([below + upper * widths, below + (1 - upper) * widths])

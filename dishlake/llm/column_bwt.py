@@ -57,10 +57,12 @@ def sorted_suffixes(data: np.ndarray, bounds: np.ndarray, folder: str | None = N
         column, size = _Column(*(np.empty(0, kind) for kind in (np.int64, np.int32, np.uint8, np.uint8))), 0
         # Shorter strings join later and all end together, which keeps the early files small.
         for left in range(lengths.max(initial=0), 0, -1):
-            column = _with_empty_suffixes(column, bounds[1:][lengths == left] - 1, np.count_nonzero(lengths > left))
+            earlier, joining = np.count_nonzero(lengths > left), bounds[1:][lengths == left] - 1
+            column = _with_empty_suffixes(column, joining, earlier)
             size += len(column.places)
-            old.seek(0), new.seek(0)
-            column = _next_column(_merged_blocks(old, new, size, column, before), np.count_nonzero(lengths >= left))
+            old.seek(0)
+            new.seek(0)
+            column = _next_column(_merged_blocks(old, new, size, column, before), earlier + len(joining))
             old, new = new, old
         old.seek(0)
         return Rows(*map(np.concatenate, zip(_read(old, 0), *_stored_blocks(old, size))))
@@ -111,7 +113,8 @@ def _merged_blocks(
     old_size, read, first = size - len(column.places), 0, 0
     for stored in _stored_blocks(old, old_size) if old_size else [_read(old, 0)]:
         offset, read = read + first, read + len(stored.symbols)
-        added = slice(first, first := np.searchsorted(old_rows_before, read + (read == old_size)))
+        added = slice(first, np.searchsorted(old_rows_before, read + (read == old_size)))
+        first = added.stop
         places = column.places[added] - offset
         is_new = np.zeros(len(stored.symbols) + len(places), bool)
         is_new[places] = True
@@ -157,8 +160,11 @@ def _next_column(blocks: Iterator[tuple[Rows, np.ndarray]], strings: int) -> _Co
 
         last = np.sort(order[ends[counts > 0] - 1])
         carried = symbols[last], np.minimum.reduceat(shared, np.append(0, last[:-1] + 1)), is_new[last]
+    return _placed(found, neighbours, first_place=strings + bounds_of(totals))
 
-    first_place = strings + bounds_of(totals)
+
+def _placed(found: list[tuple], neighbours: list[tuple], first_place: np.ndarray) -> _Column:
+    """Turn the blocks' ranks within a symbol into places, now that each symbol's first place is known."""
     symbols, ranks, starts = map(np.concatenate, zip(*found))
     order = np.argsort(symbols, kind="stable")[: np.count_nonzero(symbols != _NO_SYMBOL)]
     places, starts = (first_place[symbols] + ranks)[order], starts[order]

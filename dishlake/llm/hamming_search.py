@@ -119,7 +119,7 @@ def _flips(count: int) -> np.ndarray:
 
 
 def _radii(segments: int, shards: int) -> list[int]:
-    """How far the passes search. Each reaches one bit further into every segment, and the last all the way."""
+    """How far the passes search: each one bit further into every segment, the last all the way."""
     early = [bits * segments - 1 for bits in (2, 3, 4)] if shards > 1 else []
     return [*early, segments * _SEGMENT_BITS]
 
@@ -154,7 +154,9 @@ def _search(
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _answers(shard: pa.Table, block: pa.Table, segments: int, k: int, radius: int) -> Iterator[pa.RecordBatch]:
+def _answers(
+    shard: pa.Table, block: pa.Table, segments: int, k: int, radius: int
+) -> Iterator[pa.RecordBatch]:
     if not len(shard) or not len(block):
         return
     index = MultiIndex(shard["id"].to_numpy(), _segments(shard["code"], segments).T, k + 1)

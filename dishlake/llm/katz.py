@@ -5,29 +5,32 @@ Recognizer" (1987). A seen n-gram gets its Good-Turing discounted count over its
 unseen one gets the context's backoff weight times the probability one order lower, with the weight
 that makes each context sum to exactly one. What the unigrams leave over goes to the unknown word.
 
-No n-gram is pruned. Their table has one packed row per shard, and tokens travel there in packed blocks.
-The table of contexts is joined, except for a bounded number of the most frequent, which are broadcast
-and so never become hot keys.
+No n-gram is pruned. Their table has one packed row per shard, and the table of contexts one row each.
+:mod:`dishlake.llm.katz_scoring` evaluates texts against them.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from dishlake.llm.arrays import mix_all, run_starts, sliced
+from dishlake.llm.arrays import run_starts, sliced
 from dishlake.llm.blocks import pack, unpack
-from dishlake.llm.documents import KEY, Documents, whole_text
-from dishlake.llm.ngrams import Codebook, ShardCounts, by_shard, summed, token_hashes
+from dishlake.llm.documents import whole_text
+from dishlake.llm.ngrams import (
+    CODED_AT_ONCE,
+    Codebook,
+    ShardCounts,
+    by_shard,
+    context_keys,
+    summed,
+    token_hashes,
+)
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize, materialize_with, release_shuffles
 from dishlake.sources.shipping import ship_package
@@ -35,12 +38,7 @@ from dishlake.sources.shipping import ship_package
 TOKENS_PER_SHARD = 1_000_000
 MOST_BROADCAST_ENTRIES = 500_000
 
-_CODED_AT_ONCE = 4 << 20
-_BLOCKS = pa.schema({"shard": pa.int64(), "lane": pa.int64(), "block": pa.binary()})
-_TERMS = pa.schema(
-    dict.fromkeys([*KEY, "n_tokens", "n_known", "context"], pa.int64())
-    | {"seen": pa.bool_(), "base_score": pa.float64(), "score": pa.float64()}
-)
+_CONTEXT_SUMS = "context long, parent long, count double, freed double, covered double"
 
 
 def good_turing_losses(count_of_counts: list[int]) -> np.ndarray:
@@ -130,44 +128,6 @@ def fit_katz(docs: DataFrame, order: int = 2, discounted_up_to: int = 5) -> Katz
     return KatzModel(replace(summary, frequent_contexts=_most_frequent(contexts)), ngrams, contexts)
 
 
-def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
-
-    ``score`` is the model's log10 probability of the whole text, however long, and ``base_score`` that
-    of add-one unigrams. A null or empty text is its end token alone. Ids may be null, repeated rows
-    score alike and other columns are ignored. A model of no texts knows only the unknown word and
-    scores 0. No rows give none.
-    """
-    corpus = Documents(docs)
-    summary = corpus.spark.sparkContext.broadcast(model.summary)
-    lanes = F.greatest(F.lit(1), F.floor(F.col("tokens") / TOKENS_PER_SHARD)).alias("lanes")
-    busy = materialize(model.ngrams.select("shard", lanes).where(F.col("lanes") > 1))
-    requests = corpus.texts.mapInArrow(partial(_requests, summary), from_arrow_schema(_BLOCKS))
-    requests = lookup_join(requests, busy, ["shard"], broadcast_bytes=8 << 20).select(
-        "shard", F.pmod("lane", F.coalesce("lanes", F.lit(1))).alias("lane"), "block", F.lit(True).alias("asks")
-    )
-    tables = model.ngrams.select("shard", F.explode(F.sequence(F.lit(0), lanes - 1)), "block", F.lit(False))
-    terms = materialize(
-        requests.union(tables)
-        .repartition("shard", "lane")
-        .sortWithinPartitions("shard", "lane", "asks")
-        .mapInArrow(partial(_evaluate, summary), from_arrow_schema(_TERMS))
-    )
-    release_shuffles(corpus.spark)
-
-    context_term = F.when(F.col("seen"), -F.log10("count")).otherwise(F.log10("backoff"))
-    joined = terms.join(model.contexts, "context").select(*KEY, context_term.alias("score"))
-    sums = (
-        terms.where(F.col("context").isNull())
-        .unionByName(joined, allowMissingColumns=True)
-        .groupBy(*KEY)
-        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
-    )
-    train_tokens = F.lit(model.summary.tokens).cast("long").alias("train_tokens")
-    scored = corpus.rows.select(*KEY, "doc_id").join(sums, KEY)
-    return scored.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
-
-
 def _most_frequent(table: DataFrame) -> pa.Table:
     """At most ``MOST_BROADCAST_ENTRIES`` rows with the highest ``count``, cut off by a histogram."""
     band = F.floor(8 * F.log2("count"))
@@ -180,7 +140,7 @@ def _most_frequent(table: DataFrame) -> pa.Table:
 
 def _count_words(texts: DataFrame, order: int, discounted_up_to: int) -> Summary:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, 4 * _CODED_AT_ONCE):
+        for batch in sliced(batches, 4 * CODED_AT_ONCE):
             words, counts = np.unique(token_hashes(batch["text"])[0], return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
@@ -212,28 +172,31 @@ def _count_ngrams(texts: DataFrame, summary: Summary, discounted_up_to: int) ->
     most_pending = 2 * TOKENS_PER_SHARD
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, _CODED_AT_ONCE):
+        for batch in sliced(batches, CODED_AT_ONCE):
             grams, _ = shared.value.codebook.ngrams(batch["text"], shared.value.order)
             grams, counts = summed(grams, np.ones(grams.shape[1], np.uint64))
-            blocks = {n: pack([*grams[:, rows], counts[rows]]) for n, rows in by_shard(grams, shared.value.shards)}
+            shards = by_shard(grams, shared.value.shards)
+            blocks = {shard: pack([*grams[:, rows], counts[rows]]) for shard, rows in shards}
             yield pa.record_batch({"shard": list(blocks), "block": list(blocks.values())})
 
     def merge(shard: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = _merged((block.as_py() for batch in batches for block in batch["block"]), most_pending)
+        blocks = (block.as_py() for batch in batches for block in batch["block"])
+        grams, counts = _merged(blocks, most_pending)
         table = ShardCounts(grams, counts, shared.value.codebook)
         levels = [table.of_order(order)[1] for order in orders]
         numbers = [np.count_nonzero(level == count) for level in levels for count in small_counts]
         row = [shard[0].as_py(), pack([*grams, counts]), int(counts.sum()), *numbers]
         yield pa.record_batch([[value] for value in row], names=["shard", "block", "tokens", *figures])
 
+    counted = texts.mapInArrow(count, "shard long, block binary")
+    schema = ", ".join(["shard long, block binary, tokens long", *(f"{name} long" for name in figures)])
     ngrams, found = materialize_with(
-        texts.mapInArrow(count, "shard long, block binary")
-        .groupBy("shard")
-        .applyInArrow(merge, "shard long, block binary, tokens long, " + ", ".join(f"{n} long" for n in figures)),
+        counted.groupBy("shard").applyInArrow(merge, schema),
         **{name: F.coalesce(F.sum(name), F.lit(0)) for name in figures},
     )
     numbers = np.reshape([found[name] for name in figures], (len(orders), -1))
-    return ngrams, replace(summary, losses=summary.losses | dict(zip(orders, map(good_turing_losses, numbers))))
+    losses = summary.losses | dict(zip(orders, map(good_turing_losses, numbers)))
+    return ngrams, replace(summary, losses=losses)
 
 
 def _merged(blocks: Iterable[bytes], most_pending: int) -> tuple[np.ndarray, np.ndarray]:
@@ -258,15 +221,15 @@ def _weigh_contexts(ngrams: DataFrame, summary: Summary) -> DataFrame:
 
     def partial_sums(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch["block"]):
-            table = _shard_counts(block.as_py(), shared.value)
+            table = ShardCounts.unpacked(block.as_py(), shared.value.codebook)
             grams, counts = table.of_order(order)
-            numbers, contexts = pd.factorize(_context_keys(grams))
+            numbers, contexts = pd.factorize(context_keys(grams))
             sums = {
                 "count": counts,
                 "freed": shared.value.losses[order].take(counts, mode="clip"),
                 "covered": shared.value.discounted(order - 1, table.count(grams[1:])),
             }
-            parents = _context_keys(grams[1:, run_starts(np.maximum.accumulate(numbers))])
+            parents = context_keys(grams[1:, run_starts(np.maximum.accumulate(numbers))])
             sums = {name: np.bincount(numbers, values) for name, values in sums.items()}
             yield pa.record_batch({"context": contexts, "parent": parents, **sums})
 
@@ -274,88 +237,19 @@ def _weigh_contexts(ngrams: DataFrame, summary: Summary) -> DataFrame:
     for order in range(2, summary.order + 1):
         sums = (
             ngrams.select("block")
-            .mapInArrow(partial(partial_sums, order), "context long, parent long, count double, freed double, covered double")
+            .mapInArrow(partial(partial_sums, order), _CONTEXT_SUMS)
             .groupBy("context", "parent")
             .agg(*(F.sum(name).alias(name) for name in ("count", "freed", "covered")))
         )
         if lower is None:
             sums = sums.withColumn("parent_count", F.lit(summary.unigram_total))
         else:
-            sums = lookup_join(materialize(sums), lower.drop("backoff").toDF("parent", "parent_count"), ["parent"])
+            parents = lower.drop("backoff").toDF("parent", "parent_count")
+            sums = lookup_join(materialize(sums), parents, ["parent"])
         extra = (F.col("freed") == 0).cast("int")
         left_over = (F.col("freed") + extra) / (F.col("count") + extra)
         uncovered = (F.col("parent_count") - F.col("covered")) / F.col("parent_count")
-        lower = materialize(
-            sums.select("context", (F.col("count") + extra).alias("count"), (left_over / uncovered).alias("backoff"))
-        )
+        weighed = sums.select("context", F.col("count") + extra, left_over / uncovered)
+        lower = materialize(weighed.toDF("context", "count", "backoff"))
         contexts = lower if contexts is None else contexts.union(lower)
     return contexts
-
-
-def _context_keys(grams: np.ndarray) -> np.ndarray:
-    return np.broadcast_to(mix_all(grams[:-1]), grams.shape[1]).astype(np.int64)
-
-
-def _shard_counts(block: bytes, summary: Summary) -> ShardCounts:
-    *grams, counts = unpack(block)
-    return ShardCounts(np.stack(grams), counts, summary.codebook)
-
-
-def _requests(summary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of each shard's n-grams, document by document, with a number that can choose a lane."""
-    for batch in sliced(batches, _CODED_AT_ONCE):
-        grams, counts = summary.value.codebook.ngrams(batch["text"], summary.value.order)
-        owners, keys = np.repeat(np.arange(len(batch)), counts), [batch[name].to_numpy() for name in KEY]
-        lane = int(mix_all(key[:1].view(np.uint64) for key in keys)[0] >> np.uint64(1))
-        blocks = {}
-        for shard, rows in by_shard(grams, summary.value.shards):
-            firsts = run_starts(owners[rows])
-            documents = [key[owners[rows[firsts]]] for key in keys]
-            blocks[shard] = pack([np.diff(firsts, append=len(rows)), *documents, *grams[:, rows]])
-        yield pa.record_batch([list(blocks), [lane] * len(blocks), list(blocks.values())], schema=_BLOCKS)
-
-
-def _evaluate(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer each shard's requests from its table, which comes first. One request is open at a time."""
-    summary = shared.value
-    rows = (row for batch in batches for start in range(len(batch)) for row in batch[start : start + 1].to_pylist())
-    for _, blocks in groupby(rows, itemgetter("shard", "lane")):
-        table = ShardCounts(np.empty((summary.order, 0), np.uint64), np.empty(0), summary.codebook)
-        for row in blocks:
-            if row["asks"]:
-                yield from _terms(row["block"], table, summary)
-            else:
-                table = _shard_counts(row["block"], summary)
-
-
-def _terms(request: bytes, table: ShardCounts, summary: Summary) -> Iterator[pa.RecordBatch]:
-    """Each document's sums over a block of its tokens, and a row for each context left to be joined."""
-    lengths, doc_keys, variants, *grams = unpack(request)
-    keys = dict(zip(KEY, (doc_keys.view(np.int64), variants.view(np.int64))))
-    owners = np.repeat(np.arange(len(lengths)), lengths.view(np.int64))
-    parts = []
-
-    def log_probabilities(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        counts = table.count(grams)
-        seen, kept = counts > 0, summary.discounted(len(grams), counts)
-        if len(grams) == 1:
-            return np.log10(np.where(seen, kept, summary.unknown_count) / summary.unigram_total)
-        contexts = _context_keys(grams)
-        logs, rare = summary.context_terms(contexts, seen)
-        parts.append({name: key[owners[rare]] for name, key in keys.items()})
-        parts[-1].update(context=contexts[rare], seen=seen[rare])
-        logs[seen] += np.log10(kept[seen])
-        logs[~seen] += log_probabilities(grams[1:, ~seen], owners[~seen])
-        return logs
-
-    word_counts = table.count(grams[-1][None])
-    base = np.log10((word_counts + 1) / (summary.tokens + summary.vocabulary + 1))
-    sums = {
-        "n_tokens": lengths.view(np.int64),
-        "n_known": np.bincount(owners[word_counts > 0], minlength=len(lengths)),
-        "base_score": np.bincount(owners, base),
-        "score": np.bincount(owners, log_probabilities(np.stack(grams), owners)),
-    }
-    for part in [keys | sums, *parts]:
-        columns = [part.get(field.name, pa.nulls(len(part["doc_key"]), field.type)) for field in _TERMS]
-        yield pa.record_batch(columns, schema=_TERMS)

@@ -56,7 +56,7 @@ def telling_terms(vocabulary: Vocabulary) -> list[Term]:
     positive text would be taken as soon as the sample held a few near copies of it.
     """
     terms_in = np.zeros(vocabulary.texts.max(initial=0) + 1, int)
-    queue = [(-evidence, -len(term.text), term, evidence, texts) for term, evidence, texts in _rated(vocabulary)]
+    queue = [(-worth, -len(term.text), term, worth, texts) for term, worth, texts in _rated(vocabulary)]
     heapq.heapify(queue)
     chosen = []
     while queue:
@@ -90,7 +90,9 @@ def spare_innocents(terms: Sequence[Term], vocabulary: Vocabulary) -> tuple[list
 
 
 def _overlap(one: Term, other: Term) -> bool:
-    return any(a.is_stem and b.text.startswith(a.text) and b.text != a.text for a, b in ((one, other), (other, one)))
+    """Whether one of the terms is a stem of the other."""
+    first, second = sorted([one, other])
+    return first.is_stem and second.text.startswith(first.text) and second.text != first.text
 
 
 def _rated(vocabulary: Vocabulary) -> Iterator[tuple[Term, float, np.ndarray]]:

@@ -91,8 +91,10 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
         named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     line = Ordering([], ["is_null", "source"])
-    placed = line.with_running_sums(line.sliced(sources.withColumn("is_null", F.isnull("source"))), n=F.lit(1))
-    weight = F.get(F.lit([float(weight) for weight in weights]), ((F.col("n") - 1) % len(weights)).cast("int"))
+    in_order = line.sliced(sources.withColumn("is_null", F.isnull("source")))
+    placed = line.with_running_sums(in_order, place=F.lit(1))
+    turn = ((F.col("place") - 1) % len(weights)).cast("int")
+    weight = F.get(F.lit([float(weight) for weight in weights]), turn)
     return placed.select(*sources.columns, weight.alias("weight"))
 
 
@@ -114,4 +116,5 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     words_left = left((totals["words"] or 0) * mix.share, "caps", cap)
     weight_left = F.greatest(left(totals["weight"] or 0.0, "weights", weight), weight)
     level = filling.agg(F.max(words_left / weight_left)).first()[0] or 0.0
-    return sources.select("source", "source_size", F.least(cap.cast("double"), weight * level).alias("target"))
+    target = F.least(cap.cast("double"), weight * level)
+    return sources.select("source", "source_size", target.alias("target"))

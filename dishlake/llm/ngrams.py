@@ -16,6 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from dishlake.llm.arrays import GOLDEN, Words, bounds_of, mix_all, run_starts, runs, text_slices
+from dishlake.llm.blocks import unpack
+
+CODED_AT_ONCE = 4 << 20
 
 _END = GOLDEN
 _RARE = np.uint64(1 << 63)
@@ -62,6 +65,11 @@ def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
     return ((number, order[rows]) for number, rows in runs(shard[order]))
 
 
+def context_keys(grams: np.ndarray) -> np.ndarray:
+    """A hash of all but the last word of each n-gram."""
+    return np.broadcast_to(mix_all(grams[:-1]), grams.shape[1]).astype(np.int64)
+
+
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams with their total counts, sorted by their last words so that they compress."""
     numbers, distinct = pd.factorize(mix_all(grams))
@@ -85,6 +93,12 @@ class ShardCounts:
             totals = np.bincount(numbers, counts, len(distinct) + 1).astype(np.int64)
             self._levels[order] = pd.Index(distinct), totals, examples
 
+    @classmethod
+    def unpacked(cls, block: bytes, codebook: Codebook) -> "ShardCounts":
+        """From a shard's row of the stored table."""
+        *grams, counts = unpack(block)
+        return cls(np.stack(grams), counts, codebook)
+
     def of_order(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The shard's distinct n-grams of an order from two up, and their counts."""
         _, totals, examples = self._levels[order]

@@ -133,7 +133,8 @@ def score_quality(docs: DataFrame, model: SubwordClassifier, threshold: float =
     null and other columns are ignored. A null, empty or blank text has no features and gets the
     model's bias. No rows give none.
     """
-    scored = docs.select("doc_id", text_score(docs.sparkSession, model.probabilities, _SLICE_BYTES).alias("score"))
+    score = text_score(docs.sparkSession, model.probabilities, _SLICE_BYTES)
+    scored = docs.select("doc_id", score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

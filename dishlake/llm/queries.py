@@ -7,6 +7,7 @@ from dishlake.llm import (
     exact_dedup,
     hamming_search,
     katz,
+    katz_scoring,
     mixing,
     near_dedup,
     packing,
@@ -36,7 +37,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a Katz bigram model that has not seen a seventh of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
-    scored = katz.score_documents(docs, katz.fit_katz(docs.where(~held_out), order=2))
+    scored = katz_scoring.score_documents(docs, katz.fit_katz(docs.where(~held_out), order=2))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
@@ -68,7 +69,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a classifier that has not seen a third of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:

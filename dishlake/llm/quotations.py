@@ -60,7 +60,8 @@ def parse_message(text: str) -> tuple[str, list[Sentence]]:
         lines.append((marks.count(">"), line[len(marks) :]))
     if any(level for level, _ in lines):
         lines = _without_attributions(lines)
-        stretches = ("\n".join(map(itemgetter(1), own)) for level, own in groupby(lines, itemgetter(0)) if not level)
+        own = (stretch for level, stretch in groupby(lines, itemgetter(0)) if not level)
+        stretches = ("\n".join(line for _, line in stretch) for stretch in own)
         text = "\n".join(stretch.strip("\r\n") for stretch in stretches if stretch.strip())
     return text, list(dict.fromkeys(_sentences(lines)))
 
@@ -77,7 +78,7 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     conversation, null turns come first, and equal turns are ordered by a hash. No rows give none.
     """
     ship_package(messages.sparkSession)
-    typed = [F.col(name).cast(kind) for name, kind in (("conv_id", "long"), ("turn", "long"), ("role", "string"))]
+    typed = F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string")
     parsed = materialize(
         messages.select(*typed, F.xxhash64("role", whole_text()).alias("tie"), whole_text().alias("text"))
         .distinct()
@@ -86,7 +87,8 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
         .withColumn("thread", F.coalesce("conv_id", F.lit(-(2**63))))
     )
     in_turn = Ordering(["thread"], ["turn", "tie", "message"])
-    numbered = in_turn.with_running_sums(in_turn.sliced(parsed.select(*in_turn.keys, *in_turn.order)), number=F.lit(1))
+    turns = in_turn.sliced(parsed.select(*in_turn.keys, *in_turn.order))
+    numbered = in_turn.with_running_sums(turns, number=F.lit(1))
     parsed = materialize(parsed.join(numbered.select("message", "number"), "message").drop("message", "tie"))
 
     before = F.nullif(F.col("number") - 1, F.lit(0))
@@ -95,8 +97,8 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
         .join(_quoted_parents(parsed), ["thread", "number"], "left")
         .withColumns({"linked_by_quote": F.col("parent").isNotNull(), "parent": F.coalesce("parent", before)})
     )
-    turns = parsed.select("thread", F.col("number").alias("parent"), F.col("turn").alias("reply_to"))
-    placed = lookup_join(with_reading_order(linked), turns, ["thread", "parent"], count_on=linked)
+    parents = parsed.select("thread", F.col("number").alias("parent"), F.col("turn").alias("reply_to"))
+    placed = lookup_join(with_reading_order(linked), parents, ["thread", "parent"], count_on=linked)
     return parsed.join(placed, ["thread", "number"]).select(
         "conv_id", "position", "depth", "turn", "reply_to", "linked_by_quote", "role", "text"
     )

@@ -48,8 +48,9 @@ def _walk(links: DataFrame) -> DataFrame:
     """Step 2n enters message n and step 2n + 1 leaves it. Each comes with the step ``before`` it."""
     siblings = Ordering(["thread", "parent"], ["number"])
     number = F.col("number")
+    after_elder_or_parent = F.coalesce(2 * F.col("elder.number") + 1, 2 * F.col("parent"), F.lit(_NONE))
     entering = siblings.with_previous(siblings.sliced(links), "elder").select(
-        "thread", 2 * number, F.coalesce(2 * F.col("elder.number") + 1, 2 * F.col("parent"), F.lit(_NONE)), F.lit(1), F.lit(0)
+        "thread", 2 * number, after_elder_or_parent, F.lit(1), F.lit(0)
     )
     youngest = links.groupBy("thread", F.col("parent").alias("number")).agg(F.max("number").alias("youngest"))
     leaving = links.join(youngest, ["thread", "number"], "left").select(
@@ -65,7 +66,8 @@ def _stored(steps: DataFrame) -> tuple[DataFrame, int]:
 
 def _jump_within(steps: pa.Table) -> pa.Table:
     names = "thread", "step", "before", "entries", "exits"
-    thread, step, before, entries, exits = columns = [steps[name].to_numpy().astype(np.int64) for name in names]
+    columns = [steps[name].to_numpy().astype(np.int64) for name in names]
+    thread, step, before, entries, exits = columns
     rows = pd.MultiIndex.from_arrays([thread, step]).get_indexer(pd.MultiIndex.from_arrays([thread, before]))
     while len(going := np.flatnonzero(rows >= 0)):
         earlier = rows[going]
@@ -79,6 +81,6 @@ def _jump_across(steps: DataFrame) -> DataFrame:
     waiting = F.col("before") != _NONE
     earlier = steps.toDF("thread", "before", "next_before", "more_entries", "more_exits")
     jumped = lookup_join(steps.where(waiting), earlier, ["thread", "before"]).select(
-        "thread", "step", "next_before", F.col("entries") + F.col("more_entries"), F.col("exits") + F.col("more_exits")
+        "thread", "step", "next_before", F.expr("entries + more_entries"), F.expr("exits + more_exits")
     )
     return steps.where(~waiting).union(jumped)

@@ -36,6 +36,7 @@ BYTES_PER_BUCKET = 2 << 20
 MOST_PIECES_PER_ANCHOR = 10_000
 
 _ANCHORED_AT_ONCE = 1 << 17
+_SPAN_BROADCAST_BYTES = 4 << 20
 _SPLIT_WIDTHS = 32, 8, 1
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -55,27 +56,48 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     corpus = Documents(docs)
     suspects = _pieces_with_shared_anchors(corpus, length)
     release_shuffles(corpus.spark)
-    cut = F.transform("pieces", lambda piece: piece.withField("bytes", _cut("text", piece["start"], piece["windows"], length)))
-    pieces = corpus.texts.withColumn("text", F.col("text").cast("binary")).join(suspects, KEY)
-    firsts = materialize(_first_windows(pieces.select(*KEY, F.inline(cut)), length))
+    firsts = materialize(_first_windows(_with_bytes(suspects, corpus, length), length))
     release_shuffles(corpus.spark)
+    removed = materialize(_repeated_spans(suspects, firsts, length))
 
-    edges = F.flatten(F.transform("pieces", lambda piece: F.array(piece["start"], piece["start"] + piece["windows"])))
-    removed = materialize(
-        suspects.select(*KEY, edges.alias("edges"))
+    rows = corpus.rows.select(*KEY, "doc_id", F.col("text").cast("binary").alias("text"))
+    rows = lookup_join(rows, removed, KEY, broadcast_bytes=_SPAN_BROADCAST_BYTES, salted=corpus.ids_repeat)
+    spans = F.coalesce("spans", F.array())
+    n_bytes = F.length("text").cast("long").alias("n_bytes")
+    return rows.select("doc_id", n_bytes, spans.alias("spans"), _outside(spans).alias("kept"))
+
+
+def _with_bytes(suspects: DataFrame, corpus: Documents, length: int) -> DataFrame:
+    """One row per piece, with its ``bytes``."""
+
+    def filled(piece: Column) -> Column:
+        return piece.withField("bytes", _cut("text", piece["start"], piece["windows"], length))
+
+    texts = corpus.texts.withColumn("text", F.col("text").cast("binary"))
+    return texts.join(suspects, KEY).select(*KEY, F.inline(F.transform("pieces", filled)))
+
+
+def _repeated_spans(suspects: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
+    """Per document, the ``spans`` of bytes in those windows of its pieces that are not first."""
+    edges = F.transform("pieces", lambda piece: F.array(piece["start"], piece["start"] + piece["windows"]))
+    return (
+        suspects.select(*KEY, F.flatten(edges).alias("edges"))
         .union(firsts.select(*KEY, F.array("start", "end")))
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_list("edges")).alias("edges"))
         .mapInArrow(partial(_removed_spans, length), f"{KEY_DDL}, spans array<struct<start: int, end: int>>")
         .where(F.size("spans") > 0)
     )
-    rows = corpus.rows.select(*KEY, "doc_id", F.col("text").cast("binary").alias("text"))
-    rows = lookup_join(rows, removed, KEY, broadcast_bytes=4 << 20, salted=corpus.ids_repeat)
-    spans = F.coalesce("spans", F.array())
+
+
+def _outside(spans: Column) -> Column:
+    """The bytes of ``text`` between the spans. The casts change no byte; only strings can be joined."""
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.substring("text", start + 1, end - start).cast("string")
+
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("text"))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start).cast("string"))
-    kept = F.array_join(parts, "").cast("binary")
-    return rows.select("doc_id", F.length("text").cast("long").alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
+    return F.array_join(F.zip_with(starts, ends, gap), "").cast("binary")
 
 
 def _anchor_bytes(length: int) -> int:
@@ -166,7 +188,8 @@ def _first_windows(pieces: DataFrame, length: int) -> DataFrame:
         if not found["anchors"]:
             break
         settled = settled.union(lookup_join(pieces, crowded, ["anchor"], "left_anti"))
-        pieces, more = _earliest_of_each(_split(lookup_join(pieces, crowded, ["anchor"], "left_semi"), width, length))
+        in_crowds = lookup_join(pieces, crowded, ["anchor"], "left_semi")
+        pieces, more = _earliest_of_each(_split(in_crowds, width, length))
         size += more
 
     location = urlsplit(scratch.scratch_folder(pieces.sparkSession))

@@ -40,7 +40,8 @@ class Encoder:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         if not self._words_stand_alone:
             return [np.array(self._plain(text), "<u4") for text in texts.to_pylist()]
-        parts = [(words.strings(), words.bounds) for words in (Words.of(texts[s]) for s in text_slices(texts))]
+        slices = (Words.of(texts[rows]) for rows in text_slices(texts))
+        parts = [(words.strings(), words.bounds) for words in slices]
         encoded = []
         for numbers, (_, bounds) in zip(self._look_up([strings for strings, _ in parts]), parts):
             starts = self._bounds[numbers]

@@ -27,7 +27,9 @@ THRESHOLD = 0.3
 # English, French, German and Spanish words that report speech or talk about a word.
 REPORTING = frozenset(
     "said says wrote writes called quoted quotes word term "
-    "dit écrit traité mot terme sagte schrieb nannte wort begriff dijo escribió llamó palabra término".split()
+    "dit écrit traité mot terme "
+    "sagte schrieb nannte wort begriff "
+    "dijo escribió llamó palabra término".split()
 )
 # Second-person forms of the same languages, except those that are common words in another.
 ADDRESSING = frozenset("you your yourself tu toi vous dich dein bist tú usted".split())
@@ -95,14 +97,12 @@ class ToxicityModel:
     def _usage(self, words: Words, numbers, distinct: pa.Array, hits, owners) -> np.ndarray:
         """The factor that its context gives each hit."""
         context = self.context
-
-        def near(shifts) -> np.ndarray:
-            return np.clip(hits + np.array(shifts)[:, None], words.bounds[owners], words.bounds[owners + 1] - 1)
-
-        around = numbers[near(range(-context.cue_words, context.cue_words + 1))]
+        shifts = np.arange(-context.cue_words, context.cue_words + 1)[:, None]
+        around = numbers[np.clip(hits + shifts, words.bounds[owners], words.bounds[owners + 1] - 1)]
         reported, addressed = (_among(distinct, cues)[around].any(axis=0) for cues in (REPORTING, ADDRESSING))
         quoted = _quoted(words, hits, context.quote_words)
-        return np.select([quoted, addressed, reported], [context.quoted, context.addressed, context.reported], 1)
+        factors = context.quoted, context.addressed, context.reported
+        return np.select([quoted, addressed, reported], factors, 1)
 
 
 def fit_toxicity(
@@ -178,7 +178,8 @@ def _quoted(words: Words, hits: np.ndarray, reach: int) -> np.ndarray:
     starts, ends = words.starts[hits], words.starts[hits] + words.lengths[hits]
     line = np.searchsorted(breaks, starts)
     edges = np.concatenate([np.zeros(reach, int), words.starts, np.full(reach, len(words.data))])
-    lows, highs = np.maximum(breaks[line - 1] + 1, edges[hits]), np.minimum(breaks[line], edges[hits + 2 * reach])
+    lows = np.maximum(breaks[line - 1] + 1, edges[hits])
+    highs = np.minimum(breaks[line], edges[hits + 2 * reach])
     text = words.data.tobytes()
     enclosed = [
         bool(_CLOSING_QUOTE.match(text[end:high].decode()) and _OPEN_QUOTE.search(text[low:start].decode()))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from dishlake.llm import blocks, katz
+from dishlake.llm.katz_scoring import score_documents
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -61,7 +62,8 @@ def test_scores_are_those_of_the_textbook_model(spark, monkeypatch, order, broad
 
     probability, words = textbook_model([row[1] for row in training], order)
     for context in [(b"w1", b"w1"), (b"together", b"always"), ("<s>", "<s>"), (b"never", b"seen")]:
-        assert sum(probability(context[1 - order :], word) for word in [*words, "unknown"]) == pytest.approx(1)
+        total = sum(probability(context[1 - order :], word) for word in [*words, "unknown"])
+        assert total == pytest.approx(1)
 
     def expected(doc_id, text, *_):
         grams, tokens = ngrams(text, order), sum(words.values())
@@ -71,11 +73,11 @@ def test_scores_are_those_of_the_textbook_model(spark, monkeypatch, order, broad
         return doc_id, len(grams), sum(count > 0 for count in counts), tokens, base, score
 
     model = katz.fit_katz(documents(spark, training), order)
-    assert_same_rows(katz.score_documents(documents(spark, scored), model), [expected(*row) for row in scored])
+    assert_same_rows(score_documents(documents(spark, scored), model), [expected(*row) for row in scored])
 
 
 def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
-    scored = katz.score_documents(documents(spark, [(1, "a b")]), katz.fit_katz(documents(spark, [])))
+    scored = score_documents(documents(spark, [(1, "a b")]), katz.fit_katz(documents(spark, [])))
     assert rows_of(scored) == [(1, 3, 0, 0, 0.0, 0.0)]
 
 

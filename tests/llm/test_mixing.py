@@ -37,7 +37,8 @@ def test_odd_rows_are_taken_as_often_as_planned(spark):
     plan, mixed = plan_mix(docs, mix).toArrow().to_pylist(), rows_of(apply_mix(docs, mix))
     assert len(plan) == len(odd_rows())
     assert targets(plan) == pytest.approx({"a": 1.5 * 30_268 - 423, "b": 3 * 141, "é": 0, None: 0})
-    assert Counter(row[0] for row in mixed) == Counter(row["doc_id"] for row in plan for _ in range(row["copies"]))
+    planned = Counter(row["doc_id"] for row in plan for _ in range(row["copies"]))
+    assert Counter(row[0] for row in mixed) == planned
     assert all(row[:3] in odd_rows() and list(row[3:]) == CLASHING for row in mixed)
 
 

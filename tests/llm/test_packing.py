@@ -71,4 +71,5 @@ def test_the_sequences_give_back_every_row(spark):
 
     tokenizer = Tokenizer.from_file(path)
     expected = [(row[0], tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [2]) for row in rows]
-    assert_same_rows([(*key[:2], ids) for key, ids in rebuilt.items()], [(i, len(ids), ids) for i, ids in expected])
+    assert all(len(ids) == doc_tokens for (_, doc_tokens, _), ids in rebuilt.items())
+    assert_same_rows([(key[0], ids) for key, ids in rebuilt.items()], expected)

@@ -14,7 +14,8 @@ def junk(seed):
 def test_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     rows = [(100 + n, prose(n, 60) if n % 2 else junk(n)) for n in range(160)]
     docs = documents(spark, rows + odd_rows())
-    marks = [(doc_id, doc_id % 2) for doc_id, _ in rows[:120]] + [(None, 1), (1, None), (2, 0), (5, 1), (5, 1)]
+    marks = [(doc_id, doc_id % 2) for doc_id, _ in rows[:120]]
+    marks += [(None, 1), (1, None), (2, 0), (5, 1), (5, 1)]
     scored = rows_of(quality.score_quality(docs, quality.fit_quality(docs, labels(spark, "quality", marks))))
     assert len(scored) == len(rows) + len(odd_rows())
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted in scored)

@@ -19,7 +19,8 @@ def threaded(spark, rows):
 
 
 def test_levels_attributions_and_code():
-    text, sentences = parse_message("Kim wrote:\n> Sam wrote:\n> > Old  one.\n> Newer\n> one.\n\nMine.\n```\n>>> 1\n```")
+    quotation = "Kim wrote:\n> Sam wrote:\n> > Old  one.\n> Newer\n> one.\n"
+    text, sentences = parse_message(quotation + "\nMine.\n```\n>>> 1\n```")
     assert text == "Mine.\n```\n>>> 1\n```"
     assert [sentence.level for sentence in sentences] == [2, 1, 0, 0]
     assert [s.hash for s in sentences[:2]] == [s.hash for s in parse_message("old one. NEWER one.")[1]]
@@ -58,7 +59,8 @@ def test_a_conversation_larger_than_any_block_gives_back_its_tree(spark, monkeyp
     monkeypatch.setattr(reply_trees, "MESSAGES_PER_BLOCK", 40)
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 25)
     draw, texts = random.Random(0), [prose(n, 12) + "." for n in range(120)]
-    parents = [None] + [0 if draw.random() < 0.35 else draw.randrange(max(0, n - 3), n) for n in range(1, 120)]
+    parents = [None]
+    parents += [0 if draw.random() < 0.35 else draw.randrange(max(0, n - 3), n) for n in range(1, 120)]
 
     def sent(turn):
         quoted = "" if turn == 0 else textwrap.indent(textwrap.fill(texts[parents[turn]], 30), "> ") + "\n"

@@ -22,12 +22,13 @@ def brute_force(rows, length):
             seen.add(data[start : start + length])
         runs = [list(run) for gone, run in groupby(range(len(data)), removed.__getitem__) if gone]
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        results[doc_id, text] = doc_id, len(data), [{"start": run[0], "end": run[-1] + 1} for run in runs], kept
+        spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
+        results[doc_id, text] = doc_id, len(data), spans, kept
     return [results[row[:2]] for row in rows]
 
 
 @pytest.mark.parametrize("rows_per_block, in_files", [(1 << 18, False), (16, True)])
-def test_columns_give_the_sorted_suffixes_and_their_common_prefixes(monkeypatch, tmp_path, rows_per_block, in_files):
+def test_columns_give_sorted_suffixes_and_common_prefixes(monkeypatch, tmp_path, rows_per_block, in_files):
     monkeypatch.setattr(column_bwt, "ROWS_PER_BLOCK", rows_per_block)
     draw = random.Random(0)
     for alphabet in ("a", "ab", "abc\x00é\n"):
@@ -38,7 +39,8 @@ def test_columns_give_the_sorted_suffixes_and_their_common_prefixes(monkeypatch,
         heads, suffixes = zip(*(at[start] for start in rows.starts))
         assert sorted(rows.starts) == sorted(at) and list(suffixes) == sorted(suffixes)
         assert list(rows.symbols) == [head[-1] if head else 255 for head in heads]
-        assert list(rows.shared) == [0, *(len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:]))]
+        prefixes = map(os.path.commonprefix, zip(suffixes, suffixes[1:]))
+        assert list(rows.shared) == [0, *map(len, prefixes)]
     assert not list(tmp_path.iterdir())
 
 
@@ -47,7 +49,9 @@ def test_removed_bytes_are_those_of_a_scan_with_a_set(spark, monkeypatch, length
     monkeypatch.setattr(substring_dedup, "MOST_PIECES_PER_ANCHOR", most_pieces)
     monkeypatch.setattr(substring_dedup, "BYTES_PER_BUCKET", 50_000)
     draw, passage = random.Random(1), prose(20, 60).replace("w", "é")
-    texts = [prose(200 + n, 20) + passage[draw.randrange(150) : draw.randrange(150, 340)] + prose(n, 20) for n in range(40)]
+    excerpts = [passage[draw.randrange(150) : draw.randrange(150, 340)] for _ in range(40)]
+    texts = [prose(200 + n, 20) + excerpt + prose(n, 20) for n, excerpt in enumerate(excerpts)]
     texts += ["ab" * 200, "q" * 99, "q" * 100, "q" * 101, passage[:60], passage[60:120], passage + passage]
     rows = odd_rows(3_000) + list(enumerate(texts, 100))
-    assert_same_rows(substring_dedup.remove_repeats(documents(spark, rows), length), brute_force(rows, length))
+    cleaned = substring_dedup.remove_repeats(documents(spark, rows), length)
+    assert_same_rows(cleaned, brute_force(rows, length))

@@ -62,11 +62,10 @@ def test_context_separates_abuse_from_quotation(text, is_toxic):
 
 def test_a_learned_lexicon_catches_misspellings_and_spares_lookalikes(spark):
     # The abusive words are invented for the test.
-    taught = [
-        (100 + n, f"{prose(n, 30)} grumblor {prose(-n, 30)} zarg{'aeiou'[n % 5]}" if n % 4 == 0 else f"{prose(n, 60)} grumbler")
-        for n in range(120)
-    ]
-    toxic = [(300, "a grumb1or and a grmblor"), (301, "zargy zargish"), (302, prose(1, 9_000) + " grumblor zarga" * 40)]
+    endings = [f"grumblor zarg{'aeiou'[n % 5]}" if n % 4 == 0 else "grumbler" for n in range(120)]
+    taught = [(100 + n, f"{prose(n, 60)} {ending}") for n, ending in enumerate(endings)]
+    toxic = [(300, "a grumb1or and a grmblor"), (301, "zargy zargish")]
+    toxic += [(302, prose(1, 9_000) + " grumblor zarga" * 40)]
     docs = documents(spark, taught + toxic + [(303, "a grumbler and a grumbler")] + odd_rows())
     marks = [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in taught] + [(None, 1), (1, None), (2, 0)]
     model = toxicity.fit_toxicity(docs, labels(spark, "toxic", marks))
