@@ -39,8 +39,9 @@ _MASKS = b"!$*@"
 _OPEN_QUOTE = regex.compile(r'(?:(?<!\w)["“„](?!\s)|«)[^"“”„«»]*\Z')
 _CLOSING_QUOTE = regex.compile(r'[^"“”„«»]*(?:(?<!\s)["”“](?!\w)|»)')
 _SLICE_BYTES = 4 << 20
-# The curve before any label is seen: the weights of the features in their order.
-_PRIOR = (-4.0, 1.0, 1.5, 2.0, 1.0)
+# The features' weights before any label is seen. In a short text one hit suffices, however misspelled,
+# and one mention does not.
+_PRIOR = (-3.8, 1.0, 1.5, 2.0, 1.0)
 
 
 @dataclass(frozen=True)
