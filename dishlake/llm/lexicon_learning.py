@@ -1,8 +1,9 @@
 """Choosing the words and stems that mark the positive texts of a labelled sample."""
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,14 @@ _LEAST_WORDS_PER_STEM = 3
 _STEM_PENALTY = 3.0
 
 
+class Uses(NamedTuple):
+    """The distinct ``words`` of some texts, and one pair of numbers for each word that a text has."""
+
+    words: pa.Array
+    word_numbers: np.ndarray
+    text_numbers: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A sample's distinct words in order, how many negative texts have each, and which positive ones.
@@ -36,16 +45,25 @@ class Vocabulary:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, words: pa.Array, owners: np.ndarray, is_positive: np.ndarray) -> "Vocabulary":
-        """From the distinct words of each text and the number of the text beside each."""
-        coded = words.dictionary_encode()
+    def of(cls, slices: Iterable[Uses], is_positive: np.ndarray) -> "Vocabulary":
+        """From the sample slice by slice. Of the negative texts only counts are kept."""
+        words, negatives, used, texts, offset = [], [], [], [], 0
+        for distinct, numbers, owners in slices:
+            positive = is_positive[owners]
+            words.append(distinct)
+            negatives.append(np.bincount(numbers[~positive], minlength=len(distinct)).astype(np.int32))
+            used.append(numbers[positive] + offset)
+            texts.append(owners[positive])
+            offset += len(distinct)
+        coded = pa.concat_arrays(words).dictionary_encode()
         order = pc.sort_indices(coded.dictionary).to_numpy()
-        numbers, positive = np.argsort(order)[coded.indices.to_numpy()], is_positive[owners]
+        numbers = np.argsort(order)[coded.indices.to_numpy()]
+        used = numbers[np.concatenate(used)]
         return cls(
             coded.dictionary.take(order),
-            np.bincount(numbers[~positive], minlength=len(order)),
-            owners[positive][np.argsort(numbers[positive])],
-            bounds_of(np.bincount(numbers[positive], minlength=len(order))),
+            np.bincount(numbers, np.concatenate(negatives), len(order)).astype(np.int64),
+            np.concatenate(texts)[np.argsort(used)],
+            bounds_of(np.bincount(used, minlength=len(order))),
         )
 
 

@@ -7,10 +7,11 @@ marks, on a quoted line or next to a reporting verb it is a mention and counts l
 and density of the hits into a probability. Scoring is one pass without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from dishlake.llm.arrays import Words, text_slices
 from dishlake.llm.labelled import SampleBound, labelled_sample, text_score
 from dishlake.llm.lexicon import Lexicon, Term
-from dishlake.llm.lexicon_learning import Vocabulary, spare_innocents, telling_terms
+from dishlake.llm.lexicon_learning import Uses, Vocabulary, spare_innocents, telling_terms
 
 THRESHOLD = 0.3
 
@@ -124,7 +125,7 @@ def fit_toxicity(
     known = [Term.of(term.removesuffix("*"), term.endswith("*")) for term in terms]
     if not len(texts):
         return ToxicityModel(Lexicon(known), context=context)
-    vocabulary = _vocabulary(texts, marks == 1)
+    vocabulary = Vocabulary.of(_uses(texts), marks == 1)
     chosen, innocents = spare_innocents([*known, *telling_terms(vocabulary)], vocabulary)
     model = ToxicityModel(Lexicon(chosen), innocents, context)
     features = np.concatenate([model.features(texts[rows]) for rows in text_slices(texts)])
@@ -189,14 +190,11 @@ def _quoted(words: Words, hits: np.ndarray, reach: int) -> np.ndarray:
     return np.array(enclosed, bool) | (words.data[breaks[line - 1] + 1] == ord(">"))
 
 
-def _vocabulary(texts: pa.Array, is_toxic: np.ndarray) -> Vocabulary:
-    used, owners = [], []
+def _uses(texts: pa.Array) -> Iterator[Uses]:
     for rows in text_slices(texts):
         words, numbers, distinct = _coded_words(texts[rows])
-        pairs = np.unique(words.owners << 32 | numbers)
-        used.append(distinct.take(pairs & 0xFFFFFFFF))
-        owners.append(((pairs >> 32) + rows.start).astype(np.int32))
-    return Vocabulary.of(pa.concat_arrays(used), np.concatenate(owners), is_toxic)
+        pairs = pd.unique(words.owners << 32 | numbers)
+        yield Uses(distinct, pairs & 0xFFFFFFFF, (pairs >> 32) + rows.start)
 
 
 def _fit_curve(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
