@@ -8,6 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishlake.sources.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -20,10 +22,11 @@ class Logistic:
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str, path: str) -> "Logistic":
         """Learn a 0 or 1 ``label`` and store the model at ``path``.
 
-        Equal examples are merged into weighted ones. Half an example of each class at the origin
-        acts as a prior, so the model is defined even with one class or with no history at all.
+        Equal examples are merged into weighted ones and stored, as MLlib reads its input several times.
+        Half an example of each class at the origin acts as a prior, so the model is defined even with one
+        class or with no history at all.
         """
-        weighted = examples.groupBy(*features, F.col(label).alias("label")).count()
+        weighted = materialize(examples.groupBy(*features, F.col(label).alias("label")).count())
         prior = examples.sparkSession.range(0, 2, 1, 1).select(
             *(F.lit(0.0) for _ in features), "id", F.lit(0.5)
         )
