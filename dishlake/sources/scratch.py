@@ -78,7 +78,9 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of steps whose results are stored.
 
     Its cleaner notices them only after a garbage collection, which it asks for every half hour.
+    The listeners hold on to the last query's plan, so a trivial query takes its place first.
     """
+    spark.range(0, 1, 1, 1).collect()
     spark._jvm.System.gc()
 
 
