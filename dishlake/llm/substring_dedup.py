@@ -36,7 +36,7 @@ BYTES_PER_BUCKET = 2 << 20
 MOST_PIECES_PER_ANCHOR = 10_000
 
 _ANCHORED_AT_ONCE = 1 << 17
-_SPAN_BROADCAST_BYTES = 4 << 20
+_SPAN_BROADCAST_BYTES = 16 << 20
 _SPLIT_WIDTHS = 32, 8, 1
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -74,7 +74,10 @@ def _with_bytes(suspects: DataFrame, corpus: Documents, length: int) -> DataFram
         return piece.withField("bytes", _cut("text", piece["start"], piece["windows"], length))
 
     texts = corpus.texts.withColumn("text", F.col("text").cast("binary"))
-    return texts.join(suspects, KEY).select(*KEY, F.inline(F.transform("pieces", filled)))
+    # Stored, so that the shuffled texts are gone before the pieces are shuffled in their turn.
+    texts = materialize(texts.join(suspects, KEY))
+    release_shuffles(corpus.spark)
+    return texts.select(*KEY, F.inline(F.transform("pieces", filled)))
 
 
 def _repeated_spans(suspects: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
