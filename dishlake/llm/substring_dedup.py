@@ -82,7 +82,7 @@ def _with_bytes(suspects: DataFrame, corpus: Documents, length: int) -> DataFram
 
 def _repeated_spans(suspects: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
     """Per document, the ``spans`` of bytes in those windows of its pieces that are not first."""
-    edges = F.transform("pieces", lambda piece: F.array(piece["start"], piece["start"] + piece["windows"]))
+    edges = F.transform("pieces", lambda piece: F.array(piece["start"], piece["start"] + piece["reach"]))
     return (
         suspects.select(*KEY, F.flatten(edges).alias("edges"))
         .union(firsts.select(*KEY, F.array("start", "end")))
@@ -116,16 +116,21 @@ def _pieces_with_shared_anchors(corpus: Documents, length: int) -> DataFrame:
     """Per document, those of its ``pieces`` whose anchor occurs more than once in the corpus."""
     folder = scratch.scratch_folder(corpus.spark)
     with scratch.scratch_scope(corpus.spark):
-        schema = f"{KEY_DDL}, anchor long, start int, windows int, offset int"
+        schema = f"{KEY_DDL}, anchor long, start int, windows int, offset int, reach int"
         pieces = materialize(corpus.texts.mapInArrow(partial(_anchored, length), schema))
-        shared = materialize(pieces.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
+        recurs = (F.sum("reach") > F.max("windows")).alias("recurs")
+        shared = materialize(pieces.groupBy("anchor").agg(recurs).where("recurs").select("anchor"))
         release_shuffles(corpus.spark)
-        listed = F.collect_list(F.struct("anchor", "start", "windows", "offset")).alias("pieces")
+        listed = F.collect_list(F.struct("anchor", "start", "windows", "offset", "reach")).alias("pieces")
         return scratch.store(pieces.join(shared, "anchor", "left_semi").groupBy(*KEY).agg(listed), folder)
 
 
 def _anchored(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of the texts: their first window, their number of windows, and the anchor's offset."""
+    """The pieces of the texts: their first window, their number of windows, and the anchor's offset.
+
+    Periodic text would give a piece per period. Copies that directly follow a piece are therefore left out,
+    and their windows are added to its ``reach``.
+    """
     size = _anchor_bytes(length)
     for batch in sliced(batches, _ANCHORED_AT_ONCE):
         data, bounds = text_bytes(batch["text"])
@@ -137,15 +142,31 @@ def _anchored(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         starts = run_starts(anchors)
         whole = anchors[starts] >= 0
         windows, starts = np.diff(starts, append=len(anchors))[whole], starts[whole]
+        own = np.flatnonzero(~_copies_of_previous(data, starts, windows, length))
+        starts, windows, reach = starts[own], windows[own], np.add.reduceat(windows, own)
         owners = np.searchsorted(bounds, starts, "right") - 1
         places = {"start": starts - bounds[owners], "windows": windows, "offset": anchors[starts] - starts}
         yield pa.record_batch(
             {name: batch[name].take(owners) for name in KEY}
             | {"anchor": span_hashes(data, anchors[starts], np.full(len(starts), size)).view(np.int64)}
-            | {name: values.astype(np.int32) for name, values in places.items()}
+            | {name: values.astype(np.int32) for name, values in (places | {"reach": reach}).items()}
         )
 
 
+def _copies_of_previous(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """Whether each piece begins where the windows of the one before end, and has the same bytes."""
+    copies = np.flatnonzero((windows[1:] == windows[:-1]) & (np.diff(starts) == windows[1:])) + 1
+    is_copy = np.zeros(len(starts), bool)
+    for period in np.unique(windows[copies]):
+        chosen = copies[windows[copies] == period]
+        chosen = chosen[data[starts[chosen]] == data[starts[chosen] - period]]
+        if len(chosen):
+            differences = np.flatnonzero(np.append(data[period:] != data[:-period], True))
+            next_difference = differences[np.searchsorted(differences, starts[chosen] - period)]
+            is_copy[chosen] = next_difference >= starts[chosen] + length - 1
+    return is_copy
+
+
 def _stretch_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each position on, by doubling."""
     hashes, width = data.astype(np.uint32) * _ODD_MULTIPLIER, 1
@@ -238,12 +259,15 @@ def _firsts_in(bucket: pa.Table, length: int, folder: str | None) -> pa.Table:
     recurs = pd.Index(_stretch_hashes(data, length)[windows]).duplicated(keep=False)
 
     starts, ends = _ranges_of(windows[recurs])
-    places = ranges(starts, ends - starts + length)
-    suffixes = sorted_suffixes(data[places], bounds_of(ends - starts + length), folder)
-    is_first = np.zeros(len(data), bool)
-    is_first[places[np.minimum.reduceat(suffixes.starts, np.flatnonzero(suffixes.shared < length))]] = True
-
-    starts, ends = _ranges_of(windows[is_first[windows] | ~recurs])
+    sizes = ends - starts + length
+    stretches, stretch_bounds = data[ranges(starts, sizes)], bounds_of(sizes)
+    suffixes = sorted_suffixes(stretches, stretch_bounds, folder)
+    is_earliest = np.zeros(len(stretches), bool)
+    is_earliest[np.minimum.reduceat(suffixes.starts, np.flatnonzero(suffixes.shared < length))] = True
+    is_first = ~recurs
+    is_first[recurs] = is_earliest[ranges(stretch_bounds[:-1], ends - starts)]
+
+    starts, ends = _ranges_of(windows[is_first])
     owners = np.searchsorted(bounds, starts, "right") - 1
     shifts = (bucket["start"].to_numpy() - bounds[:-1])[owners]
     edges = {"start": (starts + shifts).astype(np.int32), "end": (ends + shifts).astype(np.int32)}

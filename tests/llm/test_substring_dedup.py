@@ -52,6 +52,9 @@ def test_removed_bytes_are_those_of_a_scan_with_a_set(spark, monkeypatch, length
     excerpts = [passage[draw.randrange(150) : draw.randrange(150, 340)] for _ in range(40)]
     texts = [prose(200 + n, 20) + excerpt + prose(n, 20) for n, excerpt in enumerate(excerpts)]
     texts += ["ab" * 200, "q" * 99, "q" * 100, "q" * 101, passage[:60], passage[60:120], passage + passage]
+    # Windows that have been seen lie on both sides of two that have not.
+    texts += [prose(n, 30)[start:end] for n in range(50, 55) for start, end in ((0, 101), (4, 105), (0, 105))]
+    texts += ["stutter " * 60 + "stop" + "stutter " * 40, "z" * 200_000]
     rows = odd_rows(3_000) + list(enumerate(texts, 100))
     cleaned = substring_dedup.remove_repeats(documents(spark, rows), length)
     assert_same_rows(cleaned, brute_force(rows, length))
