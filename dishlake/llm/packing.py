@@ -27,7 +27,7 @@ ID_BYTES = 4
 
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset", "row_id"], pa.int64()))
 _SEQUENCES = pa.schema({"sequence_id": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)})
-_ENCODED_AT_ONCE = 8 << 20
+_ENCODED_AT_ONCE = 4 << 20
 _SEQUENCES_PER_BATCH = 256
 
 

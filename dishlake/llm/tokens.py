@@ -7,14 +7,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dishlake.llm.arrays import Words, bounds_of, ranges, text_slices
+from dishlake.llm.arrays import bounds_of, is_visible, ranges, text_bytes, text_slices
 
 MOST_REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 500
-_PROBE = " It's  two\twords,\r\n\x0b3 Cafés\x0c. (And) 45 more! "
+_PROBE = " It's  two\twords,\r\n\x0b3 Cafés\x0c. (And) 45 more! e.g., so.'s end..."
 
 
 def tokenizer_file(name: str) -> str:
@@ -25,14 +26,14 @@ def tokenizer_file(name: str) -> str:
 class Encoder:
     """Encodes texts without adding special tokens. It carries its vocabulary, so executors need no file.
 
-    A tokenizer that marks word ends and drops white space gives a word the same ids wherever it stands.
-    Words are then encoded once and remembered, which is several times faster. When the memory is full
-    its later half, which holds the rarer words, is forgotten.
+    A tokenizer that marks word ends, drops white space and splits off punctuation gives a word the same ids
+    wherever it stands. Words are then encoded once and remembered, which is several times faster. When the
+    memory is full its later half, which holds the rarer words, is forgotten.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.chunked_array([], pa.large_string())
         self._ids = np.empty(0, "<u4")
         self._bounds = np.zeros(1, np.int64)
 
@@ -40,10 +41,9 @@ class Encoder:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
         if not self._words_stand_alone:
             return [np.array(self._plain(text), "<u4") for text in texts.to_pylist()]
-        slices = (Words.of(texts[rows]) for rows in text_slices(texts))
-        parts = [(words.strings(), words.bounds) for words in slices]
+        parts = [_words(texts[rows]) for rows in text_slices(texts)]
         encoded = []
-        for numbers, (_, bounds) in zip(self._look_up([strings for strings, _ in parts]), parts):
+        for numbers, (_, bounds) in zip(self._look_up([words for words, _ in parts]), parts):
             starts = self._bounds[numbers]
             lengths = self._bounds[numbers + 1] - starts
             encoded += np.split(self._ids[ranges(starts, lengths)], bounds_of(lengths)[bounds[1:-1]])
@@ -59,7 +59,8 @@ class Encoder:
     @cached_property
     def _words_stand_alone(self) -> bool:
         marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        return marks_ends and self._plain(_PROBE) == list(chain(*map(self._plain, _PROBE.split())))
+        words = _words(pa.array([_PROBE]))[0].to_pylist()
+        return marks_ends and self._plain(_PROBE) == list(chain(*map(self._plain, words)))
 
     def _plain(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -70,14 +71,34 @@ class Encoder:
             self._words = self._words[: MOST_REMEMBERED_WORDS // 2]
             self._bounds = self._bounds[: len(self._words) + 1]
             self._ids = self._ids[: self._bounds[-1]]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, *parts]).dictionary_encode()
-        self._words = coded.dictionary
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for start in range(known, len(self._words), _WORDS_PER_CALL):
-            words = self._words[start : start + _WORDS_PER_CALL].to_pylist()
+        coded = pa.concat_arrays(parts).dictionary_encode()
+        # The memory is probed against the few words at hand, so that no large hash table is built.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._remember(coded.dictionary.take(new))
+        return np.split(numbers[coded.indices.to_numpy()], np.cumsum([len(part) for part in parts])[:-1])
+
+    def _remember(self, new: pa.Array) -> None:
+        ids, ends = [self._ids], [self._bounds]
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            words = new[start : start + _WORDS_PER_CALL].to_pylist()
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
-        return np.split(coded.indices.to_numpy()[known:], np.cumsum([len(part) for part in parts])[:-1])
+            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+            ends.append(ends[-1][-1] + np.cumsum(lengths))
+        self._words = pa.chunked_array([*self._words.chunks, new]) if len(new) else self._words
+        self._ids, self._bounds = np.concatenate(ids), np.concatenate(ends)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at white space and between a letter and a comma or full stop, and the texts' bounds."""
+    data, bounds = text_bytes(texts)
+    visible = is_visible(data)
+    begins = visible.copy()
+    begins[1:] &= ~visible[:-1] | ((data[:-1] | 32) - 97 < 26) & ((data[1:] == 44) | (data[1:] == 46))
+    offsets = np.flatnonzero(np.append(begins[visible], True))
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data[visible])))
+    return words, np.searchsorted(np.flatnonzero(begins), bounds)
