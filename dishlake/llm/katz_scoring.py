@@ -3,6 +3,7 @@
 Tokens travel in packed blocks to the shard that has all their counts, and back off there from the
 highest order to the lowest. A shard with a very frequent n-gram is copied to several lanes that share
 its tokens. The most frequent contexts are broadcast and so never become hot keys; the others are joined.
+Each document's sums travel back packed as well, since a long one has some in nearly every shard.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,11 +27,13 @@ from dishlake.llm.ngrams import CODED_AT_ONCE, ShardCounts, by_shard, context_ke
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize, release_shuffles
 
-_BLOCKS = pa.schema({"shard": pa.int64(), "lane": pa.int64(), "block": pa.binary()})
-_TERMS = pa.schema(
-    dict.fromkeys([*KEY, "n_tokens", "n_known", "context"], pa.int64())
-    | {"seen": pa.bool_(), "base_score": pa.float64(), "score": pa.float64()}
+_REQUESTS = pa.schema({"shard": pa.int64(), "sender": pa.int64(), "block": pa.binary()})
+_REPLIES = pa.schema(
+    dict.fromkeys([*KEY, "context", "sender"], pa.int64()) | {"seen": pa.bool_(), "sums": pa.binary()}
 )
+_SUMS = ["n_tokens", "n_known", "base_score", "score"]
+# Scores are added up as whole multiples of this, which compress and give the same sum in any order.
+_UNIT = 2.0**-32
 
 
 def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -45,27 +48,29 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     summary = corpus.spark.sparkContext.broadcast(model.summary)
     lanes = F.greatest(F.lit(1), F.floor(F.col("tokens") / katz.TOKENS_PER_SHARD)).alias("lanes")
     busy = materialize(model.ngrams.select("shard", lanes).where(F.col("lanes") > 1))
-    requests = corpus.texts.mapInArrow(partial(_requests, summary), from_arrow_schema(_BLOCKS))
-    requests = lookup_join(requests, busy, ["shard"], salted=False).select(
-        "shard", F.pmod("lane", F.coalesce("lanes", F.lit(1))), "block", F.lit(True)
-    )
-    tables = model.ngrams.select("shard", F.explode(F.sequence(F.lit(0), lanes - 1)), "block", F.lit(False))
-    terms = materialize(
-        requests.union(tables)
-        .toDF("shard", "lane", "block", "asks")
+    requests = corpus.texts.mapInArrow(partial(_requests, summary), from_arrow_schema(_REQUESTS))
+    requests = lookup_join(requests, busy, ["shard"], salted=False)
+    requests = requests.withColumn("lane", F.pmod("sender", F.coalesce("lanes", F.lit(1)))).drop("lanes")
+    tables = model.ngrams.select("shard", "block", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    replies = materialize(
+        requests.unionByName(tables, allowMissingColumns=True)
         .repartition("shard", "lane")
-        .sortWithinPartitions("shard", "lane", "asks")
-        .mapInArrow(partial(_evaluate, summary), from_arrow_schema(_TERMS))
+        .sortWithinPartitions("shard", "lane", F.asc_nulls_first("sender"))
+        .mapInArrow(partial(_evaluate, summary), from_arrow_schema(_REPLIES))
     )
     release_shuffles(corpus.spark)
 
     context_term = F.when(F.col("seen"), -F.log10("count")).otherwise(F.log10("backoff"))
-    joined = terms.join(model.contexts, "context").select(*KEY, context_term.alias("score"))
+    context_units = F.rint(context_term / _UNIT).cast("long").alias("score")
     sums = (
-        terms.where(F.col("context").isNull())
-        .unionByName(joined, allowMissingColumns=True)
+        replies.select("sender", "sums")
+        .where(F.col("sums").isNotNull())
+        .groupBy("sender")
+        .applyInArrow(_added_up, ", ".join(f"{name} long" for name in KEY + _SUMS))
+        .unionByName(replies.join(model.contexts, "context").select(*KEY, context_units), True)
         .groupBy(*KEY)
-        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .withColumns({name: F.col(name) * _UNIT for name in ("base_score", "score")})
     )
     train_tokens = F.lit(model.summary.tokens).cast("long").alias("train_tokens")
     scored = corpus.rows.select(*KEY, "doc_id").join(sums, KEY)
@@ -73,17 +78,17 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
 
 
 def _requests(summary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of each shard's n-grams, document by document, with a number that can choose a lane."""
+    """Blocks of each shard's n-grams, document by document, with a number for their sender."""
     for batch in sliced(batches, CODED_AT_ONCE):
         grams, counts = summary.value.codebook.ngrams(batch["text"], summary.value.order)
         owners, keys = np.repeat(np.arange(len(batch)), counts), [batch[name].to_numpy() for name in KEY]
-        lane = int(mix_all(key[:1].view(np.uint64) for key in keys)[0] >> np.uint64(1))
+        sender = int(mix_all(key[:1].view(np.uint64) for key in keys)[0] >> np.uint64(1))
         blocks = {}
         for shard, rows in by_shard(grams, summary.value.shards):
             firsts = run_starts(owners[rows])
             documents = [key[owners[rows[firsts]]] for key in keys]
             blocks[shard] = pack([np.diff(firsts, append=len(rows)), *documents, *grams[:, rows]])
-        yield pa.record_batch([list(blocks), [lane] * len(blocks), list(blocks.values())], schema=_BLOCKS)
+        yield pa.record_batch([list(blocks), [sender] * len(blocks), list(blocks.values())], schema=_REQUESTS)
 
 
 def _evaluate(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,14 +98,14 @@ def _evaluate(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[
     for _, blocks in groupby(rows, itemgetter("shard", "lane")):
         table = ShardCounts(np.empty((summary.order, 0), np.uint64), np.empty(0), summary.codebook)
         for row in blocks:
-            if row["asks"]:
-                yield from _terms(row["block"], table, summary)
-            else:
+            if row["sender"] is None:
                 table = ShardCounts.unpacked(row["block"], summary.codebook)
+            else:
+                yield _reply(row["sender"], row["block"], table, summary)
 
 
-def _terms(request: bytes, table: ShardCounts, summary: Summary) -> Iterator[pa.RecordBatch]:
-    """Each document's sums over a block of its tokens, and a row for each context left to be joined."""
+def _reply(sender: int, request: bytes, table: ShardCounts, summary: Summary) -> pa.RecordBatch:
+    """One row with each document's sums over a block of tokens, and one per context left to be joined."""
     lengths, doc_keys, variants, *grams = unpack(request)
     keys = dict(zip(KEY, (doc_keys.view(np.int64), variants.view(np.int64))))
     owners = np.repeat(np.arange(len(lengths)), lengths.view(np.int64))
@@ -121,12 +126,23 @@ def _terms(request: bytes, table: ShardCounts, summary: Summary) -> Iterator[pa.
 
     word_counts = table.count(grams[-1][None])
     base = np.log10((word_counts + 1) / (summary.tokens + summary.vocabulary + 1))
-    sums = {
-        "n_tokens": lengths.view(np.int64),
-        "n_known": np.bincount(owners[word_counts > 0], minlength=len(lengths)),
-        "base_score": np.bincount(owners, base),
-        "score": np.bincount(owners, log_probabilities(np.stack(grams), owners)),
-    }
-    for part in [keys | sums, *parts]:
-        columns = [part.get(field.name, pa.nulls(len(part["doc_key"]), field.type)) for field in _TERMS]
-        yield pa.record_batch(columns, schema=_TERMS)
+    known = np.bincount(owners[word_counts > 0], minlength=len(lengths))
+    scores = (np.bincount(owners, logs) for logs in (base, log_probabilities(np.stack(grams), owners)))
+    units = (np.rint(each / _UNIT).astype(np.int64) for each in scores)
+    sums = pack([*keys.values(), lengths, known, *units])
+    return pa.concat_batches([_filled(part) for part in [{"sender": [sender], "sums": [sums]}, *parts]])
+
+
+def _filled(columns: dict) -> pa.RecordBatch:
+    """Reply rows with null in the columns that they do not use."""
+    rows = max(map(len, columns.values()))
+    filled = [columns.get(field.name, pa.nulls(rows, field.type)) for field in _REPLIES]
+    return pa.record_batch(filled, schema=_REPLIES)
+
+
+def _added_up(replies: pa.Table) -> pa.Table:
+    """The sums of one sender's documents over all shards."""
+    columns = zip(*(unpack(block.as_py()) for block in replies["sums"]))
+    sums = pa.table([np.concatenate(parts).view(np.int64) for parts in columns], names=KEY + _SUMS)
+    totals = sums.group_by(KEY, use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+    return totals.rename_columns({f"{name}_sum": name for name in _SUMS})
