@@ -10,7 +10,7 @@ No n-gram is pruned. Their table has one packed row per shard, and the table of
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -61,7 +61,7 @@ def good_turing_losses(count_of_counts: list[int]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Summary:
-    """The bounded part of a model, which every task has."""
+    """The bounded part of a model, which every task has. A busy shard has several shards' ``load``."""
 
     order: int
     tokens: int
@@ -71,6 +71,7 @@ class Summary:
     codebook: Codebook
     losses: dict[int, np.ndarray]
     frequent_contexts: pa.Table | None = None
+    busy_shards: dict[int, int] = field(default_factory=dict)
 
     @property
     def unknown_count(self) -> float:
@@ -125,7 +126,10 @@ def fit_katz(docs: DataFrame, order: int = 2, discounted_up_to: int = 5) -> Katz
     release_shuffles(spark)
     contexts = _weigh_contexts(ngrams, summary)
     release_shuffles(spark)
-    return KatzModel(replace(summary, frequent_contexts=_most_frequent(contexts)), ngrams, contexts)
+    busy = _most_frequent(ngrams.select("shard", F.col("load").alias("count")).where(F.col("count") > 1))
+    loads = dict(zip(*busy.to_pydict().values()))
+    summary = replace(summary, frequent_contexts=_most_frequent(contexts), busy_shards=loads)
+    return KatzModel(summary, ngrams, contexts)
 
 
 def _most_frequent(table: DataFrame) -> pa.Table:
@@ -169,7 +173,7 @@ def _count_ngrams(texts: DataFrame, summary: Summary, discounted_up_to: int) ->
     shared = texts.sparkSession.sparkContext.broadcast(summary)
     orders, small_counts = range(2, summary.order + 1), range(1, discounted_up_to + 2)
     figures = [f"order_{order}_seen_{count}" for order in orders for count in small_counts]
-    most_pending = 2 * TOKENS_PER_SHARD
+    usual_tokens = TOKENS_PER_SHARD
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, CODED_AT_ONCE):
@@ -181,15 +185,15 @@ def _count_ngrams(texts: DataFrame, summary: Summary, discounted_up_to: int) ->
 
     def merge(shard: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (block.as_py() for batch in batches for block in batch["block"])
-        grams, counts = _merged(blocks, most_pending)
+        grams, counts = _merged(blocks, 2 * usual_tokens)
         table = ShardCounts(grams, counts, shared.value.codebook)
         levels = [table.of_order(order)[1] for order in orders]
         numbers = [np.count_nonzero(level == count) for level in levels for count in small_counts]
-        row = [shard[0].as_py(), pack([*grams, counts]), int(counts.sum()), *numbers]
-        yield pa.record_batch([[value] for value in row], names=["shard", "block", "tokens", *figures])
+        row = [shard[0].as_py(), pack([*grams, counts]), int(counts.sum()) // usual_tokens, *numbers]
+        yield pa.record_batch([[value] for value in row], names=["shard", "block", "load", *figures])
 
     counted = texts.mapInArrow(count, "shard long, block binary")
-    schema = ", ".join(["shard long, block binary, tokens long", *(f"{name} long" for name in figures)])
+    schema = ", ".join(["shard long, block binary, load long", *(f"{name} long" for name in figures)])
     ngrams, found = materialize_with(
         counted.groupBy("shard").applyInArrow(merge, schema),
         **{name: F.coalesce(F.sum(name), F.lit(0)) for name in figures},

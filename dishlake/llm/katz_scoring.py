@@ -18,16 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dishlake.llm import katz
-from dishlake.llm.arrays import mix_all, run_starts, sliced
+from dishlake.llm.arrays import mix_all, run_starts, runs, sliced
 from dishlake.llm.blocks import pack, unpack
 from dishlake.llm.documents import KEY, Documents
 from dishlake.llm.katz import KatzModel, Summary
 from dishlake.llm.ngrams import CODED_AT_ONCE, ShardCounts, by_shard, context_keys
-from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize, release_shuffles
 
-_REQUESTS = pa.schema({"shard": pa.int64(), "sender": pa.int64(), "block": pa.binary()})
+_REQUESTS = pa.schema(dict.fromkeys(["shard", "lane", "sender"], pa.int64()) | {"block": pa.binary()})
 _REPLIES = pa.schema(
     dict.fromkeys([*KEY, "context", "sender"], pa.int64()) | {"seen": pa.bool_(), "sums": pa.binary()}
 )
@@ -46,11 +44,9 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     corpus = Documents(docs)
     summary = corpus.spark.sparkContext.broadcast(model.summary)
-    lanes = F.greatest(F.lit(1), F.floor(F.col("tokens") / katz.TOKENS_PER_SHARD)).alias("lanes")
-    busy = materialize(model.ngrams.select("shard", lanes).where(F.col("lanes") > 1))
     requests = corpus.texts.mapInArrow(partial(_requests, summary), from_arrow_schema(_REQUESTS))
-    requests = lookup_join(requests, busy, ["shard"], salted=False)
-    requests = requests.withColumn("lane", F.pmod("sender", F.coalesce("lanes", F.lit(1)))).drop("lanes")
+    least_busy = min(model.summary.busy_shards.values(), default=None)
+    lanes = F.when(F.col("load") >= least_busy, F.col("load")).otherwise(1)
     tables = model.ngrams.select("shard", "block", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
     replies = materialize(
         requests.unionByName(tables, allowMissingColumns=True)
@@ -78,17 +74,25 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
 
 
 def _requests(summary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of each shard's n-grams, document by document, with a number for their sender."""
+    """Blocks of the n-grams for each shard and lane, document by document, with a number for their sender.
+
+    A document's key chooses its lane, so a task that is run again sends every token where it went before.
+    """
     for batch in sliced(batches, CODED_AT_ONCE):
         grams, counts = summary.value.codebook.ngrams(batch["text"], summary.value.order)
         owners, keys = np.repeat(np.arange(len(batch)), counts), [batch[name].to_numpy() for name in KEY]
-        sender = int(mix_all(key[:1].view(np.uint64) for key in keys)[0] >> np.uint64(1))
-        blocks = {}
-        for shard, rows in by_shard(grams, summary.value.shards):
-            firsts = run_starts(owners[rows])
-            documents = [key[owners[rows[firsts]]] for key in keys]
-            blocks[shard] = pack([np.diff(firsts, append=len(rows)), *documents, *grams[:, rows]])
-        yield pa.record_batch([list(blocks), [sender] * len(blocks), list(blocks.values())], schema=_REQUESTS)
+        draws = (mix_all(key.view(np.uint64) for key in keys) >> np.uint64(1)).view(np.int64)
+        requests = []
+        for shard, tokens in by_shard(grams, summary.value.shards):
+            lanes = (draws % summary.value.busy_shards.get(shard, 1))[owners[tokens]]
+            order = np.argsort(lanes, kind="stable")
+            for lane, part in runs(lanes[order]):
+                rows = tokens[order[part]]
+                firsts = run_starts(owners[rows])
+                documents = [key[owners[rows[firsts]]] for key in keys]
+                block = pack([np.diff(firsts, append=len(rows)), *documents, *grams[:, rows]])
+                requests.append({"shard": shard, "lane": lane, "sender": draws[0], "block": block})
+        yield pa.RecordBatch.from_pylist(requests, _REQUESTS)
 
 
 def _evaluate(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
