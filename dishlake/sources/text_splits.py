@@ -56,4 +56,4 @@ class TextSplits:
         limit_per_partition = self.by_split.limit(1)._jdf.logicalPlan().child()
         datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
         firsts = datasets.ofRows(spark._jsparkSession, limit_per_partition)
-        return DataFrame(firsts, spark).drop("opens_split")
+        return DataFrame(firsts, spark).drop("opens_split").coalesce(self.tasks)

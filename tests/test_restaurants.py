@@ -9,6 +9,7 @@ from dishlake.definitions import definition
 from dishlake.restaurants import queries
 from dishlake.restaurants.brands import brand_members
 from dishlake.restaurants.listing import StoredList
+from dishlake.sources.inputs import Inputs
 from tests.datasets import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql
 
@@ -89,6 +90,16 @@ def test_a_name_unites_only_with_evidence_and_a_rename_moves_only_its_listings(s
     assert sorted(ids for _, ids in rows_of(brands)) == expected
 
 
+def test_the_large_chains_of_the_sample_stay_whole(spark, large_dir):
+    inputs = Inputs(spark, large_dir)
+    unchanged = inputs.restaurants.join(inputs.restaurant_changes, "restaurant_id", "left_anti")
+    members = brand_members(inputs.restaurants, inputs.restaurant_changes).drop("name")
+    labelled = unchanged.dropna(subset=["name", "cuisine"]).join(members, "restaurant_id")
+    by_name = labelled.groupBy("name", "cuisine")
+    sizes = rows_of(by_name.agg(F.count_distinct("restaurant_id"), F.count_distinct("brand_id")))
+    assert {brands for *_, listings, brands in sizes if listings >= 4} == {1}
+
+
 def test_brands_count_every_delivery_once(spark, awkward_dir):
     brands = queries.restaurant_brand_rollup(spark, awkward_dir)
     expected = """SELECT count(*), sum(order_value)::DOUBLE FROM food_orders
