@@ -22,7 +22,7 @@ def build_session(name: str = "dishlake", settings: Mapping[str, str] | None = N
         # Not under spark-submit, so this is a run on one machine that needs no web page.
         builder.config("spark.ui.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _set_where_unset(spark, SQL_DEFAULTS)
+    set_where_unset(spark, SQL_DEFAULTS)
     return spark
 
 
@@ -34,7 +34,7 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use ``settings`` inside the block, except those for which the session's owner has a value."""
-    applied = _set_where_unset(spark, settings)
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -49,7 +49,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
     return [step.result() for step in running]
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` for which the session has no value, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -1,4 +1,4 @@
-"""Making this package importable in the executors' Python workers."""
+"""Readying the executors' Python workers to run this package's code."""
 
 import io
 import zipfile
@@ -8,15 +8,22 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from dishlake.session import set_where_unset
 from dishlake.sources import files
 from dishlake.sources.scratch import shared_root
 
 _PACKAGE = Path(__file__).parent.parent
+# A batch is held several times over outside the heap. Just under a power of two, its buffers stop there.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
 
 
 @cache
 def ship_package(spark: SparkSession) -> None:
-    """Send the package's code to the executors, unless it already came as an archive of its own."""
+    """Send the package's code to the executors, unless it already came as an archive of its own.
+
+    Rows then reach the workers in small batches, unless the session's owner has chosen a size.
+    """
+    set_where_unset(spark, _SMALL_BATCHES)
     if not _PACKAGE.is_dir():
         return
     content = io.BytesIO()
