@@ -72,7 +72,12 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
+    for batch in batches:
+        # A worker outlives its task, and its allocators would keep whatever earlier work has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        for rows in text_slices(batch["text"], size):
+            yield batch[rows]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -224,18 +224,8 @@ def _weigh_contexts(ngrams: DataFrame, summary: Summary) -> DataFrame:
     shared = ngrams.sparkSession.sparkContext.broadcast(summary)
 
     def partial_sums(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch["block"]):
-            table = ShardCounts.unpacked(block.as_py(), shared.value.codebook)
-            grams, counts = table.of_order(order)
-            numbers, contexts = pd.factorize(context_keys(grams))
-            sums = {
-                "count": counts,
-                "freed": shared.value.losses[order].take(counts, mode="clip"),
-                "covered": shared.value.discounted(order - 1, table.count(grams[1:])),
-            }
-            parents = context_keys(grams[1:, run_starts(np.maximum.accumulate(numbers))])
-            sums = {name: np.bincount(numbers, values) for name, values in sums.items()}
-            yield pa.record_batch({"context": contexts, "parent": parents, **sums})
+        blocks = (block.as_py() for batch in batches for block in batch["block"])
+        return (_context_sums(block, order, shared.value) for block in blocks)
 
     contexts = lower = None
     for order in range(2, summary.order + 1):
@@ -257,3 +247,19 @@ def _weigh_contexts(ngrams: DataFrame, summary: Summary) -> DataFrame:
         lower = materialize(weighed.toDF("context", "count", "backoff"))
         contexts = lower if contexts is None else contexts.union(lower)
     return contexts
+
+
+def _context_sums(block: bytes, order: int, summary: Summary) -> pa.RecordBatch:
+    """What one shard's n-grams count, give up and cover one order lower, for each of their contexts."""
+    table = ShardCounts.unpacked(block, summary.codebook)
+    grams, counts = table.of_order(order)
+    numbers, contexts = pd.factorize(context_keys(grams))
+    return pa.record_batch(
+        {
+            "context": contexts,
+            "parent": context_keys(grams[1:, run_starts(np.maximum.accumulate(numbers))]),
+            "count": np.bincount(numbers, counts),
+            "freed": np.bincount(numbers, summary.losses[order].take(counts, mode="clip")),
+            "covered": np.bincount(numbers, summary.discounted(order - 1, table.count(grams[1:]))),
+        }
+    )
