@@ -17,13 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishlake.llm.arrays import bounds_of, sliced
 from dishlake.llm.bag_minhash import Bags, band_keys
 from dishlake.llm.documents import KEY, KEY_DDL, Documents, join_findings
-from dishlake.operators.components import links_by_shared_key, with_components
+from dishlake.llm.linking import with_least_linked
+from dishlake.operators import joins
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize, materialize_with, release_shuffles
 
@@ -31,7 +32,7 @@ SHINGLES_PER_BLOCK = 200_000
 
 _SIGNED_AT_ONCE = 1 << 18
 _TEXTS_AT_ONCE = 500
-_ROUNDING = 1e-9
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class Similarity:
 
     def reached(self, shared, size, other_size):
         """Whether bags of these sizes with this overlap are similar. Takes columns or arrays."""
-        return shared + _ROUNDING >= self.threshold * (size + other_size - shared)
+        return (1 + self.threshold) * shared + _ROUNDING >= self.threshold * (size + other_size)
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -80,10 +81,11 @@ def _verdicts(corpus: Documents, similarity: Similarity) -> DataFrame:
         .mapInArrow(partial(_sign, similarity), f"{KEY_DDL}, doc_id long, bag binary, buckets array<long>")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    nodes = materialize(
+    nodes, found = materialize_with(
         signed.groupBy("bag")
         .agg(F.min(F.struct(*KEY, "node", "doc_id", "buckets")).alias("first"), F.count("*").alias("rows"))
-        .select("bag", "rows", "first.*")
+        .select("bag", "rows", "first.*"),
+        copies=F.max("rows"),
     )
     classes = _classes(corpus, nodes, similarity)
     grouped = materialize(
@@ -92,12 +94,12 @@ def _verdicts(corpus: Documents, similarity: Similarity) -> DataFrame:
         .where(F.col("class").isNotNull() | (F.col("rows") > 1))
         .withColumn("class", F.coalesce("class", "node"))
     )
-    leaders = grouped.groupBy("class").agg(
-        F.min(F.struct(*KEY, "node", "doc_id")).alias("leader"), F.sum("rows").alias("class_size")
-    )
-    led = lookup_join(grouped.select("bag", "class"), leaders, ["class"])
+    leader = F.min(F.struct(*KEY, "node", "doc_id"))
+    led = _with_group(grouped, "class", leader=leader, class_size=F.sum("rows"))
     alone = F.col("leader").isNull()
-    return lookup_join(signed.drop("buckets"), led, ["bag"]).select(
+    is_skewed = (found["copies"] or 0) > joins.ROWS_PER_SALT
+    led = led.select("bag", "leader", "class_size")
+    return lookup_join(signed.drop("buckets"), led, ["bag"], salted=is_skewed).select(
         *KEY,
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("leader.doc_id")).alias("class_id"),
@@ -106,57 +108,68 @@ def _verdicts(corpus: Documents, similarity: Similarity) -> DataFrame:
     )
 
 
+def _with_group(rows: DataFrame, key: str, having: Column | None = None, **figures: Column) -> DataFrame:
+    """The rows of the groups that meet ``having``, with their number of ``members`` and ``figures``.
+
+    The groups are counted anyway, so it is known for nothing whether any is large enough to be salted.
+    """
+    named = (figure.alias(name) for name, figure in {"members": F.count("*"), **figures}.items())
+    groups = rows.groupBy(key).agg(*named, (F.lit(True) if having is None else having).alias("chosen"))
+    groups, found = materialize_with(groups.where("chosen").drop("chosen"), largest=F.max("members"))
+    return lookup_join(rows, groups, [key], "inner", salted=(found["largest"] or 0) > joins.ROWS_PER_SALT)
+
+
+def _spans_classes() -> Column:
+    return F.min("class") < F.max("class")
+
+
 def _classes(corpus: Documents, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``class`` of each ``node`` that shares a bucket with another."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(lookup_join(banded, shared, ["bucket"], "inner"))
-    candidates = materialize(members.groupBy("node").agg(F.sum("count").alias("centrality")))
+    members = materialize(_with_group(banded, "bucket", F.count("*") > 1))
+    candidates = materialize(members.groupBy("node").agg(F.sum("members").alias("centrality")))
     bags = materialize(
         join_findings(corpus.texts, nodes.join(candidates, "node").select(*KEY, "node"), KEY)
         .select("node", "text")
         .mapInArrow(partial(_shingle, similarity), "node long, shingles array<long>")
     )
+    members = members.select("node", "bucket")
     links = _links_to_centres(members.join(candidates, "node"), bags, similarity)
-    classes = materialize(with_components(candidates.select("node"), "node", links, "class"))
+    classes = materialize(with_least_linked(candidates.select("node"), "node", links, "class"))
     release_shuffles(corpus.spark)
 
-    unsettled = materialize(_in_mixed_buckets(members.select("node", "bucket").join(classes, "node")))
+    unsettled = _with_group(members.join(classes, "node"), "bucket", _spans_classes())
+    unsettled = materialize(unsettled.drop("members"))
     suspects, found = materialize_with(_may_link_outside(unsettled, bags, similarity), rows=F.count("*"))
     if not found["rows"]:
         return classes
-    neighbours = links_by_shared_key(unsettled.join(suspects, "node", "left_semi"), "node", ["bucket"])
-    suspects = materialize(with_components(suspects, "node", neighbours, "area"))
-    merged = with_components(classes, "class", _links_in_tiles(suspects, bags, similarity), "merged")
+    unsettled = unsettled.join(suspects, "node", "left_semi")
+    neighbours = _with_group(unsettled, "bucket", _spans_classes(), least=F.min("node"))
+    suspects = materialize(with_least_linked(suspects, "node", neighbours.select("node", "least"), "area"))
+    merged = with_least_linked(classes, "class", _links_in_tiles(suspects, bags, similarity), "merged")
     return merged.select("node", F.col("merged").alias("class"))
 
 
 def _links_to_centres(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The verified links from nodes to the member of each of their buckets that is in the fullest ones."""
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
-    pairs = materialize(
-        lookup_join(members, centres, ["bucket"], "inner")
-        .where(F.col("node") != F.col("centre"))
-        .select("node", "centre")
-        .distinct()
-    )
-    both = lookup_join(pairs.join(bags, "node"), bags.toDF("centre", "others"), ["centre"], count_on=pairs)
+    centred = _with_group(members, "bucket", centre=F.max(F.struct("centrality", "node"))["node"])
+    pairs = centred.where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
+    pairs, found = materialize_with(pairs, rows=F.count("*"))
+    centres = join_findings(bags.toDF("centre", "others"), pairs.select("centre").distinct(), "centre")
+    may_be_skewed = found["rows"] > joins.ROWS_PER_SALT
+    paired = join_findings(bags, pairs, "node")
+    both = lookup_join(paired, centres, ["centre"], count_on=pairs, salted=may_be_skewed)
     overlap = F.size(F.array_intersect("shingles", "others"))
-    return both.where(similarity.reached(overlap, F.size("shingles"), F.size("others"))).select("node", "centre")
-
-
-def _in_mixed_buckets(members: DataFrame, bucket: str = "bucket") -> DataFrame:
-    """The members of the buckets that hold more than one ``class``."""
-    mixed = members.groupBy(bucket).agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
-    return lookup_join(members, mixed.select(bucket), [bucket], "left_semi")
+    is_similar = similarity.reached(overlap, F.size("shingles"), F.size("others"))
+    return both.where(is_similar).select("node", "centre")
 
 
 def _may_link_outside(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that would be similar to a bag of just those of their shingles that other classes have."""
-    shingles = bags.join(members.select("node", "class").distinct(), "node").select(
+    shingles = join_findings(bags, members.select("node", "class").distinct(), "node").select(
         "node", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
-    shared = _in_mixed_buckets(shingles, "shingle").groupBy("node", "class", "size").count()
+    shared = _with_group(shingles, "shingle", _spans_classes()).groupBy("node", "class", "size").count()
     return shared.where(similarity.reached(F.col("count"), F.col("size"), F.col("count"))).drop("count")
 
 
@@ -188,8 +201,7 @@ def _links_in_tiles(suspects: DataFrame, bags: DataFrame, similarity: Similarity
     as_target, as_probe = tiles("blocks", "probe_blocks", False), tiles("probe_blocks", "blocks", True)
     roles = F.when(F.col("class") == F.col("heaviest"), as_target).otherwise(F.concat(as_target, as_probe))
     return (
-        lookup_join(suspects, areas, ["area"], "inner")
-        .join(bags, "node")
+        join_findings(bags, lookup_join(suspects, areas, ["area"], "inner"), "node")
         .select("area", "class", "shingles", F.inline(roles))
         .groupBy("area", "probe_block", "block")
         .applyInArrow(lambda tile: _spanning_links(tile, similarity), "a long, b long")
@@ -230,4 +242,5 @@ def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 def _shingle(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        yield pa.record_batch({"node": batch["node"], "shingles": Bags.of(batch["text"], similarity.words).as_sets()})
+        bags = Bags.of(batch["text"], similarity.words)
+        yield pa.record_batch({"node": batch["node"], "shingles": bags.as_sets()})

@@ -1,12 +1,12 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from dishlake.llm import near_dedup
+from dishlake.llm import linking, near_dedup
 from dishlake.llm.bag_minhash import Bags
 from tests.llm.corpus import documents, id_order, odd_rows, prose
 from tests.support import assert_same_rows
@@ -57,7 +57,8 @@ def test_signatures_agree_as_often_as_the_weights_overlap(one, other):
 def test_a_signature_does_not_depend_on_the_texts_beside_it():
     texts = [prose(1, 50), "", "a " * 500, prose(2, 3000)]
     together = Bags.of(pa.array(texts), 5).signatures(125)
-    assert np.array_equal(together, np.vstack([Bags.of(pa.array([text]), 5).signatures(125) for text in texts]))
+    alone = [Bags.of(pa.array([text]), 5).signatures(125) for text in texts]
+    assert np.array_equal(together, np.vstack(alone))
 
 
 def test_classes_are_those_of_all_pairs(spark, monkeypatch):
@@ -72,5 +73,14 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch):
     assert_same_rows(near_dedup.near_duplicates(documents(spark, rows)), brute_force(rows))
 
 
+@pytest.mark.parametrize("links_per_block", [1_000, 40])
+def test_chains_are_closed_within_and_across_blocks(spark, monkeypatch, links_per_block):
+    monkeypatch.setattr(linking, "LINKS_PER_BLOCK", links_per_block)
+    chains = [random.Random(start).sample(range(start, start + 30), 30) for start in (0, 30)]
+    links = spark.createDataFrame([link for chain in chains for link in pairwise(chain)], "a long, b long")
+    linked = linking.with_least_linked(spark.range(61), "id", links, "least")
+    assert_same_rows(linked, [(node, node // 30 * 30) for node in range(61)])
+
+
 def test_the_threshold_itself_is_similar_enough():
     assert near_dedup.Similarity().reached(12, 12, 15) and not near_dedup.Similarity().reached(79, 79, 99)
