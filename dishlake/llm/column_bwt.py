@@ -8,6 +8,7 @@ round's suffixes will go and what they will share with their neighbours.
 """
 
 import io
+import os
 import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -69,7 +70,10 @@ def sorted_suffixes(data: np.ndarray, bounds: np.ndarray, folder: str | None = N
 
 
 def _spool(folder: str | None) -> BinaryIO:
-    return io.BytesIO() if folder is None else tempfile.TemporaryFile(dir=folder)
+    if folder is None:
+        return io.BytesIO()
+    os.makedirs(folder, exist_ok=True)
+    return tempfile.TemporaryFile(dir=folder)
 
 
 def _read(file: BinaryIO, rows: int) -> Rows:

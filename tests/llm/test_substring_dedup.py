@@ -7,6 +7,7 @@ import pytest
 
 from dishlake.llm import column_bwt, substring_dedup
 from dishlake.llm.arrays import text_bytes
+from dishlake.sources.scratch import scratch_scope
 from tests.llm.corpus import documents, id_order, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -58,3 +59,9 @@ def test_removed_bytes_are_those_of_a_scan_with_a_set(spark, monkeypatch, length
     rows = odd_rows(3_000) + list(enumerate(texts, 100))
     cleaned = substring_dedup.remove_repeats(documents(spark, rows), length)
     assert_same_rows(cleaned, brute_force(rows, length))
+
+
+def test_it_runs_inside_a_callers_scratch_scope(spark):
+    rows = [(1, prose(1, 40), "a"), (2, "again " + prose(1, 40), "a")]
+    with scratch_scope(spark):
+        assert_same_rows(substring_dedup.remove_repeats(documents(spark, rows)), brute_force(rows, 100))
