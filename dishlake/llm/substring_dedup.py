@@ -15,7 +15,7 @@ with the same anchor make up a piece of text. Equal windows have the same anchor
 Hashes only decide what is compared. Every match is one of the bytes themselves.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from urllib.parse import urlsplit
 
@@ -70,14 +70,19 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 def _with_bytes(suspects: DataFrame, corpus: Documents, length: int) -> DataFrame:
     """One row per piece, with its ``bytes``."""
 
-    def filled(piece: Column) -> Column:
-        return piece.withField("bytes", _cut("text", piece["start"], piece["windows"], length))
+    def filled(text: Column, piece: Column) -> Column:
+        return piece.withField("bytes", _cut(text, piece["start"], piece["windows"], length))
 
     texts = corpus.texts.withColumn("text", F.col("text").cast("binary"))
     # Stored, so that the shuffled texts are gone before the pieces are shuffled in their turn.
     texts = materialize(texts.join(suspects, KEY))
     release_shuffles(corpus.spark)
-    return texts.select(*KEY, F.inline(F.transform("pieces", filled)))
+    return texts.select(*KEY, F.inline(_from_text(lambda text: F.transform("pieces", partial(filled, text)))))
+
+
+def _from_text(work: Callable[[Column], Column]) -> Column:
+    """``work`` on ``text`` held in a variable. A binary column would be copied whole for every cut."""
+    return F.transform(F.array("text"), work)[0]
 
 
 def _repeated_spans(suspects: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
@@ -96,11 +101,12 @@ def _repeated_spans(suspects: DataFrame, firsts: DataFrame, length: int) -> Data
 def _outside(spans: Column) -> Column:
     """The bytes of ``text`` between the spans. The casts change no byte; only strings can be joined."""
 
-    def gap(start: Column, end: Column) -> Column:
-        return F.substring("text", start + 1, end - start).cast("string")
+    def gap(text: Column, start: Column, end: Column) -> Column:
+        return F.substring(text, start + 1, end - start).cast("string")
 
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("text"))
-    return F.array_join(F.zip_with(starts, ends, gap), "").cast("binary")
+    gaps = _from_text(lambda text: F.zip_with(starts, ends, partial(gap, text)))
+    return F.array_join(gaps, "").cast("binary")
 
 
 def _anchor_bytes(length: int) -> int:
@@ -108,7 +114,7 @@ def _anchor_bytes(length: int) -> int:
     return 1 << max(1, length // 3).bit_length() - 1
 
 
-def _cut(text: str, start: Column, windows: Column, length: int) -> Column:
+def _cut(text: Column | str, start: Column, windows: Column, length: int) -> Column:
     return F.substring(text, start + 1, windows + (length - 1))
 
 

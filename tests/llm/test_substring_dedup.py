@@ -65,3 +65,12 @@ def test_it_runs_inside_a_callers_scratch_scope(spark):
     rows = [(1, prose(1, 40), "a"), (2, "again " + prose(1, 40), "a")]
     with scratch_scope(spark):
         assert_same_rows(substring_dedup.remove_repeats(documents(spark, rows)), brute_force(rows, 100))
+
+
+def test_texts_of_megabytes_with_thousands_of_spans(spark):
+    words, passage = prose(1, 300_000), prose(2, 30)
+    fenced = "".join(f"{passage} {prose(100 + number, 5)} " for number in range(3_000))
+    rows = [(1, words), (2, words), (3, fenced)]
+    cleaned = substring_dedup.remove_repeats(documents(spark, rows))
+    copies = [(1, len(words), [], words.encode()), (2, len(words), [{"start": 0, "end": len(words)}], b"")]
+    assert_same_rows(cleaned, copies + brute_force(rows[2:], 100))
