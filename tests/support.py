@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from dishlake.schemas import ddl
 from tests.datasets import arrow_table
@@ -90,11 +91,21 @@ def rows_moved(spark):
         context.listenerBus().waitUntilEmpty()
         return context.statusStore().jobsList(None).head().stageIds().head()
 
+    def figures_of(stage):
+        try:
+            return context.statusStore().lastStageAttempt(stage)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+            return None
+
     first, moved = next_stage(), Counter()
     yield moved
     for stage in range(first + 1, next_stage()):
-        figures = context.statusStore().lastStageAttempt(stage)
-        moved.update(read=figures.inputRecords(), written=figures.outputRecords())
+        if figures := figures_of(stage):
+            moved.update(read=figures.inputRecords(), written=figures.outputRecords())
+    # A long session forgets its skipped stages first and then the oldest, so none that ran is missing.
+    assert figures_of(first), "the block ran more stages than Spark remembers"
 
 
 def executed_plan(result):
