@@ -19,18 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.llm.arrays import run_starts, sliced
-from dishlake.llm.blocks import pack, unpack
+from dishlake.llm.arrays import mix_all, run_starts, sliced
+from dishlake.llm.blocks import unpack
 from dishlake.llm.documents import whole_text
 from dishlake.llm.ngrams import (
     CODED_AT_ONCE,
     Codebook,
     ShardCounts,
-    by_shard,
     context_keys,
+    packed_counts,
+    shard_of,
     summed,
     token_hashes,
 )
+from dishlake.llm.parcels import PARCEL_DDL, deal, opened
 from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize, materialize_with, release_shuffles
 from dishlake.sources.shipping import ship_package
@@ -71,6 +73,7 @@ class Summary:
     codebook: Codebook
     losses: dict[int, np.ndarray]
     frequent_contexts: pa.Table | None = None
+    frequent_ngrams: pa.Table | None = None
     busy_shards: dict[int, int] = field(default_factory=dict)
 
     @property
@@ -91,13 +94,24 @@ class Summary:
         """What each frequent context adds to a log probability, and which contexts are not frequent."""
         index, terms = self._context_index
         places = index.get_indexer(contexts)
-        return terms[places, seen.view(np.uint8)], places < 0
+        return terms.take(2 * places + seen), places < 0
+
+    def ngram_terms(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of each frequent n-gram, and which n-grams are not frequent."""
+        index, terms = self._ngram_index
+        places = index.get_indexer(mix_all(grams))
+        return terms[places], places < 0
+
+    @cached_property
+    def _ngram_index(self) -> tuple[pd.Index, np.ndarray]:
+        table = self.frequent_ngrams
+        return pd.Index(table["ngram"].to_numpy()), np.append(table["term"].to_numpy(), 0)
 
     @cached_property
     def _context_index(self) -> tuple[pd.Index, np.ndarray]:
         table = self.frequent_contexts
         terms = np.log10([table["backoff"].to_numpy(), 1 / table["count"].to_numpy()]).T
-        return pd.Index(table["context"].to_numpy()), np.vstack([terms, [0, 0]])
+        return pd.Index(table["context"].to_numpy()), np.vstack([terms, [0, 0]]).ravel()
 
 
 @dataclass(frozen=True)
@@ -129,7 +143,18 @@ def fit_katz(docs: DataFrame, order: int = 2, discounted_up_to: int = 5) -> Katz
     busy = _most_frequent(ngrams.select("shard", F.col("load").alias("count")).where(F.col("count") > 1))
     loads = dict(zip(*busy.to_pydict().values()))
     summary = replace(summary, frequent_contexts=_most_frequent(contexts), busy_shards=loads)
-    return KatzModel(summary, ngrams, contexts)
+    summary = replace(summary, frequent_ngrams=_frequent_ngrams(ngrams, summary))
+    return KatzModel(summary, ngrams.drop("frequent"), contexts)
+
+
+def _frequent_ngrams(ngrams: DataFrame, summary: Summary) -> pa.Table:
+    """Hashes and log probabilities of the shards' commonest n-grams, ``MOST_BROADCAST_ENTRIES`` at most."""
+    parts = [np.stack(unpack(block)) for (block,) in ngrams.select("frequent").collect()]
+    joined = np.hstack([np.empty((summary.order + 1, 0), np.uint64), *parts])
+    grams, counts = joined[:-1], joined[-1].view(np.int64)
+    terms, rare = summary.context_terms(context_keys(grams), counts > 0)
+    terms += np.log10(summary.discounted(summary.order, counts))
+    return pa.table({"ngram": mix_all(grams)[~rare], "term": terms[~rare]})
 
 
 def _most_frequent(table: DataFrame) -> pa.Table:
@@ -173,29 +198,29 @@ def _count_ngrams(texts: DataFrame, summary: Summary, discounted_up_to: int) ->
     shared = texts.sparkSession.sparkContext.broadcast(summary)
     orders, small_counts = range(2, summary.order + 1), range(1, discounted_up_to + 2)
     figures = [f"order_{order}_seen_{count}" for order in orders for count in small_counts]
-    usual_tokens = TOKENS_PER_SHARD
+    usual_tokens, most_frequent = TOKENS_PER_SHARD, MOST_BROADCAST_ENTRIES // summary.shards
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, CODED_AT_ONCE):
             grams, _ = shared.value.codebook.ngrams(batch["text"], shared.value.order)
             grams, counts = summed(grams, np.ones(grams.shape[1], np.uint64))
-            shards = by_shard(grams, shared.value.shards)
-            blocks = {shard: pack([*grams[:, rows], counts[rows]]) for shard, rows in shards}
-            yield pa.record_batch({"shard": list(blocks), "block": list(blocks.values())})
+            yield deal(shard_of(grams, shared.value.shards), [*grams, counts])
 
     def merge(shard: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block.as_py() for batch in batches for block in batch["block"])
-        grams, counts = _merged(blocks, 2 * usual_tokens)
+        grams, counts = _merged(opened(batches), 2 * usual_tokens)
         table = ShardCounts(grams, counts, shared.value.codebook)
         levels = [table.of_order(order)[1] for order in orders]
         numbers = [np.count_nonzero(level == count) for level in levels for count in small_counts]
-        row = [shard[0].as_py(), pack([*grams, counts]), int(counts.sum()) // usual_tokens, *numbers]
-        yield pa.record_batch([[value] for value in row], names=["shard", "block", "load", *figures])
-
-    counted = texts.mapInArrow(count, "shard long, block binary")
-    schema = ", ".join(["shard long, block binary, load long", *(f"{name} long" for name in figures)])
+        frequent = counts > np.sort(np.append(counts, np.uint64(0)))[-1 - min(most_frequent, len(counts))]
+        blocks = packed_counts(grams, counts), packed_counts(grams[:, frequent], counts[frequent])
+        row = [shard[0].as_py(), *blocks, int(counts[~frequent].sum()) // usual_tokens, *numbers]
+        names = ["shard", "block", "frequent", "load", *figures]
+        yield pa.record_batch([[value] for value in row], names=names)
+
+    counted = texts.mapInArrow(count, PARCEL_DDL)
+    longs = ", ".join(f"{name} long" for name in ["load", *figures])
     ngrams, found = materialize_with(
-        counted.groupBy("shard").applyInArrow(merge, schema),
+        counted.groupBy("target").applyInArrow(merge, f"shard long, block binary, frequent binary, {longs}"),
         **{name: F.coalesce(F.sum(name), F.lit(0)) for name in figures},
     )
     numbers = np.reshape([found[name] for name in figures], (len(orders), -1))
@@ -203,11 +228,11 @@ def _count_ngrams(texts: DataFrame, summary: Summary, discounted_up_to: int) ->
     return ngrams, replace(summary, losses=losses)
 
 
-def _merged(blocks: Iterable[bytes], most_pending: int) -> tuple[np.ndarray, np.ndarray]:
+def _merged(blocks: Iterable[np.ndarray], most_pending: int) -> tuple[np.ndarray, np.ndarray]:
     """The sums of blocks of counts, folded now and then so that a frequent n-gram takes no more room."""
     parts, pending = [], 0
     for block in blocks:
-        parts.append(np.stack(unpack(block)))
+        parts.append(block)
         if (pending := pending + parts[-1].shape[1]) > most_pending:
             joined = np.hstack(parts)
             parts, pending = [np.vstack(summed(joined[:-1], joined[-1]))], 0
@@ -231,9 +256,9 @@ def _weigh_contexts(ngrams: DataFrame, summary: Summary) -> DataFrame:
     for order in range(2, summary.order + 1):
         sums = (
             ngrams.select("block")
-            .mapInArrow(partial(partial_sums, order), _CONTEXT_SUMS)
-            .groupBy("context", "parent")
-            .agg(*(F.sum(name).alias(name) for name in ("count", "freed", "covered")))
+            .mapInArrow(partial(partial_sums, order), PARCEL_DDL)
+            .groupBy("target")
+            .applyInArrow(_context_totals, _CONTEXT_SUMS)
         )
         if lower is None:
             sums = sums.withColumn("parent_count", F.lit(summary.unigram_total))
@@ -254,12 +279,23 @@ def _context_sums(block: bytes, order: int, summary: Summary) -> pa.RecordBatch:
     table = ShardCounts.unpacked(block, summary.codebook)
     grams, counts = table.of_order(order)
     numbers, contexts = pd.factorize(context_keys(grams))
-    return pa.record_batch(
+    parents = context_keys(grams[1:, run_starts(np.maximum.accumulate(numbers))])
+    totals = np.bincount(numbers, counts).astype(np.int64)
+    freed = np.bincount(numbers, summary.losses[order].take(counts, mode="clip"))
+    covered = np.bincount(numbers, summary.discounted(order - 1, table.count(grams[1:])))
+    return deal(contexts % summary.shards, [contexts, parents, totals, freed, covered])
+
+
+def _context_totals(parcels: pa.Table) -> pa.Table:
+    """The sums of some contexts over all shards."""
+    contexts, parents, counts, freed, covered = np.hstack(list(opened(parcels.to_batches()))).view(np.int64)
+    numbers, contexts = pd.factorize(contexts)
+    return pa.table(
         {
             "context": contexts,
-            "parent": context_keys(grams[1:, run_starts(np.maximum.accumulate(numbers))]),
+            "parent": parents[run_starts(np.maximum.accumulate(numbers))],
             "count": np.bincount(numbers, counts),
-            "freed": np.bincount(numbers, summary.losses[order].take(counts, mode="clip")),
-            "covered": np.bincount(numbers, summary.discounted(order - 1, table.count(grams[1:]))),
+            "freed": np.bincount(numbers, freed.view(np.float64)),
+            "covered": np.bincount(numbers, covered.view(np.float64)),
         }
     )

@@ -1,15 +1,14 @@
 """Scoring texts with a Katz model that no single machine could hold.
 
-Tokens travel in packed blocks to the shard that has all their counts, and back off there from the
-highest order to the lowest. A shard with a very frequent n-gram is copied to several lanes that share
-its tokens. The most frequent contexts are broadcast and so never become hot keys; the others are joined.
-Each document's sums travel back packed as well, since a long one has some in nearly every shard.
+The most frequent n-grams are broadcast and scored where the text is. Other tokens travel in parcels to the
+shard that has all their counts, and back off there from the highest order to the lowest. A busy shard is
+copied to several lanes that share its tokens. The most frequent contexts are broadcast and so never become
+hot keys; the others are joined. Each document's sums travel in parcels as well, since a long one has some
+in nearly every shard.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dishlake.llm.arrays import mix_all, run_starts, runs, sliced
-from dishlake.llm.blocks import pack, unpack
+from dishlake.llm.arrays import bounds_of, mix_all, run_starts, runs, sliced
 from dishlake.llm.documents import KEY, Documents
 from dishlake.llm.katz import KatzModel, Summary
-from dishlake.llm.ngrams import CODED_AT_ONCE, ShardCounts, by_shard, context_keys
+from dishlake.llm.ngrams import CODED_AT_ONCE, ShardCounts, context_keys, is_rare, shard_of
+from dishlake.llm.parcels import PARCEL, PARCEL_DDL, deal, opened
 from dishlake.sources.scratch import materialize, release_shuffles
 
-_REQUESTS = pa.schema(dict.fromkeys(["shard", "lane", "sender"], pa.int64()) | {"block": pa.binary()})
 _REPLIES = pa.schema(
-    dict.fromkeys([*KEY, "context", "sender"], pa.int64()) | {"seen": pa.bool_(), "sums": pa.binary()}
+    dict.fromkeys([*KEY, "context", "target"], pa.int64())
+    | dict.fromkeys(PARCEL[1:], pa.binary())
+    | {"seen": pa.bool_()}
 )
 _SUMS = ["n_tokens", "n_known", "base_score", "score"]
 # Scores are added up as whole multiples of this, which compress and give the same sum in any order.
 _UNIT = 2.0**-32
+_SHARDS_PER_ADDER = 4
 
 
 def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -44,14 +45,15 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     corpus = Documents(docs)
     summary = corpus.spark.sparkContext.broadcast(model.summary)
-    requests = corpus.texts.mapInArrow(partial(_requests, summary), from_arrow_schema(_REQUESTS))
+    requests = corpus.texts.mapInArrow(partial(_requests, summary), PARCEL_DDL)
     least_busy = min(model.summary.busy_shards.values(), default=None)
     lanes = F.when(F.col("load") >= least_busy, F.col("load")).otherwise(1)
     tables = model.ngrams.select("shard", "block", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    tables = tables.select((F.col("shard") + F.col("lane") * model.summary.shards).alias("target"), "block")
     replies = materialize(
         requests.unionByName(tables, allowMissingColumns=True)
-        .repartition("shard", "lane")
-        .sortWithinPartitions("shard", "lane", F.asc_nulls_first("sender"))
+        .repartition("target")
+        .sortWithinPartitions("target", F.asc_nulls_first("widths"))
         .mapInArrow(partial(_evaluate, summary), from_arrow_schema(_REPLIES))
     )
     release_shuffles(corpus.spark)
@@ -59,10 +61,11 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     context_term = F.when(F.col("seen"), -F.log10("count")).otherwise(F.log10("backoff"))
     context_units = F.rint(context_term / _UNIT).cast("long").alias("score")
     sums = (
-        replies.select("sender", "sums")
-        .where(F.col("sums").isNotNull())
-        .groupBy("sender")
-        .applyInArrow(_added_up, ", ".join(f"{name} long" for name in KEY + _SUMS))
+        replies.select(*PARCEL)
+        .where(F.col("target").isNotNull())
+        .repartition("target")
+        .sortWithinPartitions("target")
+        .mapInArrow(_added_up, ", ".join(f"{name} long" for name in KEY + _SUMS))
         .unionByName(replies.join(model.contexts, "context").select(*KEY, context_units), True)
         .groupBy(*KEY)
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -73,68 +76,94 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     return scored.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
-def _requests(summary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of the n-grams for each shard and lane, document by document, with a number for their sender.
+def _requests(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels of keys and n-grams for the shards' lanes and, with a negative target, of the sums so far.
 
     A document's key chooses its lane, so a task that is run again sends every token where it went before.
     """
+    summary = shared.value
+    lanes = np.ones(summary.shards, np.int64)
+    lanes[list(summary.busy_shards)] = list(summary.busy_shards.values())
     for batch in sliced(batches, CODED_AT_ONCE):
-        grams, counts = summary.value.codebook.ngrams(batch["text"], summary.value.order)
-        owners, keys = np.repeat(np.arange(len(batch)), counts), [batch[name].to_numpy() for name in KEY]
-        draws = (mix_all(key.view(np.uint64) for key in keys) >> np.uint64(1)).view(np.int64)
-        requests = []
-        for shard, tokens in by_shard(grams, summary.value.shards):
-            lanes = (draws % summary.value.busy_shards.get(shard, 1))[owners[tokens]]
-            order = np.argsort(lanes, kind="stable")
-            for lane, part in runs(lanes[order]):
-                rows = tokens[order[part]]
-                firsts = run_starts(owners[rows])
-                documents = [key[owners[rows[firsts]]] for key in keys]
-                block = pack([np.diff(firsts, append=len(rows)), *documents, *grams[:, rows]])
-                requests.append({"shard": shard, "lane": lane, "sender": draws[0], "block": block})
-        yield pa.RecordBatch.from_pylist(requests, _REQUESTS)
+        keys = [batch[name].to_numpy() for name in KEY]
+        sums, grams, owners = _scored_in_place(batch["text"], summary)
+        parcels = _dealt_sums(keys, sums, summary)
+        yield parcels.set_column(0, "target", pa.array(~parcels["target"].to_numpy()))
+        targets = shard_of(grams, summary.shards)
+        targets += _draws(keys)[owners] % lanes[targets] * summary.shards
+        yield deal(targets, [*(key[owners] for key in keys), *grams])
+
+
+def _scored_in_place(texts: pa.Array, summary: Summary) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each text's sums as far as the summary tells them, the n-grams that are left, and their texts.
+
+    A rare word counts as unknown here, and its shard adds the difference.
+    """
+    grams, lengths = summary.codebook.ngrams(texts, summary.order)
+    logs, travels = summary.ngram_terms(grams)
+    counts, firsts = summary.codebook.count(grams[-1]), bounds_of(lengths)[:-1]
+    base = np.log10((counts + 1) / (summary.tokens + summary.vocabulary + 1))
+    sums = [lengths, *(np.add.reduceat(each, firsts) for each in (counts > 0, base, logs))]
+    owners = np.repeat(np.arange(len(texts)), np.add.reduceat(travels, firsts))
+    return sums, grams.compress(travels, axis=1), owners
+
+
+def _draws(keys: Sequence[np.ndarray]) -> np.ndarray:
+    return (mix_all(key.view(np.uint64) for key in keys) >> np.uint64(1)).view(np.int64)
+
+
+def _dealt_sums(keys: Sequence[np.ndarray], sums: list[np.ndarray], summary: Summary) -> pa.RecordBatch:
+    """Parcels that bring a document's sums together. Scores get their sign last, to be small numbers."""
+    units = (np.rint(scores / _UNIT).astype(np.int64) for scores in sums[2:])
+    adders = _draws(keys) % -(-summary.shards // _SHARDS_PER_ADDER)
+    return deal(adders, [*keys, *sums[:2], *(each << 1 ^ each >> 63 for each in units)])
 
 
 def _evaluate(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer each shard's requests from its table, which comes first. One request is open at a time."""
-    summary = shared.value
-    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-    for _, blocks in groupby(rows, itemgetter("shard", "lane")):
-        table = ShardCounts(np.empty((summary.order, 0), np.uint64), np.empty(0), summary.codebook)
-        for row in blocks:
-            if row["sender"] is None:
-                table = ShardCounts.unpacked(row["block"], summary.codebook)
-            else:
-                yield _reply(row["sender"], row["block"], table, summary)
-
-
-def _reply(sender: int, request: bytes, table: ShardCounts, summary: Summary) -> pa.RecordBatch:
-    """One row with each document's sums over a block of tokens, and one per context left to be joined."""
-    lengths, doc_keys, variants, *grams = unpack(request)
-    keys = dict(zip(KEY, (doc_keys.view(np.int64), variants.view(np.int64))))
-    owners = np.repeat(np.arange(len(lengths)), lengths.view(np.int64))
+    """Answer each lane's requests from its table, which comes first, and pass finished sums on."""
+    summary, current = shared.value, None
+    empty = ShardCounts(np.empty((summary.order, 0), np.uint64), np.empty(0, np.uint64), summary.codebook)
+    for batch in batches:
+        for target, rows in runs(batch["target"].to_numpy()):
+            parcels = batch[rows]
+            if target < 0:
+                yield _filled({name: parcels[name] for name in PARCEL} | {"target": [~target] * len(parcels)})
+                continue
+            if target != current:
+                current, table = target, empty
+            if block := parcels["block"][0].as_py():
+                table, parcels = ShardCounts.unpacked(block, summary.codebook), parcels[1:]
+            for records in opened([parcels]):
+                yield _reply(records[: len(KEY)], records[len(KEY) :], table, summary)
+
+
+def _reply(keys: np.ndarray, grams: np.ndarray, table: ShardCounts, summary: Summary) -> pa.RecordBatch:
+    """Parcels with each document's sums over these tokens, and one row per context left to be joined."""
     parts = []
 
-    def log_probabilities(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def log_probabilities(grams: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         counts = table.count(grams)
         seen, kept = counts > 0, summary.discounted(len(grams), counts)
         if len(grams) == 1:
             return np.log10(np.where(seen, kept, summary.unknown_count) / summary.unigram_total)
-        contexts = context_keys(grams)
+        contexts, unseen = context_keys(grams), np.flatnonzero(~seen)
         logs, rare = summary.context_terms(contexts, seen)
-        parts.append({name: key[owners[rare]] for name, key in keys.items()})
+        parts.append(dict(zip(KEY, keys.take(tokens[rare], axis=1).view(np.int64))))
         parts[-1].update(context=contexts[rare], seen=seen[rare])
-        logs[seen] += np.log10(kept[seen])
-        logs[~seen] += log_probabilities(grams[1:, ~seen], owners[~seen])
+        logs += np.log10(np.where(seen, kept, 1))
+        logs[unseen] += log_probabilities(grams[1:].take(unseen, axis=1), tokens[unseen])
         return logs
 
-    word_counts = table.count(grams[-1][None])
-    base = np.log10((word_counts + 1) / (summary.tokens + summary.vocabulary + 1))
-    known = np.bincount(owners[word_counts > 0], minlength=len(lengths))
-    scores = (np.bincount(owners, logs) for logs in (base, log_probabilities(np.stack(grams), owners)))
-    units = (np.rint(each / _UNIT).astype(np.int64) for each in scores)
-    sums = pack([*keys.values(), lengths, known, *units])
-    return pa.concat_batches([_filled(part) for part in [{"sender": [sender], "sums": [sums]}, *parts]])
+    firsts, rare = run_starts(*keys), np.flatnonzero(is_rare(grams[-1]))
+    scores = np.add.reduceat(log_probabilities(grams, np.arange(grams.shape[1])), firsts)
+    owners, counts = np.searchsorted(firsts, rare, "right") - 1, table.count(grams[-1:, rare])
+    known = np.bincount(owners[counts > 0], minlength=len(firsts))
+    sums = [np.zeros_like(known), known, np.bincount(owners, np.log10(counts + 1), len(firsts)), scores]
+    # Dealt apart, since most have a score alone and their zeros then take no room.
+    for rows in (np.flatnonzero(known == 0), np.flatnonzero(known)):
+        parcels = _dealt_sums(keys.take(firsts[rows], axis=1), [each[rows] for each in sums], summary)
+        parts.append(dict(zip(PARCEL, parcels.columns)))
+    return pa.concat_batches([_filled(part) for part in parts])
 
 
 def _filled(columns: dict) -> pa.RecordBatch:
@@ -144,9 +173,10 @@ def _filled(columns: dict) -> pa.RecordBatch:
     return pa.record_batch(filled, schema=_REPLIES)
 
 
-def _added_up(replies: pa.Table) -> pa.Table:
-    """The sums of one sender's documents over all shards."""
-    columns = zip(*(unpack(block.as_py()) for block in replies["sums"]))
-    sums = pa.table([np.concatenate(parts).view(np.int64) for parts in columns], names=KEY + _SUMS)
-    totals = sums.group_by(KEY, use_threads=False).aggregate([(name, "sum") for name in _SUMS])
-    return totals.rename_columns({f"{name}_sum": name for name in _SUMS})
+def _added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's sums over many parcels at a time."""
+    for records in opened(batches):
+        records[-2:] = records[-2:] >> np.uint64(1) ^ -(records[-2:] & np.uint64(1))
+        sums = pa.table(list(records.view(np.int64)), names=KEY + _SUMS)
+        totals = sums.group_by(KEY, use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+        yield from totals.rename_columns({f"{name}_sum": name for name in _SUMS}).to_batches()

@@ -6,7 +6,6 @@ follows from its last two words, or from the last alone if that is rare. So ever
 can back off to lies in one shard, and the n-grams that end in a frequent word are spread over all.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,8 +14,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dishlake.llm.arrays import GOLDEN, Words, bounds_of, mix_all, run_starts, runs, text_slices
-from dishlake.llm.blocks import unpack
+from dishlake.llm.arrays import GOLDEN, Words, bounds_of, mix_all, run_starts, text_slices
+from dishlake.llm.blocks import pack, unpack
 
 CODED_AT_ONCE = 4 << 20
 
@@ -52,17 +51,27 @@ class Codebook:
             grams[place, bounds_of(counts)[:-1]] = 0
         return grams, counts
 
+    def count(self, codes: np.ndarray) -> np.ndarray:
+        """The count of each frequent word, and zero for the rare ones."""
+        return self._counts_by_code.take(codes.view(np.int64), mode="clip")
+
+    @cached_property
+    def _counts_by_code(self) -> np.ndarray:
+        return np.append(0, self.counts)
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.words)
 
 
-def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the positions of its n-grams, in their order."""
-    shard = mix_all([grams[-2] * (grams[-1] < _RARE), grams[-1]]) % np.uint64(shards)
-    shard = shard.astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    return ((number, order[rows]) for number, rows in runs(shard[order]))
+def is_rare(codes: np.ndarray) -> np.ndarray:
+    """Whether each word is missing from the codebook."""
+    return codes >= _RARE
+
+
+def shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each n-gram."""
+    return (mix_all([grams[-2] * ~is_rare(grams[-1]), grams[-1]]) % np.uint64(shards)).view(np.int64)
 
 
 def context_keys(grams: np.ndarray) -> np.ndarray:
@@ -71,27 +80,28 @@ def context_keys(grams: np.ndarray) -> np.ndarray:
 
 
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams with their total counts, sorted by their last words so that they compress."""
+    """The distinct n-grams with their total counts."""
     numbers, distinct = pd.factorize(mix_all(grams))
     examples, totals = np.empty(len(distinct), np.int64), np.zeros(len(distinct), np.uint64)
     examples[numbers] = np.arange(len(numbers))
     np.add.at(totals, numbers, counts)
-    grams = grams.take(examples, axis=1)
+    return grams.take(examples, axis=1), totals
+
+
+def packed_counts(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """N-grams and their counts as one block, sorted by their last words so that they compress."""
     order = np.argsort(grams[-2] << np.uint64(32) | grams[-1] & np.uint64(0xFFFFFFFF))
-    return grams.take(order, axis=1), totals[order]
+    return pack([*grams.take(order, axis=1), counts[order]])
 
 
 class ShardCounts:
-    """The counts of every order in one shard. The lower orders are sums over the highest."""
+    """The counts of every order in one shard. The lower orders are sums over its distinct n-grams."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, codebook: Codebook):
-        self._grams, self._codebook = grams, codebook
-        self._levels = {}
-        for order in range(1, len(grams) + 1):
-            numbers, distinct = pd.factorize(mix_all(grams[-order:]))
-            examples = run_starts(np.maximum.accumulate(numbers))
-            totals = np.bincount(numbers, counts, len(distinct) + 1).astype(np.int64)
-            self._levels[order] = pd.Index(distinct), totals, examples
+        self._codebook, self._indexes = codebook, {}
+        rare = np.flatnonzero(is_rare(grams[-1]))
+        self._levels = {order: summed(grams[-order:], counts) for order in range(2, len(grams))}
+        self._levels |= {1: summed(grams[-1:, rare], counts[rare]), len(grams): (grams, counts)}
 
     @classmethod
     def unpacked(cls, block: bytes, codebook: Codebook) -> "ShardCounts":
@@ -100,17 +110,21 @@ class ShardCounts:
         return cls(np.stack(grams), counts, codebook)
 
     def of_order(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The shard's distinct n-grams of an order from two up, and their counts."""
-        _, totals, examples = self._levels[order]
-        return self._grams[-order:].take(examples, axis=1), totals[:-1]
+        """The shard's distinct n-grams of an order, and their counts. Of single words, the rare ones."""
+        grams, counts = self._levels[order]
+        return grams, counts.view(np.int64)
 
     def count(self, grams: np.ndarray) -> np.ndarray:
         """How often each of these n-grams, which end like some of this shard, was seen."""
-        index, totals, _ = self._levels[len(grams)]
         if len(grams) > 1:
-            return totals[index.get_indexer(mix_all(grams))]
-        rare = grams[0] >= _RARE
-        counts = np.empty(len(rare), np.int64)
-        counts[rare] = totals[index.get_indexer(mix_all(grams[:, rare]))]
-        counts[~rare] = self._codebook.counts[grams[0, ~rare].view(np.int64) - 1]
+            return self._looked_up(grams)
+        counts, rare = self._codebook.count(grams[0]), np.flatnonzero(is_rare(grams[0]))
+        counts[rare] = self._looked_up(grams[:, rare])
         return counts
+
+    def _looked_up(self, grams: np.ndarray) -> np.ndarray:
+        if len(grams) not in self._indexes:
+            known, counts = self.of_order(len(grams))
+            self._indexes[len(grams)] = pd.Index(mix_all(known)), np.append(counts, 0)
+        index, counts = self._indexes[len(grams)]
+        return counts[index.get_indexer(mix_all(grams))]

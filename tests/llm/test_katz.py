@@ -1,14 +1,20 @@
+import cProfile
 import math
+import pstats
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dishlake.llm import blocks, katz
+from dishlake.llm import blocks, katz, katz_scoring, parcels
+from dishlake.llm.arrays import runs
 from dishlake.llm.katz_scoring import score_documents
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
 
@@ -52,7 +58,7 @@ def zipf_text(seed):
     return " ".join(f"W{int(draw.paretovariate(0.4))}" for _ in range(draw.randrange(80)))
 
 
-@pytest.mark.parametrize("order, broadcast_entries", [(2, 500_000), (3, 20)])
+@pytest.mark.parametrize("order, broadcast_entries", [(2, 500_000), (3, 20), (2, 5)])
 def test_scores_are_those_of_the_textbook_model(spark, monkeypatch, order, broadcast_entries):
     monkeypatch.setattr(katz, "MOST_BROADCAST_ENTRIES", broadcast_entries)
     monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 1_000)
@@ -81,6 +87,40 @@ def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     assert rows_of(scored) == [(1, 3, 0, 0, 0.0, 0.0)]
 
 
+def test_sending_tokens_takes_no_more_steps_for_thousands_of_shards(spark):
+    summary = katz.fit_katz(documents(spark, [(1, prose(1, 2_000))])).summary
+    texts = [prose(number, 200) for number in range(100)]
+    batch = pa.record_batch({"doc_key": list(range(100)), "variant": [0] * 100, "text": texts})
+
+    def calls(shards):
+        shared = SimpleNamespace(value=replace(summary, shards=shards))
+        with cProfile.Profile() as profile:
+            rows = sum(map(len, katz_scoring._requests(shared, [batch])))
+        assert rows > shards / 2
+        return pstats.Stats(profile).total_calls
+
+    few, many = calls(8), calls(2_000)
+    assert many < 2 * few
+
+
+def test_parcels_bring_every_record_to_its_target():
+    draw, expected, batches = np.random.default_rng(0), [], []
+    edges = [0, 1, *(2**bits + step for bits in range(8, 64, 8) for step in (-2, -1, 0)), 2**64 - 1]
+    for rows, most in [(0, 1), (1, 1), (500, 1), (500, 256), (3_000, 2**24), (500, 2**64)]:
+        columns, targets = draw.integers(most, size=(3, rows), dtype=np.uint64), draw.integers(7, size=rows)
+        columns[1, : len(edges)] = np.array(edges[:rows], np.uint64)
+        expected += zip(targets.tolist(), *columns.tolist())
+        batches.append(parcels.deal(targets, columns))
+    [batch] = pa.Table.from_batches(batches).sort_by("target").combine_chunks().to_batches()
+    found = [
+        (target, *record)
+        for target, rows in runs(batch["target"].to_numpy())
+        for records in parcels.opened([batch[rows]])
+        for record in records.T.tolist()
+    ]
+    assert sorted(found) == sorted(expected)
+
+
 def test_discounts_free_as_much_as_there_are_singletons():
     numbers = [1000, 300, 150, 90, 60, 43]
     losses = katz.good_turing_losses(numbers)
