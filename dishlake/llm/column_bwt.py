@@ -21,6 +21,7 @@ from dishlake.llm.arrays import bounds_of
 LONGEST_PREFIX = 254
 ROWS_PER_BLOCK = 1 << 18
 
+_BUFFERED_BYTES = 16 << 20
 # No UTF-8 text has this byte, so it can stand before a string's first symbol.
 _NO_SYMBOL = 255
 _SYMBOLS = np.arange(256, dtype=np.uint8)
@@ -48,8 +49,8 @@ def sorted_suffixes(data: np.ndarray, bounds: np.ndarray, folder: str | None = N
     """All suffixes of the UTF-8 strings in ``data``, each of which is followed by one spare byte.
 
     String i lies from ``bounds[i]`` to the next, with that byte. The empty suffixes come first, and
-    common prefixes are counted up to ``LONGEST_PREFIX``. The two files are made in ``folder`` and
-    vanish with the call; without a folder, buffers stand in for them.
+    common prefixes are counted up to ``LONGEST_PREFIX``. The two files are made in ``folder`` once they
+    outgrow their buffers, and vanish with the call; without a folder, buffers stand in for them.
     """
     before = np.roll(data, 1)
     before[bounds[:-1]] = _NO_SYMBOL
@@ -73,7 +74,7 @@ def _spool(folder: str | None) -> BinaryIO:
     if folder is None:
         return io.BytesIO()
     os.makedirs(folder, exist_ok=True)
-    return tempfile.TemporaryFile(dir=folder)
+    return tempfile.SpooledTemporaryFile(_BUFFERED_BYTES, dir=folder)
 
 
 def _read(file: BinaryIO, rows: int) -> Rows:

@@ -4,20 +4,21 @@ No task can sort the suffixes of a corpus, so its windows are first dealt out in
 ones together. A window's anchor is the stretch inside it with the least hash, and neighbouring windows
 with the same anchor make up a piece of text. Equal windows have the same anchor at the same offset.
 
-1. An anchor that occurs once in the corpus is in no repeat, so its piece never travels.
+1. A window's mark is a hash of its anchor and of a stretch on the anchor's longer side, so a piece has one
+   or two. If they occur once in the corpus, the piece is in no repeat and never travels.
 2. Of identical pieces only the earliest travels, so a passage with a billion copies is one row. An
    anchor that still has too many pieces is split by more of the bytes around it.
-3. In each bucket, the stretches that may repeat get their Burrows-Wheeler transform and common prefixes,
-   column by column. Neighbouring suffixes that share a whole window are its occurrences, and the
+3. In each bucket, the distinct stretches that may repeat get their Burrows-Wheeler transform and common
+   prefixes, column by column. Neighbouring suffixes that share a whole window are its occurrences, and the
    earliest of them is the first.
 4. A document loses the windows of its travelling pieces that are not first.
 
 Hashes only decide what is compared. Every match is one of the bytes themselves.
 """
 
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from urllib.parse import urlsplit
 
 import numpy as np
 import pandas as pd
@@ -25,17 +26,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishlake.llm.arrays import bounds_of, ranges, run_starts, sliced, span_hashes, text_bytes
+from dishlake.llm.arrays import bounds_of, mix, mix_all, ranges, run_starts, sliced, text_bytes
 from dishlake.llm.column_bwt import LONGEST_PREFIX, sorted_suffixes
 from dishlake.llm.documents import KEY, KEY_DDL, Documents
+from dishlake.llm.parcels import PARCEL_DDL, deal, opened
 from dishlake.operators.joins import lookup_join
 from dishlake.sources import scratch
 from dishlake.sources.scratch import materialize, materialize_with, release_shuffles
 
 BYTES_PER_BUCKET = 2 << 20
+MARKS_PER_GROUP = 400_000
 MOST_PIECES_PER_ANCHOR = 10_000
 
 _ANCHORED_AT_ONCE = 1 << 17
+_MARKS_AT_ONCE = 250_000
+_PIECE = ["start", "windows", "offset", "reach"]
 _SPAN_BROADCAST_BYTES = 16 << 20
 _SPLIT_WIDTHS = 32, 8, 1
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -54,7 +59,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     if not 1 <= length <= LONGEST_PREFIX:
         raise ValueError(f"the length must be 1 to {LONGEST_PREFIX}")
     corpus = Documents(docs)
-    suspects = _pieces_with_shared_anchors(corpus, length)
+    suspects = _pieces_with_shared_marks(corpus, length)
     release_shuffles(corpus.spark)
     firsts = materialize(_first_windows(_with_bytes(suspects, corpus, length), length))
     release_shuffles(corpus.spark)
@@ -68,7 +73,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 def _with_bytes(suspects: DataFrame, corpus: Documents, length: int) -> DataFrame:
-    """One row per piece, with its ``bytes``."""
+    """One row per piece, with its ``bytes`` and a hash of its ``anchor``."""
 
     def filled(text: Column, piece: Column) -> Column:
         return piece.withField("bytes", _cut(text, piece["start"], piece["windows"], length))
@@ -77,7 +82,9 @@ def _with_bytes(suspects: DataFrame, corpus: Documents, length: int) -> DataFram
     # Stored, so that the shuffled texts are gone before the pieces are shuffled in their turn.
     texts = materialize(texts.join(suspects, KEY))
     release_shuffles(corpus.spark)
-    return texts.select(*KEY, F.inline(_from_text(lambda text: F.transform("pieces", partial(filled, text)))))
+    pieces = _from_text(lambda text: F.transform("pieces", partial(filled, text)))
+    anchor = F.xxhash64(F.substring("bytes", F.col("offset") + 1, _anchor_bytes(length)))
+    return texts.select(*KEY, F.inline(pieces)).withColumn("anchor", anchor)
 
 
 def _from_text(work: Callable[[Column], Column]) -> Column:
@@ -114,62 +121,109 @@ def _anchor_bytes(length: int) -> int:
     return 1 << max(1, length // 3).bit_length() - 1
 
 
+def _bytes_per_mark(length: int) -> int:
+    """On average a piece has half the windows that one anchor can serve, and one and a half marks."""
+    return (length - _anchor_bytes(length)) // 3 + 1
+
+
 def _cut(text: Column | str, start: Column, windows: Column, length: int) -> Column:
     return F.substring(text, start + 1, windows + (length - 1))
 
 
-def _pieces_with_shared_anchors(corpus: Documents, length: int) -> DataFrame:
-    """Per document, those of its ``pieces`` whose anchor occurs more than once in the corpus."""
+def _pieces_with_shared_marks(corpus: Documents, length: int) -> DataFrame:
+    """Per document, those of its ``pieces`` that have a mark which occurs more than once in the corpus."""
+    [(size,)] = corpus.rows.agg(F.sum(F.octet_length(F.col("row.text").cast("string")))).collect()
+    marks = (size or 0) // _bytes_per_mark(length)
+    groups = max(corpus.spark.sparkContext.defaultParallelism, marks // MARKS_PER_GROUP + 1)
+    schema = f"{KEY_DDL}, pieces array<struct<{', '.join(f'{name}: int' for name in _PIECE)}>>"
     folder = scratch.scratch_folder(corpus.spark)
     with scratch.scratch_scope(corpus.spark):
-        schema = f"{KEY_DDL}, anchor long, start int, windows int, offset int, reach int"
-        pieces = materialize(corpus.texts.mapInArrow(partial(_anchored, length), schema))
-        recurs = (F.sum("reach") > F.max("windows")).alias("recurs")
-        shared = materialize(pieces.groupBy("anchor").agg(recurs).where("recurs").select("anchor"))
-        release_shuffles(corpus.spark)
-        listed = F.collect_list(F.struct("anchor", "start", "windows", "offset", "reach")).alias("pieces")
-        return scratch.store(pieces.join(shared, "anchor", "left_semi").groupBy(*KEY).agg(listed), folder)
+        # Stored, because a task that is run again could batch its texts, and so deal its marks, otherwise.
+        marked = materialize(corpus.texts.mapInArrow(partial(_marked, length, groups), PARCEL_DDL))
+        shared = marked.groupBy("target").applyInArrow(lambda parcels: _shared(parcels, groups), PARCEL_DDL)
+        return scratch.store(shared.groupBy("target").applyInArrow(_listed, schema), folder)
 
 
-def _anchored(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of the texts: their first window, their number of windows, and the anchor's offset.
+def _marked(length: int, groups: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels that bring equal marks together, each with its piece and whether it is known to recur.
 
-    Periodic text would give a piece per period. Copies that directly follow a piece are therefore left out,
-    and their windows are added to its ``reach``.
+    Of a batch's equal marks only the first has to meet the others, so the rest are spread over all groups.
+    """
+    for batch in sliced(batches, _MARKS_AT_ONCE * _bytes_per_mark(length)):
+        parts = [_anchored(part, length) for part in sliced([batch], _ANCHORED_AT_ONCE)]
+        *keys, starts, windows, offsets, reach, marks = np.hstack(parts)
+        numbers, _ = pd.factorize(marks)
+        recurs = (np.bincount(numbers)[numbers] > 1) | (reach > windows)
+        is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+        targets = np.where(is_first, marks, np.arange(len(marks))) % groups
+        short_marks = marks.view(np.uint64) >> np.uint64(24)
+        yield deal(targets, [*keys, starts, windows, offsets, reach, short_marks, recurs.astype(np.int64)])
+
+
+def _shared(parcels: pa.Table, groups: int) -> pa.Table:
+    """The pieces of a group's recurring marks, in parcels that bring those of a document together."""
+    *pieces, marks, recurs = np.hstack(list(opened(parcels.to_batches())))
+    shared = np.flatnonzero(pd.Index(marks).duplicated(keep=False) | (recurs > 0))
+    pieces = [column[shared] for column in pieces]
+    return pa.table(deal(mix_all(pieces[: len(KEY)]) % np.uint64(groups), pieces))
+
+
+def _listed(parcels: pa.Table) -> pa.Table:
+    """Each document's pieces in order, once even if both their marks recur."""
+    pieces = np.hstack(list(opened(parcels.to_batches()))).view(np.int64)
+    places = pieces[: len(KEY) + 1]
+    order = np.lexsort(places[::-1])
+    pieces = pieces.take(order[run_starts(*places.take(order, axis=1))], axis=1)
+    firsts = run_starts(*pieces[: len(KEY)])
+    fields = pa.StructArray.from_arrays(list(pieces[len(KEY) :].astype(np.int32)), _PIECE)
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(fields)).astype(np.int32), fields)
+    return pa.table({name: key[firsts] for name, key in zip(KEY, pieces)} | {"pieces": lists})
+
+
+def _anchored(batch: pa.RecordBatch, length: int) -> np.ndarray:
+    """A column per mark: its document's key, its piece, and the mark itself.
+
+    A piece is its first window, its number of windows, the anchor's offset and its reach. Periodic text
+    would give a piece per period. Copies that directly follow a piece are therefore left out, and their
+    windows are added to its reach.
     """
     size = _anchor_bytes(length)
-    for batch in sliced(batches, _ANCHORED_AT_ONCE):
-        data, bounds = text_bytes(batch["text"])
-        if len(data) <= length:
-            continue
-        anchors = _leftmost_least(_stretch_hashes(data, size), length - size + 1)
-        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            anchors[max(start, end - length) : end] = -1
-        starts = run_starts(anchors)
-        whole = anchors[starts] >= 0
-        windows, starts = np.diff(starts, append=len(anchors))[whole], starts[whole]
-        own = np.flatnonzero(~_copies_of_previous(data, starts, windows, length))
-        starts, windows, reach = starts[own], windows[own], np.add.reduceat(windows, own)
-        owners = np.searchsorted(bounds, starts, "right") - 1
-        places = {"start": starts - bounds[owners], "windows": windows, "offset": anchors[starts] - starts}
-        yield pa.record_batch(
-            {name: batch[name].take(owners) for name in KEY}
-            | {"anchor": span_hashes(data, anchors[starts], np.full(len(starts), size)).view(np.int64)}
-            | {name: values.astype(np.int32) for name, values in (places | {"reach": reach}).items()}
-        )
-
-
-def _copies_of_previous(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    data, bounds = text_bytes(batch["text"])
+    if len(data) <= length:
+        return np.empty((len(KEY) + len(_PIECE) + 1, 0), np.int64)
+    hashes = _stretch_hashes(data, size)
+    anchors = _leftmost_least(hashes, length - size + 1)
+    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        anchors[max(start, end - length) : end] = -1
+    starts = run_starts(anchors)
+    whole = anchors[starts] >= 0
+    windows, starts = np.diff(starts, append=len(anchors))[whole], starts[whole]
+    own = np.flatnonzero(~_copies_of_previous(data, hashes, starts, windows, length))
+    starts, windows, reach = starts[own], windows[own], np.add.reduceat(windows, own)
+    owners, anchors = np.searchsorted(bounds, starts, "right") - 1, anchors[starts]
+    keys, offsets = [batch[name].to_numpy()[owners] for name in KEY], anchors - starts
+    pieces = np.stack([*keys, starts - bounds[owners], windows, offsets, reach])
+
+    # A window holds the stretch this far before its anchor, or else the one this far after it.
+    step = (length - size) // 2
+    before, after = np.flatnonzero(offsets > step), np.flatnonzero(offsets - windows < step)
+    lefts = np.concatenate([anchors[before] - step, anchors[after]])
+    marks = mix(hashes[lefts].astype(np.uint64) << np.uint64(32) | hashes[lefts + step])
+    return np.vstack([pieces.take(np.concatenate([before, after]), axis=1), marks.view(np.int64)])
+
+
+def _copies_of_previous(
+    data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int
+) -> np.ndarray:
     """Whether each piece begins where the windows of the one before end, and has the same bytes."""
     copies = np.flatnonzero((windows[1:] == windows[:-1]) & (np.diff(starts) == windows[1:])) + 1
+    copies = copies[hashes[starts[copies]] == hashes[starts[copies - 1]]]
     is_copy = np.zeros(len(starts), bool)
     for period in np.unique(windows[copies]):
         chosen = copies[windows[copies] == period]
-        chosen = chosen[data[starts[chosen]] == data[starts[chosen] - period]]
-        if len(chosen):
-            differences = np.flatnonzero(np.append(data[period:] != data[:-period], True))
-            next_difference = differences[np.searchsorted(differences, starts[chosen] - period)]
-            is_copy[chosen] = next_difference >= starts[chosen] + length - 1
+        differences = np.flatnonzero(np.append(data[period:] != data[:-period], True))
+        next_difference = differences[np.searchsorted(differences, starts[chosen] - period)]
+        is_copy[chosen] = next_difference >= starts[chosen] + length - 1
     return is_copy
 
 
@@ -222,13 +276,11 @@ def _first_windows(pieces: DataFrame, length: int) -> DataFrame:
         pieces, more = _earliest_of_each(_split(in_crowds, width, length))
         size += more
 
-    location = urlsplit(scratch.scratch_folder(pieces.sparkSession))
-    folder = location.path if location.scheme == "file" else None
     return (
         settled.union(pieces)
         .withColumn("bucket", F.pmod("anchor", size // BYTES_PER_BUCKET + 1))
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: _firsts_in(bucket, length, folder), f"{KEY_DDL}, start int, end int")
+        .applyInArrow(lambda bucket: _firsts_in(bucket, length), f"{KEY_DDL}, start int, end int")
     )
 
 
@@ -254,10 +306,11 @@ def _split(pieces: DataFrame, width: int, length: int) -> DataFrame:
     )
 
 
-def _firsts_in(bucket: pa.Table, length: int, folder: str | None) -> pa.Table:
+def _firsts_in(bucket: pa.Table, length: int) -> pa.Table:
     """The first windows among a bucket's pieces.
 
     Only stretches of windows whose hash recurs in the bucket are sorted. The others can have no equal.
+    Pieces that differ only around a common passage give identical stretches, which are sorted once.
     """
     bucket = bucket.sort_by([(name, "ascending") for name in (*KEY, "start")])
     data, bounds = text_bytes(bucket["bytes"].combine_chunks())
@@ -265,13 +318,13 @@ def _firsts_in(bucket: pa.Table, length: int, folder: str | None) -> pa.Table:
     recurs = pd.Index(_stretch_hashes(data, length)[windows]).duplicated(keep=False)
 
     starts, ends = _ranges_of(windows[recurs])
-    sizes = ends - starts + length
-    stretches, stretch_bounds = data[ranges(starts, sizes)], bounds_of(sizes)
-    suffixes = sorted_suffixes(stretches, stretch_bounds, folder)
+    stretches, stretch_bounds, is_original = _distinct_stretches(data, starts, ends - starts + length - 1)
+    suffixes = sorted_suffixes(stretches, stretch_bounds, tempfile.gettempdir())
     is_earliest = np.zeros(len(stretches), bool)
     is_earliest[np.minimum.reduceat(suffixes.starts, np.flatnonzero(suffixes.shared < length))] = True
     is_first = ~recurs
-    is_first[recurs] = is_earliest[ranges(stretch_bounds[:-1], ends - starts)]
+    in_originals = np.flatnonzero(recurs)[np.repeat(is_original, ends - starts)]
+    is_first[in_originals] = is_earliest[ranges(stretch_bounds[:-1], (ends - starts)[is_original])]
 
     starts, ends = _ranges_of(windows[is_first])
     owners = np.searchsorted(bounds, starts, "right") - 1
@@ -280,6 +333,14 @@ def _firsts_in(bucket: pa.Table, length: int, folder: str | None) -> pa.Table:
     return pa.table({name: bucket[name].take(owners) for name in KEY} | edges)
 
 
+def _distinct_stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The bytes and bounds of the first of each set of identical stretches, and which stretches those are."""
+    buffers = [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(data[ranges(starts, sizes)])]
+    stretches = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).dictionary_encode()
+    is_original = np.diff(np.maximum.accumulate(stretches.indices.to_numpy()), prepend=-1) > 0
+    return *text_bytes(stretches.dictionary), is_original
+
+
 def _ranges_of(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the runs of consecutive numbers."""
     firsts = run_starts(positions - np.arange(len(positions)))

@@ -45,6 +45,14 @@ def test_columns_give_sorted_suffixes_and_common_prefixes(monkeypatch, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_columns_that_outgrow_their_buffers_sort_alike(monkeypatch, tmp_path):
+    data, bounds = text_bytes(pa.array([prose(number, 10) for number in range(20)]))
+    monkeypatch.setattr(column_bwt, "_BUFFERED_BYTES", 1_000)
+    spilled = column_bwt.sorted_suffixes(data, bounds, str(tmp_path))
+    assert list(map(list, spilled)) == list(map(list, column_bwt.sorted_suffixes(data, bounds)))
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("length, most_pieces", [(100, 10_000), (100, 3), (7, 10_000)])
 def test_removed_bytes_are_those_of_a_scan_with_a_set(spark, monkeypatch, length, most_pieces):
     monkeypatch.setattr(substring_dedup, "MOST_PIECES_PER_ANCHOR", most_pieces)
@@ -61,6 +69,37 @@ def test_removed_bytes_are_those_of_a_scan_with_a_set(spark, monkeypatch, length
     assert_same_rows(cleaned, brute_force(rows, length))
 
 
+def test_a_common_phrase_far_shorter_than_a_window_sends_no_bytes(spark, monkeypatch):
+    sent, first_windows = [], substring_dedup._first_windows
+
+    def counted(pieces, length):
+        sent.extend(row.doc_key for row in pieces.collect())
+        return first_windows(pieces, length)
+
+    monkeypatch.setattr(substring_dedup, "_first_windows", counted)
+    phrase = "the same few words stand in the middle of every text"
+    rows = [(number, f"{prose(number, 30)} {phrase} {prose(500 + number, 30)}") for number in range(200)]
+    rows.append((200, rows[0][1]))
+    assert_same_rows(substring_dedup.remove_repeats(documents(spark, rows)), brute_force(rows, 100))
+    assert set(sent) == {0, 200}
+
+
+def test_a_passage_in_many_surroundings_is_sorted_once(monkeypatch):
+    sizes, passage = [], prose(1, 40)[:120]
+
+    def counted(data, bounds, folder):
+        sizes.append(len(data))
+        return column_bwt.sorted_suffixes(data, bounds, folder)
+
+    monkeypatch.setattr(substring_dedup, "sorted_suffixes", counted)
+    place = {"variant": 0, "start": 0, "windows": 23}
+    pieces = [place | {"doc_key": n, "bytes": f"{n:c}{passage}{n:c}".encode()} for n in range(100)]
+    firsts = substring_dedup._firsts_in(pa.Table.from_pylist(pieces), 100)
+    edges = [(n, 0, start, start + 1) for n in range(1, 100) for start in (0, 22)]
+    assert_same_rows(firsts, [(0, 0, 0, 23), *edges])
+    assert sizes == [len(passage) + 1]
+
+
 def test_it_runs_inside_a_callers_scratch_scope(spark):
     rows = [(1, prose(1, 40), "a"), (2, "again " + prose(1, 40), "a")]
     with scratch_scope(spark):
