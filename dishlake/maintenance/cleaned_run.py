@@ -3,11 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dishlake.maintenance.corrections import final_corrections
 from dishlake.maintenance.dedup import latest_versions
+from dishlake.operators.sizes import fits_broadcast
 from dishlake.plans.full_run import RunResult
 from dishlake.plans.gold import DEFAULT_RULES, Rules, build_gold
 from dishlake.plans.silver import with_day
@@ -15,7 +16,7 @@ from dishlake.quality.cities import spelling_map, with_standard_cities
 from dishlake.quality.quarantine import with_reasons
 from dishlake.restaurants.history import enrich_as_of
 from dishlake.sources.partitioned import PartitionedTable
-from dishlake.sources.scratch import materialize_with, scratch_scope, store
+from dishlake.sources.scratch import materialize, materialize_with, scratch_scope, store
 
 log = logging.getLogger(__name__)
 
@@ -39,34 +40,58 @@ class CleanedRun:
 
         The rest get their city's standard spelling, or null for a blank one, and the name and cuisine
         that their restaurant had when they were placed. A restaurant that only the change log has
-        counts as known.
+        counts as known. The orders are read once, and counted as they pass. A task that is run again
+        must get them in the same order, as it does from files.
         """
+        seen = Observation()
         with scratch_scope(self.silver.spark):
             known = restaurants.select("restaurant_id").union(changes.select("restaurant_id"))
+            current = _current_orders(orders.observe(seen, F.count("*").alias("orders")), corrections)
             is_faulty = F.col("reasons") != ""
-            judged, counts = materialize_with(
-                with_reasons(_current_orders(orders, corrections), known, deduplicated=True),
-                quarantine=F.count_if(is_faulty),
+            judged, found = materialize_with(
+                with_reasons(current, known, deduplicated=True),
+                faulty=F.count_if(is_faulty),
+                from_drops=F.count("drop_date"),
             )
             store(judged.where(is_faulty), self.quarantine)
             passing = judged.where(~is_faulty).drop("reasons")
             passing = passing.withColumn("city", F.when(F.trim("city") != "", F.col("city")))
-            respelled = with_standard_cities(passing, spelling_map(passing))
-            enriched = enrich_as_of(respelled, restaurants, changes)
+            per_city, per_restaurant = _counts_per_city_and_restaurant(passing)
+            spellings = spelling_map(per_city, weight="count")
+            respelled = with_standard_cities(passing, spellings, key_counts=per_city)
+            enriched = enrich_as_of(respelled, restaurants, changes, key_counts=per_restaurant)
             written = self.silver.overwrite(with_day(enriched.drop("source")))
-        counts = {"orders": orders.count(), **counts, "silver": written.rows}
+        # Spark prunes the counter from a part of the plan that turns out empty.
+        order_count = seen.get["orders"] if found["from_drops"] else orders.count()
+        counts = {"orders": order_count, "quarantine": found["faulty"], "silver": written.rows}
         counts["gold"] = build_gold(self.silver, self.gold, self.rules)
         log.info("cleaned run complete, rows per layer: %s", counts)
         return RunResult(self.gold.read(), counts)
 
 
 def _current_orders(orders: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One row per id after the corrections, and every row that has no id."""
+    """One row per id after the corrections, and every row that has no id.
+
+    Rows without an id are numbered, so that they neither merge nor meet in one task.
+    """
     ids, replacements = final_corrections(corrections)
+    number = F.when(F.col("order_id").isNull(), F.monotonically_increasing_id()).otherwise(0)
+    if not fits_broadcast(ids):
+        # With the same two keys, the join can use the shuffle that found the latest versions.
+        ids = ids.withColumn("_number", number)
     return (
-        latest_versions(orders)
-        .drop("versions")
-        .join(ids, "order_id", "left_anti")
-        .unionByName(orders.where(F.col("order_id").isNull()))
+        latest_versions(orders.withColumn("_number", number), told_apart_by="_number")
+        .join(ids, ids.columns, "left_anti")
+        .drop("_number", "versions")
         .unionByName(replacements, allowMissingColumns=True)
     )
+
+
+def _counts_per_city_and_restaurant(orders: DataFrame) -> list[DataFrame]:
+    """The orders' ``count`` for each ``city``, and that for each ``restaurant_id``, from one pass."""
+    keys = ("city", "restaurant_id")
+    counted_by = F.when(F.grouping("city") == 0, "city").otherwise("restaurant_id").alias("counted_by")
+    counts = materialize(
+        orders.groupingSets([(key,) for key in keys], *keys).agg(counted_by, F.count("*").alias("count"))
+    )
+    return [counts.where(F.col("counted_by") == key).select(key, "count") for key in keys]

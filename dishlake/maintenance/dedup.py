@@ -24,8 +24,14 @@ _VERSION_ORDER = (
 )
 
 
-def latest_versions(orders: DataFrame) -> DataFrame:
-    """One unchanged row per non-null ``order_id``, and how many ``versions`` it had."""
+def latest_versions(orders: DataFrame, told_apart_by: str | None = None) -> DataFrame:
+    """One unchanged row per non-null ``order_id``, and how many ``versions`` it had.
+
+    Rows without an id are left out, unless they are ``told_apart_by`` a column. That column must hold
+    one and the same value in all rows that have an id.
+    """
+    if told_apart_by:
+        return greatest_per_key(orders, ["order_id", told_apart_by], _VERSION_ORDER, versions=F.count("*"))
     identified = orders.where(F.col("order_id").isNotNull())
     return greatest_per_key(identified, ["order_id"], _VERSION_ORDER, versions=F.count("*"))
 

@@ -12,20 +12,31 @@ LONGEST_JOINED_LOG = 128
 
 
 def as_of_join(
-    facts: DataFrame, log: DataFrame, keys: Sequence[str], fact_time: str, log_time: str
+    facts: DataFrame,
+    log: DataFrame,
+    keys: Sequence[str],
+    fact_time: str,
+    log_time: str,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Give every fact the other columns of its key's latest log row at or before ``fact_time``.
 
     ``log`` has non-null keys and one row per key and time. A null time means "from the start",
     and is all that a fact without a time can match. Facts are never dropped or multiplied.
+    ``key_counts``, with the facts' ``count`` for each key, saves a pass over them to find hot keys.
     """
     state = F.struct(*(name for name in log.columns if name not in (*keys, log_time)))
     log = log.select(*keys, F.col(log_time).alias("_since"), state.alias("_state"))
-    method = _by_join if largest_group(log, keys) <= LONGEST_JOINED_LOG else _by_merge
-    return method(facts, log, keys, fact_time).select(*facts.columns, "_current.*")
+    if largest_group(log, keys) <= LONGEST_JOINED_LOG:
+        joined = _by_join(facts, log, keys, fact_time, key_counts)
+    else:
+        joined = _by_merge(facts, log, keys, fact_time)
+    return joined.select(*facts.columns, "_current.*")
 
 
-def _by_join(facts: DataFrame, log: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def _by_join(
+    facts: DataFrame, log: DataFrame, keys: Sequence[str], time: str, key_counts: DataFrame | None
+) -> DataFrame:
     """A single join in which a fact looks at all of its key's log rows, so they must be few."""
     in_time = Window.partitionBy(*keys).orderBy("_since")
     spans = log.withColumns(
@@ -36,7 +47,7 @@ def _by_join(facts: DataFrame, log: DataFrame, keys: Sequence[str], time: str) -
     # A fact from before its key's whole log is kept by the first span, but gets no state from it.
     is_first = ~F.col("_is_later").eqNullSafe(True)
     return (
-        lookup_join(facts, spans, keys)
+        lookup_join(facts, spans, keys, key_counts=key_counts)
         .where((has_begun | is_first) & ~has_ended)
         .withColumn("_current", F.when(has_begun, F.col("_state")))
     )

@@ -26,6 +26,7 @@ def lookup_join(
     *,
     nulls_match: bool = False,
     count_on: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
     broadcast_bytes: int | None = None,
     salted: bool = True,
 ) -> DataFrame:
@@ -35,11 +36,14 @@ def lookup_join(
     first. ``lookup`` is broadcast if its size is within the limit. Otherwise the keys are counted
     right away and both sides are shuffled, with each hot key's facts dealt over many tasks and its
     lookup rows copied to each. ``count_on`` is a cheaper frame with the same keys as the facts.
+    ``key_counts``, with the facts' ``count`` for each key, saves the counting altogether.
     Facts too costly to compute twice are not ``salted``; adaptive execution splits their hot keys.
     """
     if fits_broadcast(lookup, broadcast_bytes):
         return _join(facts, F.broadcast(lookup), keys, how, nulls_match)
-    hot_keys = _hot_keys(facts if count_on is None else count_on, keys) if salted else None
+    if key_counts is None:
+        key_counts = (facts if count_on is None else count_on).groupBy(*keys).count()
+    hot_keys = _hot_keys(key_counts, keys) if salted else None
     if hot_keys is None:
         return _join(facts, lookup, keys, how, nulls_match)
 
@@ -62,13 +66,11 @@ def scatter(frame: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *map(quoted, frame.columns))
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, and the number of ``_salts`` that each needs."""
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS))
     hot_keys, found = materialize_with(
-        facts.groupBy(*keys)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        key_counts.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"))
         .limit(MOST_HOT_KEYS)
         .select(*keys, salts.alias("_salts")),

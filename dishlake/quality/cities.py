@@ -9,14 +9,16 @@ from dishlake.operators.joins import lookup_join
 from dishlake.sources.scratch import materialize, store
 
 
-def spelling_map(orders: DataFrame) -> DataFrame:
+def spelling_map(orders: DataFrame, weight: str | None = None) -> DataFrame:
     """Each spelling of a city with its ``standard_city``: the most used, then least, spelling.
 
     Spellings mean the same city if they differ only in case, spaces or Unicode composition.
+    If the orders come already counted, ``weight`` names the column with the counts.
     """
+    rows = F.sum(weight) if weight else F.count("*")
     spellings = materialize(
         orders.groupBy("city")
-        .agg(F.count("*").alias("order_rows"))
+        .agg(rows.alias("order_rows"))
         .where(F.trim("city") != "")
         .withColumn("folded", compose_unicode(fold("city")))
     )
@@ -28,9 +30,14 @@ def spelling_map(orders: DataFrame) -> DataFrame:
     return mapped.select("city", "standard_city", "order_rows", "city_rows")
 
 
-def with_standard_cities(orders: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The orders with their cities respelled. Null and blank cities stay as they are."""
-    mapped = lookup_join(orders, mapping.select("city", "standard_city"), ["city"])
+def with_standard_cities(
+    orders: DataFrame, mapping: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
+    """The orders with their cities respelled. Null and blank cities stay as they are.
+
+    ``key_counts``, with the orders' ``count`` for each ``city``, saves a pass over them to find the busiest.
+    """
+    mapped = lookup_join(orders, mapping.select("city", "standard_city"), ["city"], key_counts=key_counts)
     return mapped.withColumn("city", F.coalesce("standard_city", "city")).drop("standard_city")
 
 

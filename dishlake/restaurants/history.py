@@ -54,11 +54,14 @@ def versions(restaurants: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def enrich_as_of(orders: DataFrame, restaurants: DataFrame, changes: DataFrame) -> DataFrame:
+def enrich_as_of(
+    orders: DataFrame, restaurants: DataFrame, changes: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
     """Give each order, exactly once, its restaurant's name and cuisine when it was placed.
 
-    ``source`` says where they come from: list, change, deleted or unknown.
+    ``source`` says where they come from: list, change, deleted or unknown. ``key_counts``, with the
+    orders' ``count`` for each ``restaurant_id``, saves a pass over them to find the busiest.
     """
     states = timeline(restaurants, changes).withColumnRenamed("name", "restaurant_name")
-    enriched = as_of_join(orders, states, ["restaurant_id"], "order_ts", "valid_from")
+    enriched = as_of_join(orders, states, ["restaurant_id"], "order_ts", "valid_from", key_counts)
     return enriched.fillna("unknown", "source")

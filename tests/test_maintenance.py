@@ -182,6 +182,32 @@ def test_the_cleaned_run_by_hand_and_after_a_stop(spark, tmp_path, silver, gold)
     assert_same_rows(reasons, [(None, "missing_id"), (4, "bad_value"), (5, "unknown_restaurant")])
 
 
+@pytest.mark.parametrize(
+    ("orders", "log", "counts"),
+    [
+        ([sale(None)] * 8 + [sale(None, 3), sale(0), sale(0)], [entry(sale(None), "DELETE", 4)], (11, 9, 1)),
+        ([sale(None), sale(None)], [], (2, 2, 0)),
+        ([sale(1), sale(1)], [entry(sale(1), "DELETE", 4)], (2, 0, 0)),
+        ([], [entry(sale(1), "UPSERT", 4)], (0, 0, 1)),
+    ],
+    ids=["copies without an id", "no id at all", "all deleted", "only corrections"],
+)
+def test_the_cleaned_run_accounts_for_odd_orders(
+    spark, tmp_path, no_broadcast, silver, gold, orders, log, counts
+):
+    job = CleanedRun(silver, gold, str(tmp_path / "quarantine"))
+    given = frame(spark, schemas.DROPPED_ORDERS, orders)
+    result = job.run(
+        given,
+        frame(spark, schemas.ORDER_CORRECTIONS, log),
+        frame(spark, schemas.RESTAURANTS, [(1, "Spice Hut")]),
+        frame(spark, schemas.RESTAURANT_CHANGES, []),
+    )
+    assert tuple(result.row_counts[layer] for layer in ("orders", "quarantine", "silver")) == counts
+    unidentified = given.where("order_id IS NULL").withColumn("reasons", F.lit("missing_id"))
+    assert_same_rows(spark.read.parquet(job.quarantine), unidentified)
+
+
 def test_dedup_accounts_for_every_row(spark, tmp_path, awkward, silver):
     deduplicate(awkward.orders, silver, str(tmp_path / "aside"))
     aside = spark.read.parquet(str(tmp_path / "aside"))

@@ -16,7 +16,7 @@ from dishlake.operators.ordered import SLICE, Ordering
 from dishlake.operators.ridge import TwoWayRidge
 from dishlake.operators.sizes import fits_broadcast
 from dishlake.session import default_settings
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_moved, rows_of
 
 
 def numbers(spark, columns, rows):
@@ -52,6 +52,18 @@ def test_a_salted_join_spreads_a_hot_key(spark, no_broadcast, monkeypatch):
     assert max(load for _, load in loads) < 5_000
 
 
+def test_known_key_counts_spread_a_hot_key_without_reading_the_facts(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    facts = spark.range(30_000).withColumn("k", F.lit(1).cast("bigint"))
+    log, counts = numbers(spark, "k since v", [(1, None, 7)]), numbers(spark, "k count", [(1, 30_000)])
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with rows_moved(spark) as moved:
+            joined = asof.as_of_join(facts, log, ["k"], "id", "since", key_counts=counts)
+        loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("v")))]
+    assert moved["read"] < 100
+    assert sum(loads) == 30_000 and max(loads) < 7_500
+
+
 def test_only_a_side_of_checked_size_is_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(10**9))

@@ -9,7 +9,7 @@ from dishlake.operators import asof, joins, ordered
 from dishlake.plans.workspace import in_new_database, stored_gold
 from dishlake.registry import ready_queries
 from tests.datasets import awkward_tables, write_tables
-from tests.support import assert_matches_sql, executed_plan, rows_moved
+from tests.support import assert_matches_sql, at, executed_plan, rows_moved
 
 QUERIES = ready_queries()
 
@@ -47,6 +47,18 @@ def test_the_models_scan_the_orders_four_times_at_most(spark, tmp_path, no_broad
     assert moved["read"] - held_back.count() < 4.1 * len(orders)
 
 
+def test_the_cleaned_run_passes_over_the_orders_five_times_at_most(spark, tmp_path, no_broadcast):
+    sale = {"restaurant_id": 1, "city": "Goa", "status": "DELIVERED", "order_value": 10, "late_delivery": 0}
+    placed = at("2026-03-02 12:00")
+    sale |= {"order_ts": placed, "delivered_ts": placed, "drop_date": placed.date()}
+    orders = [{**sale, "order_id": n if n % 100 else None} for n in range(5_000)]
+    data_dir = write_tables(tmp_path, food_orders=orders, restaurants=[(1, "Spice Hut")])
+    with rows_moved(spark) as moved:
+        QUERIES["cleaned_layers_run"](spark, data_dir)
+    # The raw orders; the judged ones for the quarantine, the counts and silver; and silver for gold.
+    assert moved["read"] < 5.1 * len(orders)
+
+
 def test_the_latest_week_is_read_from_seven_folders(spark, small_dir):
     files = QUERIES["gold_recent_days_scan"](spark, small_dir).inputFiles()
     assert len({path.split("/")[-2] for path in files}) == 7
