Shuffle each start and end once in peak_open_orders

Symptom: peak_open_orders wrote three times its input to shuffles and read back four times.
Evidence: On 0.06 GB it wrote 187 MB and read 252 MB. Grouping by city and moment merged almost nothing, yet took 66 MB that were read twice; the running sum then shuffled the same rows again, 77 MB.
Fix: Shuffle starts and ends straight to their ten-minute slot, find the slot's peak there, and run the city's sum over one stored row per slot. A first scan looks for crowded slots, and only then are simultaneous orders added up beforehand. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 484 -> 342 s, shuffle 1.61 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.62 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 419 -> 369 MB; at 6 GB of input CPU 1774 -> 1292 s, shuffle 8.38 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 3.68 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 415 -> 385 s, shuffle 1.61 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.62 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 419 -> 369 MB.

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from dishlake.functions.numbers import ratio
 from dishlake.functions.orders import is_delivered, is_late
 from dishlake.functions.times import time_slot, weekday_and_hour
-from dishlake.operators.ordered import Ordering
+from dishlake.operators.ordered import ROWS_PER_SLICE, SLICE, Ordering, largest_group
+from dishlake.sources.scratch import materialize
 
-_SLICE_MINS = 10
+# This must divide a day, so that no slot spans midnight.
+_SLOT_MINS = 10
 
 
 def hourly_profile(orders: DataFrame) -> DataFrame:
@@ -31,29 +33,67 @@ def peak_open_orders(orders: DataFrame) -> DataFrame:
     """The most deliveries under way at once in each city and day, and when that first happened.
 
     An order adds 1 when it is placed and takes it away when it is delivered, so the number open is
-    a running sum over each city's moments. It carries over midnight.
+    a running sum over each city's moments. It carries over midnight. When it peaks within a time slot
+    does not depend on what is carried in, so the sum over the whole city needs only one row per slot.
     """
-
-    def event(moment: str, is_start: bool) -> Column:
-        return F.struct(F.col(moment).alias("moment"), F.lit(is_start).alias("is_start"))
-
-    moments = (
-        orders.where(is_delivered() & (F.col("delivered_ts") > F.col("order_ts")))
-        .select("city", F.inline(F.array(event("order_ts", True), event("delivered_ts", False))))
-        .groupBy("city", "moment")
-        .agg(F.count_if("is_start").alias("started"), F.count_if(~F.col("is_start")).alias("ended"))
-    )
     in_time = Ordering(["city"], ["moment"])
-    moments = in_time.sliced(moments, by=time_slot(F.col("moment"), _SLICE_MINS))
+    slots = in_time.sliced(materialize(_slot_peaks(_steps(orders))), by=F.col("moment").cast("date"))
+    peak = F.col("open_after") - F.col("change") + F.col("rise")
     return (
-        in_time.with_running_sums(moments, open=F.col("started") - F.col("ended"))
+        in_time.with_running_sums(slots, open_after=F.col("change"))
         .where(F.col("started") > 0)
-        .groupBy("city", F.col("moment").cast("date").alias("dt"), "open")
-        .agg(F.sum("started").alias("started"), F.min("moment").alias("first_reached"))
-        .groupBy("city", "dt")
+        .groupBy("city", F.col(SLICE).alias("dt"))
         .agg(
             F.sum("started").alias("orders_started"),
-            F.max("open").alias("peak_open"),
-            F.max_by("first_reached", "open").alias("peak_ts"),
+            F.max(peak).alias("peak_open"),
+            F.min_by("moment", F.struct(-peak, "moment")).alias("peak_ts"),
+        )
+    )
+
+
+def _slot() -> Column:
+    return time_slot(F.col("moment"), _SLOT_MINS)
+
+
+def _steps(orders: DataFrame) -> DataFrame:
+    """Each ``step``, up or down, that a ``city``'s number of open orders takes at some ``moment``.
+
+    Simultaneous steps are added up only if a time slot is crowded, because that costs a shuffle.
+    """
+
+    def event(moment: str, step: int) -> Column:
+        return F.struct(F.col(moment).alias("moment"), F.lit(step).alias("step"))
+
+    trips = orders.where(is_delivered() & (F.col("delivered_ts") > F.col("order_ts")))
+    steps = trips.select("city", F.inline(F.array(event("order_ts", 1), event("delivered_ts", -1))))
+    if largest_group(steps.withColumn("slot", _slot()), ["city", "slot"]) <= ROWS_PER_SLICE:
+        return steps
+    return (
+        steps.groupBy("city", "moment")
+        .agg(F.count_if(F.col("step") > 0).alias("started"), F.count_if(F.col("step") < 0).alias("ended"))
+        .select("city", "moment", F.explode(F.array("started", -F.col("ended"))).alias("step"))
+        .where(F.col("step") != 0)
+    )
+
+
+def _slot_peaks(steps: DataFrame) -> DataFrame:
+    """Per city and time slot, the orders ``started`` and the net ``change`` in open ones.
+
+    If any order starts, ``moment`` is the first start at which the most are open, and ``rise`` is the
+    change up to then. Otherwise ``moment`` is just some time within the slot.
+    """
+    # Of simultaneous steps those down come first, so the sum at a start never overshoots.
+    in_slot = Ordering(["city", "slot"], ["moment", "step"])
+    # The slot follows from the moment, and so need not cross the shuffle.
+    steps = steps.repartition("city", _slot()).withColumn("slot", _slot())
+    is_end = F.col("step") < 0
+    return (
+        in_slot.with_running_sums(steps, rise=F.col("step"))
+        .groupBy("city", "slot")
+        .agg(
+            F.sum(F.when(is_end, 0).otherwise(F.col("step"))).alias("started"),
+            F.sum("step").alias("change"),
+            F.min(F.struct(is_end, -F.col("rise"), "moment", "rise")).alias("peak"),
         )
+        .select("city", "started", "change", "peak.moment", "peak.rise")
     )

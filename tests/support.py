@@ -83,7 +83,10 @@ def stopped_at(owner, name):
 
 @contextmanager
 def rows_moved(spark):
-    """Counts the rows that all stages inside the block have ``read`` from files and ``written`` to them."""
+    """Counts the rows that all stages inside the block have ``read`` from files and ``written`` to them.
+
+    ``shuffled`` counts those that they have read from shuffles.
+    """
     context = spark.sparkContext._jsc.sc()
 
     def next_stage():
@@ -104,6 +107,7 @@ def rows_moved(spark):
     for stage in range(first + 1, next_stage()):
         if figures := figures_of(stage):
             moved.update(read=figures.inputRecords(), written=figures.outputRecords())
+            moved.update(shuffled=figures.shuffleReadRecords())
     # A long session forgets its skipped stages first and then the oldest, so none that ran is missing.
     assert figures_of(first), "the block ran more stages than Spark remembers"
 

@@ -2,9 +2,12 @@
 
 from datetime import date
 
-from dishlake.analytics import queries
+import pytest
+
+from dishlake.analytics import demand, queries
+from dishlake.definitions import definition
 from tests.datasets import write_tables
-from tests.support import assert_same_rows, at
+from tests.support import assert_matches_sql, assert_same_rows, at, rows_moved
 
 
 def test_any_later_order_is_a_return_but_a_resent_one_is_not(spark, tmp_path):
@@ -45,6 +48,50 @@ def test_open_orders_and_kitchen_load_carry_over_midnight(spark, tmp_path):
     assert_same_rows(queries.kitchen_load_lateness(spark, data_dir), loads)
 
 
+@pytest.mark.parametrize("crowded_above", [0, 1_000])
+def test_open_orders_with_ties_copies_and_nulls(spark, tmp_path, awkward_dir, monkeypatch, crowded_above):
+    monkeypatch.setattr(demand, "ROWS_PER_SLICE", crowded_above)
+    orders = [
+        *[delivery("02 12:00", "04 00:02", order_id=1)] * 3,
+        delivery("02 12:00", "04 00:01"),
+        # More are open earlier on this day, but not at a moment when one starts.
+        delivery("04 00:03", "04 00:05"),
+        delivery("04 00:05", "04 09:00"),
+        delivery("04 09:00", "04 09:30"),
+        delivery("02 12:00", "02 12:00:00.000001", city=None),
+        delivery("02 12:00", "02 12:00", city=None),
+        delivery("02 12:00", "02 11:00"),
+        delivery("02 12:00", "02 13:00", order_ts=None),
+        delivery("02 12:00", "02 13:00", delivered_ts=None),
+    ]
+    peaks = [
+        ("Goa", date(2026, 3, 2), 4, 4, at("2026-03-02 12:00")),
+        ("Goa", date(2026, 3, 4), 3, 1, at("2026-03-04 00:03")),
+        (None, date(2026, 3, 2), 1, 1, at("2026-03-02 12:00")),
+    ]
+    assert_same_rows(queries.peak_open_orders(spark, write_tables(tmp_path, food_orders=orders)), peaks)
+    awkward_peaks = queries.peak_open_orders(spark, awkward_dir)
+    assert_matches_sql(awkward_peaks, definition("peak_open_orders"), awkward_dir)
+
+
+def test_each_start_and_end_of_an_order_is_shuffled_once(spark, tmp_path):
+    orders = [delivery(f"02 12:00:00.{n:06}", f"02 12:30:00.{n:06}") for n in range(2_000)]
+    data_dir = write_tables(tmp_path, food_orders=orders)
+    with rows_moved(spark) as moved:
+        (day,) = queries.peak_open_orders(spark, data_dir).collect()
+    assert day.peak_open == len(orders)
+    assert moved["shuffled"] < 2.1 * len(orders)
+
+
+def test_a_crowd_of_simultaneous_orders_does_not_meet_in_one_task(spark, tmp_path):
+    orders = [delivery("02 12:00", "02 12:30")] * 60_000
+    data_dir = write_tables(tmp_path, food_orders=orders)
+    with rows_moved(spark) as moved:
+        (day,) = queries.peak_open_orders(spark, data_dir).collect()
+    assert day.peak_open == len(orders)
+    assert moved["shuffled"] < 100
+
+
 def test_only_the_simplest_hotspot_is_named(spark, tmp_path):
     late = [delivery("02 12:00", "02 13:00", late_delivery=n % 2) for n in range(20)]
     orders = late + [delivery("02 12:00", "02 12:20", city="Pune")] * 60
