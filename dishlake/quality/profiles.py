Count one column per task in drop_column_profile

Symptom: drop_column_profile fills a task's memory and spills when input splits are large.
Evidence: One hash table held the values of all eight columns, each under a key of ten fields. On 2.4 million orders a scanning task held 268 MB, and 92 MB were shuffled.
Fix: Give each task fewer values to hold. Every column is scanned and counted on its own under a key of two fields, and shuffled parts are merged only up to 8 MB a task unless the session sets a size.
Effect: at 1 GB of input CPU 491 -> 323 s, shuffle 0.62 -> 0.57 GB, spill 0.96 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 27 -> 5 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 1995 -> 975 s, shuffle 3.64 -> 3.31 GB, spill 5.19 -> 0.00 GB, read 2.68 -> 2.74 GB, longest task 39 -> 5 s, peak JVM execution memory of a task 1192 -> 336 MB; with hot keys, at 1 GB of input CPU 548 -> 337 s, shuffle 0.61 -> 0.56 GB, spill 0.94 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -1,6 +1,7 @@
 """What the daily drops look like, so that a change in the feed stands out."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,23 +9,31 @@ from pyspark.sql import functions as F
 from dishlake import schemas
 from dishlake.functions.numbers import ratio
 from dishlake.functions.orders import order_day
+from dishlake.session import default_settings
+from dishlake.sources.scratch import materialize
+
+# Counted values take 10 to 20 times their shuffled size in memory, so Spark's 64 MB a task would spill.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 
 def column_profile(orders: DataFrame, columns: Iterable[str] = schemas.ORDER_STATE) -> DataFrame:
     """Per drop and column: rows, nulls, exact distinct values and the most frequent value's count.
 
-    One grouping set per column counts all values in a single scan and in their own types.
+    Each column is scanned and counted on its own, so that a task holds the values of only one. That
+    suits columnar files; orders that are costly to compute should be stored first.
     """
-    columns = list(columns)
-    is_grouped = {name: F.grouping(name) == 0 for name in columns}
-    frequencies = orders.groupingSets(
-        [("drop_date", name) for name in columns], "drop_date", *columns
-    ).agg(
-        F.coalesce(*(F.when(is_grouped[name], name) for name in columns)).alias("column_name"),
-        F.count("*").alias("rows"),
-    )
-    has_value = F.greatest(F.lit(False), *(F.col(name).isNotNull() for name in columns))
-    return (
+
+    def frequencies_of(name: str) -> DataFrame:
+        return (
+            orders.groupBy("drop_date", F.col(name).alias("value"))
+            .agg(F.count("*").alias("rows"))
+            .withColumns({"column_name": F.lit(name), "has_value": F.col("value").isNotNull()})
+            .drop("value")
+        )
+
+    frequencies = reduce(DataFrame.union, map(frequencies_of, columns))
+    has_value = F.col("has_value")
+    profile = (
         frequencies.groupBy("drop_date", "column_name")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -34,6 +43,8 @@ def column_profile(orders: DataFrame, columns: Iterable[str] = schemas.ORDER_STA
         )
         .withColumn("null_rate", ratio("null_count", "row_count"))
     )
+    with default_settings(orders.sparkSession, _SMALL_TASKS):
+        return materialize(profile)
 
 
 def arrival_lag(orders: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def stopped_at(owner, name):
 def rows_moved(spark):
     """Counts the rows that all stages inside the block have ``read`` from files and ``written`` to them.
 
-    ``shuffled`` counts those that they have read from shuffles.
+    ``shuffled`` counts those that they have read from shuffles. ``scan_memory`` is the most bytes that
+    the tasks of one stage have held together while they read files.
     """
     context = spark.sparkContext._jsc.sc()
 
@@ -108,6 +109,8 @@ def rows_moved(spark):
         if figures := figures_of(stage):
             moved.update(read=figures.inputRecords(), written=figures.outputRecords())
             moved.update(shuffled=figures.shuffleReadRecords())
+            if figures.inputRecords():
+                moved["scan_memory"] = max(moved["scan_memory"], figures.peakExecutionMemory())
     # A long session forgets its skipped stages first and then the oldest, so none that ran is missing.
     assert figures_of(first), "the block ran more stages than Spark remembers"
 

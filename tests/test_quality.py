@@ -1,7 +1,7 @@
 """What the quality jobs store, and that their checks fail when they should."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from dishlake.plans.silver import enrich_orders
 from dishlake.quality import quarantine
 from dishlake.quality.anomalies import city_volume_verdicts
 from dishlake.quality.cities import clean_cities
+from dishlake.quality.profiles import column_profile
 from dishlake.quality.reconciliation import reconcile_layers
 from dishlake.sources.csv_files import CsvFiles
+from dishlake.sources.scratch import materialize
 from tests.datasets import csv_lines
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_moved, rows_of
 
 
 def test_each_faulty_line_gets_the_first_reason_that_applies(spark, tmp_path):
@@ -73,6 +75,39 @@ def test_cleaned_orders_have_standard_cities(spark, tmp_path):
     assert_same_rows(cleaned, list(zip(["São Luz"] * 3 + cities[3:])))
 
 
+def test_the_profile_of_nulls_copies_and_near_equal_values(spark):
+    first, second, noon = date(2026, 3, 2), date(2026, 3, 3), at("2026-03-02 12:00")
+    orders = [
+        *[{"drop_date": first, "order_id": 1, "city": "", "order_ts": noon}] * 2,
+        {"drop_date": first, "order_id": 1, "city": " ", "order_ts": noon + timedelta(microseconds=1)},
+        {"drop_date": first},
+        {"drop_date": second},
+    ]
+    columns = ["order_id", "city", "order_ts"]
+    assert_same_rows(
+        column_profile(frame(spark, schemas.DROPPED_ORDERS, orders), columns),
+        [
+            (first, "order_id", 4, 1, 1, 3, 0.25),
+            (first, "city", 4, 1, 2, 2, 0.25),
+            (first, "order_ts", 4, 1, 2, 2, 0.25),
+            *((second, name, 1, 1, 0, 0, 1.0) for name in columns),
+        ],
+    )
+
+
+def test_profiling_more_columns_takes_no_more_memory_in_a_task(spark):
+    columns = {name: F.col("id") + step for step, name in enumerate("abcdef")}
+    drop = spark.range(0, 200_000, 1, 1).withColumn("drop_date", F.lit(date(2026, 3, 2)))
+    orders = materialize(drop.withColumns(columns))
+
+    def memory_for(names):
+        with rows_moved(spark) as moved:
+            column_profile(orders, names).collect()
+        return moved["scan_memory"]
+
+    assert memory_for(columns) < 1.5 * memory_for(["a"])
+
+
 def test_volume_verdicts_at_their_limits(spark):
     weekly = {
         "surge": [4, 6, 0, 99, 10],
